@@ -1,15 +1,15 @@
 """Assigns points on the map to the nearest of a table of centres, by squared distance in degrees."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.functions.columns import literal
 from celltrail.functions.geo import squared_degrees
 from celltrail.operators.skew import join_by_key
 from celltrail.settings import Settings
 from celltrail.sources.storage import materialise, materialise_measured
 
-CENTRES_TYPE = "array<struct<id: bigint, lat: double, lon: double, handicap: double>>"
 CELL_DEGREES = [4.0**power for power in range(-3, 5)] + [float("inf")]
 
 
@@ -21,24 +21,32 @@ def with_nearest(
     Both tables have ``lat`` and ``lon``. The cost is the squared distance plus the centre's non-negative ``handicap``
     column, if given. ``other_than`` names a column of ``points`` with a centre to pass over.
 
-    Up to ``broadcast_models`` centres become a constant of the plan and nothing is shuffled. More are searched by grid.
+    Up to ``broadcast_models`` centres are sent to every task and nothing is shuffled. More are searched by grid.
     """
-    extra = F.lit(0.0) if handicap is None else F.col(handicap)
-    centres = centres.select(F.col(centre_id).alias("id"), "lat", "lon", extra.alias("handicap"))
+    centres = centres.selectExpr(f"{centre_id} AS id", "lat", "lon", f"{handicap or '0D'} AS handicap")
     limit = Settings.of(points).broadcast_models
     listed = centres.take(limit + 1)
-    if len(listed) > limit:
-        keys = ["lat", "lon", *([other_than] if other_than else [])]
-        points = materialise(points)
-        return join_by_key(points, _search_grid(points.select(*keys).distinct(), centres, other_than), keys, "left")
-    constant = literal([centre.asDict() for centre in listed], CENTRES_TYPE)
-    return points.withColumn("nearest", F.array_min(F.transform(constant, lambda centre: _rate(centre, other_than))))
+    if len(listed) <= limit:
+        return points.withColumn("nearest", _nearest_listed(sorted(map(tuple, listed)), other_than))
+    keys, points = ["lat", "lon", *([other_than] if other_than else [])], materialise(points)
+    return join_by_key(points, _search_grid(points.select(*keys).distinct(), centres, other_than), keys, "left")
 
 
-def _rate(centre: Column, other_than: str | None) -> Column:
-    cost = squared_degrees((centre["lat"], centre["lon"])) + centre["handicap"]
-    qualifies = centre["id"].isNotNull() if other_than is None else centre["id"] != F.col(other_than)
-    return F.when(qualifies, F.struct(cost.alias("cost"), centre["id"].alias("id")))
+def _nearest_listed(centres: list[tuple], other_than: str | None) -> Column:
+    """NumPy is some ten times faster here than ``transform`` over an array of centres, which Spark interprets."""
+
+    @F.arrow_udf("cost double, id bigint")
+    def nearest(*columns: pa.Array) -> pa.Array:
+        lat, lon, *passed_over = (values.to_numpy(zero_copy_only=False) for values in columns)
+        least, ids = np.full(len(lat), np.inf), np.zeros(len(lat), dtype=np.int64)
+        for centre, centre_lat, centre_lon, handicap in centres:
+            costs = np.square(lat - centre_lat) + np.square(lon - centre_lon) + handicap
+            better = (costs < least) & (passed_over[0] != centre) if passed_over else costs < least
+            least[better], ids[better] = costs[better], centre
+        return pa.StructArray.from_arrays([least, ids], ["cost", "id"], mask=pa.array(np.isinf(least)))
+
+    # The mark keeps the optimiser from repeating the search inside a later filter.
+    return nearest.asNondeterministic()("lat", "lon", *([other_than] if other_than else []))
 
 
 def _search_grid(pending: DataFrame, centres: DataFrame, other_than: str | None) -> DataFrame:
@@ -47,6 +55,8 @@ def _search_grid(pending: DataFrame, centres: DataFrame, other_than: str | None)
     Any centre outside those cells is more than one cell away, so a point whose best cost is below that is done.
     """
     keys, steps, found = pending.columns, F.array(F.lit(-1), F.lit(0), F.lit(1)), None
+    cost = (squared_degrees(("centre.lat", "centre.lon")) + F.col("centre.handicap")).alias("cost")
+    qualifies = F.col("centre.id") != F.col(other_than) if other_than else F.col("centre").isNotNull()
     for degrees in CELL_DEGREES:
         row, column = (F.floor(F.col(name) / degrees) for name in ("lat", "lon"))
         around = (
@@ -62,7 +72,7 @@ def _search_grid(pending: DataFrame, centres: DataFrame, other_than: str | None)
             pending.withColumns({"row": row, "column": column})
             .join(around, ["row", "column"], "left")
             .groupBy(*keys)
-            .agg(F.min(_rate(F.col("centre"), other_than)).alias("nearest"))
+            .agg(F.min(F.when(qualifies, F.struct(cost, "centre.id"))).alias("nearest"))
         )
         is_done = F.coalesce(F.col("nearest.cost") < degrees**2, F.lit(False))
         rated, left = materialise_measured(rated, points=F.count_if(~is_done))
