@@ -10,7 +10,7 @@ from celltrail.jobs import exports, features, loading, modelling, updates
 from celltrail.learning.families import FAMILIES
 from celltrail.operators.outliers import METHODS
 from celltrail.queries import catalogue
-from celltrail.settings import Settings, overridden
+from celltrail.settings import Settings, check_settings, overridden
 from celltrail.sources.storage import require_absent, save_table
 from celltrail.streaming import aggregates, deliveries
 
@@ -106,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="change a setting"
         )
+        command.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the command runs")
         return command
 
     for name, job in JOBS.items():
@@ -124,6 +125,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         return {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(function)}
 
     with overridden(spark, **dict(arguments.set)):
+        check_settings(spark)
         if job := JOBS.get(arguments.command):
             job(spark, **values_for(job))
         elif stream := STREAMS.get(arguments.command):
@@ -142,7 +144,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         Settings.parse(dict(arguments.set))
     except ValueError as error:
         parser.error(str(error))
-    with SparkSession.builder.appName(f"celltrail {arguments.command}").getOrCreate() as spark:
+    session = SparkSession.builder.appName(f"celltrail {arguments.command}")
+    with session.config("spark.ui.enabled", arguments.spark_ui).getOrCreate() as spark:
         try:
             run(spark, arguments)
         except FileExistsError as error:

@@ -21,7 +21,7 @@ def with_evaluated(rows: DataFrame, **values: Column) -> DataFrame:
     """Like ``withColumns``, but each value is computed once per row.
 
     Spark copies a projected expression into every filter that mentions it, so a parsed time that is tested twice and
-    then returned is parsed three times. Filters stay above a generator, and one that yields a single row is nearly free.
+    then returned is parsed three times. Filters stay above a generator, and one of a single row costs next to nothing.
     """
     kept = [name for name in rows.columns if name not in values]
     return rows.select(*kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))

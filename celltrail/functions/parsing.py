@@ -11,7 +11,7 @@ AMOUNT = r"[+-]?[0-9]+(?:[.,][0-9]+)?"
 CATEGORY = r"[0-9]{1,9}"
 MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 EVENT_TIME = r"[0-9]{2}(?i:" + "|".join(MONTHS) + r")[0-9]{2}:(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-CENTURY = 2000
+CENTURY = "20"
 
 
 def fully_matches(text: ColumnOrName, pattern: str) -> Column:
@@ -46,14 +46,14 @@ def parse_category(text: ColumnOrName) -> Column:
 def parse_event_time(text: ColumnOrName = "event_start_date") -> Column:
     """The wall-clock time written as ``ddMMMyy:HH:mm:ss``.
 
-    It is assembled from its digits because ``to_timestamp`` passes through the session's zone, which moves the times
-    that a daylight-saving change skips.
+    It is reordered into ISO form and cast, because ``to_timestamp`` passes through the session's zone, which moves the
+    times that a daylight-saving change skips.
     """
     text = column(text)
-    day, year, hour, minute, second = (text.substr(start, 2).try_cast("int") for start in (1, 6, 9, 12, 15))
-    month = F.find_in_set(F.upper(text.substr(3, 3)), F.lit(",".join(MONTHS)))
-    moment = F.try_make_timestamp_ntz(year + CENTURY, month, day, hour, minute, second)
-    return F.when(fully_matches(text, EVENT_TIME), moment)
+    day, year, clock = text.substr(1, 2), F.concat(F.lit(CENTURY), text.substr(6, 2)), text.substr(9, 8)
+    month = F.find_in_set(F.upper(text.substr(3, 3)), F.lit(",".join(MONTHS))).cast("string")
+    iso_text = F.concat_ws(" ", F.concat_ws("-", year, month, day), clock)
+    return F.when(fully_matches(text, EVENT_TIME), iso_text.try_cast("timestamp_ntz"))
 
 
 def is_incoming(direction: ColumnOrName = "network_service_direction") -> Column:

@@ -12,7 +12,8 @@ from celltrail.plans.records import identified, with_coordinates, workday_extrac
 from celltrail.settings import Settings
 from celltrail.sources.csv_files import read_call_records, read_csv, read_extract, write_csv
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.storage import child, is_finished, materialise, names_in, publish, require_absent, save_table
+from celltrail.sources.scratch import materialise
+from celltrail.sources.storage import child, is_finished, names_in, publish, require_absent, save_table
 
 EXTRACT_SUFFIX = "-workdays"
 STAGES_SUFFIX = "-stages"
@@ -31,11 +32,8 @@ def extract_workdays(
 def validate_movement(spark: SparkSession, input_path: str, output_path: str, from_extract: bool = False) -> DataFrame:
     """Write each located record with the time and distance since the previous one, flagging moves that are too fast."""
     require_absent(spark, output_path)
-    if from_extract:
-        events = read_extract(spark, input_path)
-    else:
-        events = movement.located_events(read_call_records(spark, input_path))
-    validated = movement.validate_in_degrees(events)
+    read = read_extract if from_extract else read_call_records
+    validated = movement.validate_in_degrees(read(spark, input_path))
     write_csv(validated, output_path)
     return read_csv(spark, output_path, validated.schema)
 

@@ -7,7 +7,8 @@ from celltrail.operators.outliers import MULTIVARIATE, require_method
 from celltrail.plans import apps, behaviour, devices, places, traffic, weekly
 from celltrail.plans.records import empty_as_null, identified
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.storage import child, materialise, require_absent, save_table, saved, scratch_in
+from celltrail.sources.scratch import materialise, temporary_scratch
+from celltrail.sources.storage import child, require_absent, save_table, saved
 from celltrail.sources.tables import read_as
 
 
@@ -56,7 +57,7 @@ def build_device_features(
     """Write each active device's hashed app counts and the centre of its validated, outlier-free GPS readings."""
     require_method(method)
     require_absent(spark, output_path)
-    with scratch_in(spark, temp_path):
+    with temporary_scratch(spark, temp_path):
         return saved(devices.device_features(read_as(spark, input_path, "app_logs"), method), output_path)
 
 

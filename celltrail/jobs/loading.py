@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from celltrail.plans import ingest, labels, subscribers
 from celltrail.sources.commits import PartitionedTable
-from celltrail.sources.schemas import SUBSCRIBER, TYPED_SCHEMA
+from celltrail.sources.schemas import TYPED_SCHEMA
 from celltrail.sources.storage import child, require_absent, save_table, saved
 from celltrail.sources.tables import read_as
 
@@ -25,16 +25,20 @@ def ingest_call_files(spark: SparkSession, input_path: str, output_path: str) ->
 
 
 def validate_records(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Split raw records into the tables 'clean' and 'quarantine', with a 'report' of the failed checks."""
+    """Split raw records into clean and quarantined ones, and write a 'report' of the failed checks.
+
+    One pass writes both tables, 'records/status=clean' and 'records/status=quarantined', unchanged and with the flags.
+    """
     require_absent(spark, output_path)
-    checked = ingest.with_checks(read_as(spark, input_path, "call_records"))
-    is_faulty = F.greatest(*ingest.CHECKS)
-    clean = saved(checked.where(~is_faulty).drop(*ingest.CHECKS), child(output_path, "clean"))
-    quarantine = saved(checked.where(is_faulty), child(output_path, "quarantine"))
-    n_read, n_written = checked.count(), clean.unionByName(quarantine, allowMissingColumns=True).count()
+    records, records_path = read_as(spark, input_path, "call_records"), child(output_path, "records")
+    status = F.when(F.greatest(*ingest.CHECKS), "quarantined").otherwise("clean")
+    checked = ingest.with_checks(records).withColumn("status", status)
+    checked.write.partitionBy("status").parquet(records_path)
+    written = spark.read.schema(checked.schema).parquet(records_path)
+    n_read, n_written = records.count(), written.count()
     if n_read != n_written:
-        raise RuntimeError(f"read {n_read} records from {input_path} but wrote {n_written} to {output_path}")
-    return saved(ingest.validation_report(checked), child(output_path, "report"))
+        raise RuntimeError(f"read {n_read} records from {input_path} but wrote {n_written} to {records_path}")
+    return saved(ingest.validation_report(written), child(output_path, "report"))
 
 
 def load_typed_records(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

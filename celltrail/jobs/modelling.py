@@ -15,7 +15,8 @@ from celltrail.plans import apps, devices
 from celltrail.plans.labels import agreed_labels
 from celltrail.plans.records import empty_as_null
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.storage import child, materialise, require_absent, saved
+from celltrail.sources.scratch import materialise
+from celltrail.sources.storage import child, require_absent, saved
 from celltrail.sources.tables import read_as
 
 
@@ -32,7 +33,7 @@ def _labels(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _app_terms(spark: SparkSession, path: str) -> DataFrame:
-    return apps.only_active(apps.term_counts(apps.app_usage(read_as(spark, path, "app_logs"))))
+    return apps.only_active(apps.term_counts(apps.single_uses(read_as(spark, path, "app_logs"))))
 
 
 def split_labelled(spark: SparkSession, input_path: str, labels_path: str, output_path: str) -> DataFrame:

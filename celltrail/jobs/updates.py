@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from celltrail.functions.geo import squared_degrees
 from celltrail.functions.times import WORKDAYS
 from celltrail.operators.skew import join_by_key
 from celltrail.plans import areas, places, weekly
@@ -14,10 +13,12 @@ from celltrail.plans.records import empty_as_null, identified, with_coordinates
 from celltrail.settings import Settings
 from celltrail.sources.commits import CommitLog, MergedTable, newest_per_key
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.storage import child, materialise, materialise_measured
+from celltrail.sources.scratch import materialise
+from celltrail.sources.storage import child
 from celltrail.sources.tables import read_as
 
 BASE = "base"
+REFIT_TABLES = ("positions", "progress", "centres")
 
 
 def _undelivered(records: DataFrame) -> DataFrame:
@@ -106,30 +107,42 @@ def refresh_geo_clusters(spark: SparkSession, records_path: str, late_path: str,
         table.append(BASE, places.geo_clusters(with_coordinates(records)).withColumn("n_late", F.lit(0).cast("bigint")))
 
     arrived = places.weighted_points(with_coordinates(late)).groupBy(SUBSCRIBER).agg(F.sum("weight").alias("n_late"))
-    stale, found = materialise_measured(arrived.join(table.read(), arrived.columns, "left_anti"), n=F.count("*"))
-    if found["n"]:
+    stale = materialise(arrived.join(table.read(), arrived.columns, "left_anti"))
+    if not stale.isEmpty():
         histories = join_by_key(records.unionByName(late), stale, [SUBSCRIBER], "left_semi")
         table.append("refit", places.geo_clusters(with_coordinates(histories)).join(stale, SUBSCRIBER))
     return table.read()
 
 
 def refit_area_centres(spark: SparkSession, input_path: str, areas_path: str, output_path: str) -> DataFrame:
-    """Move the area centres to the mean of their traffic until they settle, storing every iteration and the result."""
-    settings = Settings.of(spark)
-    iterations, result = (CommitLog(spark, child(output_path, name)) for name in ("iterations", "centres"))
-    if result.commits():
-        return result.read()
-    positions = materialise(areas.weighted_positions(read_as(spark, input_path, "call_records")))
-    done = len(iterations.commits())
-    centres = iterations.read_last() if done else read_as(spark, areas_path, "service_areas")
-    while done < settings.max_iterations and (not done or not centres.where("has_moved").isEmpty()):
-        has_moved = F.sqrt(squared_degrees(areas.MEAN)) > settings.tolerance
-        moved = areas.area_summary(positions, centres).select(
-            "area_id", F.col("mean_lat").alias("lat"), F.col("mean_lon").alias("lon"), has_moved.alias("has_moved")
-        )
-        iterations.append("iteration", moved)
-        centres, done = iterations.read_last(), done + 1
-    summary = materialise(areas.area_summary(positions, centres))
-    total_cost = summary.agg(F.sum("cost")).scalar().alias("total_cost")
-    result.append("final", summary.select("area_id", "lat", "lon", "n_records", F.lit(done).alias("rounds"), total_cost))
+    """Move the area centres to the mean of their traffic until they settle, and store the final 'centres'.
+
+    The records are read once, into the table 'positions', and 'progress' takes the centres every ``store_every``
+    iterations. A later run goes on from there.
+    """
+    traffic, progress, result = (CommitLog(spark, child(output_path, name)) for name in REFIT_TABLES)
+    if result.last() is None:
+        traffic.append_once(BASE, areas.weighted_positions(read_as(spark, input_path, "call_records")))
+        positions = traffic.read().persist()
+        try:
+            centres, done = _settle_centres(positions, read_as(spark, areas_path, "service_areas"), progress)
+            summary = materialise(areas.area_summary(positions, centres))
+        finally:
+            positions.unpersist()
+        totals = F.lit(done).alias("rounds"), summary.agg(F.sum("cost")).scalar().alias("total_cost")
+        result.append("final", summary.select("area_id", "lat", "lon", "n_records", *totals))
     return result.read()
+
+
+def _settle_centres(positions: DataFrame, start: DataFrame, progress: CommitLog) -> tuple[DataFrame, int]:
+    """The final centres and the number of iterations. Commits to ``progress`` are named after their iteration."""
+    spark, settings, stored = positions.sparkSession, Settings.of(positions), progress.last()
+    centres = progress.read_last() if stored else start.withColumn("has_moved", F.lit(True))
+    done, are_few = int(stored.name) if stored else 0, centres.count() <= settings.broadcast_models
+    while done < settings.max_iterations and not centres.where("has_moved").isEmpty():
+        moved, done = areas.move_to_means(positions, centres), done + 1
+        # Centres that are sent to every task anyway need no table between two iterations.
+        centres = spark.createDataFrame(moved.toArrow()) if are_few else materialise(moved)
+        if done % settings.store_every == 0:
+            progress.append(str(done), centres.coalesce(1) if are_few else centres)
+    return centres, done

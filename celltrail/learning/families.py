@@ -2,8 +2,9 @@
 
 from typing import NamedTuple
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, NaiveBayes, RandomForestClassifier
+from pyspark.sql import DataFrame
 
 from celltrail.settings import Settings
 
@@ -32,7 +33,17 @@ def candidates(family: str, settings: Settings) -> list[Candidate]:
     return [Candidate(family, *point) for point in grids[family]]
 
 
-def estimator(candidate: Candidate, settings: Settings) -> Estimator:
+def fit_model(candidate: Candidate, vectors: DataFrame, settings: Settings) -> PipelineModel:
+    """Fit one setting to rows of ``features`` and ``label``. As a pipeline, any family is stored and loaded alike."""
+    model = _estimator(candidate, settings).fit(vectors)
+    if getattr(model, "hasSummary", False):
+        # The training summary holds the session, which Spark 4.1 fails to send to the scoring tasks once the
+        # application has used an Observation.
+        model._java_obj.setSummary(vectors.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([model])
+
+
+def _estimator(candidate: Candidate, settings: Settings) -> Estimator:
     family, setting, elastic_net = candidate
     if family == "linear":
         return LogisticRegression(maxIter=settings.linear_iterations, regParam=setting, elasticNetParam=elastic_net)

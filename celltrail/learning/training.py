@@ -5,20 +5,19 @@ Here each split is encoded and cached once, and the fits of all families share o
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from statistics import fmean
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.learning.classifier import Classifier
 from celltrail.learning.encoding import Encoding, select_by_chi_square
-from celltrail.learning.families import CROSS_VALIDATED, Candidate, candidates, estimator
+from celltrail.learning.families import CROSS_VALIDATED, Candidate, candidates, fit_model
 from celltrail.learning.splits import TRAINING, tuning_splits
 from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
@@ -57,7 +56,7 @@ class _Split:
         self.held_out = examples.where(_held_out(condition)).select("label", "terms").repartition(tasks).persist()
 
     def fit(self, candidate: Candidate) -> tuple[Classifier, float | None]:
-        model = PipelineModel([estimator(candidate, self.settings).fit(self.vectors)]) if self.can_fit else None
+        model = fit_model(candidate, self.vectors, self.settings) if self.can_fit else None
         classifier = Classifier(candidate, self.encoding, self.positive_share, model)
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
         return classifier, evaluator.evaluate(classifier.score(self.held_out)) if self.can_judge else None

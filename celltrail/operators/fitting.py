@@ -20,11 +20,11 @@ from celltrail.kernels.kmeans import KMeans, summarise
 from celltrail.kernels.mixture import GaussianMixture
 from celltrail.operators.skew import join_by_key
 from celltrail.settings import Settings
-from celltrail.sources.storage import materialise, materialise_measured
+from celltrail.sources.scratch import materialise
 
 Method = KMeans | GaussianMixture
 
-MODEL_FIELDS = ("size", "score", "parameters")
+MODEL_FIELDS = "size: int, score: double, parameters: array<array<double>>"
 SUMMARY_POINTS = 64
 BLOCKS_PER_TASK = 8
 
@@ -36,78 +36,87 @@ def fit_per_key(points: DataFrame, key: str, method: Method, min_points: int = 0
     ``models`` a struct of ``size``, ``score`` and the ``parameters`` matrix for each of the method's sizes.
     """
     block_points = Settings.of(points).block_points
-    totals = F.sum("weight").alias("n_points"), F.count("*").alias("n_distinct")
-    key_sizes = points.groupBy(key).agg(*totals).where(F.col("n_points") >= min_points)
-    is_large = F.col("n_distinct") > block_points
+    is_wanted, is_large = F.col("n_points") >= min_points, F.col("n_distinct") > block_points
+    key_sizes = points.groupBy(key).agg(*_totals()).where(is_wanted)
     n_distinct, n_large = key_sizes.agg(F.sum("n_distinct"), F.count_if(is_large)).first()
     cores = points.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil((n_distinct or 0) / (BLOCKS_PER_TASK * block_points)))
 
-    def pack(rows: DataFrame, *keys: str) -> DataFrame:
-        members = F.collect_list(F.struct("features", F.col("weight").cast("double").alias("weight")))
-        return rows.repartition(tasks, *keys).groupBy(*keys).agg(*totals, F.sort_array(members).alias("points"))
-
-    def fit_whole(rows: DataFrame) -> DataFrame:
-        whole = pack(rows, key).where(F.col("n_points") >= min_points)
-        return whole.select(key, "n_points", "n_distinct", _fit_blocks(method).alias("models"))
+    def fit_in_one_block(rows: DataFrame) -> DataFrame:
+        blocks = _pack(rows, [key], tasks).where(is_wanted)
+        return blocks.select(key, "n_points", "n_distinct", _fit_blocks(method).alias("models"))
 
     if not n_large:
-        return fit_whole(points)
+        return fit_in_one_block(points)
     large = materialise(key_sizes.where(is_large).withColumn("n_blocks", F.ceil(F.col("n_distinct") / block_points)))
     marked = join_by_key(points.select(key, "features", "weight"), large.select(key, "n_blocks"), [key], "left")
     scattered = marked.dropna(subset="n_blocks").withColumn("block", F.pmod(F.xxhash64("features"), "n_blocks"))
-    blocks = pack(scattered, key, "block").select(key, "block", "points").persist()
+    fitted = _fit_across_blocks(_pack(scattered, [key, "block"], tasks), large, n_large, key, method)
+    return fit_in_one_block(marked.where(F.col("n_blocks").isNull())).unionByName(fitted)
+
+
+def _totals() -> list[Column]:
+    return [F.sum("weight").alias("n_points"), F.count("*").alias("n_distinct")]
+
+
+def _pack(points: DataFrame, block_key: list[str], tasks: int) -> DataFrame:
+    """One row per block. Its ``points`` are sorted, so that no fit depends on the order of the input."""
+    members = F.sort_array(F.collect_list(F.struct("features", F.col("weight").cast("double").alias("weight"))))
+    return points.repartition(tasks, *block_key).groupBy(*block_key).agg(*_totals(), members.alias("points"))
+
+
+def _fit_across_blocks(blocks: DataFrame, keys: DataFrame, n_keys: int, key: str, method: Method) -> DataFrame:
+    """Improve the models of all large keys together, one pass over their blocks per iteration, until each settles.
+
+    The state has a row per key, whose models move from the list ``moving`` to the list ``settled``.
+    """
+    settings, blocks = Settings.of(blocks), blocks.select(key, "block", "points").persist()
+    is_moving = F.size("moving") > 0
     try:
-        summaries = _summarise_blocks(blocks, key, min(SUMMARY_POINTS, block_points // 4))
-        starts = fit_per_key(materialise(summaries), key, method).select(key, F.inline("models"))
-        refined = _iterate(blocks, starts.join(large.select(key, "n_blocks"), key), key, method)
+        summaries = materialise(_summarise_blocks(blocks, key, min(SUMMARY_POINTS, settings.block_points // 4)))
+        unscored = F.transform("models", lambda model: model.withField("score", F.lit(math.nan)))
+        starts = fit_per_key(summaries, key, method).select(
+            key, unscored.alias("moving"), F.slice("models", 1, 0).alias("settled")
+        )
+        state = materialise(keys.join(starts, key))
+        for iteration in range(method.max_iterations + 1):
+            live = state.where(is_moving)
+            if live.isEmpty():
+                break
+            sums = _add_statistics(_with_models(blocks, live, key, n_keys <= settings.broadcast_models), key, method)
+            step = _update_models(method, is_last=iteration == method.max_iterations)
+            stepped = live.join(sums, key).withColumn("step", step)
+            stepped = stepped.select(*keys.columns, "step.moving", F.concat("settled", "step.settled").alias("settled"))
+            state = materialise(stepped.unionByName(state.where(~is_moving)))
     finally:
         blocks.unpersist()
-    models = refined.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*MODEL_FIELDS))).alias("models"))
-    return fit_whole(marked.where(F.col("n_blocks").isNull())).unionByName(large.drop("n_blocks").join(models, key))
-
-
-def _iterate(blocks: DataFrame, starts: DataFrame, key: str, method: Method) -> DataFrame:
-    """Improve the models of all large keys together, one job per iteration, until each has settled."""
-    settled, model = F.col("settled"), [key, "size"]
-    state = starts.withColumns({"score": F.lit(math.nan), "settled": F.lit(False)})
-    state, left = materialise_measured(state, models=F.count_if(~settled))
-    for iteration in range(method.max_iterations + 1):
-        live = state.where(~settled)
-        if left["models"] <= Settings.of(blocks).broadcast_models:
-            paired = blocks.join(F.broadcast(live), key)
-        else:
-            per_block = live.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-            paired = blocks.join(per_block.hint("shuffle_hash"), [key, "block"])
-        sums = (
-            paired.select(*model, F.posexplode(_block_statistics(method)).alias("slot", "value"))
-            .groupBy(*model, "slot")
-            .agg(F.sum("value").alias("value"))
-            .groupBy(*model)
-            .agg(F.sort_array(F.collect_list(F.struct("slot", "value")))["value"].alias("statistics"))
-        )
-        step = _update_models(method, is_last=iteration == method.max_iterations)
-        stepped = live.join(sums, model).withColumn("step", step).select(*model, "n_blocks", "step.*")
-        state, left = materialise_measured(stepped.unionByName(state.where(settled)), models=F.count_if(~settled))
-        if not left["models"]:
-            break
-    return state
+    return state.select(key, "n_points", "n_distinct", F.sort_array("settled").alias("models"))
+
+
+def _with_models(blocks: DataFrame, state: DataFrame, key: str, is_small: bool) -> DataFrame:
+    """Bring each key's moving models to its blocks, which stay where they are."""
+    if is_small:
+        return blocks.join(F.broadcast(state.select(key, "moving")), key)
+    per_block = state.select(key, "moving", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"))
+    return blocks.join(per_block.hint("shuffle_hash"), [key, "block"])
 
 
 def _fit_blocks(method: Method) -> Column:
-    @F.arrow_udf("array<struct<size: int, score: double, parameters: array<array<double>>>>")
+    @F.arrow_udf(f"array<struct<{MODEL_FIELDS}>>")
     def fit(points: pa.Array) -> pa.Array:
         matrices, scores = zip(*method.fit(Blocks.from_arrow(points)))
         sizes = np.tile(np.int32(method.sizes), len(points))
         parameters = as_lists(np.concatenate(matrices, axis=1).reshape(sizes.sum(), -1), sizes)
-        models = pa.StructArray.from_arrays([sizes, np.stack(scores, axis=1).ravel(), parameters], MODEL_FIELDS)
-        return as_lists(models, np.full(len(points), len(method.sizes)))
+        fields = {"size": sizes, "score": np.stack(scores, axis=1).ravel(), "parameters": parameters}
+        return as_lists(pa.StructArray.from_arrays(fields.values(), fields), np.full(len(points), len(method.sizes)))
 
     # The mark keeps the optimiser from repeating the fit inside a later filter.
     return fit.asNondeterministic()("points")
 
 
 def _summarise_blocks(blocks: DataFrame, key: str, size: int) -> DataFrame:
+    """Up to ``size`` weighted centroids in place of each block."""
+
     @F.arrow_udf("array<struct<features: array<double>, weight: double>>")
     def summary(points: pa.Array) -> pa.Array:
         centroids, weights = summarise(Blocks.from_arrow(points), size)
@@ -119,29 +128,43 @@ def _summarise_blocks(blocks: DataFrame, key: str, size: int) -> DataFrame:
     return centroids.groupBy(key, "features").agg(F.sum("weight").alias("weight"))
 
 
-def _block_statistics(method: Method) -> Column:
-    @F.arrow_udf("array<double>")
-    def statistics(points: pa.Array, parameters: pa.Array) -> pa.Array:
-        per_block = (
-            method.statistics(Blocks.from_arrow(points.slice(row, 1)), np.array([model]))
-            for row, model in enumerate(parameters.to_pylist())
-        )
-        return pa.array([sums.ravel() for sums in per_block], pa.list_(pa.float64()))
+def _add_statistics(blocks: DataFrame, key: str, method: Method) -> DataFrame:
+    """Per key the ``statistics`` of its moving models over all its blocks, laid end to end."""
 
-    return statistics("points", "parameters")
+    @F.arrow_udf("array<double>")
+    def statistics(points: pa.Array, moving: pa.Array) -> pa.Array:
+        rows = []
+        for row, models in enumerate(moving.to_pylist()):
+            block = Blocks.from_arrow(points.slice(row, 1))
+            rows.append(np.hstack([method.statistics(block, np.array([m["parameters"]])).ravel() for m in models]))
+        return pa.array(rows, pa.list_(pa.float64()))
+
+    return (
+        blocks.select(key, F.posexplode(statistics("points", "moving")).alias("slot", "value"))
+        .groupBy(key, "slot")
+        .agg(F.sum("value").alias("value"))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "value")))["value"].alias("statistics"))
+    )
 
 
 def _update_models(method: Method, is_last: bool) -> Column:
     """A model that settles keeps the parameters that were just scored, so its score needs no further pass."""
 
-    @F.arrow_udf("parameters array<array<double>>, score double, settled boolean")
-    def update(parameters: pa.Array, statistics: pa.Array, scores: pa.Array) -> pa.Array:
-        steps = []
-        for model, sums, earlier in zip(parameters.to_pylist(), statistics.to_pylist(), scores.to_pylist()):
-            sums = np.reshape(sums, (1, len(model), -1))
-            [proposed], [score], [settled] = method.update(np.array([model]), sums, np.array([earlier]))
-            settled = bool(settled or is_last)
-            steps.append({"parameters": model if settled else proposed.tolist(), "score": score, "settled": settled})
-        return pa.array(steps)
-
-    return update("parameters", "statistics", "score")
+    def step(models: list[dict], statistics: list[float]) -> dict[str, list[dict]]:
+        ends = np.cumsum([model["size"] for model in models])
+        outcome = {"moving": [], "settled": []}
+        for model, sums in zip(models, np.split(np.reshape(statistics, (1, ends[-1], -1)), ends[:-1], axis=1)):
+            [proposed], [score], [has_settled] = method.update(np.array([model["parameters"]]), sums, model["score"])
+            if has_settled or is_last:
+                outcome["settled"].append(model | {"score": score})
+            else:
+                outcome["moving"].append(model | {"score": score, "parameters": proposed.tolist()})
+        return outcome
+
+    @F.arrow_udf(f"moving array<struct<{MODEL_FIELDS}>>, settled array<struct<{MODEL_FIELDS}>>")
+    def update(moving: pa.Array, statistics: pa.Array) -> pa.Array:
+        steps = list(map(step, moving.to_pylist(), statistics.to_pylist()))
+        return pa.array(steps, pa.struct({"moving": moving.type, "settled": moving.type}))
+
+    return update("moving", "statistics")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from celltrail.functions.geo import squared_degrees
 from celltrail.operators.skew import join_by_key
 from celltrail.settings import Settings
-from celltrail.sources.storage import materialise, materialise_measured
+from celltrail.sources.scratch import materialise
 
 CELL_DEGREES = [4.0**power for power in range(-3, 5)] + [float("inf")]
 
@@ -68,16 +68,15 @@ def _search_grid(pending: DataFrame, centres: DataFrame, other_than: str | None)
                 F.struct(*centres.columns).alias("centre"),
             )
         )
-        rated = (
+        rated = materialise(
             pending.withColumns({"row": row, "column": column})
             .join(around, ["row", "column"], "left")
             .groupBy(*keys)
             .agg(F.min(F.when(qualifies, F.struct(cost, "centre.id"))).alias("nearest"))
         )
         is_done = F.coalesce(F.col("nearest.cost") < degrees**2, F.lit(False))
-        rated, left = materialise_measured(rated, points=F.count_if(~is_done))
         found = rated.where(is_done) if found is None else found.unionByName(rated.where(is_done))
         pending = rated.where(~is_done).select(*keys)
-        if not left["points"]:
+        if pending.isEmpty():
             break
     return found

@@ -8,20 +8,22 @@ A cut row is the last row of its slice, so it is also the row that precedes the
 single shuffle. Where no key is too large, the plan is the plain window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from celltrail.operators.skew import SAMPLE_SEED, SAMPLES_PER_SLICE, sizing_sample
-from celltrail.sources.storage import materialise_measured
+from celltrail.sources.scratch import materialise
 
 SLICE = "_slice"
 LANE = "_lane"
 CUT_BEFORE = "_cut_before"
 MAX_CUTS = 2**18
 
+RowStep = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Ordered:
@@ -69,10 +71,15 @@ class Ordered:
         return self.rows.drop(SLICE, LANE, CUT_BEFORE)
 
 
-def ordered_by(rows: DataFrame, key: str, order: Sequence[str]) -> Ordered:
-    """Prepare ordered work per key. Like Spark's own sort, this reads ``rows`` once more to sample them."""
+def ordered_by(source: DataFrame, key: str, order: Sequence[str], prepare: RowStep | None = None) -> Ordered:
+    """Set up ordered work per key on rows that come from files, with no shuffle on the way.
+
+    Like Spark's own sort, this reads ``source`` once more to sample it. Parsing and other steps that treat each row by
+    itself should be passed as ``prepare``, so that they are not run on the whole table for the sake of that sample.
+    """
+    rows, sample = (prepare(part) if prepare else part for part in (source, sizing_sample(source)))
     place = F.struct(*order)
-    cuts, most = _find_cuts(rows.select(F.col(key).alias("_key"), place.alias("place")))
+    cuts, most = _find_cuts(sample.select(F.col(key).alias("_key"), place.alias("place")))
     if not most:
         return Ordered(rows, key, tuple(order), is_sliced=False)
 
@@ -86,6 +93,7 @@ def ordered_by(rows: DataFrame, key: str, order: Sequence[str]) -> Ordered:
 
     # A row that was picked as a cut several times has copies enough for as many slices, and they are dealt into lanes.
     # Lane 0 ends the slice as usual; the other lanes open the next one, where a copy rightly follows its own cut.
+    # A retried task reads its files in the same order, so the seeded draw deals the same way again.
     closing = F.get("_cuts", SLICE)
     lane = F.when(closing["place"] == place, F.floor(F.rand(SAMPLE_SEED) * closing["count"])).otherwise(0)
     number = F.col(SLICE) + (F.col(LANE) > 0).cast("int")
@@ -95,23 +103,23 @@ def ordered_by(rows: DataFrame, key: str, order: Sequence[str]) -> Ordered:
     return Ordered(sliced, key, tuple(order), is_sliced=True)
 
 
-def with_previous(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Add the struct ``previous`` with the order columns of the key's preceding row."""
-    return ordered_by(rows, key, order).with_previous().result()
+def with_previous(source: DataFrame, key: str, order: Sequence[str], prepare: RowStep | None = None) -> DataFrame:
+    """The prepared rows with the struct ``previous``, which holds the order columns of the key's preceding row."""
+    return ordered_by(source, key, order, prepare).with_previous().result()
 
 
-def _find_cuts(places: DataFrame) -> tuple[DataFrame | None, int]:
+def _find_cuts(sample: DataFrame) -> tuple[DataFrame | None, int]:
     """Each hot key's sorted cuts, and the length of the longest such list.
 
     The sample is thinned to give about ``MAX_CUTS`` cuts at most. On larger inputs the slices grow, not the broadcast.
     """
-    sample = sizing_sample(places).persist()
+    sample.persist()
     try:
         counts = sample.groupBy("_key").count()
         sampled_hot = counts.where(F.col("count") > SAMPLES_PER_SLICE).agg(F.sum("count")).first()[0]
         if sampled_hot is None:
             return None, 0
-        cuts = (
+        cuts = materialise(
             sample.sample(min(1.0, MAX_CUTS * SAMPLES_PER_SLICE / sampled_hot), SAMPLE_SEED)
             .withColumn("rank", F.row_number().over(Window.partitionBy("_key").orderBy("place")))
             .where(F.col("rank") % SAMPLES_PER_SLICE == 0)
@@ -120,7 +128,6 @@ def _find_cuts(places: DataFrame) -> tuple[DataFrame | None, int]:
             .groupBy("_key")
             .agg(F.sort_array(F.collect_list(F.struct("place", "count"))).alias("_cuts"))
         )
-        cuts, measures = materialise_measured(cuts, most=F.max(F.size("_cuts")))
-        return cuts, measures["most"] or 0
+        return cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
     finally:
         sample.unpersist()

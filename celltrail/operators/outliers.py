@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from celltrail.functions.statistics import whole_share
 from celltrail.operators.ordered import ordered_by
-from celltrail.operators.skew import hot_keys
-from celltrail.sources.storage import materialise
+from celltrail.operators.skew import split_distinct
+from celltrail.sources.scratch import materialise
 
 MULTIVARIATE = "GaussianMultivariate"
 VECTORIZED = "GaussianVectorized"
@@ -21,26 +21,25 @@ def require_method(method: str) -> None:
 
 
 def flag_outliers(rows: DataFrame, key: str, row_id: str, method: str, fraction: float) -> DataFrame:
-    """Add ``score`` and ``is_outlier`` to a stored table with a non-null ``key``, ``lat``, ``lon`` and a unique id.
+    """Each distinct row with its ``score`` and ``is_outlier``.
 
-    The score is the squared Mahalanobis distance from the key's mean: under the full covariance for ``MULTIVARIATE``,
-    and with independent coordinates for ``VECTORIZED``. Of a key's n rows the ``floor(n * fraction)`` with the highest
-    score are outliers. Scores are compared at six decimals, and ties mark the larger id first.
+    ``rows`` have a non-null ``key``, ``lat`` and ``lon``, and those with the same ``row_id`` are copies. The score is
+    the squared Mahalanobis distance from the key's mean: under the full covariance for ``MULTIVARIATE``, and with
+    independent coordinates for ``VECTORIZED``. Of a key's n rows the ``floor(n * fraction)`` with the highest score
+    are outliers. Scores are compared at six decimals, and ties mark the larger id first.
 
     Ordinary keys need one shuffle, which their moments and ranks share. Hot keys get their moments from an aggregate
     and their ranks from slices.
     """
     require_method(method)
     moments, order, by_key = _moments(method), ("rounded_score", row_id), Window.partitionBy(key)
-    hot = hot_keys(rows, [key])
-    ordinary = rows if hot is None else rows.join(F.broadcast(hot), key, "left_anti")
+    ordinary, hot = split_distinct(rows, key)
     ranked = _scored(ordinary.withColumns({name: moment.over(by_key) for name, moment in moments.items()}))
     ranked = ranked.withColumn("rank", F.row_number().over(by_key.orderBy(*order)))
     if hot is not None:
-        hot_rows = rows.join(F.broadcast(hot), key, "left_semi")
-        # Stored, so that every pass over the hot rows sees the same scores to the last bit. One row per hot key.
-        fitted = materialise(hot_rows.groupBy(key).agg(*(moment.alias(name) for name, moment in moments.items())))
-        scored = _scored(rows.join(F.broadcast(fitted), key))
+        # Stored, so that every pass sees the same scores to the last bit. MAX_HOT_KEYS bounds the broadcast.
+        fitted = materialise(hot.groupBy(key).agg(*(moment.alias(name) for name, moment in moments.items())))
+        scored = _scored(hot.join(F.broadcast(fitted), key))
         ranked = ranked.unionByName(ordered_by(scored, key, order).with_running_sum("rank", F.lit(1)).result())
     is_outlier = F.col("rank") > F.col("n") - whole_share("n", fraction)
     return ranked.select(*rows.columns, "score", is_outlier.alias("is_outlier"))
@@ -51,7 +50,9 @@ def _moments(method: str) -> dict[str, Column]:
     for axis in ("lat", "lon"):
         moments |= {f"{axis}_mean": F.avg(axis), f"{axis}_variance": F.var_pop(axis)}
         moments |= {f"{axis}_min": F.min(axis), f"{axis}_max": F.max(axis)}
-    return moments | ({"covariance": F.covar_pop("lat", "lon")} if method == MULTIVARIATE else {})
+    if method == MULTIVARIATE:
+        moments["covariance"] = F.covar_pop("lat", "lon")
+    return moments
 
 
 def _scored(rows: DataFrame) -> DataFrame:
@@ -62,6 +63,7 @@ def _scored(rows: DataFrame) -> DataFrame:
 
     lat_variance, lon_variance = F.col("lat_variance") + VARIANCE_FLOOR, F.col("lon_variance") + VARIANCE_FLOOR
     covariance = F.col("covariance") if "covariance" in rows.columns else F.lit(0.0)
+    # The distance is split into that of the latitude and that of the longitude given the latitude.
     slope, north = covariance / lat_variance, offset("lat")
     across = offset("lon") - slope * north
     score = north * north / lat_variance + across * across / (lon_variance - slope * covariance)

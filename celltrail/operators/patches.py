@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from celltrail.functions.columns import literal
 from celltrail.kernels.blocks import as_lists
 from celltrail.kernels.patches import FORWARD_STEPS, first_connected
-from celltrail.sources.storage import materialise
+from celltrail.sources.scratch import materialise
 
 CELL = ("cell_y", "cell_x")
 TILE_SIDE = 256
@@ -26,8 +26,8 @@ def with_patch(cells: DataFrame, key: str, tile_side: int = TILE_SIDE) -> DataFr
     tiles = cells.groupBy(key, *_tile(F.col("cell_y"), F.col("cell_x"), tile_side)).agg(
         F.sort_array(F.collect_list(member)).alias("cell")
     )
-    linked = tiles.withColumn("piece", _link_within_tile(tile_side)).select(key, F.inline(F.arrays_zip("cell", "piece")))
-    pieces = materialise(linked.select(key, "cell.*", "piece"))
+    linked = tiles.withColumn("piece", _link_within_tile(tile_side))
+    pieces = materialise(linked.select(key, F.inline(F.arrays_zip("cell", "piece"))).select(key, "cell.*", "piece"))
     roots = smallest_connected(_border_links(pieces, key, tile_side), key).withColumnRenamed("high", "piece")
     return pieces.join(roots, [key, "piece"], "left").select(*cells.columns, F.coalesce("low", "piece").alias("patch"))
 

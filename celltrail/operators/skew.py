@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task, and joining on keys that may be."""
+"""Finding the keys that are too large for one task, and joining and grouping on keys that may be."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.settings import Settings
+from celltrail.sources.scratch import materialise
 
 SAMPLES_PER_SLICE = 16
 SAMPLE_SEED = 1
@@ -39,6 +40,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return spark.createDataFrame(found, largest.schema) if found.num_rows else None
 
 
+def split_distinct(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct rows of the ordinary keys, and a stored table of those of the hot keys, if there are any.
+
+    The ordinary rows come partitioned by key, so a window or an aggregate by key needs no further shuffle. A mass of
+    copies makes its key hot, and is then thinned within each input partition before it is shuffled.
+    """
+    hot = hot_keys(rows, [key])
+    if hot is None:
+        return rows.repartition(key).distinct(), None
+    ordinary, others = (rows.join(F.broadcast(hot), key, how) for how in ("left_anti", "left_semi"))
+    return ordinary.repartition(key).distinct(), materialise(others.distinct())
+
+
 def join_by_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key, of any size, salting the hot keys.
 

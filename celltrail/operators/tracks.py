@@ -16,63 +16,72 @@ from pyspark.sql import functions as F
 
 from celltrail.kernels.blocks import as_lists
 from celltrail.kernels.tracks import keep_reachable
-from celltrail.operators.ordered import CUT_BEFORE, LANE, SLICE, ordered_by
-from celltrail.sources.storage import materialise, materialise_measured
+from celltrail.operators.ordered import CUT_BEFORE, SLICE, ordered_by
+from celltrail.operators.skew import split_distinct
+from celltrail.sources.scratch import materialise
 
 
 def clean_tracks(fixes: DataFrame, key: str, time: str, row_id: str, max_speed: float) -> DataFrame:
-    """For every fix: ``row_id``, ``key``, ``kept``, and the ``anchor_id`` of the kept fix that it was compared with.
+    """For every distinct fix: ``row_id``, ``key``, ``kept``, and the ``anchor_id`` of the fix it was compared with.
 
-    ``fixes`` is a stored table without nulls, with ``lat``, ``lon`` and a unique whole-number id. In order of time and
-    id, a key's first fix is kept, and so is each one reachable at ``max_speed`` from the latest kept fix before it.
+    ``fixes`` have ``lat`` and ``lon`` and no nulls, and those with the same whole-number id are copies. In order of
+    time and id, a key's first fix is kept, and so is each one reachable at ``max_speed`` from the latest kept fix.
     """
     order = (time, row_id, "lat", "lon")
     track = F.sort_array(F.collect_list(F.struct(*order))).alias("track")
-    ordered = ordered_by(fixes, key, order)
-    ordinary = ordered.rows.where(F.col(SLICE).isNull()) if ordered.is_sliced else fixes
-    verdicts = ordinary.groupBy(key).agg(track).select(key, _judge(max_speed).alias("verdicts"))
-    if ordered.is_sliced:
-        hot = materialise(ordered.rows.where(F.col(SLICE).isNotNull()).drop(LANE))
-        anchors = _settle_anchors(hot, key, track, max_speed)
-        judged = _from_anchors(hot, anchors, key, track).withColumn("verdicts", _judge(max_speed))
+
+    def judge_whole(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(track).select(key, F.inline(_judge(max_speed)))
+
+    ordinary, hot = split_distinct(fixes, key)
+    verdicts = judge_whole(ordinary)
+    if hot is not None:
+        ordered = ordered_by(hot, key, order)
+        if ordered.is_sliced:
+            slices = ordered.rows.fillna({SLICE: 0}).repartition(key, SLICE).groupBy(key, SLICE)
+            slices = slices.agg(track, F.first(CUT_BEFORE).alias(CUT_BEFORE))
+            verdicts = verdicts.unionByName(_judge_slices(slices, key, max_speed))
+        else:
+            verdicts = verdicts.unionByName(judge_whole(hot))
+    return verdicts.select(F.col("id").alias(row_id), key, "kept", "anchor_id")
+
+
+def _judge_slices(slices: DataFrame, key: str, max_speed: float) -> DataFrame:
+    slices.persist()
+    try:
+        judged = _led_by(slices, _settle_anchors(slices, key, max_speed), key).withColumn("verdicts", _judge(max_speed))
         own = F.slice("verdicts", F.when(F.col("anchor").isNull(), 1).otherwise(2), F.size("verdicts"))
-        verdicts = verdicts.unionByName(judged.select(key, own.alias("verdicts")))
-    return verdicts.select(key, F.inline("verdicts")).select(F.col("id").alias(row_id), key, "kept", "anchor_id")
+        return materialise(judged.select(key, F.inline(own)))
+    finally:
+        slices.unpersist()
 
 
-def _settle_anchors(hot: DataFrame, key: str, track: Column, max_speed: float) -> DataFrame:
-    """The anchor of every slice; null for a track's first."""
+def _settle_anchors(slices: DataFrame, key: str, max_speed: float) -> DataFrame:
+    """The anchor of every slice; null for a track's first. The windows here see one row per slice."""
     in_order = Window.partitionBy(key).orderBy(SLICE)
     handed_on = F.last("last_kept", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    stale = ~F.col("anchor").eqNullSafe(F.col("scanned_from"))
-    redo, others = hot.select(key, SLICE, F.col(CUT_BEFORE).alias("anchor")).distinct(), None
+    is_stale = ~F.col("anchor").eqNullSafe(F.col("scanned_from"))
+    kept_from_end = F.array_position(F.reverse(_judge(max_speed)["kept"]), True).cast("int")
+    last_kept = F.nullif(F.element_at("track", -F.col("kept_from_end")), F.col("anchor")).alias("last_kept")
+
+    redo, others = slices.select(key, SLICE, F.col(CUT_BEFORE).alias("anchor")), None
     for passes in count(1):
-        kept_at = F.size("track") + 1 - F.array_position(F.reverse(_judge(max_speed)["kept"]), True)
-        scanned = (
-            _from_anchors(hot, redo, key, track)
-            .withColumn("kept_at", kept_at.cast("int"))
-            .select(
-                key,
-                SLICE,
-                F.col("anchor").alias("scanned_from"),
-                F.nullif(F.element_at("track", F.col("kept_at")), F.col("anchor")).alias("last_kept"),
-            )
-        )
+        scanned = _led_by(slices, redo, key).withColumn("kept_from_end", kept_from_end)
+        scanned = scanned.select(key, SLICE, F.col("anchor").alias("scanned_from"), last_kept)
         state = scanned if others is None else scanned.unionByName(others.select(*scanned.columns))
-        state, left = materialise_measured(state.withColumn("anchor", handed_on), slices=F.count_if(stale))
-        if not left["slices"]:
+        state = materialise(state.withColumn("anchor", handed_on))
+        if state.where(is_stale).isEmpty():
             return state.select(key, SLICE, "anchor")
         # Guesses that keep failing are followed less and less far, so a stubborn track costs n log n scans, not n².
         lookahead = F.ceil(2 * F.count("*").over(Window.partitionBy(key)) / passes)
-        state = state.withColumn("redo", stale & (F.count_if(stale).over(in_order) <= lookahead))
+        state = state.withColumn("redo", is_stale & (F.count_if(is_stale).over(in_order) <= lookahead))
         redo, others = state.where("redo").select(key, SLICE, "anchor"), state.where("NOT redo")
 
 
-def _from_anchors(hot: DataFrame, anchors: DataFrame, key: str, track: Column) -> DataFrame:
-    """The ``track`` of each listed slice, led by its anchor. The number of slices is bounded, and so is the list."""
-    anchors, same_slice = F.broadcast(anchors), [key, SLICE]
-    pieces = hot.join(anchors, same_slice, "left_semi").groupBy(*same_slice).agg(track).join(anchors, same_slice)
-    return pieces.withColumn("track", F.concat(F.array_compact(F.array("anchor")), "track"))
+def _led_by(slices: DataFrame, anchors: DataFrame, key: str) -> DataFrame:
+    """The listed slices, each ``track`` led by its anchor. The number of slices is bounded, and so is the list."""
+    listed = slices.join(F.broadcast(anchors), [key, SLICE])
+    return listed.withColumn("track", F.concat(F.array_compact(F.array("anchor")), "track"))
 
 
 def _judge(max_speed: float) -> Column:

@@ -12,13 +12,17 @@ from celltrail.operators.skew import join_by_key
 from celltrail.plans.records import identified
 from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.storage import materialise, materialise_measured
+from celltrail.sources.scratch import materialise
+
+
+def single_uses(logs: DataFrame) -> DataFrame:
+    """Each log once, as one use of its app. This is all that :func:`term_counts` needs, and a shuffle less."""
+    return identified(logs).select("log_id", SUBSCRIBER, "app_name").distinct().withColumn("n_uses", F.lit(1))
 
 
 def app_usage(logs: DataFrame) -> DataFrame:
     """A stored table of the logs per subscriber and app, as ``n_uses``. Logs without an app share a null name."""
-    once = identified(logs).select("log_id", SUBSCRIBER, "app_name").distinct()
-    return materialise(once.groupBy(SUBSCRIBER, "app_name").agg(F.count("*").alias("n_uses")))
+    return materialise(single_uses(logs).groupBy(SUBSCRIBER, "app_name").agg(F.count("*").alias("n_uses")))
 
 
 def only_active(devices: DataFrame) -> DataFrame:
@@ -68,10 +72,10 @@ def term_vectors(usage: DataFrame) -> DataFrame:
 
 def tf_idf(usage: DataFrame) -> DataFrame:
     """Each active device's uses of each app, weighted by how few of the active devices use that app."""
-    active, size = materialise_measured(active_devices(usage).select(SUBSCRIBER), n=F.count("*"))
+    active = active_devices(usage).select(SUBSCRIBER)
     used = materialise(_apps_of(usage, active))
     users = used.groupBy("app_name").agg(F.count("*").alias("n_users"))
-    weight = F.col("n_uses") * inverse_frequency("n_users", F.lit(size["n"]))
+    weight = F.col("n_uses") * inverse_frequency("n_users", F.lit(active.count()))
     return join_by_key(used, users, ["app_name"]).select(*used.columns, "n_users", weight.alias("tf_idf"))
 
 
@@ -84,10 +88,11 @@ def _top_apps(apps: DataFrame, merit: Column) -> DataFrame:
 
 def telling_apps(usage: DataFrame, labels: DataFrame) -> DataFrame:
     """The apps whose use says most about the label of the active, labelled devices, by chi-square."""
-    by_label = {"n_positive": F.count_if(F.col("label") == 1), "n_negative": F.count_if(F.col("label") == 0)}
-    examples, totals = materialise_measured(active_devices(usage).join(labels, SUBSCRIBER), **by_label)
-    users = _apps_of(usage, examples).groupBy("app_name").agg(*(count.alias(name) for name, count in by_label.items()))
-    statistic = chi_square(*map(F.col, by_label), *(F.lit(totals[name]) for name in by_label))
+    by_label = F.sum("label").alias("n_positive"), F.sum(1 - F.col("label")).alias("n_negative")
+    examples = materialise(active_devices(usage).join(labels, SUBSCRIBER))
+    positives, negatives = examples.agg(*by_label).first()
+    users = _apps_of(usage, examples).groupBy("app_name").agg(*by_label)
+    statistic = chi_square(F.col("n_positive"), F.col("n_negative"), F.lit(positives), F.lit(negatives))
     return _top_apps(users.withColumn("chi_square", statistic), F.round("chi_square", 6))
 
 

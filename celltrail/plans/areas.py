@@ -13,8 +13,9 @@ from celltrail.operators.nearest import with_nearest
 from celltrail.operators.skew import join_by_key
 from celltrail.plans.mobility import home_and_work
 from celltrail.plans.records import positioned, timed
+from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.storage import materialise
+from celltrail.sources.scratch import materialise
 
 MEAN = ("mean_lat", "mean_lon")
 LOAD_COUNTS = ("n_records", "n_in", "n_out")
@@ -27,32 +28,46 @@ def weighted_positions(records: DataFrame, *keys: str) -> DataFrame:
 
 def with_area(points: DataFrame, areas: DataFrame) -> DataFrame:
     """Add the nearest ``area_id``, the smallest on ties, and the ``squared_distance`` to it."""
-    nearest = F.col("nearest.id").alias("area_id"), F.col("nearest.cost").alias("squared_distance")
-    return with_nearest(points, areas, "area_id").select(*points.columns, *nearest)
+    found = with_nearest(points, areas, "area_id").where("nearest IS NOT NULL")
+    return found.selectExpr("* EXCEPT (nearest)", "nearest.id AS area_id", "nearest.cost AS squared_distance")
 
 
 def _summarise(assigned: DataFrame, areas: DataFrame, *counts: Column) -> DataFrame:
-    """Every area's location, records, cost and mean. An empty area has zeros and its own location as the mean."""
-    weight = F.col("weight")
-    totals = assigned.groupBy("area_id").agg(
-        F.sum(weight).alias("n_records"),
-        *counts,
-        F.sum(weight * F.col("squared_distance")).alias("cost"),
-        *((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(f"mean_{axis}") for axis in ("lat", "lon")),
+    """Every area's location, records, cost and mean. An empty area has zeros and its own location as the mean.
+
+    The areas enter the aggregate as rows without a weight, which saves joining them to it afterwards.
+    """
+    locations = areas.withColumnsRenamed({"lat": "area_lat", "lon": "area_lon"})
+    return (
+        assigned.unionByName(locations, allowMissingColumns=True)
+        .groupBy("area_id")
+        .agg(
+            F.expr("max(area_lat) AS lat"),
+            F.expr("max(area_lon) AS lon"),
+            F.expr("coalesce(sum(weight), 0) AS n_records"),
+            *counts,
+            F.expr("coalesce(sum(weight * squared_distance), 0) AS cost"),
+            F.expr("coalesce(sum(weight * lat) / sum(weight), max(area_lat)) AS mean_lat"),
+            F.expr("coalesce(sum(weight * lon) / sum(weight), max(area_lon)) AS mean_lon"),
+        )
     )
-    joined = areas.select("area_id", "lat", "lon").join(totals, "area_id", "left")
-    return joined.withColumns({f"mean_{axis}": F.coalesce(f"mean_{axis}", axis) for axis in ("lat", "lon")}).fillna(0)
 
 
-def area_summary(positions: DataFrame, areas: DataFrame) -> DataFrame:
+def area_summary(positions: DataFrame, areas: DataFrame, *counts: Column) -> DataFrame:
     """One assignment of weighted positions: each area with its ``n_records``, ``cost`` and the mean of its points."""
-    return _summarise(with_area(positions, areas), areas)
+    return _summarise(with_area(positions, areas), areas, *counts)
+
+
+def move_to_means(positions: DataFrame, centres: DataFrame) -> DataFrame:
+    """One step of Lloyd's algorithm. ``has_moved`` marks the centres that went further than the ``tolerance``."""
+    has_moved = f"hypot(mean_lat - lat, mean_lon - lon) > {Settings.of(positions).tolerance} AS has_moved"
+    return area_summary(positions, centres).selectExpr("area_id", "mean_lat AS lat", "mean_lon AS lon", has_moved)
 
 
 def area_costs(records: DataFrame, areas: DataFrame) -> DataFrame:
     """Each area's load in records and subscribers, its cost, and the location that would serve them better."""
-    assigned = with_area(weighted_positions(records, SUBSCRIBER), areas)
-    return _summarise(assigned, areas, F.count_distinct(SUBSCRIBER).alias("n_subscribers")).drop("lat", "lon")
+    subscribers = F.count_distinct(SUBSCRIBER).alias("n_subscribers")
+    return area_summary(weighted_positions(records, SUBSCRIBER), areas, subscribers).drop("lat", "lon")
 
 
 def silhouettes(records: DataFrame, areas: DataFrame) -> DataFrame:
@@ -96,11 +111,12 @@ def add_loads(loads: DataFrame) -> DataFrame:
     return loads.groupBy("area_id", "hour_start").agg(*(F.sum(name).alias(name) for name in LOAD_COUNTS))
 
 
-def follow_records(centres: DataFrame, records: DataFrame) -> DataFrame:
-    """Move centres that stand for ``n_records`` points to the mean of those and the new records nearest to them."""
-    earlier = centres.select("area_id", F.col("n_records").alias("n_earlier"))
-    total = F.col("n_earlier") + F.col("n_records")
-    pull = F.coalesce(F.try_divide("n_records", total), F.lit(0.0))
-    moved = (((1 - pull) * F.col(axis) + pull * F.col(f"mean_{axis}")).alias(axis) for axis in ("lat", "lon"))
-    summary = area_summary(weighted_positions(records), centres).join(earlier, "area_id")
-    return summary.select("area_id", *moved, total.alias("n_records"))
+def follow_positions(positions: DataFrame, centres: DataFrame) -> DataFrame:
+    """Move centres that stand for ``n_records`` points to the mean of those and the new positions nearest to them."""
+    pull = "coalesce(try_divide(n_records, n_earlier + n_records), 0)"
+    return area_summary(positions, centres, F.expr("max(n_records) AS n_earlier")).selectExpr(
+        "area_id",
+        f"(1 - {pull}) * lat + {pull} * mean_lat AS lat",
+        f"(1 - {pull}) * lon + {pull} * mean_lon AS lon",
+        "n_earlier + n_records AS n_records",
+    )

@@ -11,7 +11,7 @@ from celltrail.plans.records import identified, with_coordinates
 from celltrail.plans.weekly import COUNT_COLUMNS, FEATURE_COLUMNS, ISO_WEEK_KEY, feature_vectors, week_shapes
 from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.storage import materialise
+from celltrail.sources.scratch import materialise
 
 
 def _cluster_weeks(weeks: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celltrail.plans.records import with_record_id
 from celltrail.sources.schemas import RECORD_COLUMNS
 
 
@@ -32,11 +33,6 @@ def deliveries_in(late: DataFrame) -> list[Delivery]:
     return sorted(Delivery(arrival) for (arrival,) in arrivals.collect())
 
 
-def with_record_id(records: DataFrame) -> DataFrame:
-    """Add ``record_id``, the SHA-256 digest of all 21 raw columns. Null equals null, and differs from empty text."""
-    return records.withColumn("record_id", F.unhex(F.sha2(F.to_json(F.array(*RECORD_COLUMNS)), 256)))
-
-
 def first_arrivals(late: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Each record that is not stored yet, once, with its earliest delivery.
 

@@ -7,12 +7,12 @@ from celltrail.functions.geo import is_on_globe
 from celltrail.functions.times import exact_seconds_between
 from celltrail.operators.outliers import MULTIVARIATE, flag_outliers
 from celltrail.operators.sessions import END, START, sessionise
-from celltrail.plans.apps import app_usage, only_active, term_vectors
+from celltrail.plans.apps import only_active, single_uses, term_vectors
 from celltrail.plans.gps import timed_steps
 from celltrail.plans.records import identified
 from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.storage import materialise
+from celltrail.sources.scratch import materialise
 
 
 def log_counts(logs: DataFrame) -> DataFrame:
@@ -62,5 +62,5 @@ def device_features(logs: DataFrame, method: str = MULTIVARIATE) -> DataFrame:
             F.avg(F.when(kept, F.col("lon"))).alias("centre_lon"),
         )
     )
-    devices = only_active(term_vectors(app_usage(logs)))
+    devices = only_active(term_vectors(single_uses(logs)))
     return devices.join(whereabouts, SUBSCRIBER, "left").fillna(0, ["n_valid", "n_kept"])

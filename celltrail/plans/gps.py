@@ -18,12 +18,17 @@ from celltrail.operators.tracks import clean_tracks
 from celltrail.plans.records import identified
 from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.storage import materialise
+from celltrail.sources.scratch import materialise
 
 
-def fixes(logs: DataFrame, *extra: str) -> DataFrame:
-    """Each fix once, with its ``log_id``, subscriber, ``lat`` and ``lon``."""
-    return identified(logs).where(is_on_globe()).select("log_id", SUBSCRIBER, "lat", "lon", *extra).distinct()
+def _fix_rows(logs: DataFrame, *extra: str) -> DataFrame:
+    """The ``log_id``, subscriber, ``lat`` and ``lon`` of the logs that are fixes, copies included."""
+    return identified(logs).where(is_on_globe()).select("log_id", SUBSCRIBER, "lat", "lon", *extra)
+
+
+def fixes(logs: DataFrame) -> DataFrame:
+    """Each fix once."""
+    return _fix_rows(logs).distinct()
 
 
 def _defect() -> Column:
@@ -60,14 +65,14 @@ def speed_verdicts(logs: DataFrame) -> DataFrame:
 
 def cleaned_tracks(logs: DataFrame) -> DataFrame:
     """Whether each timed fix is reachable from the last trusted one, so that a bad jump condemns only itself."""
-    timed = materialise(fixes(logs.dropna(subset="logged_at"), "logged_at"))
+    timed = _fix_rows(logs.dropna(subset="logged_at"), "logged_at")
     verdicts = clean_tracks(timed, SUBSCRIBER, "logged_at", "log_id", Settings.of(logs).max_speed)
     return verdicts.withColumnRenamed("anchor_id", "anchor_log_id")
 
 
 def outlier_scores(logs: DataFrame, method: str = MULTIVARIATE) -> DataFrame:
     """Every fix with its distance from the subscriber's Gaussian, and whether it is among their least likely."""
-    flagged = flag_outliers(materialise(fixes(logs)), SUBSCRIBER, "log_id", method, Settings.of(logs).outlier_fraction)
+    flagged = flag_outliers(_fix_rows(logs), SUBSCRIBER, "log_id", method, Settings.of(logs).outlier_fraction)
     return flagged.select("log_id", SUBSCRIBER, "score", "is_outlier")
 
 

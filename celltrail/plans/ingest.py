@@ -8,6 +8,7 @@ from celltrail.functions.csv_lines import field_value, raw_fields
 from celltrail.functions.geo import is_on_globe
 from celltrail.functions.parsing import fully_matches, parse_amount, parse_category, parse_decimal, parse_event_time
 from celltrail.functions.times import date_of
+from celltrail.plans.records import with_record_id
 from celltrail.sources.schemas import RECORD_COLUMNS, SUBSCRIBER, TYPED_NAMES
 
 LINE_KEY = ["file_name", "line_no"]
@@ -82,5 +83,5 @@ def with_checks(records: DataFrame) -> DataFrame:
 
 def validation_report(checked: DataFrame) -> DataFrame:
     """How many records, and how many different ones, have each combination of flags."""
-    copies = checked.groupBy(*CHECKS, *RECORD_COLUMNS).count()
+    copies = with_record_id(checked).groupBy(*CHECKS, "record_id").count()
     return copies.groupBy(*CHECKS).agg(F.sum("count").alias("n_records"), F.count("*").alias("n_distinct"))

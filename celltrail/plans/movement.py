@@ -3,12 +3,14 @@
 Records are ordered by time, then latitude, then longitude, so the order of the input never matters.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.functions.geo import great_circle_metres, squared_degrees
 from celltrail.functions.times import date_of, epoch_seconds, whole_seconds_between
-from celltrail.operators.ordered import ordered_by, with_previous
+from celltrail.operators.ordered import RowStep, ordered_by, with_previous
 from celltrail.plans.records import located, trail, with_coordinates, with_time
 from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
@@ -20,43 +22,44 @@ SPEED_LEVELS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 10_000
 
 
-def located_events(records: DataFrame) -> DataFrame:
-    """Located records with numeric coordinates and a ``datetime`` that may be null."""
+def _located_events(records: DataFrame) -> DataFrame:
     return with_coordinates(with_time(located(records)))
 
 
-def validate_in_degrees(events: DataFrame) -> DataFrame:
-    """Add the time and the distance in degrees since the previous event, and whether ``max_speed`` covers it.
+def validate_in_degrees(rows: DataFrame) -> DataFrame:
+    """Each located event with the time and the degrees since the previous one, and whether ``max_speed`` covers that.
 
-    ``events`` come from :func:`located_events` or from a workday extract. The speed is applied to degrees as it is, so
-    in practice this flags simultaneous events at different places; :func:`validate_in_metres` is the physical check.
-    A missing previous time counts as the epoch, and events without a subscriber form one group.
+    ``rows`` are raw records, or a workday extract, which has its ``datetime`` already. The speed is applied to degrees
+    as it is, so in practice this flags simultaneous events at different places; :func:`validate_in_metres` is the
+    physical check. A missing previous time counts as the epoch, and events without a subscriber form one group.
     """
-    seconds = epoch_seconds("datetime") - F.coalesce(epoch_seconds("previous.datetime"), F.lit(0))
-    deltas = with_previous(events, SUBSCRIBER, TRAIL_ORDER).select(
-        *events.columns,
-        seconds.alias("time_delta"),
-        F.col("previous.lat").alias("lat_previous"),
-        F.col("previous.lon").alias("lon_previous"),
-        F.coalesce(F.sqrt(squared_degrees(PREVIOUS)), F.lit(0.0)).alias("dist_delta"),
-    )
-    allowed = F.col("time_delta") * Settings.of(events).max_speed
-    return deltas.withColumn("is_valid_coord", F.col("dist_delta") <= allowed)
+    events = with_previous(rows, SUBSCRIBER, TRAIL_ORDER, None if "datetime" in rows.columns else _located_events)
+    deltas = {
+        "time_delta": epoch_seconds("datetime") - F.coalesce(epoch_seconds("previous.datetime"), F.lit(0)),
+        "lat_previous": F.col("previous.lat"),
+        "lon_previous": F.col("previous.lon"),
+        "dist_delta": F.coalesce(F.sqrt(squared_degrees(PREVIOUS)), F.lit(0.0)),
+    }
+    is_valid = F.col("dist_delta") <= F.col("time_delta") * Settings.of(rows).max_speed
+    return events.withColumns(deltas).withColumn("is_valid_coord", is_valid).drop("previous")
 
 
-def with_moves(sightings: DataFrame, *tie_break: str) -> DataFrame:
-    """Give a trail the ``previous`` sighting, the ``time_delta`` and ``metres`` since, and ``is_impossible``."""
-    moves = with_previous(sightings, SUBSCRIBER, (*TRAIL_ORDER, *tie_break)).withColumns(
+def with_moves(source: DataFrame, prepare: RowStep | None = trail, tie_break: tuple[str, ...] = ()) -> DataFrame:
+    """A trail with the ``previous`` sighting, the ``time_delta`` and ``metres`` since, and ``is_impossible``.
+
+    ``source`` holds raw records, or without ``prepare`` a stored trail.
+    """
+    moves = with_previous(source, SUBSCRIBER, (*TRAIL_ORDER, *tie_break), prepare).withColumns(
         {"time_delta": whole_seconds_between("previous.datetime", "datetime"), "metres": great_circle_metres(PREVIOUS)}
     )
-    too_far = F.col("metres") > F.col("time_delta") * Settings.of(sightings).max_speed
+    too_far = F.col("metres") > F.col("time_delta") * Settings.of(source).max_speed
     return moves.withColumn("is_impossible", F.coalesce(too_far, F.lit(False)))
 
 
 def validate_in_metres(records: DataFrame) -> DataFrame:
     """Each sighting with the seconds and great-circle metres since the one before, and whether that is possible."""
     is_valid = (~F.col("is_impossible")).alias("is_valid_coord")
-    return with_moves(trail(records)).select(SUBSCRIBER, *TRAIL_ORDER, "time_delta", "metres", is_valid)
+    return with_moves(records).select(SUBSCRIBER, *TRAIL_ORDER, "time_delta", "metres", is_valid)
 
 
 def suspect_positions(records: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def suspect_positions(records: DataFrame) -> DataFrame:
     """
     ends = F.inline(F.array(F.struct(*PREVIOUS), F.struct("lat", "lon")))
     return (
-        with_moves(trail(records))
+        with_moves(records)
         .where(HAS_MOVED)
         .select(SUBSCRIBER, "is_impossible", ends)
         .groupBy("lat", "lon")
@@ -82,7 +85,7 @@ def daily_travel(records: DataFrame) -> DataFrame:
     """The metres that each subscriber covered per day, leaving out impossible moves and those across midnight."""
     same_day, impossible = date_of("previous.datetime") == date_of("datetime"), F.col("is_impossible")
     return (
-        with_moves(trail(records))
+        with_moves(records)
         .groupBy(SUBSCRIBER, date_of("datetime").alias("event_date"))
         .agg(
             F.count("*").alias("n_records"),
@@ -97,7 +100,7 @@ def daily_travel(records: DataFrame) -> DataFrame:
 def stays(records: DataFrame) -> DataFrame:
     """Each subscriber's numbered runs of records at one position, with the seconds until the next run begins."""
     arrives = F.coalesce(F.expr(HAS_MOVED), F.lit(True))
-    ordered = ordered_by(trail(records), SUBSCRIBER, TRAIL_ORDER).with_previous()
+    ordered = ordered_by(records, SUBSCRIBER, TRAIL_ORDER, trail).with_previous()
     numbered = ordered.with_running_sum("stay_no", arrives.cast("int")).result()
     # An arrival also reports its pause to the stay before it, which saves ordering the stays a second time.
     reports = F.explode(F.when(arrives & (F.col("stay_no") > 1), F.lit([0, 1])).otherwise(F.lit([0])))
@@ -118,7 +121,8 @@ def stays(records: DataFrame) -> DataFrame:
 
 def speed_quantiles(records: DataFrame) -> DataFrame:
     """Estimated quantiles of the apparent speeds in metres per second, per device type, for choosing a speed limit."""
-    moves = with_moves(trail(records, "device_type"), "device_type").where(HAS_MOVED).where("time_delta > 0")
+    device = ("device_type",)
+    moves = with_moves(records, partial(trail, extra=device), device).where(HAS_MOVED).where("time_delta > 0")
     speeds = F.percentile_approx(F.col("metres") / F.col("time_delta"), list(SPEED_LEVELS.values()), QUANTILE_ACCURACY)
     return moves.groupBy("device_type").agg(
         F.count("*").alias("n_moves"), *(speeds[place].alias(name) for place, name in enumerate(SPEED_LEVELS))

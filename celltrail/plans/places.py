@@ -9,7 +9,7 @@ from celltrail.operators.skew import join_by_key
 from celltrail.plans.records import identified, positioned
 from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.storage import materialise
+from celltrail.sources.scratch import materialise
 
 
 def weighted_points(events: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The selections of raw call records that the analyses start from. Repeated records always stay."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from celltrail.functions.columns import with_evaluated
 from celltrail.functions.geo import is_on_globe
 from celltrail.functions.parsing import is_decimal, parse_decimal, parse_event_time
 from celltrail.functions.times import is_workday, iso_weekday
-from celltrail.sources.schemas import SUBSCRIBER
+from celltrail.sources.schemas import RECORD_COLUMNS, SUBSCRIBER
 
 
 def identified(rows: DataFrame) -> DataFrame:
@@ -20,6 +22,15 @@ def empty_as_null(records: DataFrame) -> DataFrame:
     return records.withColumns({name: F.nullif(name, F.lit("")) for name, kind in records.dtypes if kind == "string"})
 
 
+def with_record_id(records: DataFrame) -> DataFrame:
+    """Add ``record_id``, a SHA-256 digest that stands for all 21 raw columns where whole records are compared.
+
+    The lengths of the values are digested with them, which tells null from empty text and keeps the columns apart.
+    """
+    lengths = F.array(*map(F.octet_length, RECORD_COLUMNS)).cast("string")
+    return records.withColumn("record_id", F.unhex(F.sha2(F.concat_ws("", lengths, *RECORD_COLUMNS), 256)))
+
+
 def with_time(records: DataFrame) -> DataFrame:
     """Add ``datetime``, null unless the record has a valid time."""
     return with_evaluated(records, datetime=parse_event_time())
@@ -45,7 +56,7 @@ def positioned(records: DataFrame) -> DataFrame:
     return with_evaluated(records, lat=parse_decimal("lat"), lon=parse_decimal("lon")).where(is_on_globe())
 
 
-def trail(records: DataFrame, *extra: str) -> DataFrame:
+def trail(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Who was where and when: the subscriber, ``datetime``, ``lat`` and ``lon`` of the records that have them all."""
     return timed(positioned(identified(records))).select(SUBSCRIBER, "datetime", "lat", "lon", *extra)
 

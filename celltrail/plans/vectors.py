@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.operators.clustering import choose_clusters
-from celltrail.sources.storage import materialise
+from celltrail.sources.scratch import materialise
 
 
 def cluster_vectors(rows: DataFrame, key: str, vector: str, dimensions: int) -> DataFrame:

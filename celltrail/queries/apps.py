@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from celltrail.jobs import features
 from celltrail.plans import apps
 from celltrail.plans.labels import agreed_labels
-from celltrail.sources.storage import scratch_path
+from celltrail.sources.scratch import scratch_path
 from celltrail.sources.tables import read_table, table_path
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltrail.jobs import updates
 from celltrail.plans import areas
-from celltrail.sources.storage import scratch_path
+from celltrail.sources.scratch import scratch_path
 from celltrail.sources.tables import read_table, table_paths
 
 

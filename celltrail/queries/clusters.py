@@ -7,7 +7,7 @@ from celltrail.operators.clustering import cost_curves
 from celltrail.plans import places, vectors
 from celltrail.plans.records import with_coordinates
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.storage import scratch_path
+from celltrail.sources.scratch import scratch_path
 from celltrail.sources.tables import read_table, table_path
 
 

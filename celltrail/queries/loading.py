@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from celltrail.jobs import loading
-from celltrail.sources.storage import scratch_path
+from celltrail.sources.scratch import scratch_path
 from celltrail.sources.tables import table_path, table_paths
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from celltrail.jobs import modelling
 from celltrail.learning.families import FAMILIES
-from celltrail.sources.storage import scratch_path
+from celltrail.sources.scratch import scratch_path
 from celltrail.sources.tables import table_paths
 
 

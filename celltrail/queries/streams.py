@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.storage import scratch_path
+from celltrail.sources.scratch import scratch_path
 from celltrail.sources.tables import table_path
 from celltrail.streaming.aggregates import AppSessions, AreaLoad, LastPosition, WeeklyActivity
 from celltrail.streaming.deliveries import AreaCentres, MovementAlerts, WorkdayExtract

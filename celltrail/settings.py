@@ -26,13 +26,13 @@ class Settings:
     csv_multiline: bool = False  # quoted values may hold line breaks; such files cannot be split across tasks
     label_delimiter: str = "|"
     label_header: bool = False
-    scratch_dir: str = ""  # a shared folder for scratch tables, if they should not go to spark.checkpoint.dir
 
     # Clustering
     min_clusters: int = 2
     max_clusters: int = 6
     max_iterations: int = 50
-    tolerance: float = 1e-4  # a distributed fit ends when no centre moves further
+    tolerance: float = 1e-4  # a fit ends when no centre moves further
+    store_every: int = 5  # iterations between the states that a refit of the area centres can resume from
     neighbour_reach: float = 1.0  # 1 finds look-alikes exactly; smaller values search less
 
     # Classifiers
@@ -65,6 +65,7 @@ class Settings:
             "outlier_fraction must lie in [0, 1]": 0 <= self.outlier_fraction <= 1,
             "min_clusters must be positive and below max_clusters": 0 < self.min_clusters < self.max_clusters,
             "max_iterations must be positive": self.max_iterations > 0,
+            "store_every must be positive": self.store_every > 0,
             "neighbour_reach must lie in (0, 1]": 0 < self.neighbour_reach <= 1,
             "cv_folds must be at least 2": self.cv_folds >= 2,
             "train_fraction must lie in (0, 1]": 0 < self.train_fraction <= 1,
@@ -80,8 +81,8 @@ class Settings:
     def of(cls, source: SparkSession | DataFrame) -> "Settings":
         """The settings of a session, or of the session that a DataFrame belongs to."""
         spark = source.sparkSession if isinstance(source, DataFrame) else source
-        conf = spark.conf.getAll
-        return cls.parse({key.removeprefix(PREFIX): text for key, text in conf.items() if key.startswith(PREFIX)})
+        texts = {field.name: spark.conf.get(PREFIX + field.name, None) for field in fields(cls)}
+        return cls.parse({name: text for name, text in texts.items() if text is not None})
 
     @classmethod
     def parse(cls, texts: Mapping[str, str]) -> "Settings":
@@ -103,6 +104,12 @@ def _parse_like(default: object, text: str) -> object:
     return type(default)(text)
 
 
+def check_settings(spark: SparkSession) -> None:
+    """Raise ``ValueError`` if the session holds a setting with an unknown name or an unusable value."""
+    conf = spark.conf.getAll
+    Settings.parse({key.removeprefix(PREFIX): text for key, text in conf.items() if key.startswith(PREFIX)})
+
+
 @contextmanager
 def spark_conf(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Set Spark options for the length of a ``with`` block."""

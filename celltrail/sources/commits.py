@@ -6,7 +6,8 @@ which keeps earlier results readable during an update. A table has one writer at
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +38,16 @@ class CommitLog:
         matches = map(_FOLDER_NAME.fullmatch, names_in(self.spark, self.path))
         return sorted(Commit(int(match[1]), match[2], child(self.path, match[0])) for match in matches if match)
 
+    def _newest_first(self) -> Iterator[Commit]:
+        return (commit for commit in reversed(self._attempts()) if is_finished(self.spark, commit.path))
+
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        return [commit for commit in self._attempts() if is_finished(self.spark, commit.path)]
+        return sorted(self._newest_first())
+
+    def last(self) -> Commit | None:
+        """The newest finished commit, if there is one."""
+        return next(self._newest_first(), None)
 
     def __contains__(self, name: str) -> bool:
         return any(commit.name == name and is_finished(self.spark, commit.path) for commit in self._attempts())
@@ -58,7 +66,7 @@ class CommitLog:
 
     def read_last(self) -> DataFrame:
         """The newest commit alone, for tables in which every commit is a full version."""
-        return self._read(self.commits()[-1:])
+        return self._read(list(islice(self._newest_first(), 1)))
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
@@ -79,8 +87,13 @@ class MergedTable(CommitLog):
         self.merge = merge
 
     def _current(self) -> list[Commit]:
-        commits = self.commits()
-        return commits[max((index for index, commit in enumerate(commits) if commit.name == SNAPSHOT), default=0) :]
+        """The last snapshot and the commits after it."""
+        current = []
+        for commit in self._newest_first():
+            current.append(commit)
+            if commit.name == SNAPSHOT:
+                break
+        return current
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Commit changes that are merged among themselves."""

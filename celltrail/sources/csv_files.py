@@ -1,11 +1,10 @@
 """Headered CSV: the raw call record exports, the workday extract and job results."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from celltrail.settings import Settings
-from celltrail.sources.schemas import EXTRACT_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
+from celltrail.sources.schemas import EXTRACT_SCHEMA, RECORD_SCHEMA
 
 # The dialect of all CSV files: a header, backslash escapes, values kept with their padding.
 DIALECT = {
@@ -39,11 +38,3 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Write rows to a free path. For a single file only the writing is left to one task, not the work before it."""
     (rows.repartition(1) if single_file else rows).write.mode("errorifexists").options(**DIALECT).csv(path)
-
-
-def export_call_records(records: DataFrame, path: str) -> bool:
-    """Write stored records as a raw export. Returns whether reading it needs the ``csv_multiline`` setting."""
-    text, seen = F.concat_ws("", *RECORD_COLUMNS), Observation()
-    line_breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("line_breaks")
-    write_csv(records.select(*RECORD_COLUMNS).observe(seen, line_breaks), path)
-    return seen.get["line_breaks"] > 0

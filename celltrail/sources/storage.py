@@ -1,15 +1,10 @@
-"""Folders on any Hadoop file system, and scratch space in the cluster's shared folder."""
+"""Folders and Parquet tables on any Hadoop file system."""
 
-import tempfile
-import uuid
 from collections.abc import Sequence
-from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
-from celltrail.settings import Settings, overridden
-
-SHARED_FOLDER = "spark.checkpoint.dir"
 FINISHED_MARK = "_SUCCESS"
 
 
@@ -17,13 +12,14 @@ def child(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}"
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds a path, and the path as that file system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
@@ -40,43 +36,20 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    files, location = _locate(spark, folder)
-    return sorted(entry.getPath().getName() for entry in files.listStatus(location)) if files.exists(location) else []
+    files, location = locate(spark, folder)
+    if not files.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
 def publish(spark: SparkSession, draft: str, target: str) -> None:
-    """Give a finished folder its final name, which must be free."""
+    """Give a folder that this run has finished writing its final name, which must be free."""
     require_absent(spark, target)
-    files, source = _locate(spark, draft)
-    if not files.rename(source, _locate(spark, target)[1]):
+    files, source = locate(spark, draft)
+    if not files.rename(source, locate(spark, target)[1]):
         raise OSError(f"could not move {draft} to {target}")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach. Only a session on a single machine may leave it unset."""
-    folder = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="celltrail-"))
-    return spark.sparkContext.getCheckpointDir()
-
-
-def scratch_in(spark: SparkSession, folder: str | None) -> AbstractContextManager[None]:
-    """Make the scratch folders of a ``with`` block inside ``folder``, if one is given, instead of the shared folder."""
-    return overridden(spark, scratch_dir=folder) if folder else nullcontext()
-
-
-def scratch_path(spark: SparkSession, name: str = "output") -> str:
-    """A free path inside a newly made scratch folder. Only that new folder is removed when the application ends."""
-    folder = child(Settings.of(spark).scratch_dir or shared_folder(spark), f"celltrail-{uuid.uuid4().hex}")
-    files, location = _locate(spark, folder)
-    files.mkdirs(location)
-    files.deleteOnExit(location)
-    return child(folder, name)
-
-
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a Parquet table to a free path.
 
@@ -89,16 +62,5 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def saved(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table to a free path and return it as read back."""
     save_table(rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table, which cuts their lineage and outlives any executor."""
-    return saved(rows, scratch_path(rows.sparkSession, "rows"))
-
-
-def materialise_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Materialise rows and take aggregates of them in the same pass."""
-    observation = Observation()
-    stored = materialise(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return stored, observation.get
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from celltrail.settings import spark_conf
 from celltrail.sources.commits import CommitLog, MergedTable
+from celltrail.sources.scratch import temporary_scratch
 from celltrail.sources.storage import child
 from celltrail.sources.tables import stream_as
 
@@ -48,13 +49,17 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Commit one batch of the transformed stream."""
 
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(self.spark):
+            self.store(batch, batch_id)
+
     def start(self, input_path: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Look for new files at an ``interval`` such as '1 minute'. Without one, take what has arrived and stop."""
         writer = (
             self.transform(stream_as(self.spark, input_path, self.source, files_per_batch))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", child(self.output_path, "checkpoint"))
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
         )
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         with spark_conf(self.spark, {key: self.spark.conf.get(key, value) for key, value in STATE_OPTIONS.items()}):

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celltrail.operators.skew import join_by_key
-from celltrail.plans.areas import follow_records
+from celltrail.plans.areas import follow_positions, weighted_positions
 from celltrail.plans.deliveries import deliveries_in, first_arrivals
 from celltrail.plans.movement import TRAIL_ORDER, with_moves
 from celltrail.plans.records import trail, workday_extract, workday_records
 from celltrail.sources.commits import CommitLog, MergedTable, newest_per_key
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.storage import materialise
+from celltrail.sources.scratch import materialise
 from celltrail.sources.tables import read_as
 from celltrail.streaming.base import StreamJob, batch_name
 
@@ -39,7 +39,7 @@ class WorkdayExtract(_Deliveries):
         return workday_records(rows).select(*rows.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.read() if self.table.commits() else None
+        stored = self.table.read() if self.table.last() else None
         self.table.append_once(batch_name(batch_id), workday_extract(first_arrivals(batch, stored)))
 
 
@@ -56,7 +56,7 @@ class MovementAlerts(_Deliveries):
         return self._merged(partial(newest_per_key, keys=[SUBSCRIBER], version="datetime"), "last_records")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return trail(rows, "delivered_at")
+        return trail(rows, ["delivered_at"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # The memory is committed last. Until then a repeated batch sees the same past and raises the same alerts.
@@ -64,18 +64,18 @@ class MovementAlerts(_Deliveries):
             return
         sightings = materialise(batch)
         used = materialise(_in_time(self._with_remembered(sightings)))
-        alerts = with_moves(used).where("is_impossible")
+        alerts = with_moves(used, prepare=None).where("is_impossible")
         alerts = materialise(alerts.select(SUBSCRIBER, *TRAIL_ORDER, "delivered_at", "time_delta", "metres"))
         for delivery in deliveries_in(sightings):
             self.table.append_once(batch_name(batch_id, delivery.name), delivery.rows_of(alerts))
-        if not self.table.commits():
+        if not self.table.last():
             self.table.append(batch_name(batch_id), alerts)
         latest = used.groupBy(SUBSCRIBER).agg(F.max(F.struct(*TRAIL_ORDER)).alias("latest"))
         self.last_records.append(batch_name(batch_id), latest.select(SUBSCRIBER, "latest.*"))
 
     def _with_remembered(self, sightings: DataFrame) -> DataFrame:
         """Add these subscribers' last records. Having no ``delivered_at``, they come before every delivery."""
-        if not self.last_records.commits():
+        if not self.last_records.last():
             return sightings
         remembered = self.last_records.read().join(sightings.select(SUBSCRIBER).distinct(), SUBSCRIBER, "left_semi")
         return sightings.unionByName(remembered, allowMissingColumns=True)
@@ -97,11 +97,12 @@ class AreaCentres(_Deliveries):
         self.areas = read_as(spark, areas_path, "service_areas")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        for delivery in deliveries_in(batch):
-            moved = follow_records(self.result(), delivery.rows_of(batch))
+        positions = materialise(weighted_positions(batch, "delivered_at"))
+        for delivery in deliveries_in(positions):
+            moved = follow_positions(delivery.rows_of(positions), self.result())
             self.table.append_once(batch_name(batch_id, delivery.name), moved)
 
     def result(self) -> DataFrame:
-        if self.table.commits():
+        if self.table.last():
             return self.table.read_last()
         return self.areas.select("area_id", "lat", "lon", F.lit(0).cast("bigint").alias("n_records"))

@@ -14,6 +14,7 @@ from tests.support import record
 POOLED = "pooled"
 PEOPLE = [*(f"person{number}" for number in range(24)), "Person1", " padded ", "", "naïve", "😀", "￮"]
 TOWNS = [(46.0, 2.0), (46.5, 2.5), (44.0, -1.0), (48.8, 7.0), (-21.3, 55.4), (0.0005, -0.0005)]
+OFFICES = [(46.2, 2.2), (46.2, 2.2), (44, -1), (44.3, -1.3), (48, 6), (10, 10), (-80, -170), (89, 2)]
 START = datetime(2018, 12, 17)
 
 ODD_VALUES = {
@@ -45,7 +46,8 @@ def _records(rng: random.Random, count: int) -> list[dict]:
         who = POOLED if rng.random() < 1 / 3 else rng.choice(PEOPLE)
         town = rng.choice(TOWNS if who == POOLED else TOWNS[len(who) % 4 :][:2])
         lat, lon = (degrees + rng.randrange(6 if who == POOLED else 2) * rng.choice([0.013, 0.031]) for degrees in town)
-        time = START + timedelta(days=rng.randrange(90), hours=rng.choice([2, 9, 17, 22]), seconds=rng.randrange(4) * 150)
+        time = START + timedelta(days=rng.randrange(90), hours=rng.choice([2, 9, 17, 22]))
+        time += timedelta(seconds=rng.randrange(4) * 150)
         row = record(who, time, lat, lon, network_service_direction=rng.choice(["Incoming", "Outgoing"]))
         row |= {"hash_tariff": rng.choice("abc"), "hash_number_b": rng.choice(PEOPLE), "cost": "0.35"}
         row |= {"device_type": rng.choice(["phone", "modem"]), "interest_2": rng.choice(["Music", "music"])}
@@ -57,17 +59,17 @@ def _call_records(rng: random.Random) -> list[dict]:
     rows = _records(rng, 2000)
     rows += rng.sample(rows, 50) + [record(POOLED, "2019-01-15 12:00:00", 44.25, -1.25)] * 300
     rows += [row | {"event_start_date": None} for row in rows[:400] if row["hash_number_a"] == POOLED]
-    for places in range(1, 8):
-        rows += [record(f"places{places}", START + timedelta(weeks=n), 45 + n * n / 7, 3 - n / 3) for n in range(places)]
+    visits = [(START + timedelta(weeks=n), 45 + n * n / 7, 3 - n / 3) for n in range(7)]
+    rows += [record(f"places{places}", *visit) for places in range(1, 8) for visit in visits[:places]]
     rows += [record(f"twin{number}", "2019-02-05 10:00:00") for number in range(60)]
     return rng.sample(rows, len(rows))
 
 
 def _late_records(rng: random.Random, stored: list[dict]) -> list[dict]:
-    fresh = _records(rng, 300) + [record("newcomer", "2019-01-08 10:00:00")]
-    rows = []
+    fresh, rows = _records(rng, 300), []
     for number, arrival in enumerate(["2019-01-14 04:00:00", "2019-03-10 02:30:00", "2019-03-10 02:30:00.5"]):
-        recent = [record("traveller", START + timedelta(hours=number, minutes=n), *rng.choice(TOWNS)) for n in range(90)]
+        times = [START + timedelta(hours=number, minutes=n) for n in range(90)]
+        recent = [record("newcomer", time, *rng.choice(TOWNS)) for time in times]
         delivery = rng.choices(fresh, k=150) + rng.sample(stored, 40) + recent
         rows += [row | {"delivered_at": datetime.fromisoformat(arrival)} for row in delivery]
     return [*rows, {"delivered_at": datetime(2019, 4, 1)}]
@@ -107,9 +109,11 @@ def _app_logs(rng: random.Random) -> list[dict]:
         time = datetime(2019, 3, 9, 2) + timedelta(hours=rng.randrange(12) * 12, seconds=rng.choice(pauses))
         row = {"hash_number_a": who, "logged_at": time, "app_name": rng.choice(apps), "lat": lat, "lon": lon}
         rows.append(row | {name: rng.choice(values) for name, values in odd.items() if rng.random() < 0.04})
-    rows += [{"hash_number_a": "still", "logged_at": START + timedelta(hours=n), "lat": 0.1, "lon": 0.7} for n in range(70)]
+    hours = [START + timedelta(hours=n) for n in range(70)]
+    rows += [{"hash_number_a": "still", "logged_at": hour, "lat": 0.1, "lon": 0.7} for hour in hours]
     rows += [{"hash_number_a": "road", "lat": 1.0 + n // 3 * 0.001, "lon": 0.1 - n // 3 * 0.001} for n in range(900)]
-    rows += [{"hash_number_a": "indoors", "app_name": "maps"}] * 50 + [{"hash_number_a": "once", "lat": 1.0, "lon": 1.0}]
+    rows += [{"hash_number_a": "indoors", "app_name": "maps"}] * 50
+    rows += [{"hash_number_a": "once", "lat": 1.0, "lon": 1.0}]
     rows = [row | {"log_id": number - 100} for number, row in enumerate(rng.sample(rows, len(rows)))]
     copied = next(row for row in rows if row["hash_number_a"] == POOLED and all(row.values()) and abs(row["lat"]) < 90)
     rows += rng.sample(rows, 100) + [copied] * 300
@@ -136,13 +140,12 @@ def _embeddings(rng: random.Random) -> list[dict]:
 def tables() -> dict[str, list[dict]]:
     rng = random.Random(5)
     stored = _call_records(rng)
-    offices = [(46.2, 2.2), (46.2, 2.2), (44.0, -1.0), (44.3, -1.3), (48.0, 6.0), (10.0, 10.0), (-80.0, -170.0), (89.0, 2.0)]
     return {
         "call_records": stored,
         "late_records": _late_records(rng, stored),
         "call_files": _call_files(rng),
         "app_logs": _app_logs(rng),
         "label_lines": _label_lines(),
-        "service_areas": [{"area_id": 50 - 3 * n, "lat": lat, "lon": lon} for n, (lat, lon) in enumerate(offices)],
+        "service_areas": [{"area_id": 50 - 3 * n, "lat": lat, "lon": lon} for n, (lat, lon) in enumerate(OFFICES)],
         "embeddings": _embeddings(rng),
     }

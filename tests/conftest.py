@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from celltrail.settings import overridden
-from celltrail.sources.storage import SHARED_FOLDER
+from celltrail.sources.scratch import SHARED_FOLDER
 from tests import awkward_data
 from tests.support import TINY_TASKS, Data, write_tables
 
@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.ui.enabled", "false")
@@ -31,6 +33,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     yield session
 
 
+@pytest.fixture
+def output(tmp_path: Path) -> str:
+    """A free path for a job to write to."""
+    return str(tmp_path / "output")
+
+
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Task sizes so small that a few hundred rows take the paths meant for hot keys."""
@@ -43,11 +51,6 @@ def sample() -> Data:
     return Data(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
 
 
-@pytest.fixture(scope="session")
-def large_sample() -> Data:
-    return Data(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"))
-
-
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> Data:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_data.tables())

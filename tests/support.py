@@ -1,17 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, Row
 
 from celltrail.queries import with_shared_terms
-from celltrail.sources.schemas import TABLE_SCHEMAS
+from celltrail.sources.schemas import RECORD_COLUMNS, TABLE_SCHEMAS
+from celltrail.sources.storage import save_table
 from celltrail.sources.tables import table_path
 
 TINY_TASKS = {"slice_rows": 40, "block_points": 40, "leaf_points": 32, "broadcast_models": 6, "compact_after": 2}
@@ -60,6 +67,15 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> Data:
     return Data(str(folder))
 
 
+def write_export(path: Path, records: Iterable[Mapping]) -> str:
+    """Write call records as a raw CSV export, with every field quoted and the header in another case."""
+    with path.open("w", newline="", encoding="utf-8") as file:
+        lines = csv.writer(file, quoting=csv.QUOTE_ALL, escapechar="\\", doublequote=False, lineterminator="\n")
+        lines.writerow(map(str.title, RECORD_COLUMNS))
+        lines.writerows(map(row.get, RECORD_COLUMNS) for row in records)
+    return str(path)
+
+
 def record(subscriber: str | None, time: datetime | str, lat: float = 46.5, lon: float = 2.5, **other: object) -> dict:
     """A sound raw call record; ``other`` sets or replaces columns."""
     moment = datetime.fromisoformat(time) if isinstance(time, str) else time
@@ -101,5 +117,31 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert (len(actual), differences[:2]) == (len(expected), [])
 
 
+def by_key(rows: DataFrame, key_columns: int = 1) -> dict[object, Row]:
+    """The rows by their first column or columns, which must be unique."""
+    collected = rows.collect()
+    keyed = {row[0] if key_columns == 1 else row[:key_columns]: row for row in collected}
+    assert len(keyed) == len(collected)
+    return keyed
+
+
+@contextmanager
+def stopped_at_commit(number: int, finished: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped at its nth commit, which is left either half-written or just finished."""
+    calls = count(1)
+
+    def save_or_stop(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        if next(calls) < number:
+            return save_table(rows, path, partition_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished)
+        writer.partitionBy(*partition_by).parquet(path)
+        raise RuntimeError("stopped on purpose")
+
+    with patch("celltrail.sources.commits.save_table", save_or_stop), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
 def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()

@@ -1,9 +1,11 @@
 """Every query whose result can be stated in SQL gives that result."""
 
+import re
+
 import pytest
 
 from celltrail.queries import catalogue, equivalent_sql, has_equivalent_sql
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 QUERIES = catalogue()
 
@@ -12,6 +14,7 @@ QUERIES = catalogue()
 def test_query_equals_its_sql(spark, data, name):
     result, expected = QUERIES[name](spark, data.folder), data.run(equivalent_sql(name))
     assert result.columns == expected.columns
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert_same_rows(result, expected.fetchall())
 
 
