@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,7 @@ JOBS = {
     "movement": exports.validate_movement,
     "geo-clusters": exports.cluster_places,
     "behaviour-clusters": exports.cluster_behaviour,
+    "number-lines": loading.number_lines,
     "audit-files": loading.audit_call_files,
     "ingest-files": loading.ingest_call_files,
     "validate-records": loading.validate_records,
@@ -144,6 +146,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         Settings.parse(dict(arguments.set))
     except ValueError as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("celltrail").setLevel(logging.INFO)
     session = SparkSession.builder.appName(f"celltrail {arguments.command}")
     with session.config("spark.ui.enabled", arguments.spark_ui).getOrCreate() as spark:
         try:

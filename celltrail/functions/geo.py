@@ -26,7 +26,8 @@ def squared_degrees(start: Point, end: Point = HERE) -> Column:
 def great_circle_metres(start: Point, end: Point = HERE) -> Column:
     """Haversine distance: exactly 0 between equal points and null if a coordinate is missing."""
     lat1, lon1, lat2, lon2 = map(column, (*start, *end))
-    north, east = F.sin(F.radians(lat2 - lat1) / 2), F.sin(F.radians(lon2 - lon1) / 2)
+    north = F.sin(F.radians(lat2 - lat1) / 2)
+    east = F.sin(F.radians(lon2 - lon1) / 2)
     haversine = north * north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east * east
     # Rounding can lift the value just above 1 between opposite points of the globe.
     return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))

@@ -50,7 +50,9 @@ def parse_event_time(text: ColumnOrName = "event_start_date") -> Column:
     times that a daylight-saving change skips.
     """
     text = column(text)
-    day, year, clock = text.substr(1, 2), F.concat(F.lit(CENTURY), text.substr(6, 2)), text.substr(9, 8)
+    day = text.substr(1, 2)
+    year = F.concat(F.lit(CENTURY), text.substr(6, 2))
+    clock = text.substr(9, 8)
     month = F.find_in_set(F.upper(text.substr(3, 3)), F.lit(",".join(MONTHS))).cast("string")
     iso_text = F.concat_ws(" ", F.concat_ws("-", year, month, day), clock)
     return F.when(fully_matches(text, EVENT_TIME), iso_text.try_cast("timestamp_ntz"))

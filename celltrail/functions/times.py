@@ -47,6 +47,11 @@ def exact_seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (column(later) - column(earlier)).cast("decimal(18, 6)")
 
 
+def hours_since_midnight(time: ColumnOrName) -> Column:
+    """The time of day as a number: 8.5 for half past eight."""
+    return whole_seconds_between(date_of(time).cast("timestamp_ntz"), time) / 3600
+
+
 def epoch_seconds(time: ColumnOrName) -> Column:
     """Whole seconds since 1970, reading the time as UTC."""
     return whole_seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)

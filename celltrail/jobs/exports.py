@@ -1,6 +1,7 @@
 """The jobs that start from raw CSV exports of call records and write CSV."""
 
 import hashlib
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -15,6 +16,8 @@ from celltrail.sources.schemas import SUBSCRIBER
 from celltrail.sources.scratch import materialise
 from celltrail.sources.storage import child, is_finished, names_in, publish, require_absent, save_table
 
+log = logging.getLogger(__name__)
+
 EXTRACT_SUFFIX = "-workdays"
 STAGES_SUFFIX = "-stages"
 
@@ -62,13 +65,12 @@ def build_workday_features(
 ) -> DataFrame:
     """Run the workday extract, then movement validation and geo clusters over it, resuming after a stop.
 
-    Stages are kept under ``temp_path``, or beside the output. A later run with the same paths and settings reuses the
+    Stages are kept under ``temp_path``, or beside the output. A later run with the same files and settings reuses the
     finished ones. The result appears under its name only when it is complete, and is never overwritten.
     """
     require_absent(spark, output_path)
     output_path = output_path.rstrip("/")
-    run = hashlib.sha256(repr((input_path, output_path, Settings.of(spark))).encode()).hexdigest()[:16]
-    stages = child(temp_path or output_path + STAGES_SUFFIX, f"workday-features-{run}")
+    stages = child(temp_path or output_path + STAGES_SUFFIX, _run_name(spark, input_path, output_path))
 
     def stage(name: str, write: Callable[[str], object]) -> str:
         return _finished_attempt(spark, child(stages, name), write)
@@ -84,10 +86,17 @@ def build_workday_features(
     return features
 
 
+def _run_name(spark: SparkSession, input_path: str, output_path: str) -> str:
+    files = sorted(read_call_records(spark, input_path).inputFiles())
+    digest = hashlib.sha256(repr((files, output_path, Settings.of(spark))).encode())
+    return f"workday-features-{digest.hexdigest()[:16]}"
+
+
 def _finished_attempt(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
     """The path of a stage's finished attempt. If there is none, a new one is written beside any half-written ones."""
     for name in names_in(spark, folder):
         if is_finished(spark, child(folder, name)):
+            log.info("Reusing the finished stage %s", folder)
             return child(folder, name)
     attempt = child(folder, f"attempt-{uuid.uuid4().hex}")
     write(attempt)

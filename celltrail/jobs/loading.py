@@ -6,8 +6,17 @@ from pyspark.sql import functions as F
 from celltrail.plans import ingest, labels, subscribers
 from celltrail.sources.commits import PartitionedTable
 from celltrail.sources.schemas import TYPED_SCHEMA
+from celltrail.sources.scratch import temporary_scratch
 from celltrail.sources.storage import child, require_absent, save_table, saved
 from celltrail.sources.tables import read_as
+from celltrail.sources.text_files import read_lines
+
+
+def number_lines(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Store delivered text files as a table of numbered lines, which serves as call files or as label lines."""
+    require_absent(spark, output_path)
+    with temporary_scratch(spark):
+        return saved(read_lines(spark, input_path), output_path)
 
 
 def audit_call_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -30,7 +39,8 @@ def validate_records(spark: SparkSession, input_path: str, output_path: str) ->
     One pass writes both tables, 'records/status=clean' and 'records/status=quarantined', unchanged and with the flags.
     """
     require_absent(spark, output_path)
-    records, records_path = read_as(spark, input_path, "call_records"), child(output_path, "records")
+    records = read_as(spark, input_path, "call_records")
+    records_path = child(output_path, "records")
     status = F.when(F.greatest(*ingest.CHECKS), "quarantined").otherwise("clean")
     checked = ingest.with_checks(records).withColumn("status", status)
     checked.write.partitionBy("status").parquet(records_path)

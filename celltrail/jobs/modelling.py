@@ -63,7 +63,8 @@ def train_on_routines(
 def _train(
     terms: DataFrame, labels: DataFrame, output_path: str, families: Sequence[str], encoding: Encoding | None = None
 ) -> Trained:
-    spark, examples = terms.sparkSession, materialise(labelled_examples(terms, labels))
+    spark = terms.sparkSession
+    examples = materialise(labelled_examples(terms, labels))
     outcomes = training.train(examples, families, encoding)
     classifier = training.winner(outcomes).classifier
     classifier.save(spark, child(output_path, "classifier"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from celltrail.functions.times import WORKDAYS
 from celltrail.operators.skew import join_by_key
 from celltrail.plans import areas, places, weekly
-from celltrail.plans.deliveries import deliveries_in, first_arrivals, with_record_id
-from celltrail.plans.records import empty_as_null, identified, with_coordinates
+from celltrail.plans.deliveries import Delivery, deliveries_in, first_arrivals, rows_of_any, stored_by_delivery
+from celltrail.plans.records import empty_as_null, identified, with_coordinates, with_record_id
 from celltrail.settings import Settings
 from celltrail.sources.commits import CommitLog, MergedTable, newest_per_key
 from celltrail.sources.schemas import SUBSCRIBER
@@ -25,18 +25,23 @@ def _undelivered(records: DataFrame) -> DataFrame:
     return records.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
 
 
+def _pending_deliveries(late: DataFrame, table: CommitLog) -> list[Delivery]:
+    applied = {commit.name for commit in table.commits()}
+    return [delivery for delivery in deliveries_in(late) if delivery.name not in applied]
+
+
 def merge_late_records(spark: SparkSession, records_path: str, late_path: str, output_path: str) -> DataFrame:
     """Add each delivery's new records to the stored ones, skipping re-sent records. Returns a row per delivery.
 
     The table has the raw columns, each late record's ``delivered_at``, and a ``record_id``. It is compared with all
     pending deliveries in one pass, and these are then committed one by one.
     """
-    table, late = CommitLog(spark, output_path), read_as(spark, late_path, "late_records")
+    table = CommitLog(spark, output_path)
+    late = read_as(spark, late_path, "late_records")
     table.append_once(BASE, with_record_id(_undelivered(read_as(spark, records_path, "call_records"))))
-    pending = [delivery for delivery in deliveries_in(late) if delivery.name not in table]
+    pending = _pending_deliveries(late, table)
     if pending:
-        is_pending = F.col("delivered_at").isin([delivery.time for delivery in pending])
-        new = materialise(first_arrivals(late.where(is_pending), table.read()))
+        new = stored_by_delivery(first_arrivals(rows_of_any(pending, late), table.read()))
         for delivery in pending:
             table.append(delivery.name, delivery.rows_of(new))
     return _merge_report(late, table.read())
@@ -64,7 +69,11 @@ def _add_weeks(weeks: DataFrame) -> DataFrame:
 
 
 def _weeks_per_delivery(records: DataFrame) -> DataFrame:
-    return weekly.weekly_counts(identified(records), "delivered_at", by_year=True).select(
+    return weekly.weekly_counts(identified(records), "delivered_at", by_year=True)
+
+
+def _stored_weeks(counts: DataFrame) -> DataFrame:
+    return counts.select(
         *weekly.ISO_WEEK_KEY,
         F.array(*weekly.IN_COLUMNS).cast("array<int>").alias("in_counts"),
         F.array(*weekly.OUT_COLUMNS).cast("array<int>").alias("out_counts"),
@@ -73,23 +82,26 @@ def _weeks_per_delivery(records: DataFrame) -> DataFrame:
 
 
 def weekly_activity_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table that :func:`upsert_weekly_activity` maintains."""
     return MergedTable(spark, path, _add_weeks)
 
 
 def upsert_weekly_activity(spark: SparkSession, records_path: str, late_path: str, output_path: str) -> DataFrame:
     """Add each delivery's counts to the stored weekly activity, once, without recounting history."""
-    table, late = weekly_activity_table(spark, output_path), read_as(spark, late_path, "late_records")
-    table.append_once(BASE, _weeks_per_delivery(_undelivered(read_as(spark, records_path, "call_records"))))
-    pending = [delivery for delivery in deliveries_in(late) if delivery.name not in table]
+    table = weekly_activity_table(spark, output_path)
+    late = read_as(spark, late_path, "late_records")
+    records = _undelivered(read_as(spark, records_path, "call_records"))
+    table.append_once(BASE, _stored_weeks(_weeks_per_delivery(records)))
+    pending = _pending_deliveries(late, table)
     if pending:
-        is_pending = F.col("delivered_at").isin([delivery.time for delivery in pending])
-        changes = materialise(_weeks_per_delivery(late.where(is_pending)))
+        changes = stored_by_delivery(_weeks_per_delivery(rows_of_any(pending, late)))
         for delivery in pending:
-            table.append(delivery.name, changes.where(F.col("last_delivery") == delivery.time))
+            table.append(delivery.name, _stored_weeks(delivery.rows_of(changes)))
     return table.read()
 
 
 def geo_clusters_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table that :func:`refresh_geo_clusters` maintains."""
     return MergedTable(spark, path, partial(newest_per_key, keys=[SUBSCRIBER], version="n_late"))
 
 
@@ -136,11 +148,15 @@ def refit_area_centres(spark: SparkSession, input_path: str, areas_path: str, ou
 
 def _settle_centres(positions: DataFrame, start: DataFrame, progress: CommitLog) -> tuple[DataFrame, int]:
     """The final centres and the number of iterations. Commits to ``progress`` are named after their iteration."""
-    spark, settings, stored = positions.sparkSession, Settings.of(positions), progress.last()
+    spark = positions.sparkSession
+    settings = Settings.of(positions)
+    stored = progress.last()
     centres = progress.read_last() if stored else start.withColumn("has_moved", F.lit(True))
-    done, are_few = int(stored.name) if stored else 0, centres.count() <= settings.broadcast_models
+    done = int(stored.name) if stored else 0
+    are_few = centres.count() <= settings.broadcast_models
     while done < settings.max_iterations and not centres.where("has_moved").isEmpty():
-        moved, done = areas.move_to_means(positions, centres), done + 1
+        moved = areas.move_to_means(positions, centres)
+        done = done + 1
         # Centres that are sent to every task anyway need no table between two iterations.
         centres = spark.createDataFrame(moved.toArrow()) if are_few else materialise(moved)
         if done % settings.store_every == 0:

@@ -50,13 +50,16 @@ class Blocks:
 
 def converge(method, blocks: Blocks, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Iterate each block's own model until it settles. Returns the models and their scores."""
-    models, scores, active = start.copy(), np.full(len(blocks), np.nan), np.arange(len(blocks))
+    models = start.copy()
+    scores = np.full(len(blocks), np.nan)
+    active = np.arange(len(blocks))
     for iteration in range(method.max_iterations + 1):
         current = models[active]
         proposed, scores[active], settled = method.update(current, method.statistics(blocks, current), scores[active])
         if settled.all() or iteration == method.max_iterations:
             break
-        active, blocks = active[~settled], blocks.subset(~settled)
+        active = active[~settled]
+        blocks = blocks.subset(~settled)
         models[active] = proposed[~settled]
     return models, scores
 

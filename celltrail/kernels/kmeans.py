@@ -29,7 +29,8 @@ class KMeans:
             # With enough centres the points themselves are the answer, free of the rounding in a mean.
             few = blocks.sizes <= k
             own_points = blocks.starts[few, None] + np.minimum(np.arange(k), blocks.sizes[few, None] - 1)
-            centres[few], costs[few] = blocks.points.T[own_points], 0.0
+            centres[few] = blocks.points.T[own_points]
+            costs[few] = 0.0
             fits[k] = centres, costs
         return [fits[k] for k in self.sizes]
 
@@ -44,7 +45,8 @@ class KMeans:
 
     def update(self, centres: np.ndarray, statistics: np.ndarray, _earlier_costs: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next centres, the cost of the present ones, and whether those have settled. Empty centres stay."""
-        weights, costs = statistics[..., :1], statistics[..., 1].sum(axis=1)
+        weights = statistics[..., :1]
+        costs = statistics[..., 1].sum(axis=1)
         means = np.divide(statistics[..., 2:], weights, out=centres.copy(), where=weights > 0)
         moves = np.square(means - centres).sum(axis=2)
         gains = (weights[..., 0] * moves).sum(axis=1)
@@ -53,7 +55,8 @@ class KMeans:
 
 def nearest(blocks: Blocks, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every point the number of its block's nearest centre, and the squared distance to it."""
-    labels, least = np.zeros(len(blocks.weights), dtype=np.int64), blocks.squared_distances(centres[:, 0])
+    labels = np.zeros(len(blocks.weights), dtype=np.int64)
+    least = blocks.squared_distances(centres[:, 0])
     for label in range(1, centres.shape[1]):
         distances = blocks.squared_distances(centres[:, label])
         labels[distances < least] = label
@@ -67,7 +70,8 @@ def _further_centre(blocks: Blocks, centres: np.ndarray) -> np.ndarray:
     The draws depend on a point's place within its block alone, so other blocks in the batch change nothing.
     """
     distances = nearest(blocks, centres)[1]
-    costs, places = blocks.weights * distances, np.arange(len(distances)) - blocks.spread(blocks.starts)
+    costs = blocks.weights * distances
+    places = np.arange(len(distances)) - blocks.spread(blocks.starts)
     draws = np.random.default_rng(centres.shape[1]).exponential(size=(blocks.sizes.max(), SEED_TRIALS))
     trials = np.stack([blocks.best_points(costs), *(blocks.best_points(costs / draw[places]) for draw in draws.T)])
     left = [blocks.total(blocks.weights * np.minimum(distances, blocks.squared_distances(trial))) for trial in trials]

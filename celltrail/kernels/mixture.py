@@ -64,6 +64,7 @@ def _moments(blocks: Blocks, means: np.ndarray, memberships: np.ndarray) -> np.n
     """Moments are taken about the present means: about zero, a spread of metres would vanish in the rounding."""
     moments = []
     for mean, membership in zip(means.swapaxes(0, 1), memberships):
-        (y, x), mass = blocks.points - blocks.spread(mean), membership * blocks.weights
+        y, x = blocks.points - blocks.spread(mean)
+        mass = membership * blocks.weights
         moments.append(np.stack([blocks.total(mass * term) for term in (1.0, y, x, y * y, y * x, x * x)], axis=1))
     return np.stack(moments, axis=1)

@@ -13,7 +13,8 @@ def first_connected(rows: np.ndarray, columns: np.ndarray, sizes: np.ndarray, si
     wanted = np.concatenate([codes + down * width + right for down, right in FORWARD_STEPS])
     found = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
     touching = np.flatnonzero(codes[found] == wanted)
-    links, first = np.stack([touching % len(codes), found[touching]]), np.arange(len(codes))
+    links = np.stack([touching % len(codes), found[touching]])
+    first = np.arange(len(codes))
     while links.size:
         np.minimum.at(first, links.max(axis=0), links.min(axis=0))
         while (first != first[first]).any():

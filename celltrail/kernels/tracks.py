@@ -16,7 +16,8 @@ def keep_reachable(micros: np.ndarray, lat: np.ndarray, lon: np.ndarray, sizes:
         seconds = (micros[target] - micros[origin]) / 1e6
         return 2 * EARTH_RADIUS_METRES * np.arcsin(np.sqrt(haversine)) <= speed * seconds
 
-    cosines, ends = np.cos(np.radians(lat)), np.repeat(np.cumsum(sizes), sizes)
+    cosines = np.cos(np.radians(lat))
+    ends = np.repeat(np.cumsum(sizes), sizes)
     kept = np.ones(len(micros), dtype=bool)
     # Only a jump between neighbours can start a run of rejections, so the loop visits jumps and not fixes.
     jumps = np.flatnonzero(~reachable(slice(None, -1), slice(1, None)) & (ends[:-1] == ends[1:]))
@@ -30,6 +31,7 @@ def keep_reachable(micros: np.ndarray, lat: np.ndarray, lon: np.ndarray, sizes:
             if within.any():
                 following += int(within.argmax())
                 break
-            following, lookahead = following + len(within), lookahead * 4
+            following = following + len(within)
+            lookahead = lookahead * 4
         kept[anchor + 1 : following] = False
     return kept

@@ -23,7 +23,8 @@ class Encoding:
 
     def vector(self) -> Column:
         """Terms that a row lacks count as 0, and terms that were not selected are ignored."""
-        selected, weights = literal(self.terms, "array<int>"), literal(self.weights, "array<double>")
+        selected = literal(self.terms, "array<int>")
+        weights = literal(self.weights, "array<double>")
         return array_to_vector(
             F.zip_with(selected, weights, lambda term, weight: F.coalesce(F.col("terms")[term], F.lit(0)) * weight)
         )
@@ -43,7 +44,8 @@ def select_by_chi_square(examples: DataFrame, splits: Sequence[str]) -> dict[str
         .agg(F.sum("label").alias("positive"), F.sum(1 - F.col("label")).alias("negative"))
     )
     by_split = Window.partitionBy("split")
-    positives, negatives = F.max("positive").over(by_split), F.max("negative").over(by_split)
+    positives = F.max("positive").over(by_split)
+    negatives = F.max("negative").over(by_split)
     rated = users.withColumns(
         {
             "merit": chi_square(F.col("positive"), F.col("negative"), positives, negatives),

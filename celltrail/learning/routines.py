@@ -43,7 +43,8 @@ def routine_terms(records: DataFrame) -> DataFrame:
 
 def _working_hours(records: DataFrame) -> DataFrame:
     """How much of the week falls in working hours, and how far one position is favoured in those hours alone."""
-    at_work, elsewhen = F.col("at_work"), F.col("n") - F.col("at_work")
+    at_work = F.col("at_work")
+    elsewhen = F.col("n") - F.col("at_work")
     return (
         trail(records)
         .groupBy(SUBSCRIBER, "lat", "lon")

@@ -45,10 +45,12 @@ class _Split:
     """The cached vectors of the rows that a condition selects, and the held-out rows that judge a fit to them."""
 
     def __init__(self, examples: DataFrame, condition: str, encoding: Encoding, label_counts: Sequence[int]) -> None:
-        self.settings, self.encoding = Settings.of(examples), encoding
+        self.settings = Settings.of(examples)
+        self.encoding = encoding
         negatives, positives, *held_out_counts = label_counts
         self.positive_share = positives / (negatives + positives) if negatives + positives else 0.5
-        self.can_fit, self.can_judge = bool(negatives and positives and encoding.terms), all(held_out_counts)
+        self.can_fit = bool(negatives and positives and encoding.terms)
+        self.can_judge = all(held_out_counts)
         tasks = max(1, math.ceil((negatives + positives) / self.settings.block_points))
         vectors = examples.where(condition).select(SUBSCRIBER, "label", encoding.vector().alias("features"))
         # A fixed layout makes the random choices of the tree ensembles repeatable.

@@ -50,7 +50,8 @@ def cost_curves(points: DataFrame, key: str, counts: Sequence[int] | None = None
 def choose_clusters(points: DataFrame, key: str) -> DataFrame:
     """One row per key: ``n_points``, the chosen ``k`` with its ``cost`` and ``centres``, and the ``costs`` of all k."""
     counts = cluster_counts(Settings.of(points))
-    costs, chosen = F.col("models.score"), F.col("models")[F.col("k") - counts[0]]
+    costs = F.col("models.score")
+    chosen = F.col("models")[F.col("k") - counts[0]]
     return (
         _fit(points, key, counts)
         .withColumn("k", largest_drop(costs, counts))

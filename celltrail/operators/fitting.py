@@ -8,6 +8,7 @@ statistics, Spark adds them up per key, and the updated models go to a scratch t
 iteration; only the starting models come from summaries of the blocks, which keeps the iterations few.
 """
 
+import logging
 import math
 
 import numpy as np
@@ -22,6 +23,8 @@ from celltrail.operators.skew import join_by_key
 from celltrail.settings import Settings
 from celltrail.sources.scratch import materialise
 
+log = logging.getLogger(__name__)
+
 Method = KMeans | GaussianMixture
 
 MODEL_FIELDS = "size: int, score: double, parameters: array<array<double>>"
@@ -36,7 +39,8 @@ def fit_per_key(points: DataFrame, key: str, method: Method, min_points: int = 0
     ``models`` a struct of ``size``, ``score`` and the ``parameters`` matrix for each of the method's sizes.
     """
     block_points = Settings.of(points).block_points
-    is_wanted, is_large = F.col("n_points") >= min_points, F.col("n_distinct") > block_points
+    is_wanted = F.col("n_points") >= min_points
+    is_large = F.col("n_distinct") > block_points
     key_sizes = points.groupBy(key).agg(*_totals()).where(is_wanted)
     n_distinct, n_large = key_sizes.agg(F.sum("n_distinct"), F.count_if(is_large)).first()
     cores = points.sparkSession.sparkContext.defaultParallelism
@@ -70,7 +74,8 @@ def _fit_across_blocks(blocks: DataFrame, keys: DataFrame, n_keys: int, key: str
 
     The state has a row per key, whose models move from the list ``moving`` to the list ``settled``.
     """
-    settings, blocks = Settings.of(blocks), blocks.select(key, "block", "points").persist()
+    settings = Settings.of(blocks)
+    blocks = blocks.select(key, "block", "points").persist()
     is_moving = F.size("moving") > 0
     try:
         summaries = materialise(_summarise_blocks(blocks, key, min(SUMMARY_POINTS, settings.block_points // 4)))
@@ -83,6 +88,7 @@ def _fit_across_blocks(blocks: DataFrame, keys: DataFrame, n_keys: int, key: str
             live = state.where(is_moving)
             if live.isEmpty():
                 break
+            log.info("Pass %d over the keys that span several blocks", iteration + 1)
             sums = _add_statistics(_with_models(blocks, live, key, n_keys <= settings.broadcast_models), key, method)
             step = _update_models(method, is_last=iteration == method.max_iterations)
             stepped = live.join(sums, key).withColumn("step", step)

@@ -28,7 +28,8 @@ def with_nearest(
     listed = centres.take(limit + 1)
     if len(listed) <= limit:
         return points.withColumn("nearest", _nearest_listed(sorted(map(tuple, listed)), other_than))
-    keys, points = ["lat", "lon", *([other_than] if other_than else [])], materialise(points)
+    keys = ["lat", "lon", *([other_than] if other_than else [])]
+    points = materialise(points)
     return join_by_key(points, _search_grid(points.select(*keys).distinct(), centres, other_than), keys, "left")
 
 
@@ -38,7 +39,8 @@ def _nearest_listed(centres: list[tuple], other_than: str | None) -> Column:
     @F.arrow_udf("cost double, id bigint")
     def nearest(*columns: pa.Array) -> pa.Array:
         lat, lon, *passed_over = (values.to_numpy(zero_copy_only=False) for values in columns)
-        least, ids = np.full(len(lat), np.inf), np.zeros(len(lat), dtype=np.int64)
+        least = np.full(len(lat), np.inf)
+        ids = np.zeros(len(lat), dtype=np.int64)
         for centre, centre_lat, centre_lon, handicap in centres:
             costs = np.square(lat - centre_lat) + np.square(lon - centre_lon) + handicap
             better = (costs < least) & (passed_over[0] != centre) if passed_over else costs < least
@@ -54,7 +56,9 @@ def _search_grid(pending: DataFrame, centres: DataFrame, other_than: str | None)
 
     Any centre outside those cells is more than one cell away, so a point whose best cost is below that is done.
     """
-    keys, steps, found = pending.columns, F.array(F.lit(-1), F.lit(0), F.lit(1)), None
+    keys = pending.columns
+    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    found = None
     cost = (squared_degrees(("centre.lat", "centre.lon")) + F.col("centre.handicap")).alias("cost")
     qualifies = F.col("centre.id") != F.col(other_than) if other_than else F.col("centre").isNotNull()
     for degrees in CELL_DEGREES:

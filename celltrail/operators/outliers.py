@@ -32,7 +32,9 @@ def flag_outliers(rows: DataFrame, key: str, row_id: str, method: str, fraction:
     and their ranks from slices.
     """
     require_method(method)
-    moments, order, by_key = _moments(method), ("rounded_score", row_id), Window.partitionBy(key)
+    moments = _moments(method)
+    order = ("rounded_score", row_id)
+    by_key = Window.partitionBy(key)
     ordinary, hot = split_distinct(rows, key)
     ranked = _scored(ordinary.withColumns({name: moment.over(by_key) for name, moment in moments.items()}))
     ranked = ranked.withColumn("rank", F.row_number().over(by_key.orderBy(*order)))
@@ -61,7 +63,8 @@ def _scored(rows: DataFrame) -> DataFrame:
         varies = F.col(f"{axis}_min") < F.col(f"{axis}_max")
         return F.when(varies, F.col(axis) - F.col(f"{axis}_mean")).otherwise(0.0)
 
-    lat_variance, lon_variance = F.col("lat_variance") + VARIANCE_FLOOR, F.col("lon_variance") + VARIANCE_FLOOR
+    lat_variance = F.col("lat_variance") + VARIANCE_FLOOR
+    lon_variance = F.col("lon_variance") + VARIANCE_FLOOR
     covariance = F.col("covariance") if "covariance" in rows.columns else F.lit(0.0)
     # The distance is split into that of the latitude and that of the longitude given the latitude.
     slope, north = covariance / lat_variance, offset("lat")

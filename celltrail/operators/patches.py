@@ -51,7 +51,8 @@ def _border_links(pieces: DataFrame, key: str, side: int) -> DataFrame:
     """The pairs of pieces, ``high`` and ``low``, that touch across a tile border."""
     row, column = map(F.col, CELL)
     border = pieces.where(F.pmod(row, side).isin(0, side - 1) | F.pmod(column, side).isin(0, side - 1))
-    next_row, next_column = row + F.col("step")[0], column + F.col("step")[1]
+    next_row = row + F.col("step")[0]
+    next_column = column + F.col("step")[1]
     reached = (
         border.withColumn("step", F.explode(literal(FORWARD_STEPS, "array<array<int>>")))
         .where(F.struct(*_tile(row, column, side)) != F.struct(*_tile(next_row, next_column, side)))

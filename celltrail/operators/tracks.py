@@ -7,6 +7,7 @@ assumed. When none does, the result equals a scan of the whole track. Tracks soo
 usually do; each pass settles at least one more slice.
 """
 
+import logging
 from itertools import count
 
 import numpy as np
@@ -20,6 +21,8 @@ from celltrail.operators.ordered import CUT_BEFORE, SLICE, ordered_by
 from celltrail.operators.skew import split_distinct
 from celltrail.sources.scratch import materialise
 
+log = logging.getLogger(__name__)
+
 
 def clean_tracks(fixes: DataFrame, key: str, time: str, row_id: str, max_speed: float) -> DataFrame:
     """For every distinct fix: ``row_id``, ``key``, ``kept``, and the ``anchor_id`` of the fix it was compared with.
@@ -64,8 +67,10 @@ def _settle_anchors(slices: DataFrame, key: str, max_speed: float) -> DataFrame:
     kept_from_end = F.array_position(F.reverse(_judge(max_speed)["kept"]), True).cast("int")
     last_kept = F.nullif(F.element_at("track", -F.col("kept_from_end")), F.col("anchor")).alias("last_kept")
 
-    redo, others = slices.select(key, SLICE, F.col(CUT_BEFORE).alias("anchor")), None
+    redo = slices.select(key, SLICE, F.col(CUT_BEFORE).alias("anchor"))
+    others = None
     for passes in count(1):
+        log.info("Pass %d over the slices of hot tracks", passes)
         scanned = _led_by(slices, redo, key).withColumn("kept_from_end", kept_from_end)
         scanned = scanned.select(key, SLICE, F.col("anchor").alias("scanned_from"), last_kept)
         state = scanned if others is None else scanned.unionByName(others.select(*scanned.columns))
@@ -75,7 +80,8 @@ def _settle_anchors(slices: DataFrame, key: str, max_speed: float) -> DataFrame:
         # Guesses that keep failing are followed less and less far, so a stubborn track costs n log n scans, not n².
         lookahead = F.ceil(2 * F.count("*").over(Window.partitionBy(key)) / passes)
         state = state.withColumn("redo", is_stale & (F.count_if(is_stale).over(in_order) <= lookahead))
-        redo, others = state.where("redo").select(key, SLICE, "anchor"), state.where("NOT redo")
+        redo = state.where("redo").select(key, SLICE, "anchor")
+        others = state.where("NOT redo")
 
 
 def _led_by(slices: DataFrame, anchors: DataFrame, key: str) -> DataFrame:

@@ -82,7 +82,8 @@ def silhouettes(records: DataFrame, areas: DataFrame) -> DataFrame:
     clusters = materialise(_summarise(assigned, areas).where(n > 0).select("area_id", "n_records", *MEAN, variance))
     rivals = clusters.withColumnsRenamed({"mean_lat": "lat", "mean_lon": "lon"})
     points = with_nearest(join_by_key(assigned, clusters, ["area_id"]), rivals, "area_id", "variance", "area_id")
-    inside, outside = F.try_divide(n * (squared_degrees(MEAN) + F.col("variance")), n - 1), F.col("nearest.cost")
+    inside = F.try_divide(n * (squared_degrees(MEAN) + F.col("variance")), n - 1)
+    outside = F.col("nearest.cost")
     silhouette = F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0))
     return points.groupBy("area_id", "n_records").agg((F.sum(F.col("weight") * silhouette) / n).alias("silhouette"))
 

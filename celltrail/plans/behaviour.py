@@ -8,11 +8,20 @@ from celltrail.operators.clustering import assign_clusters, choose_clusters
 from celltrail.operators.neighbours import nearest_neighbours
 from celltrail.plans.places import geo_clusters
 from celltrail.plans.records import identified, with_coordinates
-from celltrail.plans.weekly import COUNT_COLUMNS, FEATURE_COLUMNS, ISO_WEEK_KEY, feature_vectors, week_shapes
+from celltrail.plans.weekly import (
+    COUNT_COLUMNS,
+    FEATURE_COLUMNS,
+    ISO_WEEK_KEY,
+    feature_vectors,
+    unusual_weeks,
+    week_shapes,
+)
 from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
 from celltrail.sources.scratch import materialise
 
+RESULT_NAMES = {"n_points": "n_weeks", "k": "number_beh_clusters", "cost": "beh_cluster_error"}
+
 
 def _cluster_weeks(weeks: DataFrame) -> DataFrame:
     points = materialise(weeks.groupBy(SUBSCRIBER, "features").agg(F.count("*").alias("weight")))
@@ -21,8 +30,12 @@ def _cluster_weeks(weeks: DataFrame) -> DataFrame:
 
 def behaviour_clusters(records: DataFrame) -> DataFrame:
     """The number of kinds of week per subscriber with its error and centres. Equal week numbers of all years merge."""
-    names = {"n_points": "n_weeks", "k": "number_beh_clusters", "cost": "beh_cluster_error"}
-    return _cluster_weeks(feature_vectors(records)).withColumnsRenamed(names)
+    return _cluster_weeks(feature_vectors(records)).withColumnsRenamed(RESULT_NAMES)
+
+
+def usual_week_clusters(records: DataFrame) -> DataFrame:
+    """The same for ISO weeks that are not outliers, so that a single odd week does not count as a kind of its own."""
+    return _cluster_weeks(unusual_weeks(records).where("NOT is_outlier")).withColumnsRenamed(RESULT_NAMES)
 
 
 def week_types(records: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Late records, which come in deliveries: the rows that share one ``delivered_at``."""
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.plans.records import with_record_id
-from celltrail.sources.schemas import RECORD_COLUMNS
+from celltrail.functions.times import date_of
+from celltrail.plans.records import with_record_id, with_time
+from celltrail.sources.schemas import RECORD_COLUMNS, SUBSCRIBER
+from celltrail.sources.scratch import materialise
 
 
 class Delivery(NamedTuple):
@@ -33,12 +36,38 @@ def deliveries_in(late: DataFrame) -> list[Delivery]:
     return sorted(Delivery(arrival) for (arrival,) in arrivals.collect())
 
 
+def rows_of_any(deliveries: Sequence[Delivery], late: DataFrame) -> DataFrame:
+    return late.where(F.col("delivered_at").isin([delivery.time for delivery in deliveries]))
+
+
+def stored_by_delivery(rows: DataFrame) -> DataFrame:
+    """A scratch table from which one delivery's rows can be read without decoding those of the others."""
+    return materialise(rows.sortWithinPartitions("delivered_at"))
+
+
 def first_arrivals(late: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Each record that is not stored yet, once, with its earliest delivery.
+    """Each record that is not stored yet, once, with its ``record_id`` and its earliest delivery.
+
+    The late records are shuffled once. Of the stored ones only ``record_id`` is read, and of its copies one is kept.
+    """
+    distinct = (
+        with_record_id(late)
+        .groupBy("record_id")
+        .agg(F.min("delivered_at").alias("delivered_at"), F.first(F.struct(*RECORD_COLUMNS)).alias("record"))
+    )
+    if stored is not None:
+        distinct = distinct.join(stored.select("record_id").distinct(), "record_id", "left_anti")
+    return distinct.select("record.*", "delivered_at", "record_id")
+
+
+def lateness(late: DataFrame) -> DataFrame:
+    """Each delivery's records and subscribers by the whole weeks from the day of the event to that of its arrival.
 
-    Of the stored records only ``record_id`` is read and shuffled, and of their copies only one.
+    ``weeks_late`` is negative for records dated after their delivery, and null for those without a valid time.
     """
-    distinct = with_record_id(late.groupBy(*RECORD_COLUMNS).agg(F.min("delivered_at").alias("delivered_at")))
-    if stored is None:
-        return distinct
-    return distinct.join(stored.select("record_id").distinct(), "record_id", "left_anti").select(*distinct.columns)
+    weeks_late = F.floor(F.date_diff(date_of("delivered_at"), date_of("datetime")) / 7)
+    return (
+        with_time(late)
+        .groupBy("delivered_at", weeks_late.alias("weeks_late"))
+        .agg(F.count("*").alias("n_records"), F.count_distinct(SUBSCRIBER).alias("n_subscribers"))
+    )

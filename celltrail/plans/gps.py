@@ -15,6 +15,7 @@ from celltrail.operators.ordered import with_previous
 from celltrail.operators.outliers import MULTIVARIATE, VARIANCE_FLOOR, flag_outliers
 from celltrail.operators.patches import with_patch
 from celltrail.operators.tracks import clean_tracks
+from celltrail.plans.places import count_visits
 from celltrail.plans.records import identified
 from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
@@ -76,15 +77,10 @@ def outlier_scores(logs: DataFrame, method: str = MULTIVARIATE) -> DataFrame:
     return flagged.select("log_id", SUBSCRIBER, "score", "is_outlier")
 
 
-def _weighted_readings(readings: DataFrame) -> DataFrame:
-    distinct = materialise(readings.groupBy(SUBSCRIBER, "lat", "lon").agg(F.count("*").alias("weight")))
-    return distinct.select(SUBSCRIBER, F.array("lat", "lon").alias("features"), "weight")
-
-
 def mixture_places(logs: DataFrame, components: int = 3, min_fixes: int = 50) -> DataFrame:
     """Each subscriber's fixes as a mixture of Gaussians, which gives their places a size and a shape."""
     method = GaussianMixture(components, Settings.of(logs).max_iterations, VARIANCE_FLOOR)
-    fitted = fit_per_key(_weighted_readings(fixes(logs)), SUBSCRIBER, method, min_fixes)
+    fitted = fit_per_key(count_visits(fixes(logs)), SUBSCRIBER, method, min_fixes)
     supported = F.filter("parameters", lambda component: component[0] > 0)
     return fitted.select(SUBSCRIBER, "n_points", F.inline("models")).select(
         SUBSCRIBER,
@@ -123,7 +119,7 @@ def sampled_clusters(logs: DataFrame, k: int = 3, sample_size: int = 50) -> Data
     # Spark applies a limit on row_number within every input partition first, so a hot subscriber arrives trimmed.
     draw = F.row_number().over(Window.partitionBy(SUBSCRIBER).orderBy(F.xxhash64("log_id"), "log_id"))
     sample = everything.withColumn("draw", draw).where(F.col("draw") <= sample_size)
-    models = materialise(cost_curves(_weighted_readings(sample), SUBSCRIBER, [k]))
+    models = materialise(cost_curves(count_visits(sample), SUBSCRIBER, [k]))
     costs = (
         assign_clusters(everything.withColumn("features", F.array("lat", "lon")), models, SUBSCRIBER, 2, k)
         .groupBy(SUBSCRIBER)

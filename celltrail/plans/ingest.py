@@ -10,6 +10,7 @@ from celltrail.functions.parsing import fully_matches, parse_amount, parse_categ
 from celltrail.functions.times import date_of
 from celltrail.plans.records import with_record_id
 from celltrail.sources.schemas import RECORD_COLUMNS, SUBSCRIBER, TYPED_NAMES
+from celltrail.sources.scratch import materialise
 
 LINE_KEY = ["file_name", "line_no"]
 CHECKS = ("no_subscriber", "bad_time", "bad_coordinates", "out_of_range")
@@ -28,10 +29,7 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Fields are taken by position: missing ones are null and surplus ones dropped, while ``n_fields`` counts them all.
     """
-    headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    # Joining on the line number as well spreads a huge file evenly.
-    body = lines.where(F.col("line") != "").join(headers, LINE_KEY, "left_anti")
-    split = with_evaluated(body, fields=raw_fields("line"))
+    split = with_evaluated(_without_headers(lines).where(F.col("line") != ""), fields=raw_fields("line"))
     values = (field_value(F.get("fields", place)).alias(name) for place, name in enumerate(RECORD_COLUMNS))
     return (
         split.where(F.col("fields").isNotNull()).select(*LINE_KEY, F.size("fields").alias("n_fields"), *values),
@@ -39,6 +37,17 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Drop each file's first line.
+
+    Lines numbered above every header bypass the join, so where all files count from the same number only the headers
+    are shuffled. The join is on the line number as well, which spreads a huge file evenly in any case.
+    """
+    headers = materialise(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+    may_be_header = F.col("line_no") <= F.lit(headers.agg(F.max("line_no")).first()[0])
+    return lines.where(may_be_header).join(headers, LINE_KEY, "left_anti").unionByName(lines.where(~may_be_header))
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: whether its first line is the expected header, and its other lines counted by kind of damage."""
     width, expected = F.col("width"), len(RECORD_COLUMNS)

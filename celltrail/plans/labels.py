@@ -16,7 +16,8 @@ def parse_label_lines(lines: DataFrame) -> DataFrame:
     if settings.label_header:
         lines = lines.join(lines.agg(F.min("line_id").alias("line_id")), "line_id", "left_anti")
     fields = F.split("line", re.escape(settings.label_delimiter), -1)
-    subscriber, label = F.trim(F.get(fields, 0)), F.trim(F.get(fields, 1))
+    subscriber = F.trim(F.get(fields, 0))
+    label = F.trim(F.get(fields, 1))
     reason = (
         F.when(F.size(fields) != 2, "not_two_fields")
         .when(subscriber == "", "no_subscriber")

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.functions.geo import great_circle_metres
-from celltrail.functions.times import is_workday
+from celltrail.functions.times import date_of, hours_since_midnight, is_workday
 from celltrail.plans.records import trail
 from celltrail.sources.schemas import SUBSCRIBER
+from celltrail.sources.scratch import materialise
 
 # Clock hours in which people are taken to be at home, on any day, and at work, from Monday to Friday.
 HOME_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
@@ -37,7 +38,8 @@ def mobility_profile(records: DataFrame) -> DataFrame:
             F.sqrt(F.var_pop("lat") + F.var_pop("lon")).alias("radius"),
         )
     )
-    visits, total = F.when(F.col("lat").isNotNull(), F.col("n")), F.max("n")
+    visits = F.when(F.col("lat").isNotNull(), F.col("n"))
+    total = F.max("n")
 
     def of_group(name: str) -> Column:
         return F.max(F.when(F.col("lat").isNull(), F.col(name)))
@@ -70,3 +72,34 @@ def home_and_work(records: DataFrame) -> DataFrame:
 
     places = visits.groupBy(SUBSCRIBER).agg(*favourite("home"), *favourite("work"))
     return places.withColumn("commute_metres", great_circle_metres(("home_lat", "home_lon"), ("work_lat", "work_lon")))
+
+
+def attendance(records: DataFrame) -> DataFrame:
+    """How regularly each subscriber is at the work position of :func:`home_and_work`, and between which hours.
+
+    ``attendance`` is the share of the days with any record in working hours on which one such record was there.
+    ``first_hour`` and ``last_hour`` are the mean times of the first and the last record there on those days.
+    """
+    hour = hours_since_midnight("datetime")
+    visits = materialise(
+        trail(records)
+        .groupBy(SUBSCRIBER, "lat", "lon", date_of("datetime").alias("day"))
+        .agg(F.count_if(is_work_time("datetime")).alias("n"), F.min(hour).alias("came"), F.max(hour).alias("went"))
+        .where("n > 0")
+    )
+    presence = F.struct(
+        F.col("lat").alias("work_lat"),
+        F.col("lon").alias("work_lon"),
+        F.avg("came").alias("first_hour"),
+        F.avg("went").alias("last_hour"),
+        F.count("*").alias("n_days_present"),
+    )
+    workplaces = (
+        visits.groupBy(SUBSCRIBER, "lat", "lon")
+        .agg(F.sum("n").alias("n"), presence.alias("presence"))
+        .groupBy(SUBSCRIBER)
+        .agg(F.min_by("presence", F.struct(-F.col("n"), "lat", "lon")).alias("presence"))
+        .select(SUBSCRIBER, "presence.*")
+    )
+    seen = visits.groupBy(SUBSCRIBER).agg(F.count_distinct("day").alias("n_days_seen"))
+    return workplaces.join(seen, SUBSCRIBER).withColumn("attendance", F.col("n_days_present") / F.col("n_days_seen"))

@@ -83,7 +83,8 @@ def suspect_positions(records: DataFrame) -> DataFrame:
 
 def daily_travel(records: DataFrame) -> DataFrame:
     """The metres that each subscriber covered per day, leaving out impossible moves and those across midnight."""
-    same_day, impossible = date_of("previous.datetime") == date_of("datetime"), F.col("is_impossible")
+    same_day = date_of("previous.datetime") == date_of("datetime")
+    impossible = F.col("is_impossible")
     return (
         with_moves(records)
         .groupBy(SUBSCRIBER, date_of("datetime").alias("event_date"))

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from celltrail.functions.geo import squared_degrees
 from celltrail.operators.clustering import assign_clusters, choose_clusters, cluster_counts, largest_drop
 from celltrail.operators.skew import join_by_key
+from celltrail.plans.movement import validate_in_metres
 from celltrail.plans.records import identified, positioned
 from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
 from celltrail.sources.scratch import materialise
 
+RESULT_NAMES = {"k": "number_geo_clusters", "cost": "geo_cluster_error"}
+
 
 def weighted_points(events: DataFrame) -> DataFrame:
     """The input of geo clustering: each subscriber's distinct points as ``features``, and their ``weight`` in records.
@@ -34,14 +37,24 @@ def weighted_points(events: DataFrame) -> DataFrame:
 def geo_clusters(events: DataFrame) -> DataFrame:
     """The number of places per subscriber with its error and centres, from events with numeric coordinates."""
     points = materialise(weighted_points(events).select(SUBSCRIBER, "features", "weight"))
-    names = {"k": "number_geo_clusters", "cost": "geo_cluster_error"}
-    return choose_clusters(points, SUBSCRIBER).withColumnsRenamed(names)
+    return choose_clusters(points, SUBSCRIBER).withColumnsRenamed(RESULT_NAMES)
+
+
+def validated_geo_clusters(records: DataFrame) -> DataFrame:
+    """The same for the sightings that pass the speed check, so that neither gaps nor wrong masts become places."""
+    positions = count_visits(validate_in_metres(records).where("is_valid_coord"))
+    return choose_clusters(positions, SUBSCRIBER).withColumnsRenamed(RESULT_NAMES)
 
 
 def visited_positions(records: DataFrame) -> DataFrame:
-    """A stored table of each subscriber's real positions and their ``weight``; nothing is placed at zero."""
-    visits = positioned(identified(records)).groupBy(SUBSCRIBER, "lat", "lon")
-    return materialise(visits.agg(F.count("*").alias("weight"))).withColumn("features", F.array("lat", "lon"))
+    """The counted visits to each subscriber's real positions; nothing is placed at zero."""
+    return count_visits(positioned(identified(records)))
+
+
+def count_visits(sightings: DataFrame) -> DataFrame:
+    """A stored table of each subscriber's distinct positions, also as ``features``, with their ``weight``."""
+    visits = sightings.groupBy(SUBSCRIBER, "lat", "lon").agg(F.count("*").alias("weight"))
+    return materialise(visits).withColumn("features", F.array("lat", "lon"))
 
 
 def assign_places(positions: DataFrame, models: DataFrame) -> DataFrame:

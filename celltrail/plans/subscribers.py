@@ -84,7 +84,8 @@ def heavy_subscribers(records: DataFrame, share: float = HEAVY_SHARE) -> DataFra
     A first pass counts by hash bucket. At most ``1 / share`` buckets can hold such a number, and the second pass counts
     the numbers in those alone, so the bulk of the subscribers is never shuffled.
     """
-    numbers, bucket = identified(records).select(SUBSCRIBER), F.pmod(F.xxhash64(SUBSCRIBER), HEAVY_BUCKETS)
+    numbers = identified(records).select(SUBSCRIBER)
+    bucket = F.pmod(F.xxhash64(SUBSCRIBER), HEAVY_BUCKETS)
     loads = numbers.groupBy(bucket.alias("bucket")).count().toArrow().to_pandas()
     total = int(loads["count"].sum())
     return (

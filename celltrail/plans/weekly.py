@@ -45,6 +45,10 @@ def _with_totals(counts: DataFrame) -> DataFrame:
     return counts.withColumns({name: total_of(terms) for name, terms in TOTALS.items()})
 
 
+def _as_vectors(weeks: DataFrame) -> DataFrame:
+    return weeks.withColumn("features", F.array(*FEATURE_COLUMNS).cast("array<double>")).drop(*FEATURE_COLUMNS)
+
+
 def activity_maps(records: DataFrame) -> DataFrame:
     """Each week as two maps from weekday to count, incoming then outgoing. Silent weekdays have no entry."""
 
@@ -66,8 +70,7 @@ def activity_columns(records: DataFrame, by_year: bool = False, silent_as_null:
 
 def feature_vectors(records: DataFrame, by_year: bool = False) -> DataFrame:
     """Each week of a subscriber as ``features``, the 18 unscaled ``FEATURE_COLUMNS`` in one array."""
-    counts = _with_totals(weekly_counts(identified(records), by_year=by_year))
-    return counts.withColumn("features", F.array(*FEATURE_COLUMNS).cast("array<double>")).drop(*FEATURE_COLUMNS)
+    return _as_vectors(_with_totals(weekly_counts(identified(records), by_year=by_year)))
 
 
 def week_shapes(records: DataFrame) -> DataFrame:
@@ -83,7 +86,8 @@ def routine_stability(records: DataFrame) -> DataFrame:
     weeks = workday_counts(directed, SUBSCRIBER, week_start("datetime").alias("monday")).select(
         SUBSCRIBER, "monday", F.array(*COUNT_COLUMNS).cast("array<double>").alias("week")
     )
-    in_order, size = Window.partitionBy(SUBSCRIBER).orderBy("monday"), len(COUNT_COLUMNS)
+    in_order = Window.partitionBy(SUBSCRIBER).orderBy("monday")
+    size = len(COUNT_COLUMNS)
     follows = F.date_diff("monday", F.lag("monday").over(in_order)) == 7
     norms = F.sqrt(dot_product("week", "week", size) * dot_product("before", "before", size))
     cosine = F.when(F.col("before").isNotNull(), F.least(dot_product("week", "before", size) / norms, F.lit(1.0)))
@@ -101,7 +105,8 @@ def routine_stability(records: DataFrame) -> DataFrame:
 
 
 def unusual_weeks(records: DataFrame) -> DataFrame:
-    """Score each week by its squared standard scores within the subscriber, and mark the highest share as outliers.
+    """Each ISO week's ``features``, their squared standard scores within the subscriber summed as ``score``, and
+    ``is_outlier`` for the ``outlier_fraction`` of weeks with the highest.
 
     Scores are compared at six decimals, and ties mark the later week first.
     """
@@ -111,9 +116,9 @@ def unusual_weeks(records: DataFrame) -> DataFrame:
         f"coalesce(try_divide(pow(`{name}` - avg(`{name}`) {own}, 2), var_pop(`{name}`) {own}), 0)"
         for name in FEATURE_COLUMNS
     )
-    scored = weeks.selectExpr(*ISO_WEEK_KEY, f"{score} AS score", f"count(*) {own} AS n_weeks")
+    scored = weeks.selectExpr("*", f"{score} AS score", f"count(*) {own} AS n_weeks")
     worst_first = Window.partitionBy(SUBSCRIBER).orderBy(
         F.round("score", 6).desc(), F.desc("iso_year"), F.desc("year_week")
     )
     is_outlier = F.row_number().over(worst_first) <= whole_share("n_weeks", Settings.of(records).outlier_fraction)
-    return scored.select(*ISO_WEEK_KEY, "score", is_outlier.alias("is_outlier"))
+    return _as_vectors(scored).select(*ISO_WEEK_KEY, "features", "score", is_outlier.alias("is_outlier"))

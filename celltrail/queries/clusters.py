@@ -26,6 +26,11 @@ def geo_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_curves(places.visited_positions(read_table(spark, data_dir, "call_records")), SUBSCRIBER)
 
 
+def validated_geo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many places each subscriber has when only the records that pass the speed check are clustered."""
+    return places.validated_geo_clusters(read_table(spark, data_dir, "call_records"))
+
+
 def subscriber_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned place that each position a subscriber visited belongs to."""
     return features.learn_places(spark, table_path(data_dir, "call_records"), scratch_path(spark))

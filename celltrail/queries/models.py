@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.jobs import modelling
+from celltrail.learning.evaluation import calibration, label_shares
 from celltrail.learning.families import FAMILIES
+from celltrail.plans.behaviour import cluster_features
+from celltrail.plans.labels import agreed_labels
+from celltrail.plans.records import empty_as_null
+from celltrail.sources.schemas import SUBSCRIBER
 from celltrail.sources.scratch import scratch_path
-from celltrail.sources.tables import table_paths
+from celltrail.sources.tables import read_table, table_paths
 
 
 def _train(spark: SparkSession, data_dir: str, *families: str) -> modelling.Trained:
@@ -48,6 +53,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, *FAMILIES).report
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The naive Bayes scores of the test rows in ten bands, with the precision and recall of each as a threshold."""
+    return calibration(_train(spark, data_dir, "bayes").scores.where("is_test"))
+
+
 def prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active device, labelled or not, scored by a naive Bayes model that is trained, stored and loaded again."""
     logs, labels = table_paths(data_dir, "app_logs", "label_lines")
@@ -61,3 +71,10 @@ def cluster_feature_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = table_paths(data_dir, "call_records", "label_lines")
     chosen, _, scores = modelling.train_on_routines(spark, *inputs, scratch_path(spark))
     return scores.withColumn("max_depth", F.lit(int(chosen.setting)))
+
+
+def cluster_label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of labelled subscribers with a regular workplace, by their number of places and of kinds of week."""
+    features = cluster_features(empty_as_null(read_table(spark, data_dir, "call_records")))
+    examples = features.join(agreed_labels(read_table(spark, data_dir, "label_lines")), SUBSCRIBER)
+    return label_shares(examples, ["number_geo_clusters", "number_beh_clusters"])

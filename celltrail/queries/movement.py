@@ -39,3 +39,8 @@ def mobility_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def home_and_work_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each subscriber lives and works, judged by their positions at night and in working hours."""
     return mobility.home_and_work(read_table(spark, data_dir, "call_records"))
+
+
+def workplace_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On what share of their workdays each subscriber is seen at their work position, and between which hours."""
+    return mobility.attendance(read_table(spark, data_dir, "call_records"))

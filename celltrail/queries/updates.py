@@ -1,18 +1,24 @@
-"""Stored tables after the late deliveries have been applied to them."""
+"""The late deliveries, and the stored tables after they have been applied."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.jobs import updates
+from celltrail.plans.deliveries import lateness
 from celltrail.sources.schemas import SUBSCRIBER
 from celltrail.sources.scratch import scratch_path
-from celltrail.sources.tables import table_paths
+from celltrail.sources.tables import read_table, table_paths
 
 
 def _stored_and_late(data_dir: str) -> list[str]:
     return table_paths(data_dir, "call_records", "late_records")
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's records by how many weeks late they are, which shows how long stored weeks keep changing."""
+    return lateness(read_table(spark, data_dir, "late_records"))
+
+
 def late_records_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery: the records received, inserted and skipped as re-sent, and the table's size afterwards."""
     return updates.merge_late_records(spark, *_stored_and_late(data_dir), scratch_path(spark))

@@ -35,7 +35,12 @@ def weekly_routine_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's distance from the subscriber's usual, with the most outlying tenth marked."""
-    return weekly.unusual_weeks(read_table(spark, data_dir, "call_records"))
+    return weekly.unusual_weeks(read_table(spark, data_dir, "call_records")).drop("features")
+
+
+def usual_week_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many kinds of working week each subscriber has once their most outlying tenth of weeks is discarded."""
+    return behaviour.usual_week_clusters(read_table(spark, data_dir, "call_records"))
 
 
 def behaviour_week_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ mark exists, so a half-written one is never read, and is redone under a new numb
 which keeps earlier results readable during an update. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from celltrail.settings import Settings
 from celltrail.sources.storage import child, is_finished, names_in, save_table
 
+log = logging.getLogger(__name__)
+
 SNAPSHOT = "snapshot"
 _FOLDER_NAME = re.compile(r"commit=(\d+)-(.+)")
 
@@ -55,6 +58,7 @@ class CommitLog:
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         number = max((commit.number for commit in self._attempts()), default=0) + 1
         save_table(rows, child(self.path, f"commit={number:06d}-{name}"), partition_by)
+        log.info("Committed %s to %s", name, self.path)
 
     def append_once(self, name: str, rows: DataFrame) -> None:
         """Commit the rows unless a commit of that name is finished already."""

@@ -84,6 +84,7 @@ class AppSessions(StreamJob):
     """
 
     source = "app_logs"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_path: str) -> None:
         super().__init__(spark, output_path)
@@ -94,7 +95,14 @@ class AppSessions(StreamJob):
         return self._merged(partial(merge_sessions, key=SUBSCRIBER, threshold=self.threshold))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.select("log_id", SUBSCRIBER, "logged_at").dropna().dropDuplicates(["log_id"])
+        """The logs that have come in no batch but the present one.
+
+        Unlike ``dropDuplicates``, an aggregate thins a mass of copies before they are shuffled to the same task.
+        """
+        logs = rows.select("log_id", SUBSCRIBER, "logged_at").dropna()
+        arrivals = logs.withColumn("batch_time", F.current_timestamp())
+        is_new = F.min("batch_time") == F.max("batch_time")
+        return arrivals.groupBy(*logs.columns).agg(is_new.alias("is_new")).where("is_new")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if batch_name(batch_id) in self.table:

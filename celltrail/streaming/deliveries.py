@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from celltrail.operators.skew import join_by_key
 from celltrail.plans.areas import follow_positions, weighted_positions
-from celltrail.plans.deliveries import deliveries_in, first_arrivals
+from celltrail.plans.deliveries import deliveries_in, first_arrivals, stored_by_delivery
 from celltrail.plans.movement import TRAIL_ORDER, with_moves
 from celltrail.plans.records import trail, workday_extract, workday_records
 from celltrail.sources.commits import CommitLog, MergedTable, newest_per_key
@@ -65,7 +65,7 @@ class MovementAlerts(_Deliveries):
         sightings = materialise(batch)
         used = materialise(_in_time(self._with_remembered(sightings)))
         alerts = with_moves(used, prepare=None).where("is_impossible")
-        alerts = materialise(alerts.select(SUBSCRIBER, *TRAIL_ORDER, "delivered_at", "time_delta", "metres"))
+        alerts = stored_by_delivery(alerts.select(SUBSCRIBER, *TRAIL_ORDER, "delivered_at", "time_delta", "metres"))
         for delivery in deliveries_in(sightings):
             self.table.append_once(batch_name(batch_id, delivery.name), delivery.rows_of(alerts))
         if not self.table.last():
@@ -97,7 +97,7 @@ class AreaCentres(_Deliveries):
         self.areas = read_as(spark, areas_path, "service_areas")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        positions = materialise(weighted_positions(batch, "delivered_at"))
+        positions = stored_by_delivery(weighted_positions(batch, "delivered_at"))
         for delivery in deliveries_in(positions):
             moved = follow_positions(delivery.rows_of(positions), self.result())
             self.table.append_once(batch_name(batch_id, delivery.name), moved)

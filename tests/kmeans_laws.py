@@ -11,7 +11,8 @@ class Cloud:
     """One key's distinct points and their weights."""
 
     def __init__(self, counts: Counter) -> None:
-        self.points, self.weights = np.array(list(counts), dtype=float), np.array(list(counts.values()))
+        self.points = np.array(list(counts), dtype=float)
+        self.weights = np.array(list(counts.values()))
         self.size = counts.total()
 
     def distances(self, centres: Sequence) -> np.ndarray:
@@ -21,7 +22,8 @@ class Cloud:
         return float(self.weights @ self.distances(centres).min(axis=1))
 
     def means(self, centres: Sequence) -> np.ndarray:
-        labels, means = self.distances(centres).argmin(axis=1), np.array(centres, dtype=float)
+        labels = self.distances(centres).argmin(axis=1)
+        means = np.array(centres, dtype=float)
         for label in set(labels):
             means[label] = np.average(self.points[labels == label], axis=0, weights=self.weights[labels == label])
         return means

@@ -15,15 +15,19 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def refitted_centres(data: Data) -> list[tuple]:
-    (ids, centres), points = _areas(data), np.array(data.select("SELECT lat, lon FROM positions"))
+    ids, centres = _areas(data)
+    points = np.array(data.select("SELECT lat, lon FROM positions"))
     iterations, furthest = 0, np.inf
     while iterations < 50 and furthest > 0.0001:
-        labels, before = _distances(points, centres).argmin(axis=1), centres.copy()
+        labels = _distances(points, centres).argmin(axis=1)
+        before = centres.copy()
         for label in np.unique(labels):
             centres[label] = points[labels == label].mean(axis=0)
-        iterations, furthest = iterations + 1, np.linalg.norm(centres - before, axis=1).max()
+        iterations = iterations + 1
+        furthest = np.linalg.norm(centres - before, axis=1).max()
     distances = _distances(points, centres)
-    counts, cost = np.bincount(distances.argmin(axis=1), minlength=len(ids)), distances.min(axis=1).sum()
+    counts = np.bincount(distances.argmin(axis=1), minlength=len(ids))
+    cost = distances.min(axis=1).sum()
     return [(area, *centre, count, iterations, cost) for area, centre, count in zip(ids, centres, counts)]
 
 

@@ -52,7 +52,8 @@ def test_a_job_runs_where_the_tasks_cannot_import_the_library(tmp_path):
     write_export(tmp_path / "calls.csv", [record("ann", "2019-01-07", lat) for lat in (1.0, 2.0, 3.0)])
     library = str(Path(celltrail.__file__).parents[1])
     program = f"import sys; sys.path.insert(0, {library!r}); from celltrail.cli import main; main()"
-    environment = os.environ | {"PYTHONPATH": "", "PYSPARK_SUBMIT_ARGS": "--master local[1] pyspark-shell"}
+    submit = "--master local[1] --conf spark.sql.shuffle.partitions=1 pyspark-shell"
+    environment = os.environ | {"PYTHONPATH": "", "PYSPARK_SUBMIT_ARGS": submit}
     words = [sys.executable, "-c", program, "geo-clusters", "-i", "calls.csv", "-o", "result"]
     subprocess.run(words, cwd=tmp_path, env=environment, check=True, timeout=300)
     [result] = tmp_path.glob("result/*.csv")

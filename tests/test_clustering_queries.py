@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 from pytest import approx
 
-from celltrail.queries import areas, clusters, devices, streams, updates, weeks
+from celltrail.queries import areas, clusters, devices, equivalent_sql, streams, updates, weeks
 from tests import clustering_inputs as inputs
 from tests.kmeans_laws import assert_choice, assert_fit, clouds, share_near_least
 from tests.plain_centres import followed_centres, refitted_centres
@@ -29,7 +29,8 @@ def assert_assignments(expected, assignments):
 
 
 def test_geo_cost_curve(spark, data):
-    expected, curves = inputs.positions(data), by_key(clusters.geo_cost_curve(spark, data.folder), 2)
+    expected = inputs.positions(data)
+    curves = by_key(clusters.geo_cost_curve(spark, data.folder), 2)
     assert curves.keys() == {(who, k) for who in expected for k in range(2, 7)}
     for (who, k), row in curves.items():
         assert (row.n_points, row.n_distinct) == (expected[who].size, len(expected[who].points))
@@ -38,8 +39,29 @@ def test_geo_cost_curve(spark, data):
         assert share_near_least((cloud, k, curves[who, k].cost) for who, cloud in expected.items()) >= 0.95
 
 
+def assert_clusterings(result, expected):
+    rows = by_key(result)
+    assert rows.keys() == expected.keys()
+    for who, size, k, cost, costs, centres in rows.values():
+        assert size == expected[who].size
+        assert_choice(expected[who], k, cost, centres, costs)
+
+
+def test_validated_geo_clusters(spark, awkward):
+    possible = inputs.positions(awkward, "(FROM moves WHERE coalesce(metres <= 343 * time_delta, true))")
+    assert_clusterings(clusters.validated_geo_clusters(spark, awkward.folder), possible)
+
+
+def test_usual_week_clusters(spark, awkward):
+    vectors = inputs.week_vectors(awkward, "iso_year, year_week")
+    usual = [row[:3] for row in awkward.run(equivalent_sql("unusual_weeks")).filter("NOT is_outlier").fetchall()]
+    assert len(usual) < len(vectors)
+    assert_clusterings(weeks.usual_week_clusters(spark, awkward.folder), clouds((w[0], vectors[w]) for w in usual))
+
+
 def test_subscriber_places(spark, data):
-    expected, rows = inputs.positions(data), clusters.subscriber_places(spark, data.folder).collect()
+    expected = inputs.positions(data)
+    rows = clusters.subscriber_places(spark, data.folder).collect()
     visits = "SELECT hash_number_a, lat, lon, count(*) FROM positions WHERE hash_number_a IS NOT NULL GROUP BY ALL"
     assert_same_rows([row[:4] for row in rows], data.select(visits))
     fits = assert_assignments(expected, [(r[0], r[1:3], r.k, r.place, (r.centre_lat, r.centre_lon)) for r in rows])
@@ -56,7 +78,8 @@ def test_behaviour_week_types(spark, data):
 
 
 def test_population_segments(spark, data):
-    shares, rows = inputs.week_shares(data), by_key(weeks.population_segments(spark, data.folder))
+    shares = inputs.week_shares(data)
+    rows = by_key(weeks.population_segments(spark, data.folder))
     assert {who: row.shares for who, row in rows.items()} == {who: list(vector) for who, vector in shares.items()}
     expected = clouds(("all", vector) for vector in shares.values())
     fits = assert_assignments(expected, [("all", r.shares, r.k, r.segment, r.centre) for r in rows.values()])
@@ -94,7 +117,8 @@ def test_cluster_feature_table(spark, data):
 
 
 def test_geo_clusters_refresh(spark, data):
-    before, after = inputs.geo_points(data), inputs.geo_points(data, "all_parsed")
+    before = inputs.geo_points(data)
+    after = inputs.geo_points(data, "all_parsed")
     rows = by_key(updates.geo_clusters_refresh(spark, data.folder))
     assert rows.keys() == after.keys()
     for who, row in rows.items():
@@ -104,7 +128,8 @@ def test_geo_clusters_refresh(spark, data):
 
 
 def test_sampled_gps_clusters(spark, data):
-    expected, rows = inputs.positions(data, "fixes"), by_key(devices.sampled_gps_clusters(spark, data.folder))
+    expected = inputs.positions(data, "fixes")
+    rows = by_key(devices.sampled_gps_clusters(spark, data.folder))
     assert rows.keys() == expected.keys()
     for who, row in rows.items():
         assert (row.n_fixes, row.n_sampled) == (expected[who].size, min(expected[who].size, 50))
@@ -118,7 +143,8 @@ def test_sampled_gps_clusters(spark, data):
 def mean_log_density(cloud, weights, means, covariances):
     logs = []
     for weight, mean, (yy, yx, xx) in zip(weights, means, covariances, strict=True):
-        matrix, offsets = np.array([[yy, yx], [yx, xx]]), cloud.points - mean
+        matrix = np.array([[yy, yx], [yx, xx]])
+        offsets = cloud.points - mean
         distances = np.sum(offsets * np.linalg.solve(matrix, offsets.T).T, axis=1)
         logs.append(math.log(weight / (2 * math.pi)) - (np.linalg.slogdet(matrix)[1] + distances) / 2)
     return np.average(np.logaddexp.reduce(logs), weights=cloud.weights)
@@ -126,7 +152,8 @@ def mean_log_density(cloud, weights, means, covariances):
 
 def test_gps_mixture_places(spark, data):
     expected = {who: cloud for who, cloud in inputs.positions(data, "fixes").items() if cloud.size >= 50}
-    rows, beats_baseline = by_key(devices.gps_mixture_places(spark, data.folder)), []
+    rows = by_key(devices.gps_mixture_places(spark, data.folder))
+    beats_baseline = []
     assert {who: row.n_fixes for who, row in rows.items()} == {who: cloud.size for who, cloud in expected.items()}
     for who, cloud in expected.items():
         row = rows[who]

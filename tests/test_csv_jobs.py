@@ -99,7 +99,8 @@ def test_movement_takes_an_extract_and_another_speed(spark, export, tmp_path):
     ],
 )
 def test_cluster_jobs_fit_every_subscriber(spark, awkward, awkward_export, tmp_path, job, points, kind):
-    expected, rows = points(awkward), by_key(job(spark, awkward_export, str(tmp_path / "result")))
+    expected = points(awkward)
+    rows = by_key(job(spark, awkward_export, str(tmp_path / "result")))
     assert rows.keys() == expected.keys()
     for who, size, k, cost, costs, centres in rows.values():
         assert size == expected[who].size
@@ -113,7 +114,8 @@ def test_cluster_jobs_fit_every_subscriber(spark, awkward, awkward_export, tmp_p
 
 
 def test_a_stopped_run_reuses_finished_stages_and_redoes_the_rest(spark, export, tmp_path):
-    output, stages = str(tmp_path / "features"), tmp_path / "stages"
+    output = str(tmp_path / "features")
+    stages = tmp_path / "stages"
     with patch("celltrail.plans.places.geo_clusters", side_effect=InterruptedError), pytest.raises(InterruptedError):
         exports.build_workday_features(spark, export, output, str(stages))
     assert not Path(output).exists()

@@ -12,7 +12,8 @@ QUERIES = catalogue()
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_equivalent_sql(name)])
 def test_query_equals_its_sql(spark, data, name):
-    result, expected = QUERIES[name](spark, data.folder), data.run(equivalent_sql(name))
+    result = QUERIES[name](spark, data.folder)
+    expected = data.run(equivalent_sql(name))
     assert result.columns == expected.columns
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert_same_rows(result, expected.fetchall())

@@ -66,7 +66,8 @@ def test_calendar_fields_follow_iso(check):
 
 
 def test_great_circle_distances(check):
-    x, half_way = F.col("x"), math.pi * geo.EARTH_RADIUS_METRES
+    x = F.col("x")
+    half_way = math.pi * geo.EARTH_RADIUS_METRES
     cases = [
         ([46.1, 2.7, 46.1, 2.7], 0.0),
         ([0.0, 179.5, 0.0, -179.5], approx(half_way / 180)),

@@ -20,7 +20,8 @@ weighted_clouds = st.dictionaries(grid_points, st.integers(1, 99), min_size=1).m
 
 
 def as_blocks(*clouds):
-    points, weights = np.concatenate([c.points for c in clouds]), np.concatenate([c.weights for c in clouds])
+    points = np.concatenate([c.points for c in clouds])
+    weights = np.concatenate([c.weights for c in clouds])
     return Blocks(points.T, weights.astype(float), np.array([len(cloud.points) for cloud in clouds]))
 
 

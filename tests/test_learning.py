@@ -5,7 +5,7 @@ The population is made up for the tests: those with a workplace favour office ap
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -16,7 +16,7 @@ from pytest import approx
 
 from celltrail.jobs import modelling
 from celltrail.learning.splits import labelled_examples
-from celltrail.queries import models
+from celltrail.queries import clusters, models
 from celltrail.settings import overridden
 from tests.support import assert_same_rows, by_key, record, write_rows, write_tables
 
@@ -38,8 +38,10 @@ def label_lines(labels):
 
 @pytest.fixture(scope="module")
 def population(tmp_path_factory):
-    rng, apps = random.Random(2), [None, "", *(f"app{n}" for n in range(90))]
-    uses, records = [("quiet", "office0")] * 49 + [(who, "unseen") for who in ("torn", "unlisted")] * 50, []
+    rng = random.Random(2)
+    apps = [None, "", *(f"app{n}" for n in range(90))]
+    uses = [("quiet", "office0")] * 49 + [(who, "unseen") for who in ("torn", "unlisted")] * 50
+    records = []
     for who, label in LABELS.items():
         uses += [(who, f"office{n % 3}" if rng.random() < 0.02 + 0.1 * label else rng.choice(apps)) for n in range(50)]
         for time in (datetime(2019, 1, 7) + timedelta(hours=rng.randrange(24 * 28)) for _ in range(40)):
@@ -82,7 +84,8 @@ def test_classifier_finds_the_signal_in_test_rows(spark, population, query):
 
 def test_test_labels_influence_nothing(spark, population, tmp_path):
     def train(labels_path, name):
-        logs, output = population.path("app_logs"), str(tmp_path / name)
+        logs = population.path("app_logs")
+        output = str(tmp_path / name)
         return modelling.train_on_apps(spark, logs, labels_path, output, ["bayes"])
 
     honest = train(population.path("label_lines"), "honest")
@@ -93,9 +96,11 @@ def test_test_labels_influence_nothing(spark, population, tmp_path):
 
 
 def test_the_best_validated_model_is_stored_and_scores_everyone(spark, population, output, tmp_path):
-    logs, labels = population.path("app_logs"), population.path("label_lines")
+    logs = population.path("app_logs")
+    labels = population.path("label_lines")
     trained = modelling.train_on_apps(spark, logs, labels, output)
-    report, scores = spark.read.parquet(f"{output}/report").collect(), by_key(trained.scores)
+    report = spark.read.parquet(f"{output}/report").collect()
+    scores = by_key(trained.scores)
     best = {row.family: row for row in report if row.is_best}
     assert (len(report), sum(row.is_best for row in report), len(best)) == (9, 4, 4)
     assert all(row.validation_auc <= best[row.family].validation_auc for row in report)
@@ -120,6 +125,26 @@ def test_a_handful_of_examples_fails_no_family(spark, awkward):
     assert models.model_comparison(spark, awkward.folder).where("is_best").count() == 4
 
 
+def test_calibration_counts_the_test_rows_from_each_band_upwards(spark, population):
+    tested = models.bayes_classifier(spark, population.folder).where("is_test").collect()
+    bands = models.score_calibration(spark, population.folder).collect()
+    assert sum(band.n_examples for band in bands) == len(tested)
+    for band in bands:
+        predicted = [row.label for row in tested if row.score >= band.min_score]
+        assert band.precision == approx(np.mean(predicted))
+        assert band.recall == approx(sum(predicted) / sum(row.label for row in tested))
+
+
+def test_label_shares_follow_the_feature_table(spark, awkward):
+    features = by_key(clusters.cluster_feature_table(spark, awkward.folder))
+    groups = defaultdict(list)
+    for who, label in awkward.select("FROM labelled SEMI JOIN call_records USING (hash_number_a)"):
+        for name in ("number_geo_clusters", "number_beh_clusters"):
+            groups[name, features[who][name]].append(label)
+    expected = [(*group, len(labels), np.mean(labels)) for group, labels in groups.items()]
+    assert_same_rows(models.cluster_label_shares(spark, awkward.folder), expected)
+
+
 def test_the_split_covers_the_active_labelled_devices(spark, data):
     expected = data.select("SELECT hash_number_a, label, n_logs FROM labelled JOIN active USING (hash_number_a)")
     assert_same_rows(models.labelled_split(spark, data.folder).drop("subset", "fold"), expected)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from celltrail import cli
 from celltrail.jobs import features, loading, updates
 from celltrail.operators.outliers import VECTORIZED
-from celltrail.settings import overridden
+from celltrail.settings import overridden, spark_conf
 from celltrail.sources.schemas import RECORD_COLUMNS
 from tests.support import assert_same_rows, by_key, record, stopped_at_commit, write_rows
 
@@ -28,6 +28,17 @@ def test_an_existing_output_is_refused_and_left_alone(spark, tmp_path, job):
     assert [path.name for path in tmp_path.iterdir()] == ["earlier.txt"]
 
 
+def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path, output):
+    files = {"long.csv": [f"line {n}" if n % 7 else "" for n in range(500)], "short.csv": ["only"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    with spark_conf(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
+        table = loading.number_lines(spark, str(tmp_path), output)
+    expected = [(name, *numbered) for name, lines in files.items() for numbered in enumerate(lines, start=1)]
+    assert_same_rows(table.select(F.substring_index("file_name", "/", -1), "line_no", "line"), expected)
+    assert table.select("line_id").distinct().count() == len(expected)
+
+
 def test_unreadable_lines_are_quarantined(spark, awkward, output):
     loading.ingest_call_files(spark, awkward.path("call_files"), output)
     unreadable = "SELECT file_name, line_no, line FROM file_lines WHERE fields IS NULL AND NOT is_header"

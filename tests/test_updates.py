@@ -22,7 +22,8 @@ def paths(awkward, output):
     [(updates.merge_late_records, "late_records_merge"), (updates.upsert_weekly_activity, "weekly_activity_upsert")],
 )
 def test_each_delivery_counts_once_across_stops(spark, awkward, paths, job, query):
-    expected, table = awkward.run(equivalent_sql(query)).fetchall(), CommitLog(spark, paths[-1])
+    expected = awkward.run(equivalent_sql(query)).fetchall()
+    table = CommitLog(spark, paths[-1])
     with stopped_at_commit(3):
         job(spark, *paths)
     assert [commit.name for commit in table.commits()] == ["base", "delivery-20190114040000"]
