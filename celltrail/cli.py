@@ -64,7 +64,7 @@ OPTIONS = {
     "late_path": ("--late", "Parquet table of late records"),
     "labels_path": ("--labels", "Parquet table of label lines"),
     "areas_path": ("--areas", "Parquet table of service areas"),
-    "model_path": ("--model", "output folder of the train command"),
+    "model_path": ("--model", "output folder of the train or train-routines command"),
     "method": ("-m --method", "how outlying readings are found"),
     "families": ("--families", "model families to try"),
     "from_extract": ("--from-extract", "read a workday extract instead of raw records"),

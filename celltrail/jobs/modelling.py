@@ -14,6 +14,7 @@ from celltrail.learning.splits import labelled_examples
 from celltrail.plans import apps, devices
 from celltrail.plans.labels import agreed_labels
 from celltrail.plans.records import empty_as_null
+from celltrail.settings import overridden
 from celltrail.sources.schemas import SUBSCRIBER
 from celltrail.sources.scratch import materialise
 from celltrail.sources.storage import child, require_absent, saved
@@ -36,6 +37,10 @@ def _app_terms(spark: SparkSession, path: str) -> DataFrame:
     return apps.only_active(apps.term_counts(apps.single_uses(read_as(spark, path, "app_logs"))))
 
 
+def _routine_terms(spark: SparkSession, path: str) -> DataFrame:
+    return routines.routine_terms(empty_as_null(read_as(spark, path, "call_records")))
+
+
 def split_labelled(spark: SparkSession, input_path: str, labels_path: str, output_path: str) -> DataFrame:
     """Write the subset and fold of every active, labelled device."""
     require_absent(spark, output_path)
@@ -56,7 +61,7 @@ def train_on_routines(
 ) -> Trained:
     """Tune model families on clusters and weekly activity from call records, and store the best with a report."""
     require_absent(spark, output_path)
-    terms = routines.routine_terms(empty_as_null(read_as(spark, input_path, "call_records")))
+    terms = _routine_terms(spark, input_path)
     return _train(terms, _labels(spark, labels_path), output_path, families, routines.ENCODING)
 
 
@@ -77,12 +82,19 @@ def _train(
 def predict(
     spark: SparkSession, input_path: str, model_path: str, output_path: str, labels_path: str | None = None
 ) -> DataFrame:
-    """Score every active device with a classifier stored by training on apps, showing any label already known."""
+    """Score every active device with a stored classifier, showing any label that is already known.
+
+    The input is of the kind that the classifier was trained on: app logs, or call records for one trained on routines.
+    """
     require_absent(spark, output_path)
-    scored = Classifier.load(spark, child(model_path, "classifier")).score(_app_terms(spark, input_path))
+    classifier = Classifier.load(spark, child(model_path, "classifier"))
+    if classifier.encoding.hash_buckets is None:
+        terms = _routine_terms(spark, input_path)
+    else:
+        with overridden(spark, hash_buckets=classifier.encoding.hash_buckets):
+            terms = _app_terms(spark, input_path)
     if labels_path is None:
-        scored = scored.withColumn("label", F.lit(None).cast("int"))
+        known = terms.withColumn("label", F.lit(None).cast("int"))
     else:
-        scored = scored.join(_labels(spark, labels_path), SUBSCRIBER, "left")
-    known_label = F.col("label").alias("known_label")
-    return saved(scored.select(SUBSCRIBER, "n_logs", known_label, "score", "prediction"), output_path)
+        known = terms.join(_labels(spark, labels_path), SUBSCRIBER, "left")
+    return saved(classifier.score(known.withColumnRenamed("label", "known_label")).drop("terms"), output_path)

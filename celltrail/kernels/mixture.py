@@ -45,7 +45,8 @@ class GaussianMixture:
     def _maximise(self, means: np.ndarray, moments: np.ndarray) -> np.ndarray:
         mass = moments[..., 0]
         y, x, yy, yx, xx = np.moveaxis(moments[..., 1:], 2, 0) / np.where(mass > 0, mass, 1.0)
-        spread = yy - y * y + self.variance_floor, yx - y * x, xx - x * x + self.variance_floor
+        y_variance, x_variance = np.maximum([yy - y * y, xx - x * x], 0) + self.variance_floor
+        spread = y_variance, yx - y * x, x_variance
         return np.stack([mass / mass.sum(axis=1, keepdims=True), means[..., 0] + y, means[..., 1] + x, *spread], axis=2)
 
 

@@ -1,6 +1,6 @@
 """A trained classifier with everything that scoring needs, and its stored form."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -12,10 +12,12 @@ from celltrail.learning.families import Candidate
 from celltrail.sources.storage import child, save_table
 from celltrail.sources.tables import small_table
 
-SUMMARY_SCHEMA = (
-    "family string, setting double, elastic_net double, terms array<int>, weights array<double>, "
-    "positive_share double, has_model boolean"
-)
+SUMMARY_SCHEMA = """
+    candidate struct<family: string, setting: double, elastic_net: double>,
+    encoding struct<terms: array<int>, weights: array<double>, hash_buckets: int>,
+    positive_share double,
+    has_model boolean
+"""
 
 
 @dataclass(frozen=True)
@@ -41,11 +43,11 @@ class Classifier:
         has_model = self.model is not None
         if has_model:
             self.model.save(child(path, "model"))
-        summary = *self.candidate, self.encoding.terms, self.encoding.weights, self.positive_share, has_model
+        summary = (self.candidate._asdict(), asdict(self.encoding), self.positive_share, has_model)
         save_table(small_table(spark, [summary], SUMMARY_SCHEMA), child(path, "summary"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
-        *candidate, terms, weights, positive_share, has_model = spark.read.parquet(child(path, "summary")).first()
-        model = PipelineModel.load(child(path, "model")) if has_model else None
-        return cls(Candidate(*candidate), Encoding(terms, weights), positive_share, model)
+        summary = spark.read.schema(SUMMARY_SCHEMA).parquet(child(path, "summary")).first()
+        model = PipelineModel.load(child(path, "model")) if summary.has_model else None
+        return cls(Candidate(*summary.candidate), Encoding(*summary.encoding), summary.positive_share, model)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from celltrail.functions.columns import literal
 from celltrail.functions.statistics import chi_square, inverse_frequency
+from celltrail.learning.splits import Split
 from celltrail.settings import Settings
 
 EVERY_ROW = -1
@@ -16,10 +17,14 @@ EVERY_ROW = -1
 
 @dataclass(frozen=True)
 class Encoding:
-    """The selected terms in vector order, each with the weight that its value is multiplied by."""
+    """The selected terms in vector order, each with the weight that its value is multiplied by.
+
+    If the terms are hashed app names, ``hash_buckets`` is the number of buckets that they were hashed into.
+    """
 
     terms: Sequence[int]
     weights: Sequence[float]
+    hash_buckets: int | None = None
 
     def vector(self) -> Column:
         """Terms that a row lacks count as 0, and terms that were not selected are ignored."""
@@ -30,13 +35,15 @@ class Encoding:
         )
 
 
-def select_by_chi_square(examples: DataFrame, splits: Sequence[str]) -> dict[str, Encoding]:
-    """For each split, the ``top_features`` terms that say most about the label, with their IDF weights.
+def select_by_chi_square(examples: DataFrame, splits: Sequence[Split]) -> dict[Split, Encoding]:
+    """For each split, the ``top_features`` hashed apps that say most about the label, with their IDF weights.
 
-    A split is a condition on the examples. Its encoding is learned from its own rows alone, so neither test nor
-    validation rows leak into it. All splits are counted in one pass; the windows see one row per hash bucket.
+    An encoding is learned from the split's fitted rows alone, so neither test nor validation rows leak into it. All
+    splits are counted in one pass, and the windows see one row per hash bucket. The extra term ``EVERY_ROW`` counts the
+    examples themselves.
     """
-    in_splits = F.array_compact(F.array(*(F.when(F.expr(split), number) for number, split in enumerate(splits))))
+    settings = Settings.of(examples)
+    in_splits = F.array_compact(F.array(*(F.when(F.expr(split.fitted), number) for number, split in enumerate(splits))))
     users = (
         examples.select("label", "terms", F.explode(in_splits).alias("split"))
         .select("label", "split", F.explode(F.array_append(F.map_keys("terms"), EVERY_ROW)).alias("term"))
@@ -55,10 +62,10 @@ def select_by_chi_square(examples: DataFrame, splits: Sequence[str]) -> dict[str
     best = (
         rated.where(F.col("term") != EVERY_ROW)
         .withColumn("rank", F.row_number().over(by_split.orderBy(F.desc("merit"), "term")))
-        .where(F.col("rank") <= Settings.of(examples).top_features)
+        .where(F.col("rank") <= settings.top_features)
         .groupBy("split")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "term", "weight"))).alias("best"))
         .select("split", "best.term", "best.weight")
     )
-    found = {splits[number]: Encoding(terms, weights) for number, terms, weights in best.collect()}
-    return {split: found.get(split, Encoding([], [])) for split in splits}
+    found = {splits[number]: (terms, weights) for number, terms, weights in best.collect()}
+    return {split: Encoding(*found.get(split, ([], [])), settings.hash_buckets) for split in splits}

@@ -27,7 +27,7 @@ ENCODING = Encoding(list(range(len(FEATURES))), [1.0] * len(FEATURES))
 
 
 def routine_terms(records: DataFrame) -> DataFrame:
-    """Each subscriber's ``FEATURES`` as ``terms``, numbered in that order."""
+    """Each subscriber's ``FEATURES`` as ``terms``, numbered in that order. None is negative, as Bayes needs."""
     features = (
         cluster_features(records)
         .join(routine_stability(records).select(SUBSCRIBER, "mean_similarity"), SUBSCRIBER, "left")
@@ -57,6 +57,6 @@ def _working_hours(records: DataFrame) -> DataFrame:
         .agg(
             (F.sum(at_work) / F.sum("n")).alias("work_time_share"),
             F.try_divide(F.max(F.when(F.col("at_night") == 0, at_work)), F.sum(at_work)).alias("workplace_share"),
-            (F.max(at_work - elsewhen) / F.sum("n")).alias("workplace_contrast"),
+            (F.greatest(F.max(at_work - elsewhen), F.lit(0)) / F.sum("n")).alias("workplace_contrast"),
         )
     )

@@ -1,15 +1,26 @@
 """Divides labelled subscribers into test, fit and validation rows, and into folds."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
 
-TRAINING = "subset != 'test'"
 LOTS = 2**32
 
 
+class Split(NamedTuple):
+    """SQL conditions for the examples that a model is fitted to, and for those that then judge it."""
+
+    fitted: str
+    held_out: str
+
+
+FINAL_SPLIT = Split("subset != 'test'", "subset = 'test'")
+
+
 def _lot(purpose: str) -> Column:
     """A number in [0, 1) drawn from the subscriber alone, independently for each purpose."""
     return F.pmod(F.xxhash64(F.lit(purpose), SUBSCRIBER), LOTS) / LOTS
@@ -31,6 +42,8 @@ def labelled_examples(subscribers: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def tuning_splits(settings: Settings, cross_validated: bool) -> list[str]:
-    """Conditions for the rows to fit on while tuning. The training rows outside a condition validate that fit."""
-    return [f"fold != {fold}" for fold in range(settings.cv_folds)] if cross_validated else ["subset = 'fit'"]
+def tuning_splits(settings: Settings, cross_validated: bool) -> list[Split]:
+    """The splits on which settings are compared. Test rows are on neither side of any of them."""
+    if cross_validated:
+        return [Split(f"fold != {fold}", f"fold = {fold}") for fold in range(settings.cv_folds)]
+    return [Split("subset = 'fit'", "subset = 'validation'")]

@@ -4,33 +4,44 @@ MLlib's ``CrossValidator`` would repeat the feature selection for every setting
 Here each split is encoded and cached once, and the fits of all families share one pool of concurrent Spark jobs.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.learning.classifier import Classifier
 from celltrail.learning.encoding import Encoding, select_by_chi_square
 from celltrail.learning.families import CROSS_VALIDATED, Candidate, candidates, fit_model
-from celltrail.learning.splits import TRAINING, tuning_splits
+from celltrail.learning.splits import FINAL_SPLIT, Split, tuning_splits
 from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
 from celltrail.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = (
     "family string, setting double, elastic_net double, validation_auc double, is_best boolean, test_auc double"
 )
 
 
+class Trial(NamedTuple):
+    """A classifier and its area under the ROC curve on held-out rows, which is None if those lack one of the labels."""
+
+    classifier: Classifier
+    auc: float | None
+
+
 @dataclass(frozen=True)
 class Outcome:
-    """One family's results. An area under the ROC curve is None where the held-out rows lack one of the labels."""
+    """One family's results: those of every setting, and the best one refitted on all training rows and tested."""
 
     validation_aucs: dict[Candidate, float | None]
     classifier: Classifier
@@ -41,45 +52,45 @@ class Outcome:
         return self.validation_aucs[self.classifier.candidate]
 
 
-class _Split:
-    """The cached vectors of the rows that a condition selects, and the held-out rows that judge a fit to them."""
+class _EncodedSplit:
+    """The cached rows of one split. ``counts`` comes from :func:`_label_counts`."""
 
-    def __init__(self, examples: DataFrame, condition: str, encoding: Encoding, label_counts: Sequence[int]) -> None:
+    def __init__(self, examples: DataFrame, split: Split, encoding: Encoding, counts: Row) -> None:
         self.settings = Settings.of(examples)
         self.encoding = encoding
-        negatives, positives, *held_out_counts = label_counts
-        self.positive_share = positives / (negatives + positives) if negatives + positives else 0.5
-        self.can_fit = bool(negatives and positives and encoding.terms)
-        self.can_judge = all(held_out_counts)
-        tasks = max(1, math.ceil((negatives + positives) / self.settings.block_points))
-        vectors = examples.where(condition).select(SUBSCRIBER, "label", encoding.vector().alias("features"))
+        self.positive_share = counts.fitted_positives / counts.fitted if counts.fitted else 0.5
+        self.can_fit = 0 < counts.fitted_positives < counts.fitted and len(encoding.terms) > 0
+        self.can_judge = 0 < counts.held_out_positives < counts.held_out
+
+        tasks = max(1, math.ceil(counts.fitted / self.settings.block_points))
+        vectors = examples.where(split.fitted).select(SUBSCRIBER, "label", encoding.vector().alias("features"))
         # A fixed layout makes the random choices of the tree ensembles repeatable.
         self.vectors = vectors.repartition(tasks, SUBSCRIBER).sortWithinPartitions(SUBSCRIBER).persist()
-        self.held_out = examples.where(_held_out(condition)).select("label", "terms").repartition(tasks).persist()
+        self.held_out = examples.where(split.held_out).select("label", "terms").repartition(tasks).persist()
 
-    def fit(self, candidate: Candidate) -> tuple[Classifier, float | None]:
+    def try_setting(self, candidate: Candidate) -> Trial:
         model = fit_model(candidate, self.vectors, self.settings) if self.can_fit else None
         classifier = Classifier(candidate, self.encoding, self.positive_share, model)
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
-        return classifier, evaluator.evaluate(classifier.score(self.held_out)) if self.can_judge else None
+        return Trial(classifier, evaluator.evaluate(classifier.score(self.held_out)) if self.can_judge else None)
 
     def release(self) -> None:
         self.vectors.unpersist()
         self.held_out.unpersist()
 
 
-def _held_out(condition: str) -> str:
-    return f"NOT ({TRAINING})" if condition == TRAINING else f"{TRAINING} AND NOT ({condition})"
+def _label_counts(split: Split) -> Column:
+    counts = []
+    for side, condition in split._asdict().items():
+        counts.append(F.expr(f"count_if({condition}) AS {side}"))
+        counts.append(F.expr(f"count_if({condition} AND label = 1) AS {side}_positives"))
+    return F.struct(*counts)
 
 
-def _prepare_splits(examples: DataFrame, conditions: Sequence[str], encoding: Encoding | None) -> dict[str, _Split]:
-    encodings = dict.fromkeys(conditions, encoding) if encoding else select_by_chi_square(examples, conditions)
-    tallies = [
-        F.array(*(F.count_if(F.expr(f"{rows} AND label = {label}")) for rows in sides for label in (0, 1)))
-        for sides in zip(conditions, map(_held_out, conditions))
-    ]
-    label_counts = examples.select(tallies).first()
-    return {split: _Split(examples, split, encodings[split], counts) for split, counts in zip(conditions, label_counts)}
+def _encode(examples: DataFrame, splits: Sequence[Split], encoding: Encoding | None) -> dict[Split, _EncodedSplit]:
+    encodings = dict.fromkeys(splits, encoding) if encoding else select_by_chi_square(examples, splits)
+    counts = dict(zip(splits, examples.select(*map(_label_counts, splits)).first()))
+    return {split: _EncodedSplit(examples, split, encodings[split], counts[split]) for split in splits}
 
 
 def train(examples: DataFrame, families: Sequence[str], encoding: Encoding | None = None) -> list[Outcome]:
@@ -90,22 +101,26 @@ def train(examples: DataFrame, families: Sequence[str], encoding: Encoding | Non
     settings = Settings.of(examples)
     grids = {family: candidates(family, settings) for family in families}
     tuning = {family: tuning_splits(settings, family in CROSS_VALIDATED) for family in families}
-    splits = _prepare_splits(examples, sorted({TRAINING}.union(*tuning.values())), encoding)
+    encoded = _encode(examples, sorted({FINAL_SPLIT}.union(*tuning.values())), encoding)
     in_session = inheritable_thread_target(examples.sparkSession)
 
-    def tune(family: str) -> Outcome:
+    def tune(family: str, fits: ThreadPoolExecutor) -> Outcome:
         trials = {
-            candidate: [fits.submit(in_session(splits[split].fit), candidate) for split in tuning[family]]
+            candidate: [fits.submit(in_session(encoded[split].try_setting), candidate) for split in tuning[family]]
             for candidate in grids[family]
         }
-        aucs = {candidate: _mean([fit.result()[1] for fit in folds]) for candidate, folds in trials.items()}
-        return Outcome(aucs, *splits[TRAINING].fit(max(aucs, key=lambda candidate: _rank(aucs[candidate]))))
+        aucs = {candidate: _mean([trial.result().auc for trial in folds]) for candidate, folds in trials.items()}
+        best = max(aucs, key=lambda candidate: _rank(aucs[candidate]))
+        final = encoded[FINAL_SPLIT].try_setting(best)
+        log.info("Chose %s: validation AUC %s, test AUC %s", best, aucs[best], final.auc)
+        return Outcome(aucs, final.classifier, final.auc)
 
     try:
         with ThreadPoolExecutor(settings.parallel_fits) as fits, ThreadPoolExecutor(len(families)) as tuners:
-            return [outcome.result() for outcome in [tuners.submit(in_session(tune), family) for family in families]]
+            outcomes = [tuners.submit(in_session(tune), family, fits) for family in families]
+            return [outcome.result() for outcome in outcomes]
     finally:
-        for split in splits.values():
+        for split in encoded.values():
             split.release()
 
 

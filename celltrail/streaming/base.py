@@ -13,12 +13,13 @@ from celltrail.sources.storage import child
 from celltrail.sources.tables import stream_as
 
 # No row is ever too late here, so state has no watermark to expire by. It is kept on disk rather than on the heap,
-# and each batch uploads only its changes. A session that sets these options itself keeps its own values.
+# each batch uploads only its changes, and writes skip the lookup that counts rows. A session's own values are kept.
 STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -109,12 +109,20 @@ def test_the_best_validated_model_is_stored_and_scores_everyone(spark, populatio
     assert winner.validation_auc == max(row.validation_auc for row in report)
     assert winner.test_auc == approx(roc_auc([(row.label, row.score) for row in scores.values() if row.is_test]))
 
-    predicted = by_key(modelling.predict(spark, logs, output, str(tmp_path / "predictions"), labels))
+    with overridden(spark, hash_buckets=64):
+        predicted = by_key(modelling.predict(spark, logs, output, str(tmp_path / "predictions"), labels))
     assert {who: row.known_label for who, row in predicted.items()} == LABELS | {"torn": None, "unlisted": None}
     assert all(predicted[who].score == approx(row.score) for who, row in scores.items())
     assert predicted["torn"].score == predicted["unlisted"].score
 
 
+def test_a_classifier_of_routines_scores_call_records(spark, population, output, tmp_path):
+    records = population.path("call_records")
+    trained = modelling.train_on_routines(spark, records, population.path("label_lines"), output, ["bayes"])
+    predicted = modelling.predict(spark, records, output, str(tmp_path / "predictions"))
+    assert_same_rows(predicted.select("hash_number_a", "score"), trained.scores.select("hash_number_a", "score"))
+
+
 def test_without_both_labels_all_scores_are_equal(spark, population, tmp_path):
     logs = [row.asDict() for row in spark.read.parquet(population.path("app_logs")).collect()]
     one_sided = write_tables(tmp_path, app_logs=logs, label_lines=label_lines(dict.fromkeys(LABELS, 1)))
