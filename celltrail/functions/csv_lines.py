@@ -14,20 +14,18 @@ from celltrail.functions.parsing import fully_matches
 FIELD = r'(?:"(?:[^"\\]++|\\["\\])*+"|[^",]*+)'
 
 
-def raw_fields(line: ColumnOrName) -> Column:
-    """The fields of a line with their quotes still on, or null if the line is not made of fields."""
+def split_line(line: ColumnOrName) -> Column:
+    """The fields of a line without their quotes and escapes, or null if the line is not made of fields."""
+    is_plain = ~column(line).contains('"')
+    is_sound = fully_matches(line, f"{FIELD}(?:,{FIELD})*+")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(~column(line).contains('"'), F.split(line, ",", -1)).when(
-        fully_matches(line, f"{FIELD}(?:,{FIELD})*+"), fields
-    )
+    return F.when(is_plain, F.split(line, ",", -1)).when(is_sound, F.transform(fields, _unquoted))
 
 
-def field_value(field: Column) -> Column:
-    """The text of a raw field without quotes and escapes, or null if it is empty."""
+def _unquoted(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return (
-        F.when(field.isin("", '""'), None)
-        .when(~field.startswith('"'), field)
+        F.when(~field.startswith('"'), field)
         .when(~field.contains("\\"), inner)
         .otherwise(F.regexp_replace(inner, r'\\(["\\])', "$1"))
     )

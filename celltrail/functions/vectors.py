@@ -21,17 +21,17 @@ def dot_product(left: str, right: str, dimensions: int) -> Column:
     return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(dimensions)))
 
 
-def nearest_centre(vector: str, centres: str, max_centres: int, dimensions: int) -> Column:
-    """A struct of the ``squared_distance`` to the nearest of a row's own centres and that centre's ``index``.
+def squared_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a - b), F.lit(0.0), lambda total, gap: total + gap * gap)
 
-    The terms are written out because ``transform`` and ``aggregate`` would take the row out of generated code.
-    """
 
-    def candidate(index: int) -> str:
-        squares = " + ".join(f"pow({vector}[{i}] - get({centres}, {index})[{i}], 2)" for i in range(dimensions))
-        return f"if(size({centres}) > {index}, named_struct('squared_distance', {squares}, 'index', {index}), NULL)"
+def nearest_centre(vector: ColumnOrName, centres: ColumnOrName) -> Column:
+    """A struct of the ``squared_distance`` to the nearest of a row's own centres and that centre's ``index``."""
+
+    def rate(centre: Column, index: Column) -> Column:
+        return F.struct(squared_distance(vector, centre).alias("squared_distance"), index.alias("index"))
 
-    return F.expr(f"least(NULL, {', '.join(map(candidate, range(max_centres)))})")
+    return F.array_min(F.transform(centres, rate))
 
 
 def sparse_vector(entries: ColumnOrName, size: int) -> Column:

@@ -72,10 +72,10 @@ def _fit(points: DataFrame, key: str, counts: Sequence[int] | None) -> DataFrame
     return fit_per_key(points, key, method)
 
 
-def assign_clusters(rows: DataFrame, models: DataFrame, key: str, dimensions: int, max_centres: int) -> DataFrame:
+def assign_clusters(rows: DataFrame, models: DataFrame, key: str) -> DataFrame:
     """Give stored rows with ``features`` their key's ``k``, and the nearest ``cluster``, ``centre`` and distance."""
     joined = join_by_key(rows, models.select(key, "k", "centres"), [key])
-    return joined.withColumn("nearest", nearest_centre("features", "centres", max_centres, dimensions)).select(
+    return joined.withColumn("nearest", nearest_centre("features", "centres")).select(
         *rows.columns,
         "k",
         F.col("nearest.index").alias("cluster"),

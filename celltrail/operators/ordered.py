@@ -83,23 +83,8 @@ def ordered_by(source: DataFrame, key: str, order: Sequence[str], prepare: RowSt
     if not most:
         return Ordered(rows, key, tuple(order), is_sliced=False)
 
-    searched = rows.join(F.broadcast(cuts), F.col(key).eqNullSafe(F.col("_key")), "left")
-    searched = searched.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
-    # A binary search for the number of cuts before the row, written as projections so that it stays in generated code.
-    for bit in reversed(range(most.bit_length())):
-        further = F.col(SLICE) + 2**bit
-        is_beyond = F.get("_cuts", further - 1)["place"] < place
-        searched = searched.withColumn(SLICE, F.when(is_beyond, further).otherwise(F.col(SLICE)))
-
-    # A row that was picked as a cut several times has copies enough for as many slices, and they are dealt into lanes.
-    # Lane 0 ends the slice as usual; the other lanes open the next one, where a copy rightly follows its own cut.
-    # A retried task reads its files in the same order, so the seeded draw deals the same way again.
-    closing = F.get("_cuts", SLICE)
-    lane = F.when(closing["place"] == place, F.floor(F.rand(SAMPLE_SEED) * closing["count"])).otherwise(0)
-    number = F.col(SLICE) + (F.col(LANE) > 0).cast("int")
-    sliced = searched.withColumn(LANE, lane).select(
-        *rows.columns, number.alias(SLICE), LANE, F.get("_cuts", number - 1)["place"].alias(CUT_BEFORE)
-    )
+    joined = rows.join(F.broadcast(cuts), F.col(key).eqNullSafe(F.col("_key")), "left")
+    sliced = _with_slices(joined.withColumn("_place", place), most).select(*rows.columns, SLICE, LANE, CUT_BEFORE)
     return Ordered(sliced, key, tuple(order), is_sliced=True)
 
 
@@ -108,8 +93,28 @@ def with_previous(source: DataFrame, key: str, order: Sequence[str], prepare: Ro
     return ordered_by(source, key, order, prepare).with_previous().result()
 
 
+def _with_slices(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Find each row's ``_place`` among its key's ``_cuts``."""
+    # A binary search for the number of cuts before the row, one bit per projection. A higher-order function would take
+    # the row out of generated code, and the whole list of cuts would be copied along with it.
+    rows = rows.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        is_beyond = f"get(_cuts, {SLICE} | {2**bit - 1}) < _place"
+        rows = rows.withColumn(SLICE, F.expr(f"if({is_beyond}, {SLICE} | {2**bit}, {SLICE})"))
+
+    # A row that was picked as a cut several times has copies enough for as many slices, and they are dealt into lanes.
+    # Lane 0 ends the slice as usual; the other lanes open the next one, where a copy rightly follows its own cut.
+    # A retried task reads its files in the same order, so the seeded draw deals the same way again.
+    is_cut = F.get("_cuts", SLICE) == F.col("_place")
+    return (
+        rows.withColumn(LANE, F.when(is_cut, F.floor(F.rand(SAMPLE_SEED) * F.get("_picks", SLICE))).otherwise(0))
+        .withColumn(SLICE, F.col(SLICE) + (F.col(LANE) > 0).cast("int"))
+        .withColumn(CUT_BEFORE, F.get("_cuts", F.col(SLICE) - 1))
+    )
+
+
 def _find_cuts(sample: DataFrame) -> tuple[DataFrame | None, int]:
-    """Each hot key's sorted cuts, and the length of the longest such list.
+    """Each hot key's sorted ``_cuts`` with the number of ``_picks`` of each, and the length of the longest list.
 
     The sample is thinned to give about ``MAX_CUTS`` cuts at most. On larger inputs the slices grow, not the broadcast.
     """
@@ -126,7 +131,8 @@ def _find_cuts(sample: DataFrame) -> tuple[DataFrame | None, int]:
             .groupBy("_key", "place")
             .count()
             .groupBy("_key")
-            .agg(F.sort_array(F.collect_list(F.struct("place", "count"))).alias("_cuts"))
+            .agg(F.sort_array(F.collect_list(F.struct("place", "count"))).alias("cuts"))
+            .selectExpr("_key", "cuts.place AS _cuts", "cuts.count AS _picks")
         )
         return cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
     finally:

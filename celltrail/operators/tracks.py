@@ -3,16 +3,17 @@
 Each verdict depends on all earlier ones, which no window can express. An ordinary track is therefore scanned as one
 piece. A hot track is cut into slices, and all a slice needs from its past is the *anchor* it starts from. Anchors are
 first guessed, then corrected: a slice is scanned again whenever the slices before it yield another anchor than it
-assumed. When none does, the result equals a scan of the whole track. Tracks soon forget a wrong start, so a few passes
-usually do; each pass settles at least one more slice.
+assumed. When none does, the result equals a scan of the whole track. Each pass settles at least one more slice, and
+good guesses settle all of them in a few.
 """
 
 import logging
+import math
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from celltrail.kernels.blocks import as_lists
@@ -23,6 +24,8 @@ from celltrail.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
+IS_STALE = "anchor IS DISTINCT FROM scanned_from"
+
 
 def clean_tracks(fixes: DataFrame, key: str, time: str, row_id: str, max_speed: float) -> DataFrame:
     """For every distinct fix: ``row_id``, ``key``, ``kept``, and the ``anchor_id`` of the fix it was compared with.
@@ -60,33 +63,50 @@ def _judge_slices(slices: DataFrame, key: str, max_speed: float) -> DataFrame:
 
 
 def _settle_anchors(slices: DataFrame, key: str, max_speed: float) -> DataFrame:
-    """The anchor of every slice; null for a track's first. The windows here see one row per slice."""
-    in_order = Window.partitionBy(key).orderBy(SLICE)
-    handed_on = F.last("last_kept", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    is_stale = ~F.col("anchor").eqNullSafe(F.col("scanned_from"))
+    """The anchor of every slice; null for a track's first. The first guess is the fix right before the slice."""
     kept_from_end = F.array_position(F.reverse(_judge(max_speed)["kept"]), True).cast("int")
     last_kept = F.nullif(F.element_at("track", -F.col("kept_from_end")), F.col("anchor")).alias("last_kept")
+    handed_on = F.last("last_kept", ignorenulls=True).over(_earlier_slices(key))
+
+    def scan(anchors: DataFrame) -> DataFrame:
+        scanned = _led_by(slices, anchors, key).withColumn("kept_from_end", kept_from_end)
+        return scanned.select(key, SLICE, CUT_BEFORE, F.col("anchor").alias("scanned_from"), last_kept)
 
-    redo = slices.select(key, SLICE, F.col(CUT_BEFORE).alias("anchor"))
-    others = None
+    scans = scan(slices.withColumn("anchor", F.col(CUT_BEFORE)))
+    stale_before = math.inf
     for passes in count(1):
-        log.info("Pass %d over the slices of hot tracks", passes)
-        scanned = _led_by(slices, redo, key).withColumn("kept_from_end", kept_from_end)
-        scanned = scanned.select(key, SLICE, F.col("anchor").alias("scanned_from"), last_kept)
-        state = scanned if others is None else scanned.unionByName(others.select(*scanned.columns))
-        state = materialise(state.withColumn("anchor", handed_on))
-        if state.where(is_stale).isEmpty():
-            return state.select(key, SLICE, "anchor")
-        # Guesses that keep failing are followed less and less far, so a stubborn track costs n log n scans, not n².
-        lookahead = F.ceil(2 * F.count("*").over(Window.partitionBy(key)) / passes)
-        state = state.withColumn("redo", is_stale & (F.count_if(is_stale).over(in_order) <= lookahead))
-        redo = state.where("redo").select(key, SLICE, "anchor")
-        others = state.where("NOT redo")
+        state = materialise(scans.withColumn("anchor", handed_on))
+        stale = state.where(IS_STALE).count()
+        log.info("Pass %d over the hot tracks leaves %d slices to scan again", passes, stale)
+        if not stale:
+            return state
+        # New guesses undo the progress of the old ones, so they are tried ever more rarely.
+        if 2 * stale > stale_before and passes.bit_count() == 1:
+            state = _guess_unmoved(state, key)
+        scans = scan(state.where(IS_STALE)).unionByName(state.where(f"NOT ({IS_STALE})").drop("anchor"))
+        stale_before = stale
+
+
+def _guess_unmoved(state: DataFrame, key: str) -> DataFrame:
+    """Guess that all slices after the last certain anchor start from that anchor's position.
+
+    A fleet that reports densely from many towns never forgets a wrong guess, since a track stays in the town where it
+    starts. This guess starts every slice in the right one.
+    """
+    certain = F.first(F.when(F.expr(IS_STALE), F.col("anchor")), ignorenulls=True).over(_earlier_slices(key))
+    unmoved = F.col(CUT_BEFORE).withField("lat", F.col("certain.lat")).withField("lon", F.col("certain.lon"))
+    anchor = F.when(F.col("certain").isNotNull(), unmoved).otherwise(F.col("anchor"))
+    return state.withColumn("certain", certain).withColumn("anchor", anchor).drop("certain")
+
+
+def _earlier_slices(key: str) -> WindowSpec:
+    """For tables with one row per slice."""
+    return Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _led_by(slices: DataFrame, anchors: DataFrame, key: str) -> DataFrame:
     """The listed slices, each ``track`` led by its anchor. The number of slices is bounded, and so is the list."""
-    listed = slices.join(F.broadcast(anchors), [key, SLICE])
+    listed = slices.join(F.broadcast(anchors.select(key, SLICE, "anchor")), [key, SLICE])
     return listed.withColumn("track", F.concat(F.array_compact(F.array("anchor")), "track"))
 
 

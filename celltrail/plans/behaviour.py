@@ -8,15 +8,7 @@ from celltrail.operators.clustering import assign_clusters, choose_clusters
 from celltrail.operators.neighbours import nearest_neighbours
 from celltrail.plans.places import geo_clusters
 from celltrail.plans.records import identified, with_coordinates
-from celltrail.plans.weekly import (
-    COUNT_COLUMNS,
-    FEATURE_COLUMNS,
-    ISO_WEEK_KEY,
-    feature_vectors,
-    unusual_weeks,
-    week_shapes,
-)
-from celltrail.settings import Settings
+from celltrail.plans.weekly import ISO_WEEK_KEY, feature_vectors, unusual_weeks, week_shapes
 from celltrail.sources.schemas import SUBSCRIBER
 from celltrail.sources.scratch import materialise
 
@@ -41,8 +33,7 @@ def usual_week_clusters(records: DataFrame) -> DataFrame:
 def week_types(records: DataFrame) -> DataFrame:
     """Every ISO week of a subscriber with the kind it belongs to, such as usual, busy or away."""
     weeks = materialise(feature_vectors(records, by_year=True))
-    most = Settings.of(records).max_clusters
-    assigned = assign_clusters(weeks, _cluster_weeks(weeks), SUBSCRIBER, len(FEATURE_COLUMNS), most)
+    assigned = assign_clusters(weeks, _cluster_weeks(weeks), SUBSCRIBER)
     return assigned.select(*ISO_WEEK_KEY, "features", "k", F.col("cluster").alias("week_type"), "centre")
 
 
@@ -57,7 +48,7 @@ def segment_model(shapes: DataFrame) -> DataFrame:
 
 def assign_segments(shapes: DataFrame, model: DataFrame) -> DataFrame:
     """Each subscriber's nearest ``segment`` under the model, whose single row reaches the tasks as a subquery."""
-    segment = nearest_centre("shares", "centres", Settings.of(shapes).max_clusters, len(COUNT_COLUMNS))["index"]
+    segment = nearest_centre("shares", "centres")["index"]
     return (
         shapes.withColumns({"k": model.select("k").scalar(), "centres": model.select("centres").scalar()})
         .withColumn("segment", segment)

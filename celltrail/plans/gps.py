@@ -121,7 +121,7 @@ def sampled_clusters(logs: DataFrame, k: int = 3, sample_size: int = 50) -> Data
     sample = everything.withColumn("draw", draw).where(F.col("draw") <= sample_size)
     models = materialise(cost_curves(count_visits(sample), SUBSCRIBER, [k]))
     costs = (
-        assign_clusters(everything.withColumn("features", F.array("lat", "lon")), models, SUBSCRIBER, 2, k)
+        assign_clusters(everything.withColumn("features", F.array("lat", "lon")), models, SUBSCRIBER)
         .groupBy(SUBSCRIBER)
         .agg(F.count("*").alias("n_fixes"), F.sum("squared_distance").alias("cost"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.functions.columns import with_evaluated
-from celltrail.functions.csv_lines import field_value, raw_fields
+from celltrail.functions.csv_lines import split_line
 from celltrail.functions.geo import is_on_globe
 from celltrail.functions.parsing import fully_matches, parse_amount, parse_category, parse_decimal, parse_event_time
 from celltrail.functions.times import date_of
@@ -29,8 +29,8 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Fields are taken by position: missing ones are null and surplus ones dropped, while ``n_fields`` counts them all.
     """
-    split = with_evaluated(_without_headers(lines).where(F.col("line") != ""), fields=raw_fields("line"))
-    values = (field_value(F.get("fields", place)).alias(name) for place, name in enumerate(RECORD_COLUMNS))
+    split = with_evaluated(_without_headers(lines).where(F.col("line") != ""), fields=split_line("line"))
+    values = (F.expr(f"nullif(get(fields, {place}), '') AS {name}") for place, name in enumerate(RECORD_COLUMNS))
     return (
         split.where(F.col("fields").isNotNull()).select(*LINE_KEY, F.size("fields").alias("n_fields"), *values),
         split.where(F.col("fields").isNull()).select(*LINE_KEY, "line"),
@@ -59,7 +59,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
         "n_long": width > expected,
     }
     is_header = fully_matches(F.replace("line", F.lit('"')), "(?i)" + ",".join(RECORD_COLUMNS))
-    classified = lines.withColumn("width", F.array_size(raw_fields("line"))).withColumn(
+    classified = lines.withColumn("width", F.array_size(split_line("line"))).withColumn(
         "kind", F.coalesce(*(F.when(applies, kind) for kind, applies in enumerate(kinds.values())))
     )
     # One pass counts all lines and finds the first, whose kind is then taken off again.

@@ -59,7 +59,7 @@ def count_visits(sightings: DataFrame) -> DataFrame:
 
 def assign_places(positions: DataFrame, models: DataFrame) -> DataFrame:
     """The learned place that each of the visited positions belongs to."""
-    return assign_clusters(positions, models, SUBSCRIBER, 2, Settings.of(positions).max_clusters).select(
+    return assign_clusters(positions, models, SUBSCRIBER).select(
         SUBSCRIBER,
         "lat",
         "lon",

@@ -23,12 +23,14 @@ def empty_as_null(records: DataFrame) -> DataFrame:
 
 
 def with_record_id(records: DataFrame) -> DataFrame:
-    """Add ``record_id``, a SHA-256 digest that stands for all 21 raw columns where whole records are compared.
+    """Add ``record_id``, a digest that stands for all 21 raw columns where whole records are compared.
 
+    It is 128 bits of SHA-256, so the odds that any two of a trillion different records share one are below 1e-14.
     The lengths of the values are digested with them, which tells null from empty text and keeps the columns apart.
     """
     lengths = F.array(*map(F.octet_length, RECORD_COLUMNS)).cast("string")
-    return records.withColumn("record_id", F.unhex(F.sha2(F.concat_ws("", lengths, *RECORD_COLUMNS), 256)))
+    digest = F.sha2(F.concat_ws("", lengths, *RECORD_COLUMNS), 256)
+    return records.withColumn("record_id", F.unhex(digest.substr(1, 32)))
 
 
 def with_time(records: DataFrame) -> DataFrame:

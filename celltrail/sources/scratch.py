@@ -1,7 +1,7 @@
 """Scratch tables in the folder that the cluster shares, which cut lineage and outlive any executor.
 
 Scratch always goes into a folder that is newly made here under a random name. Only such folders are ever removed: at
-the end of a :func:`temporary_scratch` block, or else when the application ends.
+the end of a :func:`temporary_folder` block, or else when the application ends.
 """
 
 import tempfile
@@ -39,22 +39,28 @@ def _make_folder(spark: SparkSession, parent: str) -> str:
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession, parent: str | None = None) -> Iterator[None]:
-    """Free the scratch tables of a ``with`` block at its end, so nothing that reads them may leave the block.
-
-    They are kept in a new folder inside ``parent``, by default the shared folder.
-    """
+def temporary_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A new folder inside ``parent``, by default the shared folder, that is removed at the end of a ``with`` block."""
     folder = _make_folder(spark, parent or shared_folder(spark))
-    token = _folder_of_block.set(folder)
     try:
-        yield
+        yield folder
     finally:
-        _folder_of_block.reset(token)
         files, location = locate(spark, folder)
         files.cancelDeleteOnExit(location)
         files.delete(location, True)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession, parent: str | None = None) -> Iterator[None]:
+    """Keep the scratch tables of a ``with`` block in a temporary folder, so nothing that reads them may leave it."""
+    with temporary_folder(spark, parent) as folder:
+        token = _folder_of_block.set(folder)
+        try:
+            yield
+        finally:
+            _folder_of_block.reset(token)
+
+
 def scratch_path(spark: SparkSession, name: str = "output") -> str:
     """A free path inside a scratch folder of its own."""
     block = _folder_of_block.get()

@@ -141,7 +141,7 @@ def stopped_at_commit(number: int, finished: bool = False) -> Iterator[None]:
         yield
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as plan:
-        rows.explain("formatted")
+        rows.explain(mode)
     return plan.getvalue()

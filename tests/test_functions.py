@@ -79,12 +79,12 @@ def test_great_circle_distances(check):
 
 def test_lines_split_into_fields_or_count_as_unreadable(check):
     readable = {
-        "a,,b ": ["a", None, "b "],
-        '"a,b","",c\\d': ["a,b", None, "c\\d"],
-        '"say \\"hi\\"","\\\\",': ['say "hi"', "\\", None],
+        "a,,b ": ["a", "", "b "],
+        '"a,b","",c\\d': ["a,b", "", "c\\d"],
+        '"say \\"hi\\"","\\\\",': ['say "hi"', "\\", ""],
     }
     unreadable = dict.fromkeys(['a,"cut', 'a"b', '"a"b', '"a""b"', '"bad \\escape"', '"open\\"'])
-    check(F.transform(csv_lines.raw_fields("x"), csv_lines.field_value), readable | unreadable)
+    check(csv_lines.split_line("x"), readable | unreadable)
 
 
 def test_largest_drop_prefers_the_larger_k_and_never_the_first(check):

@@ -1,5 +1,6 @@
 """The operators equal their brute-force versions when one key holds much of the input, and keep that key divided."""
 
+import logging
 import math
 import random
 from collections import Counter
@@ -28,6 +29,7 @@ from tests.support import TINY_TASKS, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
 START = datetime(2019, 3, 10)
+FIX_SCHEMA = "key string, id bigint, time timestamp_ntz, lat double, lon double"
 
 
 @pytest.fixture
@@ -142,10 +144,19 @@ def test_sliced_tracks_equal_one_scan(stored, rng):
         rows += [(key, first_id + n, START + timedelta(seconds=fix[0]), *fix[1:]) for n, fix in enumerate(track)]
         for n, (kept, anchor) in enumerate(brute_force.clean_track(track)):
             expected.append((first_id + n, key, kept, None if anchor is None else first_id + anchor))
-    fixes = stored(rows + rows[-3:] * 100, "key string, id bigint, time timestamp_ntz, lat double, lon double")
+    fixes = stored(rows + rows[-3:] * 100, FIX_SCHEMA)
     assert_same_rows(clean_tracks(fixes, "key", "time", "id", 343.0), expected)
 
 
+def test_a_fleet_in_many_towns_settles_in_a_few_passes(stored, rng, caplog):
+    towns = [rng.randrange(4) for _ in range(4000)]
+    rows = [("fleet", n, START + timedelta(seconds=n), 10.0 * town, 0.0) for n, town in enumerate(towns)]
+    with caplog.at_level(logging.INFO, "celltrail.operators.tracks"):
+        verdicts = clean_tracks(stored(rows, FIX_SCHEMA), "key", "time", "id", 343.0)
+    assert_same_rows(verdicts.select("id", "kept"), [(n, town == towns[0]) for n, town in enumerate(towns)])
+    assert 1 < len(caplog.records) <= 6
+
+
 @pytest.mark.parametrize("broadcast_models", [1, 6])
 def test_keys_of_many_blocks_recover_their_blobs(spark, stored, rng, broadcast_models):
     blobs = [(0, 0), (0, 50), (50, 0)]

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from celltrail.operators import ordered
+from celltrail.plans.movement import validate_in_degrees
 from celltrail.queries import catalogue
+from celltrail.settings import spark_conf
+from celltrail.sources.tables import read_table
 from tests.support import plan_of
 
 QUERIES = catalogue()
@@ -40,5 +44,14 @@ def test_filters_reach_the_files(spark, sample):
     assert "Not(EqualTo(phone_price_category,4))" in plan_of(QUERIES["weighted_geo_points"](spark, sample.folder))
 
 
+def test_the_deepest_search_for_slices_is_short_enough_to_be_compiled(spark, sample, tiny_tasks, monkeypatch):
+    """The JVM only interprets a method of more than 8000 bytes, which is many times slower."""
+    with_slices = ordered._with_slices
+    monkeypatch.setattr(ordered, "_with_slices", lambda rows, _: with_slices(rows, ordered.MAX_CUTS))
+    with spark_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(validate_in_degrees(read_table(spark, sample.folder, "call_records")), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_top_positions_are_trimmed_before_the_shuffle(spark, sample):
     assert "row_number(), 6, Partial" in plan_of(QUERIES["top_places_elbow"](spark, sample.folder))
