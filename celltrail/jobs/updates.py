@@ -156,7 +156,7 @@ def _settle_centres(positions: DataFrame, start: DataFrame, progress: CommitLog)
     are_few = centres.count() <= settings.broadcast_models
     while done < settings.max_iterations and not centres.where("has_moved").isEmpty():
         moved = areas.move_to_means(positions, centres)
-        done = done + 1
+        done += 1
         # Centres that are sent to every task anyway need no table between two iterations.
         centres = spark.createDataFrame(moved.toArrow()) if are_few else materialise(moved)
         if done % settings.store_every == 0:

@@ -12,7 +12,7 @@ LOTS = 2**32
 
 
 class Split(NamedTuple):
-    """SQL conditions for the examples that a model is fitted to, and for those that then judge it."""
+    """SQL conditions for the examples that a model is fitted to, and for those that it is evaluated on."""
 
     fitted: str
     held_out: str

@@ -7,7 +7,7 @@ Here each split is encoded and cached once, and the fits of all families share o
 import logging
 import math
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from statistics import fmean
 from typing import NamedTuple
@@ -57,10 +57,11 @@ class _EncodedSplit:
 
     def __init__(self, examples: DataFrame, split: Split, encoding: Encoding, counts: Row) -> None:
         self.settings = Settings.of(examples)
+        self.split = split
         self.encoding = encoding
         self.positive_share = counts.fitted_positives / counts.fitted if counts.fitted else 0.5
         self.can_fit = 0 < counts.fitted_positives < counts.fitted and len(encoding.terms) > 0
-        self.can_judge = 0 < counts.held_out_positives < counts.held_out
+        self.can_evaluate = 0 < counts.held_out_positives < counts.held_out
 
         tasks = max(1, math.ceil(counts.fitted / self.settings.block_points))
         vectors = examples.where(split.fitted).select(SUBSCRIBER, "label", encoding.vector().alias("features"))
@@ -72,7 +73,9 @@ class _EncodedSplit:
         model = fit_model(candidate, self.vectors, self.settings) if self.can_fit else None
         classifier = Classifier(candidate, self.encoding, self.positive_share, model)
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
-        return Trial(classifier, evaluator.evaluate(classifier.score(self.held_out)) if self.can_judge else None)
+        auc = evaluator.evaluate(classifier.score(self.held_out)) if self.can_evaluate else None
+        log.info("%s has an AUC of %s where %s", candidate, auc, self.split.held_out)
+        return Trial(classifier, auc)
 
     def release(self) -> None:
         self.vectors.unpersist()
@@ -99,27 +102,26 @@ def train(examples: DataFrame, families: Sequence[str], encoding: Encoding | Non
     Without a fixed ``encoding``, terms are weighted by TF-IDF and selected by chi-square within every split.
     """
     settings = Settings.of(examples)
-    grids = {family: candidates(family, settings) for family in families}
+    grids = [candidates(family, settings) for family in families]
     tuning = {family: tuning_splits(settings, family in CROSS_VALIDATED) for family in families}
     encoded = _encode(examples, sorted({FINAL_SPLIT}.union(*tuning.values())), encoding)
     in_session = inheritable_thread_target(examples.sparkSession)
+    pool = ThreadPoolExecutor(settings.parallel_fits)
 
-    def tune(family: str, fits: ThreadPoolExecutor) -> Outcome:
-        trials = {
-            candidate: [fits.submit(in_session(encoded[split].try_setting), candidate) for split in tuning[family]]
-            for candidate in grids[family]
-        }
-        aucs = {candidate: _mean([trial.result().auc for trial in folds]) for candidate, folds in trials.items()}
-        best = max(aucs, key=lambda candidate: _rank(aucs[candidate]))
-        final = encoded[FINAL_SPLIT].try_setting(best)
-        log.info("Chose %s: validation AUC %s, test AUC %s", best, aucs[best], final.auc)
-        return Outcome(aucs, final.classifier, final.auc)
+    def start(candidate: Candidate, split: Split) -> Future[Trial]:
+        return pool.submit(in_session(encoded[split].try_setting), candidate)
 
     try:
-        with ThreadPoolExecutor(settings.parallel_fits) as fits, ThreadPoolExecutor(len(families)) as tuners:
-            outcomes = [tuners.submit(in_session(tune), family, fits) for family in families]
-            return [outcome.result() for outcome in outcomes]
+        # Ensembles and deep trees come last in the grids and take longest, so they are started first.
+        slowest_first = reversed([candidate for grid in grids for candidate in grid])
+        trials = {setting: [start(setting, split) for split in tuning[setting.family]] for setting in slowest_first}
+        aucs = {setting: _mean([trial.result().auc for trial in folds]) for setting, folds in trials.items()}
+        finals = [start(max(grid, key=lambda setting: _rank(aucs[setting])), FINAL_SPLIT) for grid in grids]
+        return [
+            Outcome({setting: aucs[setting] for setting in grid}, *final.result()) for grid, final in zip(grids, finals)
+        ]
     finally:
+        pool.shutdown(cancel_futures=True)
         for split in encoded.values():
             split.release()
 

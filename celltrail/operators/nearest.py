@@ -10,6 +10,7 @@ from celltrail.operators.skew import join_by_key
 from celltrail.settings import Settings
 from celltrail.sources.scratch import materialise
 
+# From cells of under two kilometres to a single cell, which only points far from every centre get to.
 CELL_DEGREES = [4.0**power for power in range(-3, 5)] + [float("inf")]
 
 

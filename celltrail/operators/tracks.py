@@ -36,35 +36,36 @@ def clean_tracks(fixes: DataFrame, key: str, time: str, row_id: str, max_speed:
     order = (time, row_id, "lat", "lon")
     track = F.sort_array(F.collect_list(F.struct(*order))).alias("track")
 
-    def judge_whole(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(track).select(key, F.inline(_judge(max_speed)))
+    def clean_whole(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(track).select(key, F.inline(_verdicts(max_speed)))
 
     ordinary, hot = split_distinct(fixes, key)
-    verdicts = judge_whole(ordinary)
+    verdicts = clean_whole(ordinary)
     if hot is not None:
         ordered = ordered_by(hot, key, order)
         if ordered.is_sliced:
             slices = ordered.rows.fillna({SLICE: 0}).repartition(key, SLICE).groupBy(key, SLICE)
             slices = slices.agg(track, F.first(CUT_BEFORE).alias(CUT_BEFORE))
-            verdicts = verdicts.unionByName(_judge_slices(slices, key, max_speed))
+            verdicts = verdicts.unionByName(_clean_slices(slices, key, max_speed))
         else:
-            verdicts = verdicts.unionByName(judge_whole(hot))
+            verdicts = verdicts.unionByName(clean_whole(hot))
     return verdicts.select(F.col("id").alias(row_id), key, "kept", "anchor_id")
 
 
-def _judge_slices(slices: DataFrame, key: str, max_speed: float) -> DataFrame:
+def _clean_slices(slices: DataFrame, key: str, max_speed: float) -> DataFrame:
     slices.persist()
     try:
-        judged = _led_by(slices, _settle_anchors(slices, key, max_speed), key).withColumn("verdicts", _judge(max_speed))
+        anchors = _settle_anchors(slices, key, max_speed)
+        scanned = _led_by(slices, anchors, key).withColumn("verdicts", _verdicts(max_speed))
         own = F.slice("verdicts", F.when(F.col("anchor").isNull(), 1).otherwise(2), F.size("verdicts"))
-        return materialise(judged.select(key, F.inline(own)))
+        return materialise(scanned.select(key, F.inline(own)))
     finally:
         slices.unpersist()
 
 
 def _settle_anchors(slices: DataFrame, key: str, max_speed: float) -> DataFrame:
     """The anchor of every slice; null for a track's first. The first guess is the fix right before the slice."""
-    kept_from_end = F.array_position(F.reverse(_judge(max_speed)["kept"]), True).cast("int")
+    kept_from_end = F.array_position(F.reverse(_verdicts(max_speed)["kept"]), True).cast("int")
     last_kept = F.nullif(F.element_at("track", -F.col("kept_from_end")), F.col("anchor")).alias("last_kept")
     handed_on = F.last("last_kept", ignorenulls=True).over(_earlier_slices(key))
 
@@ -110,9 +111,11 @@ def _led_by(slices: DataFrame, anchors: DataFrame, key: str) -> DataFrame:
     return listed.withColumn("track", F.concat(F.array_compact(F.array("anchor")), "track"))
 
 
-def _judge(max_speed: float) -> Column:
+def _verdicts(max_speed: float) -> Column:
+    """A verdict for every fix of the ordered ``track``."""
+
     @F.arrow_udf("array<struct<id: bigint, kept: boolean, anchor_id: bigint>>")
-    def judge(tracks: pa.Array) -> pa.Array:
+    def verdicts(tracks: pa.Array) -> pa.Array:
         sizes = tracks.value_lengths().to_numpy()
         times, ids, lat, lon = (field.to_numpy() for field in tracks.flatten().flatten())
         kept = keep_reachable(times.astype(np.int64), lat, lon, sizes, max_speed)
@@ -122,4 +125,4 @@ def _judge(max_speed: float) -> Column:
         return as_lists(pa.StructArray.from_arrays([ids, kept, anchor_ids], ["id", "kept", "anchor_id"]), sizes)
 
     # The mark keeps the optimiser from repeating the scan inside a later filter.
-    return judge.asNondeterministic()("track")
+    return verdicts.asNondeterministic()("track")

@@ -54,7 +54,10 @@ def _summarise(assigned: DataFrame, areas: DataFrame, *counts: Column) -> DataFr
 
 
 def area_summary(positions: DataFrame, areas: DataFrame, *counts: Column) -> DataFrame:
-    """One assignment of weighted positions: each area with its ``n_records``, ``cost`` and the mean of its points."""
+    """One assignment of weighted positions: each area with its ``n_records``, ``cost`` and the mean of its points.
+
+    ``counts`` are further aggregates, over any other columns of the positions or the areas.
+    """
     return _summarise(with_area(positions, areas), areas, *counts)
 
 
@@ -102,9 +105,16 @@ def commute_flows(records: DataFrame, areas: DataFrame) -> DataFrame:
 
 def hourly_load(records: DataFrame, areas: DataFrame) -> DataFrame:
     """Records per area and clock hour, in all and by direction."""
-    counts = F.count("*"), F.count_if(is_incoming()), F.count_if(is_outgoing())
-    by_mast = timed(positioned(records)).groupBy("lat", "lon", hour_start("datetime").alias("hour_start"))
-    return add_loads(with_area(by_mast.agg(*(count.alias(name) for count, name in zip(counts, LOAD_COUNTS))), areas))
+    by_mast = (
+        timed(positioned(records))
+        .groupBy("lat", "lon", hour_start("datetime").alias("hour_start"))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if(is_incoming()).alias("n_in"),
+            F.count_if(is_outgoing()).alias("n_out"),
+        )
+    )
+    return add_loads(with_area(by_mast, areas))
 
 
 def add_loads(loads: DataFrame) -> DataFrame:

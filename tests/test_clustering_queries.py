@@ -1,12 +1,13 @@
 """The queries that fit clusters have no single right answer, so their results are checked against their laws."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from pytest import approx
 
 from celltrail.queries import areas, clusters, devices, equivalent_sql, streams, updates, weeks
+from tests import brute_force
 from tests import clustering_inputs as inputs
 from tests.kmeans_laws import assert_choice, assert_fit, clouds, share_near_least
 from tests.plain_centres import followed_centres, refitted_centres
@@ -167,6 +168,34 @@ def test_gps_mixture_places(spark, data):
     assert np.mean(beats_baseline) >= 0.9
 
 
+def test_gps_dense_places(spark, data):
+    expected = []
+    for who, readings in data.select("SELECT hash_number_a, list([lat, lon]) FROM fixes GROUP BY ALL"):
+        cells = [(math.floor(lat * 1000), math.floor(lon * 1000)) for lat, lon in readings]
+        patch_of = brute_force.patches(cell for cell, n in Counter(cells).items() if n >= 3)
+        for patch, n_cells in Counter(patch_of.values()).items():
+            inside = [reading for reading, cell in zip(readings, cells) if patch_of.get(cell) == patch]
+            expected.append((who, *patch, n_cells, len(inside), *np.mean(inside, axis=0)))
+    assert_same_rows(devices.gps_dense_places(spark, data.folder), expected)
+
+
+def test_area_silhouette_equals_that_of_all_pairs(spark, awkward):
+    assigned = np.array(awkward.select("SELECT area_id, lat, lon FROM positions JOIN nearest_areas USING (lat, lon)"))
+    members = {int(area): assigned[assigned[:, 0] == area, 1:] for area in set(assigned[:, 0])}
+
+    def silhouette(point, area):
+        distances = {other: np.square(points - point).sum(axis=1) for other, points in members.items()}
+        own = distances.pop(area)
+        if len(own) == 1:
+            return 0.0
+        inside = own.sum() / (len(own) - 1)
+        outside = min(map(np.mean, distances.values()))
+        return (outside - inside) / max(inside, outside)
+
+    expected = [(area, len(own), np.mean([silhouette(point, area) for point in own])) for area, own in members.items()]
+    assert_same_rows(areas.area_silhouette(spark, awkward.folder), expected)
+
+
 def test_area_centres_refit(spark, data):
     assert_same_rows(areas.area_centres_refit(spark, data.folder), refitted_centres(data))
 
