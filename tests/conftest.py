@@ -1,11 +1,12 @@
 import os
 from collections.abc import Iterator
-from contextlib import nullcontext
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from celltrail.queries import Query
 from celltrail.settings import overridden
 from celltrail.sources.scratch import SHARED_FOLDER
 from tests import awkward_data
@@ -13,7 +14,7 @@ from tests.support import TINY_TASKS, Data, write_tables
 
 # Thousands of tiny jobs spend their time on compiling and bookkeeping, which these options cut down.
 QUICK_START = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -68,8 +69,36 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> Data:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+def task_sizes(data_name: str) -> dict[str, int]:
+    return TINY_TASKS if data_name == "awkward" else {}
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Data]:
     """The sample tables at the usual task sizes, and the awkward ones at tiny task sizes."""
-    with overridden(spark, **TINY_TASKS) if request.param == "awkward" else nullcontext():
+    with overridden(spark, **task_sizes(request.param)):
         yield request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def started_queries(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[str, Future[DataFrame]]]:
+    """Small Spark jobs leave most cores idle, so the queries of a module's tests run ahead, a few at a time."""
+
+    def run(query: Query, folder: str, settings: dict[str, int]) -> DataFrame:
+        session = spark.newSession()
+        with overridden(session, **settings):
+            return query(session, folder)
+
+    def start(query: Query, data: str) -> Future[DataFrame]:
+        return pool.submit(run, query, request.getfixturevalue(data).folder, task_sizes(data))
+
+    pool = ThreadPoolExecutor(5)
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    yield {test.nodeid: start(**test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request: pytest.FixtureRequest, started_queries: dict, query: Query, data: Data) -> DataFrame:
+    """What the test's ``query`` returns for its ``data``. Name the query with :func:`tests.support.checks`."""
+    return started_queries[request.node.nodeid].result()

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Row
 
-from celltrail.queries import with_shared_terms
+from celltrail.queries import Query, with_shared_terms
 from celltrail.sources.schemas import RECORD_COLUMNS, TABLE_SCHEMAS
 from celltrail.sources.storage import save_table
 from celltrail.sources.tables import table_path
@@ -52,6 +52,11 @@ class Data:
         return self.run(with_shared_terms(statement)).fetchall()
 
 
+def checks(*queries: Query) -> pytest.MarkDecorator:
+    """Run a test once for each query, whose rows it gets from the fixture ``result``."""
+    return pytest.mark.parametrize("query", queries)
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> str:
     """Write one Parquet file with the schema of ``table``. Columns that a row leaves out are null."""
     fields = [(name, ARROW_TYPES[kind]) for name, kind in map(str.split, TABLE_SCHEMAS[table].split(", "))]

@@ -11,7 +11,7 @@ from tests import brute_force
 from tests import clustering_inputs as inputs
 from tests.kmeans_laws import assert_choice, assert_fit, clouds, share_near_least
 from tests.plain_centres import followed_centres, refitted_centres
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, checks
 
 
 def assert_assignments(expected, assignments):
@@ -29,9 +29,10 @@ def assert_assignments(expected, assignments):
     return [(cloud, k, cloud.cost(centres)) for cloud, k, centres in fits]
 
 
-def test_geo_cost_curve(spark, data):
+@checks(clusters.geo_cost_curve)
+def test_geo_cost_curve(result, data):
     expected = inputs.positions(data)
-    curves = by_key(clusters.geo_cost_curve(spark, data.folder), 2)
+    curves = by_key(result, 2)
     assert curves.keys() == {(who, k) for who in expected for k in range(2, 7)}
     for (who, k), row in curves.items():
         assert (row.n_points, row.n_distinct) == (expected[who].size, len(expected[who].points))
@@ -60,40 +61,44 @@ def test_usual_week_clusters(spark, awkward):
     assert_clusterings(weeks.usual_week_clusters(spark, awkward.folder), clouds((w[0], vectors[w]) for w in usual))
 
 
-def test_subscriber_places(spark, data):
+@checks(clusters.subscriber_places)
+def test_subscriber_places(result, data):
     expected = inputs.positions(data)
-    rows = clusters.subscriber_places(spark, data.folder).collect()
+    rows = result.collect()
     visits = "SELECT hash_number_a, lat, lon, count(*) FROM positions WHERE hash_number_a IS NOT NULL GROUP BY ALL"
     assert_same_rows([row[:4] for row in rows], data.select(visits))
     fits = assert_assignments(expected, [(r[0], r[1:3], r.k, r.place, (r.centre_lat, r.centre_lon)) for r in rows])
     assert share_near_least(fits) >= 0.95
 
 
-def test_behaviour_week_types(spark, data):
+@checks(weeks.behaviour_week_types)
+def test_behaviour_week_types(result, data):
     vectors = inputs.week_vectors(data, "iso_year, year_week")
-    rows = by_key(weeks.behaviour_week_types(spark, data.folder), 3)
+    rows = by_key(result, 3)
     assert {week: row.features for week, row in rows.items()} == vectors
     expected = clouds((week[0], vector) for week, vector in vectors.items())
     fits = assert_assignments(expected, [(r[0], r.features, r.k, r.week_type, r.centre) for r in rows.values()])
     assert share_near_least(fits) >= 0.95
 
 
-def test_population_segments(spark, data):
+@checks(weeks.population_segments)
+def test_population_segments(result, data):
     shares = inputs.week_shares(data)
-    rows = by_key(weeks.population_segments(spark, data.folder))
+    rows = by_key(result)
     assert {who: row.shares for who, row in rows.items()} == {who: list(vector) for who, vector in shares.items()}
     expected = clouds(("all", vector) for vector in shares.values())
     fits = assert_assignments(expected, [("all", r.shares, r.k, r.segment, r.centre) for r in rows.values()])
     assert share_near_least(fits, factor=1.3) == 1
 
 
-def test_grouped_vector_clusters(spark, data):
+@checks(clusters.grouped_vector_clusters)
+def test_grouped_vector_clusters(result, data):
     def is_sound(vector):
         return len(vector or []) == 64 and all(value is not None and math.isfinite(value) for value in vector)
 
     labelled = data.select("SELECT label, embedding FROM embeddings WHERE label IS NOT NULL")
     expected = clouds((label, vector) for label, vector in labelled if is_sound(vector))
-    rows = by_key(clusters.grouped_vector_clusters(spark, data.folder))
+    rows = by_key(result)
     assert {label: row.n_vectors for label, row in rows.items()} == {key: c.size for key, c in expected.items()}
     for label, cloud in expected.items():
         row = rows[label]
@@ -101,8 +106,9 @@ def test_grouped_vector_clusters(spark, data):
         assert len(cloud.points) == 1 or max(row.costs) < cloud.cost(cloud.means(cloud.points[:1]))
 
 
-def test_cluster_feature_table(spark, data):
-    rows = by_key(clusters.cluster_feature_table(spark, data.folder))
+@checks(clusters.cluster_feature_table)
+def test_cluster_feature_table(result, data):
+    rows = by_key(result)
     assert rows.keys() == {who for (who,) in data.select("SELECT hash_number_a FROM call_records") if who}
     for expected, columns in (
         (inputs.geo_points(data), ("n_points", "number_geo_clusters", "geo_cluster_error")),
@@ -117,10 +123,11 @@ def test_cluster_feature_table(spark, data):
         assert share_near_least((cloud, *features[who][1:]) for who, cloud in expected.items()) >= 0.95
 
 
-def test_geo_clusters_refresh(spark, data):
+@checks(updates.geo_clusters_refresh)
+def test_geo_clusters_refresh(result, data):
     before = inputs.geo_points(data)
     after = inputs.geo_points(data, "all_parsed")
-    rows = by_key(updates.geo_clusters_refresh(spark, data.folder))
+    rows = by_key(result)
     assert rows.keys() == after.keys()
     for who, row in rows.items():
         assert row.n_points == after[who].size
@@ -128,9 +135,10 @@ def test_geo_clusters_refresh(spark, data):
         assert_choice(after[who], row.number_geo_clusters, row.geo_cluster_error, row.centres)
 
 
-def test_sampled_gps_clusters(spark, data):
+@checks(devices.sampled_gps_clusters)
+def test_sampled_gps_clusters(spark, result, data):
     expected = inputs.positions(data, "fixes")
-    rows = by_key(devices.sampled_gps_clusters(spark, data.folder))
+    rows = by_key(result)
     assert rows.keys() == expected.keys()
     for who, row in rows.items():
         assert (row.n_fixes, row.n_sampled) == (expected[who].size, min(expected[who].size, 50))
@@ -151,9 +159,10 @@ def mean_log_density(cloud, weights, means, covariances):
     return np.average(np.logaddexp.reduce(logs), weights=cloud.weights)
 
 
-def test_gps_mixture_places(spark, data):
+@checks(devices.gps_mixture_places)
+def test_gps_mixture_places(result, data):
     expected = {who: cloud for who, cloud in inputs.positions(data, "fixes").items() if cloud.size >= 50}
-    rows = by_key(devices.gps_mixture_places(spark, data.folder))
+    rows = by_key(result)
     beats_baseline = []
     assert {who: row.n_fixes for who, row in rows.items()} == {who: cloud.size for who, cloud in expected.items()}
     for who, cloud in expected.items():
@@ -168,7 +177,8 @@ def test_gps_mixture_places(spark, data):
     assert np.mean(beats_baseline) >= 0.9
 
 
-def test_gps_dense_places(spark, data):
+@checks(devices.gps_dense_places)
+def test_gps_dense_places(result, data):
     expected = []
     for who, readings in data.select("SELECT hash_number_a, list([lat, lon]) FROM fixes GROUP BY ALL"):
         cells = [(math.floor(lat * 1000), math.floor(lon * 1000)) for lat, lon in readings]
@@ -176,7 +186,7 @@ def test_gps_dense_places(spark, data):
         for patch, n_cells in Counter(patch_of.values()).items():
             inside = [reading for reading, cell in zip(readings, cells) if patch_of.get(cell) == patch]
             expected.append((who, *patch, n_cells, len(inside), *np.mean(inside, axis=0)))
-    assert_same_rows(devices.gps_dense_places(spark, data.folder), expected)
+    assert_same_rows(result, expected)
 
 
 def test_area_silhouette_equals_that_of_all_pairs(spark, awkward):
@@ -196,9 +206,11 @@ def test_area_silhouette_equals_that_of_all_pairs(spark, awkward):
     assert_same_rows(areas.area_silhouette(spark, awkward.folder), expected)
 
 
-def test_area_centres_refit(spark, data):
-    assert_same_rows(areas.area_centres_refit(spark, data.folder), refitted_centres(data))
+@checks(areas.area_centres_refit)
+def test_area_centres_refit(result, data):
+    assert_same_rows(result, refitted_centres(data))
 
 
-def test_stream_area_centres(spark, data):
-    assert_same_rows(streams.stream_area_centres(spark, data.folder), followed_centres(data))
+@checks(streams.stream_area_centres)
+def test_stream_area_centres(result, data):
+    assert_same_rows(result, followed_centres(data))

@@ -10,18 +10,20 @@ from pytest import approx
 from celltrail.plans import traffic
 from celltrail.queries import apps, movement, subscribers, weeks
 from tests.clustering_inputs import week_shares
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, checks
 
 
-def test_place_visitors(spark, data):
+@checks(subscribers.approx_place_visitors)
+def test_place_visitors(result, data):
     exact = """
         SELECT lat, lon, count(*), count(DISTINCT hash_number_a) FROM positions WHERE hash_number_a IS NOT NULL
         GROUP BY ALL
     """
-    assert_same_rows(subscribers.approx_place_visitors(spark, data.folder), data.select(exact))
+    assert_same_rows(result, data.select(exact))
 
 
-def test_weekly_reach(spark, data):
+@checks(subscribers.approx_weekly_reach)
+def test_weekly_reach(result, data):
     exact = """
         WITH seen AS (
             SELECT hash_tariff, datetime::DATE AS day, hash_number_a, count(*) AS n FROM parsed
@@ -32,7 +34,7 @@ def test_weekly_reach(spark, data):
         JOIN seen ON seen.hash_tariff = days.hash_tariff AND days.day - seen.day BETWEEN 0 AND 6
         GROUP BY ALL
     """
-    assert_same_rows(subscribers.approx_weekly_reach(spark, data.folder), data.select(exact))
+    assert_same_rows(result, data.select(exact))
 
 
 def test_sketches_of_a_crowd_are_close_and_ignore_repeats(spark):
@@ -50,10 +52,11 @@ def test_sketches_of_a_crowd_are_close_and_ignore_repeats(spark):
     assert (two_days.n_records, two_days.n_subscribers) == (60_000, approx(60_000, rel=0.05))
 
 
-def test_speed_quantiles(spark, data):
+@checks(movement.approx_speed_quantiles)
+def test_speed_quantiles(result, data):
     moving = "time_delta > 0 AND (lat <> lat_before OR lon <> lon_before)"
     speeds = dict(data.select(f"SELECT device_type, list(metres / time_delta) FROM moves WHERE {moving} GROUP BY ALL"))
-    rows = by_key(movement.approx_speed_quantiles(spark, data.folder))
+    rows = by_key(result)
     assert {device: row.n_moves for device, row in rows.items()} == {key: len(own) for key, own in speeds.items()}
     for device, row in rows.items():
         ordered = sorted(speeds[device])
@@ -62,17 +65,19 @@ def test_speed_quantiles(spark, data):
             assert low * (1 - 1e-9) <= estimate <= high * (1 + 1e-9)
 
 
-def test_heavy_subscribers(spark, data):
+@checks(subscribers.approx_heavy_subscribers)
+def test_heavy_subscribers(result, data):
     exact = """
         SELECT hash_number_a, count(*) AS n, sum(count(*)) OVER () AS total FROM call_records
         WHERE hash_number_a IS NOT NULL GROUP BY hash_number_a QUALIFY n >= 0.002 * total
     """
-    assert_same_rows(subscribers.approx_heavy_subscribers(spark, data.folder), data.select(exact))
+    assert_same_rows(result, data.select(exact))
 
 
-def test_similar_subscribers(spark, data):
+@checks(weeks.similar_subscribers)
+def test_similar_subscribers(result, data):
     shares, found = week_shares(data), defaultdict(list)
-    for row in sorted(weeks.similar_subscribers(spark, data.folder).collect()):
+    for row in sorted(result.collect()):
         assert row.distance == approx(math.dist(shares[row.hash_number_a], shares[row.neighbour]))
         found[row.hash_number_a].append(row)
     everyone = np.array(list(shares.values()))
@@ -82,8 +87,9 @@ def test_similar_subscribers(spark, data):
         assert [row.distance for row in found[who]] == approx(np.sort(np.linalg.norm(everyone - own, axis=1))[1:6])
 
 
-def test_term_frequencies(spark, data):
-    rows = apps.app_term_frequencies(spark, data.folder).collect()
+@checks(apps.app_term_frequencies)
+def test_term_frequencies(result, data):
+    rows = result.collect()
     used = "hash_number_a IS NOT NULL AND app_name IS NOT NULL"
     uses = data.select(f"SELECT hash_number_a, app_name, count(*) FROM logs WHERE {used} GROUP BY ALL")
     assert_same_rows([row[:3] for row in rows], uses)

@@ -4,22 +4,22 @@ import re
 
 import pytest
 
-from celltrail.queries import catalogue, equivalent_sql, has_equivalent_sql
-from tests.support import assert_same_rows, plan_of
+from celltrail.queries import catalogue, equivalent_sql, has_equivalent_sql, models
+from tests.support import assert_same_rows, checks, plan_of
 
 QUERIES = catalogue()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_equivalent_sql(name)])
-def test_query_equals_its_sql(spark, data, name):
-    result = QUERIES[name](spark, data.folder)
-    expected = data.run(equivalent_sql(name))
+@checks(*(query for name, query in QUERIES.items() if has_equivalent_sql(name)))
+def test_query_equals_its_sql(query, result, data):
+    expected = data.run(equivalent_sql(query.__name__))
     assert result.columns == expected.columns
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert_same_rows(result, expected.fetchall())
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty, name):
+@checks(*QUERIES.values())
+@pytest.mark.parametrize("data", ["empty"], indirect=True)
+def test_query_copes_with_empty_tables(query, result):
     settings_compared = 26
-    assert len(QUERIES[name](spark, empty.folder).collect()) == (settings_compared if name == "model_comparison" else 0)
+    assert len(result.collect()) == (settings_compared if query is models.model_comparison else 0)
