@@ -34,7 +34,8 @@ def _labels(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _app_terms(spark: SparkSession, path: str) -> DataFrame:
-    return apps.only_active(apps.term_counts(apps.single_uses(read_as(spark, path, "app_logs"))))
+    uses = apps.single_uses(read_as(spark, path, "app_logs"))
+    return apps.only_active(apps.term_counts(uses)).select(SUBSCRIBER, "n_logs", "terms")
 
 
 def _routine_terms(spark: SparkSession, path: str) -> DataFrame:

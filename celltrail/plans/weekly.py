@@ -105,10 +105,10 @@ def routine_stability(records: DataFrame) -> DataFrame:
 
 
 def unusual_weeks(records: DataFrame) -> DataFrame:
-    """Each ISO week's ``features``, their squared standard scores within the subscriber summed as ``score``, and
-    ``is_outlier`` for the ``outlier_fraction`` of weeks with the highest.
+    """Each ISO week's ``features``, with ``is_outlier`` for the subscriber's ``outlier_fraction`` of oddest weeks.
 
-    Scores are compared at six decimals, and ties mark the later week first.
+    A week's ``score`` is the sum of its squared standard scores within the subscriber. Scores are compared at six
+    decimals, and ties mark the later week first.
     """
     weeks = _with_totals(weekly_counts(identified(records), by_year=True))
     own = f"OVER (PARTITION BY {SUBSCRIBER})"

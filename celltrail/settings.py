@@ -51,7 +51,7 @@ class Settings:
     boosted_depths: tuple[int, ...] = (3, 5, 8)
 
     # Task sizes: they decide how work is divided, never which rows count
-    slice_rows: int = 100_000  # a key with more rows is spread over several tasks
+    slice_rows: int = 50_000  # a key with more rows is spread over several tasks
     block_points: int = 50_000  # a key with more distinct points is fitted by distributed iterations
     leaf_points: int = 2_000  # vectors per cell of the neighbour search
     broadcast_models: int = 2_000  # most centres or models that are sent to every task

@@ -95,13 +95,17 @@ def record(subscriber: str | None, time: datetime | str, lat: float = 46.5, lon:
     }
 
 
-def _comparable(value: object) -> tuple:
-    """A sort key under which values that are equal up to rounding come together."""
+def _comparable(value: object, decimals: int) -> tuple:
     if isinstance(value, Mapping):
-        return _comparable(sorted(value.items()))
+        return _comparable(sorted(value.items()), decimals)
     if isinstance(value, (list, tuple)):
-        return 1, tuple(map(_comparable, value))
-    return (0,) if value is None else (1, round(value, 4) if isinstance(value, float) else value)
+        return 1, tuple(_comparable(part, decimals) for part in value)
+    return (0,) if value is None else (1, round(value, decimals) if isinstance(value, float) else value)
+
+
+def _sort_key(row: tuple) -> tuple:
+    """Orders rows alike on both sides, even if their floats differ in the last digits."""
+    return _comparable(row, 4), _comparable(row, 12)
 
 
 def _close(left: object, right: object) -> bool:
@@ -115,7 +119,7 @@ def _close(left: object, right: object) -> bool:
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both sides hold the same rows equally often, in any order, with floats equal up to rounding."""
     actual, expected = (
-        sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_comparable)
+        sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
         for rows in (actual, expected)
     )
     differences = [(found, wanted) for found, wanted in zip(actual, expected) if not _close(found, wanted)]

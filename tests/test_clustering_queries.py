@@ -144,7 +144,9 @@ def test_sampled_gps_clusters(spark, result, data):
         assert (row.n_fixes, row.n_sampled) == (expected[who].size, min(expected[who].size, 50))
         assert len(row.centres) <= 3
         assert row.cost == approx(expected[who].cost(row.centres))
-    assert share_near_least((expected[who], 3, row.cost) for who, row in rows.items()) >= 0.5
+    fits = [(expected[who], 3, row.cost) for who, row in rows.items()]
+    assert share_near_least(fits) >= 0.5
+    assert share_near_least((cloud, k, cost) for cloud, k, cost in fits if cloud.size > 50) >= 0.5
     again = by_key(devices.sampled_gps_clusters(spark, data.folder))
     assert all(again[who].centres == row.centres for who, row in rows.items())
 

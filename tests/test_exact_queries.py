@@ -1,6 +1,7 @@
-"""Every query whose result can be stated in SQL gives that result."""
+"""Every query whose result can be stated in SQL gives that result, and every query keeps its columns."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ from celltrail.queries import catalogue, equivalent_sql, has_equivalent_sql, mod
 from tests.support import assert_same_rows, checks, plan_of
 
 QUERIES = catalogue()
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 
 
 @checks(*(query for name, query in QUERIES.items() if has_equivalent_sql(name)))
@@ -20,6 +22,7 @@ def test_query_equals_its_sql(query, result, data):
 
 @checks(*QUERIES.values())
 @pytest.mark.parametrize("data", ["empty"], indirect=True)
-def test_query_copes_with_empty_tables(query, result):
+def test_empty_tables_give_the_usual_columns_and_no_rows(query, result):
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[query.__name__]
     settings_compared = 26
     assert len(result.collect()) == (settings_compared if query is models.model_comparison else 0)
