@@ -1,7 +1,8 @@
 """Ready-made queries over a data folder, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 A query that runs a job sends the job's output to a scratch folder; call the job itself to keep it. Where a result can
-be stated exactly, ``sql/`` states it a second time as plain DuckDB SQL, and the tests compare the two.
+be stated exactly, ``sql/`` states it a second time as plain DuckDB SQL, and the tests compare the two. The
+statements named ``exact_*`` give the true counts behind the queries that may estimate.
 """
 
 import importlib

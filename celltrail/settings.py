@@ -53,7 +53,7 @@ class Settings:
     # Task sizes: they decide how work is divided, never which rows count
     slice_rows: int = 50_000  # a key with more rows is spread over several tasks
     block_points: int = 50_000  # a key with more distinct points is fitted by distributed iterations
-    leaf_points: int = 2_000  # vectors per cell of the neighbour search
+    leaf_points: int = 4_000  # vectors per cell of the neighbour search
     broadcast_models: int = 2_000  # most centres or models that are sent to every task
     compact_after: int = 16  # commits after which a stored table is folded into a snapshot
     parallel_fits: int = 8  # classifiers that are trained at the same time

@@ -8,33 +8,19 @@ import numpy as np
 from pytest import approx
 
 from celltrail.plans import traffic
-from celltrail.queries import apps, movement, subscribers, weeks
+from celltrail.queries import apps, equivalent_sql, movement, subscribers, weeks
 from tests.clustering_inputs import week_shares
 from tests.support import assert_same_rows, by_key, checks
 
 
 @checks(subscribers.approx_place_visitors)
 def test_place_visitors(result, data):
-    exact = """
-        SELECT lat, lon, count(*), count(DISTINCT hash_number_a) FROM positions WHERE hash_number_a IS NOT NULL
-        GROUP BY ALL
-    """
-    assert_same_rows(result, data.select(exact))
+    assert_same_rows(result, data.run(equivalent_sql("exact_place_visitors")).fetchall())
 
 
 @checks(subscribers.approx_weekly_reach)
 def test_weekly_reach(result, data):
-    exact = """
-        WITH seen AS (
-            SELECT hash_tariff, datetime::DATE AS day, hash_number_a, count(*) AS n FROM parsed
-            WHERE hash_number_a IS NOT NULL AND hash_tariff IS NOT NULL AND datetime IS NOT NULL GROUP BY ALL
-        )
-        SELECT days.*, count(DISTINCT hash_number_a)
-        FROM (SELECT hash_tariff, day, sum(n) FROM seen GROUP BY ALL) days
-        JOIN seen ON seen.hash_tariff = days.hash_tariff AND days.day - seen.day BETWEEN 0 AND 6
-        GROUP BY ALL
-    """
-    assert_same_rows(result, data.select(exact))
+    assert_same_rows(result, data.run(equivalent_sql("exact_weekly_reach")).fetchall())
 
 
 def test_sketches_of_a_crowd_are_close_and_ignore_repeats(spark):
@@ -67,11 +53,7 @@ def test_speed_quantiles(result, data):
 
 @checks(subscribers.approx_heavy_subscribers)
 def test_heavy_subscribers(result, data):
-    exact = """
-        SELECT hash_number_a, count(*) AS n, sum(count(*)) OVER () AS total FROM call_records
-        WHERE hash_number_a IS NOT NULL GROUP BY hash_number_a QUALIFY n >= 0.002 * total
-    """
-    assert_same_rows(result, data.select(exact))
+    assert_same_rows(result, data.run(equivalent_sql("exact_heavy_subscribers")).fetchall())
 
 
 @checks(weeks.similar_subscribers)

@@ -1,6 +1,7 @@
 """Streams that get their input in parts, and fail on the way, end with the result of one pass over all of it."""
 
 from contextlib import nullcontext
+from pathlib import Path
 
 import pytest
 
@@ -48,3 +49,18 @@ def test_stream_survives_stops_before_and_after_a_commit(spark, awkward, tmp_pat
     else:
         expected = awkward.run(equivalent_sql(name))
         assert_same_rows(result.select(*expected.columns), expected.fetchall())
+
+
+def test_a_running_stream_takes_files_as_they_arrive(spark, awkward, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    sessions = AppSessions(spark, output)
+    running = sessions.start(str(inbox), interval="100 milliseconds", files_per_batch=1)
+    try:
+        for number, part in enumerate(three_parts("app_logs")):
+            Path(write_rows(tmp_path / "upload.parquet", "app_logs", part)).rename(inbox / f"part-{number}.parquet")
+        running.processAllAvailable()
+        assert running.lastProgress.batchId >= 2
+    finally:
+        running.stop()
+    assert_same_rows(sessions.result(), awkward.run(equivalent_sql("stream_app_sessions")).fetchall())
