@@ -37,7 +37,7 @@ def mobility_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def home_and_work_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each subscriber lives and works, judged by their positions at night and in working hours."""
+    """Where each subscriber lives and works, estimated from their positions at night and in working hours."""
     return mobility.home_and_work(read_table(spark, data_dir, "call_records"))
 
 
