@@ -1,7 +1,7 @@
 """Scratch tables in the folder that the cluster shares, which cut lineage and outlive any executor.
 
-Scratch always goes into a folder that is newly made here under a random name. Only such folders are ever removed: at
-the end of a :func:`temporary_folder` block, or else when the application ends.
+Scratch always goes into a folder that is newly made here under a random name. Only such folders are ever removed: by
+:func:`release`, at the end of a :func:`temporary_folder` block, or else when the application ends.
 """
 
 import tempfile
@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from celltrail.sources.storage import child, locate, saved
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _folder_of_block: ContextVar[str | None] = ContextVar("scratch folder", default=None)
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +40,12 @@ def _make_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def _remove_folder(spark: SparkSession, folder: str) -> None:
+    files, location = locate(spark, folder)
+    files.cancelDeleteOnExit(location)
+    files.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
     """A new folder inside ``parent``, by default the shared folder, that is removed at the end of a ``with`` block."""
@@ -45,9 +53,7 @@ def temporary_folder(spark: SparkSession, parent: str | None = None) -> Iterator
     try:
         yield folder
     finally:
-        files, location = locate(spark, folder)
-        files.cancelDeleteOnExit(location)
-        files.delete(location, True)
+        _remove_folder(spark, folder)
 
 
 @contextmanager
@@ -61,12 +67,26 @@ def temporary_scratch(spark: SparkSession, parent: str | None = None) -> Iterato
             _folder_of_block.reset(token)
 
 
+def _own_folder(spark: SparkSession) -> str:
+    block = _folder_of_block.get()
+    return child(block, uuid.uuid4().hex) if block else _make_folder(spark, shared_folder(spark))
+
+
 def scratch_path(spark: SparkSession, name: str = "output") -> str:
     """A free path inside a scratch folder of its own."""
-    block = _folder_of_block.get()
-    return child(child(block, uuid.uuid4().hex) if block else _make_folder(spark, shared_folder(spark)), name)
+    return child(_own_folder(spark), name)
 
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, and return them as read from there."""
-    return saved(rows, scratch_path(rows.sparkSession, "rows"))
+    folder = _own_folder(rows.sparkSession)
+    table = saved(rows, child(folder, "rows"))
+    _folder_of_table[table] = folder
+    return table
+
+
+def release(*tables: DataFrame | None) -> None:
+    """Remove tables that :func:`materialise` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if table is not None and table in _folder_of_table:
+            _remove_folder(table.sparkSession, _folder_of_table.pop(table))
