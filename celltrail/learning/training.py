@@ -63,7 +63,7 @@ class _EncodedSplit:
         self.can_fit = 0 < counts.fitted_positives < counts.fitted and len(encoding.terms) > 0
         self.can_evaluate = 0 < counts.held_out_positives < counts.held_out
 
-        tasks = max(1, math.ceil(counts.fitted / self.settings.block_points))
+        tasks = max(1, math.ceil(counts.fitted / self.settings.training_rows))
         vectors = examples.where(split.fitted).select(SUBSCRIBER, "label", encoding.vector().alias("features"))
         # A fixed layout makes the random choices of the tree ensembles repeatable.
         self.vectors = vectors.repartition(tasks, SUBSCRIBER).sortWithinPartitions(SUBSCRIBER).persist()

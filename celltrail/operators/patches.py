@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from celltrail.functions.columns import literal
 from celltrail.kernels.blocks import as_lists
 from celltrail.kernels.patches import FORWARD_STEPS, first_connected
-from celltrail.sources.scratch import materialise
+from celltrail.operators.skew import join_by_key
+from celltrail.sources.scratch import materialise, release
 
 CELL = ("cell_y", "cell_x")
 TILE_SIDE = 256
@@ -68,12 +69,15 @@ def smallest_connected(links: DataFrame, key: str) -> DataFrame:
     This is the alternation of large-star and small-star steps from Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014).
     """
+    last_pass = None
     while True:
         links = materialise(links.distinct())
+        release(last_pass)
+        last_pass = links
         if _are_stars(links, key):
             return links
         lowest = links.groupBy(key, F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-        links = links.join(lowest.withColumnRenamed("node", "low"), [key, "low"], "left").select(
+        links = join_by_key(links, lowest.withColumnRenamed("node", "low"), [key, "low"], "left").select(
             key, "high", F.coalesce("lowest", "low").alias("low")
         )
         lowest = links.groupBy(key, "high").agg(F.min("low").alias("lowest"))

@@ -12,6 +12,7 @@ SAMPLES_PER_SLICE = 16
 SAMPLE_SEED = 1
 MAX_HOT_KEYS = 10_000
 LANES_PER_PARTITION = 4
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def sizing_sample(rows: DataFrame) -> DataFrame:
@@ -53,6 +54,20 @@ def split_distinct(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | No
     return ordinary.repartition(key).distinct(), materialise(others.distinct())
 
 
+def not_among(batch: DataFrame, history: DataFrame, row_id: str) -> DataFrame:
+    """The rows of a stored batch, with distinct ids, whose id a much larger table lacks.
+
+    Up to ``MAX_BROADCAST_IDS`` rows, the batch's ids narrow the history where it lies, so that only matches move.
+    Beyond that the history's ids are shuffled, without their copies.
+    """
+    known = history.select(row_id)
+    if batch.count() <= MAX_BROADCAST_IDS:
+        known = F.broadcast(known.join(F.broadcast(batch.select(row_id)), row_id, "left_semi").distinct())
+    else:
+        known = known.distinct()
+    return batch.join(known, row_id, "left_anti").select(*batch.columns)
+
+
 def join_by_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key, of any size, salting the hot keys.
 

@@ -20,7 +20,7 @@ from celltrail.kernels.blocks import as_lists
 from celltrail.kernels.tracks import keep_reachable
 from celltrail.operators.ordered import CUT_BEFORE, SLICE, ordered_by
 from celltrail.operators.skew import split_distinct
-from celltrail.sources.scratch import materialise
+from celltrail.sources.scratch import materialise, release
 
 log = logging.getLogger(__name__)
 
@@ -74,10 +74,11 @@ def _settle_anchors(slices: DataFrame, key: str, max_speed: float) -> DataFrame:
         return scanned.select(key, SLICE, CUT_BEFORE, F.col("anchor").alias("scanned_from"), last_kept)
 
     scans = scan(slices.withColumn("anchor", F.col(CUT_BEFORE)))
-    stale_before = math.inf
+    stale_before, last_pass = math.inf, None
     for passes in count(1):
         state = materialise(scans.withColumn("anchor", handed_on))
-        stale = state.where(IS_STALE).count()
+        release(last_pass)
+        last_pass, stale = state, state.where(IS_STALE).count()
         log.info("Pass %d over the hot tracks leaves %d slices to scan again", passes, stale)
         if not stale:
             return state

@@ -11,6 +11,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "spark.celltrail."
+LOG_LEVELS = ("ALL", "TRACE", "DEBUG", "INFO", "WARN", "ERROR", "FATAL", "OFF")
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,6 @@ class Settings:
     excluded_price_category: str = "4"  # phone price class that geo clustering leaves out
 
     # Files
-    csv_multiline: bool = False  # quoted values may hold line breaks; such files cannot be split across tasks
     label_delimiter: str = "|"
     label_header: bool = False
 
@@ -33,7 +33,8 @@ class Settings:
     max_iterations: int = 50
     tolerance: float = 1e-4  # a fit ends when no centre moves further
     store_every: int = 5  # iterations between the states that a refit of the area centres can resume from
-    neighbour_reach: float = 1.0  # 1 finds look-alikes exactly; smaller values search less
+    leaf_points: int = 4_000  # vectors per cell of the search for look-alikes
+    neighbour_leaves: int = 12  # most cells that are searched for one subscriber; more find truer look-alikes
 
     # Classifiers
     hash_buckets: int = 16384
@@ -49,15 +50,18 @@ class Settings:
     forest_trees: int = 100
     boosted_iterations: int = 50
     boosted_depths: tuple[int, ...] = (3, 5, 8)
+    training_rows: int = 50_000  # examples per task; like a seed, it changes the random draws of tree ensembles
+    hourly_features: bool = False  # routines also tell where a subscriber is in working hours
 
-    # Task sizes: they decide how work is divided, never which rows count
+    # Task sizes: they decide how work is divided, never a result
     slice_rows: int = 50_000  # a key with more rows is spread over several tasks
-    block_points: int = 50_000  # a key with more distinct points is fitted by distributed iterations
-    leaf_points: int = 4_000  # vectors per cell of the neighbour search
+    block_points: int = 50_000  # a key with more distinct points is fitted across several tasks
     broadcast_models: int = 2_000  # most centres or models that are sent to every task
-    compact_after: int = 16  # commits after which a stored table is folded into a snapshot
+    compact_after: int = 16  # commits beyond which the newest of a part of a stored table are folded into one
     parallel_fits: int = 8  # classifiers that are trained at the same time
 
+    log_level: str = "WARN"  # of Spark, while a command runs
+
     def __post_init__(self) -> None:
         rules = {
             "max_speed must not be negative": self.max_speed >= 0,
@@ -66,7 +70,10 @@ class Settings:
             "min_clusters must be positive and below max_clusters": 0 < self.min_clusters < self.max_clusters,
             "max_iterations must be positive": self.max_iterations > 0,
             "store_every must be positive": self.store_every > 0,
-            "neighbour_reach must lie in (0, 1]": 0 < self.neighbour_reach <= 1,
+            "neighbour_leaves must be positive": self.neighbour_leaves > 0,
+            "training_rows must be positive": self.training_rows > 0,
+            "compact_after must be positive": self.compact_after > 0,
+            f"log_level must be one of {', '.join(LOG_LEVELS)}": self.log_level.upper() in LOG_LEVELS,
             "cv_folds must be at least 2": self.cv_folds >= 2,
             "train_fraction must lie in (0, 1]": 0 < self.train_fraction <= 1,
             "fit_fraction must lie in (0, 1]": 0 < self.fit_fraction <= 1,
@@ -126,6 +133,17 @@ def spark_conf(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def logging_as_set(spark: SparkSession) -> Iterator[None]:
+    """Let Spark log at ``log_level`` for the length of a ``with`` block."""
+    before = getattr(spark._jvm, "org.apache.logging.log4j.LogManager").getRootLogger().getLevel().name()
+    spark.sparkContext.setLogLevel(Settings.of(spark).log_level)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLogLevel(before)
+
+
 def overridden(spark: SparkSession, **values: object) -> AbstractContextManager[None]:
     """Change settings for the length of a ``with`` block, as in ``with overridden(spark, max_speed=50): ...``."""
     texts = {

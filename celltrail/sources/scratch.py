@@ -4,11 +4,14 @@ Scratch always goes into a folder that is newly made here under a random name. O
 :func:`release`, at the end of a :func:`temporary_folder` block, or else when the application ends.
 """
 
+import inspect
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,14 @@ from celltrail.sources.storage import child, locate, saved
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-_folder_of_block: ContextVar[str | None] = ContextVar("scratch folder", default=None)
+
+class _Block(NamedTuple):
+    folder: str
+    parent: str | None
+    outer: "_Block | None"
+
+
+_block: ContextVar[_Block | None] = ContextVar("scratch block", default=None)
 _folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -60,33 +70,53 @@ def temporary_folder(spark: SparkSession, parent: str | None = None) -> Iterator
 def temporary_scratch(spark: SparkSession, parent: str | None = None) -> Iterator[None]:
     """Keep the scratch tables of a ``with`` block in a temporary folder, so nothing that reads them may leave it."""
     with temporary_folder(spark, parent) as folder:
-        token = _folder_of_block.set(folder)
+        token = _block.set(_Block(folder, parent, _block.get()))
         try:
             yield
         finally:
-            _folder_of_block.reset(token)
+            _block.reset(token)
+
 
+def frees_scratch(job: Callable) -> Callable:
+    """Remove a job's scratch tables when it ends or fails. They go under its ``temp_path``, if it is given one."""
 
-def _own_folder(spark: SparkSession) -> str:
-    block = _folder_of_block.get()
-    return child(block, uuid.uuid4().hex) if block else _make_folder(spark, shared_folder(spark))
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> object:
+        given = inspect.signature(job).bind(spark, *arguments, **options).arguments
+        with temporary_scratch(spark, given.get("temp_path")):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
+def _own_folder(spark: SparkSession, block: _Block | None, parent: str | None = None) -> str:
+    return child(block.folder, uuid.uuid4().hex) if block else _make_folder(spark, parent or shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession, name: str = "output") -> str:
     """A free path inside a scratch folder of its own."""
-    return child(_own_folder(spark), name)
+    return child(_own_folder(spark, _block.get()), name)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table, and return them as read from there."""
-    folder = _own_folder(rows.sparkSession)
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     table = saved(rows, child(folder, "rows"))
     _folder_of_table[table] = folder
     return table
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table, and return them as read from there."""
+    return _stored_in(_own_folder(rows.sparkSession, _block.get()), rows)
+
+
+def handed_out(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialise`, for what a job returns beside its output: the table becomes the caller's scratch."""
+    block = _block.get()
+    return _stored_in(_own_folder(rows.sparkSession, block.outer, block.parent), rows) if block else materialise(rows)
+
+
 def release(*tables: DataFrame | None) -> None:
-    """Remove tables that :func:`materialise` returned and that nothing will read again. Others are left alone."""
+    """Remove scratch tables of this session that nothing will read again. Others are left alone."""
     for table in tables:
         if table is not None and table in _folder_of_table:
             _remove_folder(table.sparkSession, _folder_of_table.pop(table))

@@ -1,9 +1,12 @@
 """Folders and Parquet tables on any Hadoop file system."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FINISHED_MARK = "_SUCCESS"
 
@@ -12,6 +15,11 @@ def child(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}"
 
 
+def path_of_uri(uri: str) -> str:
+    """A file's URI as a path that Spark's readers take literally and not as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that holds a path, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -34,19 +42,28 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"the output {path} exists already")
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if it does not exist."""
     files, location = locate(spark, folder)
     if not files.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in files.listStatus(location))
+    entries = files.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def files_digest(spark: SparkSession, path: str) -> int:
+    """A number that changes when a file at ``path`` is added, removed or rewritten. No content is read."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
 
 
 def publish(spark: SparkSession, draft: str, target: str) -> None:
-    """Give a folder that this run has finished writing its final name, which must be free."""
-    require_absent(spark, target)
+    """Give a finished file or folder its final name, which must be free."""
     files, source = locate(spark, draft)
-    if not files.rename(source, locate(spark, target)[1]):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(target)
+    if files.exists(location):
+        raise FileExistsError(f"the output {target} exists already")
+    if not (files.mkdirs(location.getParent()) and files.rename(source, location)):
         raise OSError(f"could not move {draft} to {target}")
 
 

@@ -1,4 +1,3 @@
-import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -10,7 +9,7 @@ from celltrail.queries import Query
 from celltrail.settings import overridden
 from celltrail.sources.scratch import SHARED_FOLDER
 from tests import awkward_data
-from tests.support import TINY_TASKS, Data, write_tables
+from tests.support import TINY_TASKS, Data, sample_at, write_tables
 
 # Thousands of tiny jobs spend their time on compiling and bookkeeping, which these options cut down.
 QUICK_START = {
@@ -56,7 +55,7 @@ def tiny_tasks(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample() -> Data:
-    return Data(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
+    return sample_at("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,10 +3,11 @@
 import csv
 import io
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
-from itertools import count
+from itertools import count, takewhile
 from pathlib import Path
 from unittest.mock import patch
 
@@ -14,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from celltrail.queries import Query, with_shared_terms
 from celltrail.sources.schemas import RECORD_COLUMNS, TABLE_SCHEMAS
@@ -52,6 +53,13 @@ class Data:
         return self.run(with_shared_terms(statement)).fetchall()
 
 
+def sample_at(scale: str) -> Data:
+    """The sample tables in a folder such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {scale}", pytrace=False)
+    return Data(str(Path(os.environ["TEST_DATA_DIR"]) / scale))
+
+
 def checks(*queries: Query) -> pytest.MarkDecorator:
     """Run a test once for each query, whose rows it gets from the fixture ``result``."""
     return pytest.mark.parametrize("query", queries)
@@ -72,12 +80,12 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> Data:
     return Data(str(folder))
 
 
-def write_export(path: Path, records: Iterable[Mapping]) -> str:
+def write_export(path: Path, records: Iterable[Mapping], columns: Sequence[str] = RECORD_COLUMNS) -> str:
     """Write call records as a raw CSV export, with every field quoted and the header in another case."""
     with path.open("w", newline="", encoding="utf-8") as file:
         lines = csv.writer(file, quoting=csv.QUOTE_ALL, escapechar="\\", doublequote=False, lineterminator="\n")
-        lines.writerow(map(str.title, RECORD_COLUMNS))
-        lines.writerows(map(row.get, RECORD_COLUMNS) for row in records)
+        lines.writerow(map(str.title, columns))
+        lines.writerows(map(row.get, columns) for row in records)
     return str(path)
 
 
@@ -150,6 +158,23 @@ def stopped_at_commit(number: int, finished: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plan of every query that ran in it."""
+    plans, history = [], spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList().reverseIterator()
+        while executions.hasNext():
+            yield executions.next()
+
+    before = next((execution.executionId() for execution in newest_first()), -1)
+    yield plans
+    for execution in takewhile(lambda execution: execution.executionId() > before, newest_first()):
+        plans.append(execution.physicalPlanDescription() or "")
+
+
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as plan:
         rows.explain(mode)
