@@ -1,10 +1,42 @@
 """Many blocks of weighted points laid end to end, so that one NumPy call serves all blocks of an Arrow batch."""
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, Protocol
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+class Points(Protocol):
+    """The points of some keys, wherever they lie. A fit learns about them through questions alone."""
+
+    sizes: np.ndarray
+
+    def subset(self, chosen: np.ndarray) -> "Points":
+        """The points of the chosen keys."""
+
+    def answer(self, questions: Sequence["Question"]) -> list[np.ndarray]:
+        """Answer questions about any subsets of these points, in one pass. Each answer has a row per key."""
+
+
+class Question(NamedTuple):
+    points: Points
+    measure: Callable[["Blocks", np.ndarray], np.ndarray]
+    models: np.ndarray  # one for each key
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add  # the measures of two blocks of one key
+
+    def ask(self) -> np.ndarray:
+        return self.points.answer([self])[0]
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of unsigned 64-bit numbers: the finaliser of SplitMix64."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
 class Blocks:
     """``points`` has one row per dimension and one column per point; ``sizes`` gives the points of each block."""
 
@@ -33,10 +65,18 @@ class Blocks:
         return np.add.reduceat(per_point, self.starts, axis=-1).T
 
     def best_points(self, merit: np.ndarray) -> np.ndarray:
-        """Each block's first point of the greatest merit."""
+        """Each block's greatest merit, followed by the first point that has it."""
         merit = np.nan_to_num(merit)
-        winners = np.flatnonzero(merit == self.spread(np.maximum.reduceat(merit, self.starts)))
-        return self.points[:, winners[np.searchsorted(winners, self.starts)]].T
+        greatest = np.maximum.reduceat(merit, self.starts)
+        winners = np.flatnonzero(merit == self.spread(greatest))
+        return np.column_stack([greatest, self.points[:, winners[np.searchsorted(winners, self.starts)]].T])
+
+    def draws(self, seed: int, count: int) -> np.ndarray:
+        """``count`` rows of uniform numbers in (0, 1), which depend on nothing but the seed and each point itself."""
+        hashes = np.full(len(self.weights), seed, np.uint64)
+        for coordinates in self.points:
+            hashes = scrambled(hashes + (coordinates + 0.0).view(np.uint64))
+        return ((scrambled(hashes + np.arange(count, dtype=np.uint64)[:, None]) >> np.uint64(12)) + 0.5) / 2**52
 
     def squared_distances(self, centres: np.ndarray) -> np.ndarray:
         """From every point to the one centre given for its block."""
@@ -47,21 +87,25 @@ class Blocks:
         rows = self.spread(chosen)
         return Blocks(self.points.compress(rows, axis=1), self.weights[rows], self.sizes[chosen])
 
+    def answer(self, questions: Sequence[Question]) -> list[np.ndarray]:
+        return [question.measure(question.points, question.models) for question in questions]
 
-def converge(method, blocks: Blocks, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Iterate each block's own model until it settles. Returns the models and their scores."""
-    models = start.copy()
-    scores = np.full(len(blocks), np.nan)
-    active = np.arange(len(blocks))
+
+def converge(method, points: Points, starts: Sequence[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Iterate each key's own models, from all starts side by side, until they settle. Returns models and scores."""
+    fits = [(start.copy(), np.full(len(start), np.nan)) for start in starts]
+    moving = [(models, scores, np.arange(len(models)), points) for models, scores in fits]
     for iteration in range(method.max_iterations + 1):
-        current = models[active]
-        proposed, scores[active], settled = method.update(current, method.statistics(blocks, current), scores[active])
-        if settled.all() or iteration == method.max_iterations:
+        questions = [Question(own, method.statistics, models[active]) for models, _, active, own in moving]
+        answered, moving = zip(moving, points.answer(questions)), []
+        for (models, scores, active, own), statistics in answered:
+            proposed, scores[active], settled = method.update(models[active], statistics, scores[active])
+            if not settled.all() and iteration < method.max_iterations:
+                models[active[~settled]] = proposed[~settled]
+                moving.append((models, scores, active[~settled], own.subset(~settled)))
+        if not moving:
             break
-        active = active[~settled]
-        blocks = blocks.subset(~settled)
-        models[active] = proposed[~settled]
-    return models, scores
+    return fits
 
 
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
@@ -71,6 +115,15 @@ def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 
 
+def as_models(fits: Sequence[tuple[np.ndarray, np.ndarray]]) -> pa.ListArray:
+    """For each key a list with the ``size``, ``score`` and ``parameters`` of each of its models."""
+    matrices, scores = zip(*fits)
+    sizes = np.tile(np.int32([models.shape[1] for models in matrices]), len(scores[0]))
+    parameters = as_lists(np.concatenate(matrices, axis=1).reshape(sizes.sum(), -1), sizes)
+    fields = {"size": sizes, "score": np.stack(scores, axis=1).ravel(), "parameters": parameters}
+    return as_lists(pa.StructArray.from_arrays(fields.values(), fields), np.full(len(scores[0]), len(fits)))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists, as a matrix with one row for each."""
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from celltrail.kernels.blocks import Blocks, converge
+from celltrail.kernels.blocks import Blocks, Points, Question, converge
 
 SEED_TRIALS = 3
 NEGLIGIBLE_GAIN = 1e-4
+TIE_BREAK = 1e-7  # far above rounding, so that the order in which sums are taken never decides a tie
 
 
 class KMeans:
@@ -18,21 +19,28 @@ class KMeans:
         self.max_iterations = max_iterations
         self.tolerance = tolerance
 
-    def fit(self, blocks: Blocks) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Centres and costs per size. Each size starts from the one before plus a centre, so costs never rise."""
-        centres = (blocks.total(blocks.points * blocks.weights) / blocks.total(blocks.weights)[:, None])[:, None]
-        fits = {}
-        for k in range(1, max(self.sizes) + 1):
-            if k > 1:
-                centres = np.concatenate([centres, _further_centre(blocks, centres)[:, None]], axis=1)
-            centres, costs = converge(self, blocks, centres)
+    def fit(self, points: Points) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Centres and costs per size. Each size starts from the start of the one before, plus a centre."""
+        sums = Question(points, _weighted_sums, points.sizes).ask()
+        starts = {1: (sums[:, 1:] / sums[:, :1])[:, None]}
+        for k in range(2, max(self.sizes) + 1):
+            starts[k] = self._with_further_centre(points, starts[k - 1])
+        fits = converge(self, points, [starts[k] for k in self.sizes])
+        for k, (centres, costs) in zip(self.sizes, fits):
             # With enough centres the points themselves are the answer, free of the rounding in a mean.
-            few = blocks.sizes <= k
-            own_points = blocks.starts[few, None] + np.minimum(np.arange(k), blocks.sizes[few, None] - 1)
-            centres[few] = blocks.points.T[own_points]
-            costs[few] = 0.0
-            fits[k] = centres, costs
-        return [fits[k] for k in self.sizes]
+            few = points.sizes <= k
+            if few.any():
+                centres[few], costs[few] = Question(points.subset(few), _own_points, centres[few]).ask(), 0.0
+        return fits
+
+    def _with_further_centre(self, points: Points, centres: np.ndarray) -> np.ndarray:
+        """Greedy k-means++: try a few points as the new centre, move all centres once, and keep the cheapest."""
+        candidates = Question(points, _candidates, centres, _better_candidates).ask()[..., 1:]
+        trials = [np.concatenate([centres, candidate[:, None]], axis=1) for candidate in candidates.swapaxes(0, 1)]
+        sums = np.stack(points.answer([Question(points, self.statistics, trial) for trial in trials]))
+        means, moves = _means(np.stack(trials), sums)
+        costs = sums[..., 1].sum(axis=2) * (1 + TIE_BREAK * np.arange(len(trials)))[:, None]
+        return means[np.argmin(costs - (sums[..., 0] * moves).sum(axis=2), axis=0), np.arange(len(centres))]
 
     @staticmethod
     def statistics(blocks: Blocks, centres: np.ndarray) -> np.ndarray:
@@ -45,11 +53,9 @@ class KMeans:
 
     def update(self, centres: np.ndarray, statistics: np.ndarray, _earlier_costs: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next centres, the cost of the present ones, and whether those have settled. Empty centres stay."""
-        weights = statistics[..., :1]
         costs = statistics[..., 1].sum(axis=1)
-        means = np.divide(statistics[..., 2:], weights, out=centres.copy(), where=weights > 0)
-        moves = np.square(means - centres).sum(axis=2)
-        gains = (weights[..., 0] * moves).sum(axis=1)
+        means, moves = _means(centres, statistics)
+        gains = (statistics[..., 0] * moves).sum(axis=1)
         return means, costs, ~((moves.max(axis=1) > self.tolerance**2) | (gains > NEGLIGIBLE_GAIN * costs))
 
 
@@ -64,26 +70,28 @@ def nearest(blocks: Blocks, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return labels, least
 
 
-def _further_centre(blocks: Blocks, centres: np.ndarray) -> np.ndarray:
-    """Greedy k-means++: of the costliest point and a few drawn by cost, the one that lowers the cost most.
-
-    The draws depend on a point's place within its block alone, so other blocks in the batch change nothing.
-    """
-    distances = nearest(blocks, centres)[1]
-    costs = blocks.weights * distances
-    places = np.arange(len(distances)) - blocks.spread(blocks.starts)
-    draws = np.random.default_rng(centres.shape[1]).exponential(size=(blocks.sizes.max(), SEED_TRIALS))
-    trials = np.stack([blocks.best_points(costs), *(blocks.best_points(costs / draw[places]) for draw in draws.T)])
-    left = [blocks.total(blocks.weights * np.minimum(distances, blocks.squared_distances(trial))) for trial in trials]
-    return trials[np.argmin(left, axis=0), np.arange(len(blocks))]
-
-
-def summarise(blocks: Blocks, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Reduce each block to ``size`` centroids and their weights; surplus centroids have weight 0."""
-    seeds = [blocks.best_points(blocks.weights)]
-    distances = np.full(len(blocks.weights), np.inf)
-    while len(seeds) < size:
-        distances = np.minimum(distances, blocks.squared_distances(seeds[-1]))
-        seeds.append(blocks.best_points(blocks.weights * distances))
-    sums = KMeans.statistics(blocks, np.stack(seeds, axis=1)).reshape(len(blocks) * size, -1)
-    return sums[:, 2:] / np.where(sums[:, :1] > 0, sums[:, :1], 1.0), sums[:, 0]
+def _means(centres: np.ndarray, statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of each centre's points, and its squared distance from the centre."""
+    weights = statistics[..., :1]
+    means = np.divide(statistics[..., 2:], weights, out=centres.copy(), where=weights > 0)
+    return means, np.square(means - centres).sum(axis=-1)
+
+
+def _weighted_sums(blocks: Blocks, _: np.ndarray) -> np.ndarray:
+    return blocks.total(np.vstack([blocks.weights, blocks.points * blocks.weights]))
+
+
+def _own_points(blocks: Blocks, centres: np.ndarray) -> np.ndarray:
+    return blocks.points.T[blocks.starts[:, None] + np.minimum(np.arange(centres.shape[1]), blocks.sizes[:, None] - 1)]
+
+
+def _candidates(blocks: Blocks, centres: np.ndarray) -> np.ndarray:
+    """Per block, each behind its merit: the costliest point, and a few drawn with a chance in proportion to cost."""
+    costs = blocks.weights * nearest(blocks, centres)[1]
+    tie_break, *draws = blocks.draws(centres.shape[1], 1 + SEED_TRIALS)
+    merits = costs * (1 + TIE_BREAK * tie_break), *(costs / -np.log(draw) for draw in draws)
+    return np.stack([blocks.best_points(merit) for merit in merits], axis=1)
+
+
+def _better_candidates(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    return np.where(ours[:, :1] >= theirs[:, :1], ours, theirs)

@@ -6,7 +6,7 @@ point supports has weight 0.
 
 import numpy as np
 
-from celltrail.kernels.blocks import Blocks, converge
+from celltrail.kernels.blocks import Blocks, Points, Question, converge
 from celltrail.kernels.kmeans import KMeans, nearest
 
 NEGLIGIBLE_GAIN = 1e-3
@@ -20,10 +20,9 @@ class GaussianMixture:
         self.max_iterations = max_iterations
         self.variance_floor = variance_floor
 
-    def fit(self, blocks: Blocks) -> list[tuple[np.ndarray, np.ndarray]]:
-        [(centres, _)] = KMeans(self.sizes, self.max_iterations, self.variance_floor**0.5).fit(blocks)
-        memberships = nearest(blocks, centres)[0] == np.arange(self.sizes[0])[:, None]
-        return [converge(self, blocks, self._maximise(centres, _moments(blocks, centres, memberships)))]
+    def fit(self, points: Points) -> list[tuple[np.ndarray, np.ndarray]]:
+        [(centres, _)] = KMeans(self.sizes, self.max_iterations, self.variance_floor**0.5).fit(points)
+        return converge(self, points, [self._maximise(centres, Question(points, _cluster_moments, centres).ask())])
 
     @staticmethod
     def statistics(blocks: Blocks, models: np.ndarray) -> np.ndarray:
@@ -61,6 +60,10 @@ def _weighted_log_density(blocks: Blocks, component: np.ndarray) -> np.ndarray:
     return blocks.spread(scale) - (y * y / blocks.spread(yy) + across * across / blocks.spread(residual)) / 2
 
 
+def _cluster_moments(blocks: Blocks, centres: np.ndarray) -> np.ndarray:
+    return _moments(blocks, centres, nearest(blocks, centres)[0] == np.arange(centres.shape[1])[:, None])
+
+
 def _moments(blocks: Blocks, means: np.ndarray, memberships: np.ndarray) -> np.ndarray:
     """Moments are taken about the present means: about zero, a spread of metres would vanish in the rounding."""
     moments = []

@@ -1,62 +1,79 @@
 """Fits an iterative model to every key's points, for all keys at once.
 
 A key with at most ``block_points`` distinct points is one block. A single shuffle brings the block together, and its
-iterations run where it lands, beside those of thousands of other keys.
+fit runs where it lands, beside those of thousands of other keys.
 
-A larger key is hashed into many blocks that never meet. Each iteration is then a Spark job: blocks yield sufficient
-statistics, Spark adds them up per key, and the updated models go to a scratch table. Every point takes part in every
-iteration; only the starting models come from summaries of the blocks, which keeps the iterations few.
+A larger key is hashed into many cached blocks that never meet. The very same fit then steps from outside: each of its
+questions is one Spark job in which every block measures its own points, and only the combined measures come back. Seeds
+are drawn by a hash of the point itself, so the division into blocks changes nothing but the rounding of sums.
 """
 
 import logging
 import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.kernels.blocks import Blocks, as_lists
-from celltrail.kernels.kmeans import KMeans, summarise
+from celltrail.kernels.blocks import Blocks, Question, as_models
+from celltrail.kernels.kmeans import KMeans
 from celltrail.kernels.mixture import GaussianMixture
 from celltrail.operators.skew import join_by_key
 from celltrail.settings import Settings
-from celltrail.sources.scratch import materialise
+from celltrail.sources.scratch import materialise, release
 
 log = logging.getLogger(__name__)
 
 Method = KMeans | GaussianMixture
 
-MODEL_FIELDS = "size: int, score: double, parameters: array<array<double>>"
-SUMMARY_POINTS = 64
+MODELS = "array<struct<size: int, score: double, parameters: array<array<double>>>>"
+MEASURES = "question long, number long, shape array<long>, numbers array<double>"
 BLOCKS_PER_TASK = 8
+MEASURES_AT_ONCE = 4_096  # of blocks, in one task or in the calling process
 
 
 def fit_per_key(points: DataFrame, key: str, method: Method, min_points: int = 0) -> DataFrame:
     """Fit ``method`` to a stored table of a non-null ``key``, ``features`` that are distinct per key, and ``weight``.
 
     Returns one row per key whose total weight, ``n_points``, is at least ``min_points``. It has ``n_distinct``, and in
-    ``models`` a struct of ``size``, ``score`` and the ``parameters`` matrix for each of the method's sizes.
+    ``models`` a struct of ``size``, ``score`` and the ``parameters`` matrix for each of the method's sizes. A table
+    with a single key is always spread over the cores.
     """
-    block_points = Settings.of(points).block_points
+    settings, cores = Settings.of(points), points.sparkSession.sparkContext.defaultParallelism
     is_wanted = F.col("n_points") >= min_points
-    is_large = F.col("n_distinct") > block_points
     key_sizes = points.groupBy(key).agg(*_totals()).where(is_wanted)
-    n_distinct, n_large = key_sizes.agg(F.sum("n_distinct"), F.count_if(is_large)).first()
-    cores = points.sparkSession.sparkContext.defaultParallelism
+    n_keys, n_distinct, largest = key_sizes.agg(F.count("*"), F.sum("n_distinct"), F.max("n_distinct")).first()
+    block_points = settings.block_points
+    if n_keys == 1:
+        block_points = min(block_points, max(math.ceil(n_distinct / cores), 4 * max(method.sizes)))
     tasks = max(cores, math.ceil((n_distinct or 0) / (BLOCKS_PER_TASK * block_points)))
 
     def fit_in_one_block(rows: DataFrame) -> DataFrame:
         blocks = _pack(rows, [key], tasks).where(is_wanted)
         return blocks.select(key, "n_points", "n_distinct", _fit_blocks(method).alias("models"))
 
-    if not n_large:
+    if not n_keys or largest <= block_points:
         return fit_in_one_block(points)
-    large = materialise(key_sizes.where(is_large).withColumn("n_blocks", F.ceil(F.col("n_distinct") / block_points)))
+    n_blocks = F.ceil(F.col("n_distinct") / block_points)
+    large = materialise(key_sizes.withColumn("n_blocks", n_blocks).where("n_blocks > 1"))
     marked = join_by_key(points.select(key, "features", "weight"), large.select(key, "n_blocks"), [key], "left")
     scattered = marked.dropna(subset="n_blocks").withColumn("block", F.pmod(F.xxhash64("features"), "n_blocks"))
-    fitted = _fit_across_blocks(_pack(scattered, [key, "block"], tasks), large, n_large, key, method)
-    return fit_in_one_block(marked.where(F.col("n_blocks").isNull())).unionByName(fitted)
+
+    # The models of a turn's keys go to every task, so there are turns enough to keep them near broadcast_models.
+    turns = math.ceil(large.count() / settings.broadcast_models)
+    scattered = materialise(scattered) if turns > 1 else scattered
+    fitted = [fit_in_one_block(marked.where(F.col("n_blocks").isNull()))]
+    for turn in range(turns):
+        is_due = F.pmod(F.xxhash64(key), F.lit(turns)) == turn
+        keys = large.where(is_due).toArrow()
+        if len(keys):
+            fitted.append(_fit_across_blocks(scattered.where(is_due), keys, key, method))
+    release(scattered)
+    return reduce(DataFrame.unionByName, fitted)
 
 
 def _totals() -> list[Column]:
@@ -69,108 +86,73 @@ def _pack(points: DataFrame, block_key: list[str], tasks: int) -> DataFrame:
     return points.repartition(tasks, *block_key).groupBy(*block_key).agg(*_totals(), members.alias("points"))
 
 
-def _fit_across_blocks(blocks: DataFrame, keys: DataFrame, n_keys: int, key: str, method: Method) -> DataFrame:
-    """Improve the models of all large keys together, one pass over their blocks per iteration, until each settles.
-
-    The state has a row per key, whose models move from the list ``moving`` to the list ``settled``.
-    """
-    settings = Settings.of(blocks)
-    blocks = blocks.select(key, "block", "points").persist()
-    is_moving = F.size("moving") > 0
-    try:
-        summaries = materialise(_summarise_blocks(blocks, key, min(SUMMARY_POINTS, settings.block_points // 4)))
-        unscored = F.transform("models", lambda model: model.withField("score", F.lit(math.nan)))
-        starts = fit_per_key(summaries, key, method).select(
-            key, unscored.alias("moving"), F.slice("models", 1, 0).alias("settled")
-        )
-        state = materialise(keys.join(starts, key))
-        for iteration in range(method.max_iterations + 1):
-            live = state.where(is_moving)
-            if live.isEmpty():
-                break
-            log.info("Pass %d over the keys that span several blocks", iteration + 1)
-            sums = _add_statistics(_with_models(blocks, live, key, n_keys <= settings.broadcast_models), key, method)
-            step = _update_models(method, is_last=iteration == method.max_iterations)
-            stepped = live.join(sums, key).withColumn("step", step)
-            stepped = stepped.select(*keys.columns, "step.moving", F.concat("settled", "step.settled").alias("settled"))
-            state = materialise(stepped.unionByName(state.where(~is_moving)))
-    finally:
-        blocks.unpersist()
-    return state.select(key, "n_points", "n_distinct", F.sort_array("settled").alias("models"))
-
-
-def _with_models(blocks: DataFrame, state: DataFrame, key: str, is_small: bool) -> DataFrame:
-    """Bring each key's moving models to its blocks, which stay where they are."""
-    if is_small:
-        return blocks.join(F.broadcast(state.select(key, "moving")), key)
-    per_block = state.select(key, "moving", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"))
-    return blocks.join(per_block.hint("shuffle_hash"), [key, "block"])
-
-
 def _fit_blocks(method: Method) -> Column:
-    @F.arrow_udf(f"array<struct<{MODEL_FIELDS}>>")
+    @F.arrow_udf(MODELS)
     def fit(points: pa.Array) -> pa.Array:
-        matrices, scores = zip(*method.fit(Blocks.from_arrow(points)))
-        sizes = np.tile(np.int32(method.sizes), len(points))
-        parameters = as_lists(np.concatenate(matrices, axis=1).reshape(sizes.sum(), -1), sizes)
-        fields = {"size": sizes, "score": np.stack(scores, axis=1).ravel(), "parameters": parameters}
-        return as_lists(pa.StructArray.from_arrays(fields.values(), fields), np.full(len(points), len(method.sizes)))
+        return as_models(method.fit(Blocks.from_arrow(points)))
 
     # The mark keeps the optimiser from repeating the fit inside a later filter.
     return fit.asNondeterministic()("points")
 
 
-def _summarise_blocks(blocks: DataFrame, key: str, size: int) -> DataFrame:
-    """Up to ``size`` weighted centroids in place of each block."""
-
-    @F.arrow_udf("array<struct<features: array<double>, weight: double>>")
-    def summary(points: pa.Array) -> pa.Array:
-        centroids, weights = summarise(Blocks.from_arrow(points), size)
-        features = as_lists(centroids.ravel(), np.full(len(centroids), centroids.shape[1]))
-        members = pa.StructArray.from_arrays([features, weights], ["features", "weight"])
-        return as_lists(members, np.full(len(points), size))
-
-    centroids = blocks.select(key, F.inline(summary("points"))).where(F.col("weight") > 0)
-    return centroids.groupBy(key, "features").agg(F.sum("weight").alias("weight"))
-
-
-def _add_statistics(blocks: DataFrame, key: str, method: Method) -> DataFrame:
-    """Per key the ``statistics`` of its moving models over all its blocks, laid end to end."""
-
-    @F.arrow_udf("array<double>")
-    def statistics(points: pa.Array, moving: pa.Array) -> pa.Array:
-        rows = []
-        for row, models in enumerate(moving.to_pylist()):
-            block = Blocks.from_arrow(points.slice(row, 1))
-            rows.append(np.hstack([method.statistics(block, np.array([m["parameters"]])).ravel() for m in models]))
-        return pa.array(rows, pa.list_(pa.float64()))
-
-    return (
-        blocks.select(key, F.posexplode(statistics("points", "moving")).alias("slot", "value"))
-        .groupBy(key, "slot")
-        .agg(F.sum("value").alias("value"))
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "value")))["value"].alias("statistics"))
-    )
-
-
-def _update_models(method: Method, is_last: bool) -> Column:
-    """A model that settles keeps the parameters that were just scored, so its score needs no further pass."""
-
-    def step(models: list[dict], statistics: list[float]) -> dict[str, list[dict]]:
-        ends = np.cumsum([model["size"] for model in models])
-        outcome = {"moving": [], "settled": []}
-        for model, sums in zip(models, np.split(np.reshape(statistics, (1, ends[-1], -1)), ends[:-1], axis=1)):
-            [proposed], [score], [has_settled] = method.update(np.array([model["parameters"]]), sums, model["score"])
-            if has_settled or is_last:
-                outcome["settled"].append(model | {"score": score})
-            else:
-                outcome["moving"].append(model | {"score": score, "parameters": proposed.tolist()})
-        return outcome
-
-    @F.arrow_udf(f"moving array<struct<{MODEL_FIELDS}>>, settled array<struct<{MODEL_FIELDS}>>")
-    def update(moving: pa.Array, statistics: pa.Array) -> pa.Array:
-        steps = list(map(step, moving.to_pylist(), statistics.to_pylist()))
-        return pa.array(steps, pa.struct({"moving": moving.type, "settled": moving.type}))
-
-    return update("moving", "statistics")
+def _fit_across_blocks(points: DataFrame, keys: pa.Table, key: str, method: Method) -> DataFrame:
+    spark = points.sparkSession
+    numbers, n_blocks = np.arange(len(keys)), int(keys["n_blocks"].to_numpy().sum())
+    numbered = points.join(F.broadcast(spark.createDataFrame(pa.table({key: keys[key], "number": numbers}))), key)
+    tasks = max(min(n_blocks, spark.sparkContext.defaultParallelism), math.ceil(n_blocks / BLOCKS_PER_TASK))
+    blocks = _pack(numbered, ["number", "block"], tasks).select("number", "points").persist()
+    try:
+        models = as_models(method.fit(_Scattered(blocks, n_blocks, numbers, keys["n_distinct"].to_numpy())))
+    finally:
+        blocks.unpersist()
+    return materialise(spark.createDataFrame(keys.drop_columns("n_blocks").append_column("models", models)))
+
+
+@dataclass(frozen=True)
+class _Scattered:
+    """The points of the keys with some ``numbers``, which lie in the cached ``blocks``."""
+
+    blocks: DataFrame
+    n_blocks: int
+    numbers: np.ndarray
+    sizes: np.ndarray
+
+    def subset(self, chosen: np.ndarray) -> "_Scattered":
+        return replace(self, numbers=self.numbers[chosen], sizes=self.sizes[chosen])
+
+    def answer(self, questions: Sequence[Question]) -> list[np.ndarray]:
+        asked = [(own.measure, dict(zip(own.points.numbers.tolist(), own.models))) for own in questions]
+        combiners = [own.combine for own in questions]
+
+        def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = []
+                for row, number in enumerate(batch["number"].to_pylist()):
+                    block = Blocks.from_arrow(batch["points"].slice(row, 1))
+                    for question, (measure, models) in enumerate(asked):
+                        if number in models:
+                            rows.append(as_row(question, number, measure(block, models[number][None])[0]))
+                if rows:
+                    yield pa.RecordBatch.from_pylist(rows)
+
+        def as_row(question: int, number: int, values: np.ndarray) -> dict:
+            return {"question": question, "number": number, "shape": values.shape, "numbers": values.ravel()}
+
+        def combined(measures: pa.Table) -> dict[tuple[int, int], np.ndarray]:
+            totals = {}
+            for row in measures.to_pylist():
+                slot, values = (row["question"], row["number"]), np.reshape(row["numbers"], row["shape"])
+                totals[slot] = combiners[slot[0]](totals[slot], values) if slot in totals else values
+            return totals
+
+        def combine_group(measures: pa.Table) -> pa.Table:
+            return pa.Table.from_pylist([as_row(*slot, values) for slot, values in combined(measures).items()])
+
+        log.debug("A pass over %d blocks answers %d questions", self.n_blocks, len(questions))
+        measures, lanes = self.blocks.mapInArrow(measure_blocks, MEASURES), self.n_blocks
+        while lanes > 1 and min(self.n_blocks, lanes * len(self.numbers)) > MEASURES_AT_ONCE:
+            lanes = math.ceil(lanes / MEASURES_AT_ONCE)
+            dealt = measures.withColumn("lane", F.pmod(F.xxhash64("numbers"), F.lit(lanes)))
+            measures = dealt.groupBy("number", "lane").applyInArrow(combine_group, MEASURES)
+        totals = combined(measures.toArrow())
+        return [np.stack([totals[question, number] for number in own]) for question, (_, own) in enumerate(asked)]
