@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from celltrail.kernels.blocks import Blocks, converge
-from celltrail.kernels.kmeans import KMeans, summarise
+from celltrail.kernels.kmeans import KMeans
+from celltrail.kernels.neighbours import build_tree, home_leaves, nearest_leaves
 from celltrail.kernels.patches import first_connected
 from celltrail.kernels.tracks import keep_reachable
 from tests import brute_force
@@ -37,16 +38,17 @@ def test_every_block_gets_a_sound_fit_whatever_lies_beside_it(clouds):
 
 def test_a_centre_without_points_stays():
     cloud = Cloud(Counter({(0, 0): 1, (2, 0): 3}))
-    [centres], [cost] = converge(KMEANS, as_blocks(cloud), np.array([[[0.0, 1.0], [50.0, 50.0]]]))
+    [([centres], [cost])] = converge(KMEANS, as_blocks(cloud), [np.array([[[0.0, 1.0], [50.0, 50.0]]])])
     assert (centres.tolist(), cost) == ([[1.5, 0.0], [50.0, 50.0]], 3.0)
 
 
 @repeatable
 @given(weighted_clouds)
-def test_a_summary_keeps_weight_and_mean(cloud):
-    centroids, weights = summarise(as_blocks(cloud), 5)
-    assert weights.sum() == cloud.size
-    assert np.allclose(weights @ centroids, cloud.weights @ cloud.points)
+def test_the_order_of_a_block_s_points_changes_no_fit(cloud):
+    forwards = as_blocks(cloud)
+    backwards = Blocks(forwards.points[:, ::-1], forwards.weights[::-1], forwards.sizes)
+    for (centres, _), (same, _) in zip(KMEANS.fit(forwards), KMEANS.fit(backwards)):
+        assert np.allclose(np.unique(centres[0], axis=0), np.unique(same[0], axis=0))
 
 
 @repeatable
@@ -65,3 +67,11 @@ def test_tracks_are_cleaned_as_fix_by_fix(pieces):
     seconds, lat, lon = np.concatenate(tracks).T
     kept = keep_reachable(seconds * 10**6, lat * 1.0, lon * 1.0, np.array([len(track) for track in tracks]), 343.0)
     assert kept.tolist() == [verdict for track in tracks for verdict, _ in brute_force.clean_track(track)]
+
+
+def test_a_vector_visits_its_own_leaf_and_a_fixed_number_in_all():
+    vectors = np.unique(np.random.default_rng(1).integers(0, 3, (3_000, 8)), axis=0).astype(float)
+    tree = build_tree(vectors, leaf_size=8)
+    rows, leaves = nearest_leaves(tree, vectors, np.full(len(vectors), 3.0), most=4)
+    assert np.bincount(rows).tolist() == [4] * len(vectors)
+    assert np.count_nonzero(leaves == home_leaves(tree, vectors)[rows]) == len(vectors)
