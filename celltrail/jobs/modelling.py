@@ -14,9 +14,9 @@ from celltrail.learning.splits import labelled_examples
 from celltrail.plans import apps, devices
 from celltrail.plans.labels import agreed_labels
 from celltrail.plans.records import empty_as_null
-from celltrail.settings import overridden
+from celltrail.settings import Settings, overridden
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.scratch import materialise
+from celltrail.sources.scratch import frees_scratch, handed_out, materialise
 from celltrail.sources.storage import child, require_absent, saved
 from celltrail.sources.tables import read_as
 
@@ -28,6 +28,9 @@ class Trained(NamedTuple):
     report: DataFrame
     scores: DataFrame
 
+    def handed_out(self) -> "Trained":
+        return self._replace(scores=handed_out(self.scores))
+
 
 def _labels(spark: SparkSession, path: str) -> DataFrame:
     return agreed_labels(read_as(spark, path, "label_lines"))
@@ -38,10 +41,11 @@ def _app_terms(spark: SparkSession, path: str) -> DataFrame:
     return apps.only_active(apps.term_counts(uses)).select(SUBSCRIBER, "n_logs", "terms")
 
 
-def _routine_terms(spark: SparkSession, path: str) -> DataFrame:
-    return routines.routine_terms(empty_as_null(read_as(spark, path, "call_records")))
+def _routine_terms(spark: SparkSession, path: str, encoding: Encoding) -> DataFrame:
+    return routines.routine_terms(empty_as_null(read_as(spark, path, "call_records")), encoding)
 
 
+@frees_scratch
 def split_labelled(spark: SparkSession, input_path: str, labels_path: str, output_path: str) -> DataFrame:
     """Write the subset and fold of every active, labelled device."""
     require_absent(spark, output_path)
@@ -49,21 +53,24 @@ def split_labelled(spark: SparkSession, input_path: str, labels_path: str, outpu
     return saved(labelled_examples(active, _labels(spark, labels_path)), output_path)
 
 
+@frees_scratch
 def train_on_apps(
     spark: SparkSession, input_path: str, labels_path: str, output_path: str, families: Sequence[str] = FAMILIES
 ) -> Trained:
     """Tune model families on app usage, and store the best 'classifier' with a 'report' of all settings."""
     require_absent(spark, output_path)
-    return _train(_app_terms(spark, input_path), _labels(spark, labels_path), output_path, families)
+    return _train(_app_terms(spark, input_path), _labels(spark, labels_path), output_path, families).handed_out()
 
 
+@frees_scratch
 def train_on_routines(
     spark: SparkSession, input_path: str, labels_path: str, output_path: str, families: Sequence[str] = ("forest",)
 ) -> Trained:
     """Tune model families on clusters and weekly activity from call records, and store the best with a report."""
     require_absent(spark, output_path)
-    terms = _routine_terms(spark, input_path)
-    return _train(terms, _labels(spark, labels_path), output_path, families, routines.ENCODING)
+    encoding = routines.encoding(Settings.of(spark))
+    terms = _routine_terms(spark, input_path, encoding)
+    return _train(terms, _labels(spark, labels_path), output_path, families, encoding).handed_out()
 
 
 def _train(
@@ -80,6 +87,7 @@ def _train(
     return Trained(classifier.candidate, report, scores)
 
 
+@frees_scratch
 def predict(
     spark: SparkSession, input_path: str, model_path: str, output_path: str, labels_path: str | None = None
 ) -> DataFrame:
@@ -90,12 +98,31 @@ def predict(
     require_absent(spark, output_path)
     classifier = Classifier.load(spark, child(model_path, "classifier"))
     if classifier.encoding.hash_buckets is None:
-        terms = _routine_terms(spark, input_path)
+        terms = _routine_terms(spark, input_path, classifier.encoding)
     else:
         with overridden(spark, hash_buckets=classifier.encoding.hash_buckets):
             terms = _app_terms(spark, input_path)
-    if labels_path is None:
+    return saved(_predictions(classifier, terms, _labels(spark, labels_path) if labels_path else None), output_path)
+
+
+@frees_scratch
+def train_and_predict(
+    spark: SparkSession, input_path: str, labels_path: str, output_path: str, families: Sequence[str] = FAMILIES
+) -> DataFrame:
+    """Train on app usage, and write the stored classifier's 'predictions' for every active device beside it.
+
+    The logs are read once for both steps.
+    """
+    require_absent(spark, output_path)
+    terms, labels = materialise(_app_terms(spark, input_path)), materialise(_labels(spark, labels_path))
+    _train(terms, labels, output_path, families)
+    classifier = Classifier.load(spark, child(output_path, "classifier"))
+    return saved(_predictions(classifier, terms, labels), child(output_path, "predictions"))
+
+
+def _predictions(classifier: Classifier, terms: DataFrame, labels: DataFrame | None) -> DataFrame:
+    if labels is None:
         known = terms.withColumn("label", F.lit(None).cast("int"))
     else:
-        known = terms.join(_labels(spark, labels_path), SUBSCRIBER, "left")
-    return saved(classifier.score(known.withColumnRenamed("label", "known_label")).drop("terms"), output_path)
+        known = terms.join(labels, SUBSCRIBER, "left")
+    return classifier.score(known.withColumnRenamed("label", "known_label")).drop("terms")

@@ -4,41 +4,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.learning.encoding import Encoding
-from celltrail.plans.behaviour import cluster_features
+from celltrail.plans.behaviour import Profiles
 from celltrail.plans.mobility import is_home_time, is_work_time
+from celltrail.plans.places import main_places
 from celltrail.plans.records import trail
-from celltrail.plans.weekly import COUNT_COLUMNS, routine_stability, week_shapes
+from celltrail.plans.weekly import COUNT_COLUMNS, routine_stability, shapes_of
+from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
 
-FEATURES = (
+GEO_FEATURES = (
     "n_points",
-    "n_weeks",
     "number_geo_clusters",
     "geo_error_per_point",
-    "number_beh_clusters",
-    "beh_error_per_week",
-    "mean_similarity",
-    "work_time_share",
-    "workplace_share",
-    "workplace_contrast",
-    *(f"share_{name}" for name in COUNT_COLUMNS),
+    "first_place_share",
+    "second_place_share",
+    "main_places_apart",
 )
-ENCODING = Encoding(list(range(len(FEATURES))), [1.0] * len(FEATURES))
+BEHAVIOUR_FEATURES = ("n_weeks", "number_beh_clusters", "beh_error_per_week")
+WEEKLY_FEATURES = ("mean_similarity", *(f"share_{name}" for name in COUNT_COLUMNS))
+FEATURES = GEO_FEATURES + BEHAVIOUR_FEATURES + WEEKLY_FEATURES
+HOURLY_FEATURES = ("work_time_share", "workplace_share", "workplace_contrast")
 
 
-def routine_terms(records: DataFrame) -> DataFrame:
-    """Each subscriber's ``FEATURES`` as ``terms``, numbered in that order. None is negative, as Bayes needs."""
+def encoding(settings: Settings) -> Encoding:
+    """The ``FEATURES``, unweighted, and with the setting ``hourly_features`` the ``HOURLY_FEATURES`` after them."""
+    count = len(FEATURES) + settings.hourly_features * len(HOURLY_FEATURES)
+    return Encoding(list(range(count)), [1.0] * count)
+
+
+def routine_terms(records: DataFrame, wanted: Encoding) -> DataFrame:
+    """Each subscriber's features for an :func:`encoding`, as ``terms``. None is negative, as Bayes needs."""
+    profiles = Profiles.of(records)
     features = (
-        cluster_features(records)
-        .join(routine_stability(records).select(SUBSCRIBER, "mean_similarity"), SUBSCRIBER, "left")
-        .join(week_shapes(records), SUBSCRIBER, "left")
-        .join(_working_hours(records), SUBSCRIBER, "left")
+        profiles.cluster_features()
+        .join(main_places(profiles.points.where("weight > 0"), profiles.places), SUBSCRIBER, "left")
+        .join(routine_stability(profiles.weeks).select(SUBSCRIBER, "mean_similarity"), SUBSCRIBER, "left")
+        .join(shapes_of(profiles.weeks), SUBSCRIBER, "left")
         .withColumn("geo_error_per_point", F.try_divide("geo_cluster_error", "n_points"))
         .withColumn("beh_error_per_week", F.try_divide("beh_cluster_error", "n_weeks"))
         .withColumns({f"share_{name}": F.col("shares")[place] for place, name in enumerate(COUNT_COLUMNS)})
     )
-    values = F.array(*(F.col(name).cast("double") for name in FEATURES))
-    return features.select(SUBSCRIBER, F.map_from_arrays(F.lit(ENCODING.terms), values).alias("terms"))
+    if len(wanted.terms) > len(FEATURES):
+        features = features.join(_working_hours(records), SUBSCRIBER, "left")
+    values = F.array(*(F.col((FEATURES + HOURLY_FEATURES)[term]).cast("double") for term in wanted.terms))
+    return features.select(SUBSCRIBER, F.map_from_arrays(F.lit(wanted.terms), values).alias("terms"))
 
 
 def _working_hours(records: DataFrame) -> DataFrame:

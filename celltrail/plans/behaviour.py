@@ -1,13 +1,15 @@
 """Kinds of working week, within one subscriber and across all of them."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.functions.vectors import nearest_centre
 from celltrail.operators.clustering import assign_clusters, choose_clusters
 from celltrail.operators.neighbours import nearest_neighbours
-from celltrail.plans.places import geo_clusters
-from celltrail.plans.records import identified, with_coordinates
+from celltrail.plans import places, weekly
+from celltrail.plans.records import with_coordinates
 from celltrail.plans.weekly import ISO_WEEK_KEY, feature_vectors, unusual_weeks, week_shapes
 from celltrail.sources.schemas import SUBSCRIBER
 from celltrail.sources.scratch import materialise
@@ -40,7 +42,7 @@ def week_types(records: DataFrame) -> DataFrame:
 def segment_model(shapes: DataFrame) -> DataFrame:
     """One model over all subscribers' week shapes: a row with the chosen ``k``, its ``centres`` and all ``costs``.
 
-    The population is a single key, so beyond ``block_points`` shapes it is fitted by distributed iterations.
+    The population is a single key, which is fitted across tasks at any size.
     """
     points = shapes.groupBy(F.col("shares").alias("features")).agg(F.count("*").alias("weight"))
     return choose_clusters(materialise(points.withColumn("population", F.lit(0))), "population").drop("population")
@@ -61,11 +63,28 @@ def look_alikes(records: DataFrame, count: int = 5) -> DataFrame:
     return nearest_neighbours(materialise(week_shapes(records)), SUBSCRIBER, "shares", count)
 
 
+class Profiles(NamedTuple):
+    """Stored tables from two narrow scans of the records, from which all cluster and weekly features follow."""
+
+    points: DataFrame  # everyone's, those without weight included
+    places: DataFrame  # the geo clusters of the points with weight
+    weeks: DataFrame  # the counts of the calendar weeks
+
+    @classmethod
+    def of(cls, records: DataFrame) -> "Profiles":
+        points = places.everyones_points(with_coordinates(records))
+        points = materialise(points.select(SUBSCRIBER, "features", "weight"))
+        models = materialise(choose_clusters(points.where("weight > 0"), SUBSCRIBER))
+        return cls(points, models, materialise(weekly.calendar_weeks(records)))
+
+    def cluster_features(self) -> DataFrame:
+        geo = self.places.withColumnsRenamed(places.RESULT_NAMES).drop("costs", "centres")
+        weeks = _cluster_weeks(weekly.merged_vectors(self.weeks)).withColumnsRenamed(RESULT_NAMES)
+        features = "number_geo_clusters", "geo_cluster_error", "number_beh_clusters", "beh_cluster_error"
+        joined = self.points.select(SUBSCRIBER).distinct().join(geo, SUBSCRIBER, "left").join(weeks, SUBSCRIBER, "left")
+        return joined.fillna(0, ["n_points", "n_weeks"]).select(SUBSCRIBER, "n_points", "n_weeks", *features)
+
+
 def cluster_features(records: DataFrame) -> DataFrame:
     """The geo and behaviour cluster features side by side for every subscriber, null where there is nothing to fit."""
-    places = geo_clusters(with_coordinates(records)).drop("costs", "centres")
-    weeks = behaviour_clusters(records).drop("costs", "centres")
-    everyone = identified(records).select(SUBSCRIBER).distinct()
-    features = "number_geo_clusters", "geo_cluster_error", "number_beh_clusters", "beh_cluster_error"
-    joined = everyone.join(places, SUBSCRIBER, "left").join(weeks, SUBSCRIBER, "left")
-    return joined.fillna(0, ["n_points", "n_weeks"]).select(SUBSCRIBER, "n_points", "n_weeks", *features)
+    return Profiles.of(records).cluster_features()

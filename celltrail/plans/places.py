@@ -1,6 +1,6 @@
 """The places that each subscriber's activity clusters around. Distances are Euclidean, in degrees."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltrail.functions.geo import squared_degrees
@@ -12,6 +12,7 @@ from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
 from celltrail.sources.scratch import materialise
 
+POINT_COLUMNS = (SUBSCRIBER, "phone_price_category", "lat", "lon")
 RESULT_NAMES = {"k": "number_geo_clusters", "cost": "geo_cluster_error"}
 
 
@@ -21,14 +22,25 @@ def weighted_points(events: DataFrame) -> DataFrame:
     ``events`` have numeric coordinates. A missing one counts as 0.0, and ``n_defaulted`` says how often that happened.
     Phones of an unknown or the excluded price category are left out.
     """
-    kept = identified(events).where(F.col("phone_price_category") != Settings.of(events).excluded_price_category)
+    return everyones_points(events.where(_is_clustered(events)))
+
+
+def _is_clustered(events: DataFrame) -> Column:
+    return F.col("phone_price_category") != Settings.of(events).excluded_price_category
+
+
+def everyones_points(events: DataFrame) -> DataFrame:
+    """Like :func:`weighted_points`, but the records that it leaves out stay, without any weight."""
+    counts = _is_clustered(events)
+    defaulted = counts & (F.col("lat").isNull() | F.col("lon").isNull())
     lat, lon = (F.coalesce(name, F.lit(0.0)).alias(name) for name in ("lat", "lon"))
     return (
-        kept.select(SUBSCRIBER, lat, lon, (F.col("lat").isNull() | F.col("lon").isNull()).alias("defaulted"))
+        identified(events)
+        .select(SUBSCRIBER, lat, lon, counts.alias("counts"), defaulted.alias("defaulted"))
         .groupBy(SUBSCRIBER, "lat", "lon")
         .agg(
             F.array("lat", "lon").alias("features"),
-            F.count("*").alias("weight"),
+            F.count_if("counts").alias("weight"),
             F.count_if("defaulted").alias("n_defaulted"),
         )
     )
@@ -71,6 +83,26 @@ def assign_places(positions: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def main_places(points: DataFrame, models: DataFrame) -> DataFrame:
+    """The shares of each subscriber's records at their two busiest places, and the degrees between those places."""
+    busiest_first = F.sort_array(F.collect_list(F.struct("weight", "centre")), asc=False)
+    places = (
+        assign_clusters(points, models, SUBSCRIBER)
+        .groupBy(SUBSCRIBER, "centre")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(SUBSCRIBER)
+        .agg(busiest_first.alias("top"), F.sum("weight").alias("n"))
+    )
+    first, second = F.get("top", 0), F.get("top", 1)
+    apart = F.hypot(*(first["centre"][axis] - second["centre"][axis] for axis in (0, 1)))
+    return places.select(
+        SUBSCRIBER,
+        (first["weight"] / F.col("n")).alias("first_place_share"),
+        (second["weight"] / F.col("n")).alias("second_place_share"),
+        apart.alias("main_places_apart"),
+    )
+
+
 def top_places_elbow(positions: DataFrame) -> DataFrame:
     """A baseline without fitting: the cost around each subscriber's k most used positions, and the chosen k."""
     counts = cluster_counts(Settings.of(positions))

@@ -4,10 +4,12 @@ A week is keyed either by its ISO number alone, which merges the years, or with
 Windows by subscriber are safe here: after counting, the calendar limits a subscriber to 53 rows a year.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltrail.functions.parsing import is_incoming, is_outgoing
+from celltrail.functions.parsing import is_incoming, is_outgoing, parse_decimal
 from celltrail.functions.statistics import whole_share
 from celltrail.functions.times import WORKDAYS, iso_year, week_start
 from celltrail.functions.vectors import dot_product, total_of
@@ -15,6 +17,7 @@ from celltrail.plans.records import identified, workday_records
 from celltrail.settings import Settings
 from celltrail.sources.schemas import SUBSCRIBER
 
+EVENT_COLUMNS = (SUBSCRIBER, "network_service_direction", "event_start_date", "lat", "lon")
 IN_COLUMNS = tuple(f"{day}_in" for day in WORKDAYS)
 OUT_COLUMNS = tuple(f"{day}_out" for day in WORKDAYS)
 COUNT_COLUMNS = IN_COLUMNS + OUT_COLUMNS
@@ -28,11 +31,15 @@ FEATURE_COLUMNS = (*COUNT_COLUMNS, *TOTALS)
 ISO_WEEK_KEY = (SUBSCRIBER, "iso_year", "year_week")
 
 
-def workday_counts(records: DataFrame, *keys: Column | str) -> DataFrame:
-    """The ten ``COUNT_COLUMNS`` of the workday records per key, and ``n_records`` of any direction."""
+def iso_week_name() -> Column:
+    return F.format_string("%d-W%02d", "iso_year", "year_week")
+
+
+def workday_counts(records: DataFrame, *keys: Column | str, also: Sequence[Column] = ()) -> DataFrame:
+    """The ten ``COUNT_COLUMNS`` of the workday records per key, ``n_records`` of any direction, and ``also``."""
     events = workday_records(records).withColumns({"is_in": is_incoming(), "is_out": is_outgoing()})
     counts = (f"count_if(weekday = {day} AND is_{way}) AS `{day}_{way}`" for way in ("in", "out") for day in WORKDAYS)
-    return events.groupBy(*keys).agg(F.count("*").alias("n_records"), *map(F.expr, counts))
+    return events.groupBy(*keys).agg(F.count("*").alias("n_records"), *map(F.expr, counts), *also)
 
 
 def weekly_counts(records: DataFrame, *extra_keys: str, by_year: bool = False) -> DataFrame:
@@ -73,17 +80,42 @@ def feature_vectors(records: DataFrame, by_year: bool = False) -> DataFrame:
     return _as_vectors(_with_totals(weekly_counts(identified(records), by_year=by_year)))
 
 
-def week_shapes(records: DataFrame) -> DataFrame:
+def located_activity(records: DataFrame) -> DataFrame:
+    """The 18 ``FEATURE_COLUMNS`` of each subscriber and week number, with the mean position of its records."""
+    means = [F.avg(parse_decimal(name)).alias(f"mean_{name}") for name in ("lat", "lon")]
+    counts = workday_counts(identified(records), SUBSCRIBER, F.weekofyear("datetime").alias("year_week"), also=means)
+    features = (F.col(name).cast("int") for name in FEATURE_COLUMNS)
+    return _with_totals(counts).select(SUBSCRIBER, "year_week", *features, "mean_lat", "mean_lon")
+
+
+def calendar_weeks(records: DataFrame) -> DataFrame:
+    """The counts per subscriber and ``monday``, from which merged weeks, shapes and stability can all be derived."""
+    return workday_counts(identified(records), SUBSCRIBER, week_start("datetime").alias("monday"))
+
+
+def _added_up(weeks: DataFrame, *keys: Column | str) -> DataFrame:
+    return weeks.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in COUNT_COLUMNS))
+
+
+def merged_vectors(weeks: DataFrame) -> DataFrame:
+    """The ``features`` of calendar weeks, with equal week numbers of all years added up."""
+    return _as_vectors(_with_totals(_added_up(weeks, SUBSCRIBER, F.weekofyear("monday").alias("year_week"))))
+
+
+def shapes_of(counts: DataFrame) -> DataFrame:
     """The ``shares`` of each subscriber's incoming and outgoing events that fall on each workday; they add up to 1."""
-    counts = workday_counts(identified(records).where(is_incoming() | is_outgoing()), SUBSCRIBER)
-    shares = F.array(*(F.col(name) / F.col("n_records") for name in COUNT_COLUMNS))
-    return counts.select(SUBSCRIBER, shares.alias("shares"))
+    totals = _added_up(counts, SUBSCRIBER).withColumn("total", total_of(COUNT_COLUMNS)).where("total > 0")
+    return totals.select(SUBSCRIBER, F.array(*(F.col(name) / F.col("total") for name in COUNT_COLUMNS)).alias("shares"))
+
+
+def week_shapes(records: DataFrame) -> DataFrame:
+    """:func:`shapes_of` all of each subscriber's records."""
+    return shapes_of(workday_counts(identified(records).where(is_incoming() | is_outgoing()), SUBSCRIBER))
 
 
-def routine_stability(records: DataFrame) -> DataFrame:
-    """The mean and least cosine similarity of each subscriber's weeks to the week right before them."""
-    directed = identified(records).where(is_incoming() | is_outgoing())
-    weeks = workday_counts(directed, SUBSCRIBER, week_start("datetime").alias("monday")).select(
+def routine_stability(weeks: DataFrame) -> DataFrame:
+    """The mean and least cosine similarity of each subscriber's active calendar weeks to the week right before them."""
+    weeks = weeks.where(total_of(COUNT_COLUMNS) > 0).select(
         SUBSCRIBER, "monday", F.array(*COUNT_COLUMNS).cast("array<double>").alias("week")
     )
     in_order = Window.partitionBy(SUBSCRIBER).orderBy("monday")

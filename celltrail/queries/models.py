@@ -61,9 +61,7 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active device, labelled or not, scored by a naive Bayes model that is trained, stored and loaded again."""
     logs, labels = table_paths(data_dir, "app_logs", "label_lines")
-    model = scratch_path(spark)
-    modelling.train_on_apps(spark, logs, labels, model, ["bayes"])
-    return modelling.predict(spark, logs, model, scratch_path(spark), labels)
+    return modelling.train_and_predict(spark, logs, labels, scratch_path(spark), ["bayes"])
 
 
 def cluster_feature_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def iso_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_routine_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike each subscriber's consecutive working weeks are."""
-    return weekly.routine_stability(read_table(spark, data_dir, "call_records"))
+    return weekly.routine_stability(weekly.calendar_weeks(read_table(spark, data_dir, "call_records")))
 
 
 def unusual_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from celltrail.jobs import modelling
+from celltrail.learning import routines
 from celltrail.learning.splits import labelled_examples
 from celltrail.queries import clusters, models
-from celltrail.settings import overridden
+from celltrail.settings import Settings, overridden
+from celltrail.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, record, write_rows, write_tables
 
 LABELS = {f"device{number}": number % 2 for number in range(400)}
@@ -123,6 +125,22 @@ def test_a_classifier_of_routines_scores_call_records(spark, population, output,
     assert_same_rows(predicted.select("hash_number_a", "score"), trained.scores.select("hash_number_a", "score"))
 
 
+def test_routines_use_clusters_and_weekly_activity_and_the_hours_only_on_request(spark, tmp_path):
+    def terms(hour, **settings):
+        visits = zip((7, 7, 8, 14), (46.0, 46.0, 46.0, 47.0))
+        rows = [record("ann", datetime(2019, 1, day, hour), lat) for day, lat in visits]
+        records = read_table(spark, write_tables(tmp_path / str(hour), call_records=rows).folder, "call_records")
+        found = routines.routine_terms(records, routines.encoding(Settings(**settings))).first().terms
+        return {(routines.FEATURES + routines.HOURLY_FEATURES)[term]: value for term, value in found.items() if value}
+
+    places = {"first_place_share": 0.75, "second_place_share": 0.25, "main_places_apart": 1}
+    counts = {"n_points": 4, "number_geo_clusters": 6, "n_weeks": 2, "number_beh_clusters": 6}
+    expected = places | counts | {"mean_similarity": approx(2 / math.sqrt(5)), "share_1_in": 0.75, "share_2_in": 0.25}
+    assert terms(3) == expected and terms(10) == expected
+    hours = {"work_time_share": 1, "workplace_share": 0.75, "workplace_contrast": 0.75}
+    assert terms(11, hourly_features=True) == expected | hours
+
+
 def test_without_both_labels_all_scores_are_equal(spark, population, tmp_path):
     logs = [row.asDict() for row in spark.read.parquet(population.path("app_logs")).collect()]
     one_sided = write_tables(tmp_path, app_logs=logs, label_lines=label_lines(dict.fromkeys(LABELS, 1)))
@@ -139,6 +157,8 @@ def test_calibration_counts_the_test_rows_from_each_band_upwards(spark, populati
     assert sum(band.n_examples for band in bands) == len(tested)
     for band in bands:
         predicted = [row.label for row in tested if row.score >= band.min_score]
+        within = [row.label for row in tested if min(math.floor(row.score * 10), 9) / 10 == band.min_score]
+        assert (band.n_examples, band.positive_share) == (len(within), approx(np.mean(within)))
         assert band.precision == approx(np.mean(predicted))
         assert band.recall == approx(sum(predicted) / sum(row.label for row in tested))
 
