@@ -12,6 +12,8 @@ from celltrail.functions.parsing import fully_matches
 
 # A field is wholly quoted, with inner quotes and backslashes escaped by a backslash, or free of quotes and commas.
 FIELD = r'(?:"(?:[^"\\]++|\\["\\])*+"|[^",]*+)'
+# Any fields, read as leniently as Spark reads them, and then an opening quote that the line does not close.
+ENDS_INSIDE_QUOTES = r'(?s)(?:(?:"(?:[^"\\]++|\\.)*+"|(?!"))[^,]*+,)*+"(?:[^"\\]++|\\.)*+\\?'
 
 
 def split_line(line: ColumnOrName) -> Column:

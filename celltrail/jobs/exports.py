@@ -8,13 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltrail.plans import behaviour, movement, places
+from celltrail.plans import behaviour, movement, places, weekly
 from celltrail.plans.records import identified, with_coordinates, workday_extract
 from celltrail.settings import Settings
 from celltrail.sources.csv_files import read_call_records, read_csv, read_extract, write_csv
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.scratch import materialise
-from celltrail.sources.storage import child, is_finished, names_in, publish, require_absent, save_table
+from celltrail.sources.scratch import frees_scratch, handed_out
+from celltrail.sources.storage import child, files_digest, is_finished, names_in, publish, require_absent, save_table
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,7 @@ def extract_workdays(
     return read_extract(spark, output_path)
 
 
+@frees_scratch
 def validate_movement(spark: SparkSession, input_path: str, output_path: str, from_extract: bool = False) -> DataFrame:
     """Write each located record with the time and distance since the previous one, flagging moves that are too fast."""
     require_absent(spark, output_path)
@@ -41,31 +42,44 @@ def validate_movement(spark: SparkSession, input_path: str, output_path: str, fr
     return read_csv(spark, output_path, validated.schema)
 
 
+@frees_scratch
 def cluster_places(
-    spark: SparkSession, input_path: str, output_path: str, from_extract: bool = False, single_file: bool = True
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    temp_path: str | None = None,
+    from_extract: bool = False,
+    single_file: bool = True,
 ) -> DataFrame:
     """Write how many places each subscriber's activity clusters around, and the error of that clustering."""
     require_absent(spark, output_path)
-    events = read_extract(spark, input_path) if from_extract else with_coordinates(read_call_records(spark, input_path))
-    clusters = materialise(places.geo_clusters(events))
+    if from_extract:
+        events = read_extract(spark, input_path)
+    else:
+        events = with_coordinates(read_call_records(spark, input_path, places.POINT_COLUMNS))
+    clusters = handed_out(places.geo_clusters(events))
     write_csv(clusters.select(SUBSCRIBER, "number_geo_clusters", "geo_cluster_error"), output_path, single_file)
     return clusters
 
 
-def cluster_behaviour(spark: SparkSession, input_path: str, output_path: str, single_file: bool = True) -> DataFrame:
+@frees_scratch
+def cluster_behaviour(
+    spark: SparkSession, input_path: str, output_path: str, temp_path: str | None = None, single_file: bool = True
+) -> DataFrame:
     """Write how many kinds of working week each subscriber has, and the error of that clustering."""
     require_absent(spark, output_path)
-    clusters = materialise(behaviour.behaviour_clusters(read_call_records(spark, input_path)))
+    clusters = handed_out(behaviour.behaviour_clusters(read_call_records(spark, input_path, weekly.EVENT_COLUMNS)))
     write_csv(clusters.select(SUBSCRIBER, "number_beh_clusters", "beh_cluster_error"), output_path, single_file)
     return clusters
 
 
+@frees_scratch
 def build_workday_features(
     spark: SparkSession, input_path: str, output_path: str, temp_path: str | None = None
 ) -> DataFrame:
     """Run the workday extract, then movement validation and geo clusters over it, resuming after a stop.
 
-    Stages are kept under ``temp_path``, or beside the output. A later run with the same files and settings reuses the
+    Stages are kept under ``temp_path``, or beside the output. A later run with unchanged files and settings reuses the
     finished ones. The result appears under its name only when it is complete, and is never overwritten.
     """
     require_absent(spark, output_path)
@@ -87,8 +101,7 @@ def build_workday_features(
 
 
 def _run_name(spark: SparkSession, input_path: str, output_path: str) -> str:
-    files = sorted(read_call_records(spark, input_path).inputFiles())
-    digest = hashlib.sha256(repr((files, output_path, Settings.of(spark))).encode())
+    digest = hashlib.sha256(repr((files_digest(spark, input_path), output_path, Settings.of(spark))).encode())
     return f"workday-features-{digest.hexdigest()[:16]}"
 
 

@@ -1,10 +1,19 @@
 """Headered CSV: the raw call record exports, the workday extract and job results."""
 
+import csv
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from celltrail.functions.csv_lines import ENDS_INSIDE_QUOTES
+from celltrail.functions.parsing import fully_matches
+from celltrail.sources.schemas import EXTRACT_SCHEMA, RECORD_COLUMNS
+from celltrail.sources.storage import path_of_uri
 
-from celltrail.settings import Settings
-from celltrail.sources.schemas import EXTRACT_SCHEMA, RECORD_SCHEMA
+MAX_LAYOUTS = 256
 
 # The dialect of all CSV files: a header, backslash escapes, values kept with their padding.
 DIALECT = {
@@ -17,22 +26,63 @@ DIALECT = {
 }
 
 
-def read_call_records(spark: SparkSession, path: str) -> DataFrame:
-    """Raw records with all 21 columns as text, and empty text as null.
-
-    A file whose header names the columns in another order fails the job instead of being read into the wrong ones.
-    """
-    return read_csv(spark, path, RECORD_SCHEMA)
+def read_call_records(spark: SparkSession, path: str, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """The given columns of raw records, by default all 21, as text, and empty text as null."""
+    return read_csv(spark, path, StructType([StructField(name, StringType()) for name in columns]))
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """A written workday extract, with its coordinates, time and weekday typed again."""
-    return read_csv(spark, path, EXTRACT_SCHEMA)
+    return read_csv(spark, path, StructType.fromDDL(EXTRACT_SCHEMA))
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, each from the first field of that name, in any case, in each file's own header.
+
+    The files are first skimmed as plain text. Those with a line break inside quotes are then read by one task each, and
+    all others in pieces. A missing column and a quote that is never closed are errors, since either would lose data.
+    """
+    layouts = _skim(spark, path).groupBy("header", "spans_lines", "is_cut").agg(F.collect_list("file").alias("files"))
+    layouts = layouts.limit(MAX_LAYOUTS + 1).collect()
+    if len(layouts) > MAX_LAYOUTS:
+        raise ValueError(f"the files at {path} have over {MAX_LAYOUTS} different first lines; do they lack headers?")
+    parts = []
+    for header, spans_lines, is_cut, files in layouts:
+        if is_cut:
+            raise ValueError(f"{files[0]} has a quote that is never closed; ingest-files sets such lines aside")
+        reader = spark.read.schema(_fields_under(header, schema, files[0])).options(**DIALECT)
+        if spans_lines:
+            reader = reader.options(multiLine=True, unescapedQuoteHandling="RAISE_ERROR")
+        parts.append(reader.csv(path if len(layouts) == 1 else list(map(path_of_uri, files))).select(*schema.names))
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
+
+
+def _skim(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` with its ``header``, whether a record ``spans_lines``, and whether it ``is_cut`` inside quotes."""
+    line = F.col("value")
+    has_quotes = line.contains('"')
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.when((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != ""), line).alias("early_line"),
+        (has_quotes & fully_matches(line, ENDS_INSIDE_QUOTES)).alias("ends_open"),
+        F.when(has_quotes, F.regexp_count(F.regexp_replace(line, r"\\.", ""), F.lit('"'))).alias("quotes"),
+    )
+    spans_lines = F.bool_or("ends_open")
+    return lines.groupBy("file").agg(
+        F.first("early_line", ignorenulls=True).alias("header"),
+        spans_lines.alias("spans_lines"),
+        (spans_lines & (F.sum("quotes") % 2 == 1)).alias("is_cut"),
+    )
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    multiline = Settings.of(spark).csv_multiline
-    return spark.read.schema(schema).options(**DIALECT, enforceSchema=False, multiLine=multiline).csv(path)
+def _fields_under(header: str | None, schema: StructType, file: str) -> StructType:
+    """A field for each name in a header line; those that are not wanted get names that nothing selects."""
+    wanted = {field.name: field for field in schema}
+    names = next(csv.reader([header.lower()], escapechar="\\")) if header else schema.names
+    fields = [wanted.pop(name, StructField(f"_unused_{place}", StringType())) for place, name in enumerate(names)]
+    if wanted:
+        raise ValueError(f"the header of {file} lacks {', '.join(wanted)}")
+    return StructType(fields)
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
