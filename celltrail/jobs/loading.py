@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.plans import ingest, labels, subscribers
-from celltrail.sources.commits import PartitionedTable
+from celltrail.sources.daily import DailyTable
 from celltrail.sources.schemas import TYPED_SCHEMA
-from celltrail.sources.scratch import temporary_scratch
+from celltrail.sources.scratch import frees_scratch
 from celltrail.sources.storage import child, require_absent, save_table, saved
 from celltrail.sources.tables import read_as
 from celltrail.sources.text_files import read_lines
 
 
+@frees_scratch
 def number_lines(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Store delivered text files as a table of numbered lines, which serves as call files or as label lines."""
     require_absent(spark, output_path)
-    with temporary_scratch(spark):
-        return saved(read_lines(spark, input_path), output_path)
+    return saved(read_lines(spark, input_path), output_path)
 
 
 def audit_call_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -25,12 +25,14 @@ def audit_call_files(spark: SparkSession, input_path: str, output_path: str) ->
     return saved(ingest.audit_files(read_as(spark, input_path, "call_files")), output_path)
 
 
+@frees_scratch
 def ingest_call_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Parse delivered lines into the table 'records', and put the unreadable ones into 'quarantine'."""
+    """Parse delivered lines into the table 'status=parsed', and put the unreadable ones into 'status=quarantined'."""
     require_absent(spark, output_path)
-    records, unreadable = ingest.parse_lines(read_as(spark, input_path, "call_files"))
-    save_table(unreadable, child(output_path, "quarantine"))
-    return saved(records, child(output_path, "records"))
+    status = F.when(F.isnull("n_fields"), "quarantined").otherwise("parsed")
+    parsed = ingest.parse_lines(read_as(spark, input_path, "call_files")).withColumn("status", status)
+    parsed.write.partitionBy("status").parquet(output_path)
+    return spark.read.schema(parsed.schema).parquet(output_path).where("status = 'parsed'").drop("line", "status")
 
 
 def validate_records(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -54,13 +56,13 @@ def validate_records(spark: SparkSession, input_path: str, output_path: str) ->
 def load_typed_records(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Store raw records under their declared types, by day. A later load replaces the days it holds."""
     typed = ingest.typed_records(read_as(spark, input_path, "call_records"))
-    typed_table(spark, output_path).replace_partitions(typed)
+    typed_table(spark, output_path).load(typed)
     return typed_table(spark, output_path).read()
 
 
-def typed_table(spark: SparkSession, path: str) -> PartitionedTable:
+def typed_table(spark: SparkSession, path: str) -> DailyTable:
     """The table that :func:`load_typed_records` maintains. Filters on ``event_date`` skip the other days' files."""
-    return PartitionedTable(spark, path, TYPED_SCHEMA, "event_date")
+    return DailyTable(spark, path, TYPED_SCHEMA, "event_date")
 
 
 def load_labels(spark: SparkSession, input_path: str, records_path: str, output_path: str) -> DataFrame:
@@ -73,6 +75,7 @@ def load_labels(spark: SparkSession, input_path: str, records_path: str, output_
     return saved(coverage, child(output_path, "coverage"))
 
 
+@frees_scratch
 def extract_histories(spark: SparkSession, input_path: str, labels_path: str, output_path: str) -> DataFrame:
     """Write all records of the subscribers labelled 1, sorted by subscriber and time.
 

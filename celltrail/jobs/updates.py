@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from celltrail.functions.times import WORKDAYS
 from celltrail.operators.skew import join_by_key
 from celltrail.plans import areas, places, weekly
-from celltrail.plans.deliveries import Delivery, deliveries_in, first_arrivals, rows_of_any, stored_by_delivery
+from celltrail.plans.deliveries import (
+    Delivery,
+    deliveries_in,
+    event_week,
+    first_arrivals,
+    rows_of_any,
+    stored_by_delivery,
+)
 from celltrail.plans.records import empty_as_null, identified, with_coordinates, with_record_id
 from celltrail.settings import Settings
 from celltrail.sources.commits import CommitLog, MergedTable, newest_per_key
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.scratch import materialise
+from celltrail.sources.scratch import frees_scratch, materialise, release
 from celltrail.sources.storage import child
 from celltrail.sources.tables import read_as
 
@@ -30,18 +37,24 @@ def _pending_deliveries(late: DataFrame, table: CommitLog) -> list[Delivery]:
     return [delivery for delivery in deliveries_in(late) if delivery.name not in applied]
 
 
+def merged_records_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table that :func:`merge_late_records` maintains, divided by the week of the event."""
+    return MergedTable(spark, path, part=event_week())
+
+
+@frees_scratch
 def merge_late_records(spark: SparkSession, records_path: str, late_path: str, output_path: str) -> DataFrame:
     """Add each delivery's new records to the stored ones, skipping re-sent records. Returns a row per delivery.
 
-    The table has the raw columns, each late record's ``delivered_at``, and a ``record_id``. It is compared with all
-    pending deliveries in one pass, and these are then committed one by one.
+    The table has the raw columns, each late record's ``delivered_at``, and a ``record_id``. The weeks that the
+    pending deliveries touch are compared with all of them in one pass, and these are then committed one by one.
     """
-    table = CommitLog(spark, output_path)
+    table = merged_records_table(spark, output_path)
     late = read_as(spark, late_path, "late_records")
     table.append_once(BASE, with_record_id(_undelivered(read_as(spark, records_path, "call_records"))))
     pending = _pending_deliveries(late, table)
     if pending:
-        new = stored_by_delivery(first_arrivals(rows_of_any(pending, late), table.read()))
+        new = stored_by_delivery(first_arrivals(rows_of_any(pending, late), table))
         for delivery in pending:
             table.append(delivery.name, delivery.rows_of(new))
     return _merge_report(late, table.read())
@@ -83,9 +96,10 @@ def _stored_weeks(counts: DataFrame) -> DataFrame:
 
 def weekly_activity_table(spark: SparkSession, path: str) -> MergedTable:
     """The table that :func:`upsert_weekly_activity` maintains."""
-    return MergedTable(spark, path, _add_weeks)
+    return MergedTable(spark, path, _add_weeks, weekly.iso_week_name())
 
 
+@frees_scratch
 def upsert_weekly_activity(spark: SparkSession, records_path: str, late_path: str, output_path: str) -> DataFrame:
     """Add each delivery's counts to the stored weekly activity, once, without recounting history."""
     table = weekly_activity_table(spark, output_path)
@@ -105,15 +119,15 @@ def geo_clusters_table(spark: SparkSession, path: str) -> MergedTable:
     return MergedTable(spark, path, partial(newest_per_key, keys=[SUBSCRIBER], version="n_late"))
 
 
+@frees_scratch
 def refresh_geo_clusters(spark: SparkSession, records_path: str, late_path: str, output_path: str) -> DataFrame:
     """Refit the stored geo clusters of just those subscribers who got new points.
 
     ``late_path`` holds all late records so far. Each stored row says in ``n_late`` how many of them it was fitted to,
     so a subscriber is refitted exactly when that number has grown.
     """
-    needed = SUBSCRIBER, "phone_price_category", "lat", "lon"
-    records = empty_as_null(read_as(spark, records_path, "call_records").select(*needed))
-    late = empty_as_null(read_as(spark, late_path, "late_records").select(*needed))
+    records = empty_as_null(read_as(spark, records_path, "call_records").select(*places.POINT_COLUMNS))
+    late = empty_as_null(read_as(spark, late_path, "late_records").select(*places.POINT_COLUMNS))
     table = geo_clusters_table(spark, output_path)
     if BASE not in table:
         table.append(BASE, places.geo_clusters(with_coordinates(records)).withColumn("n_late", F.lit(0).cast("bigint")))
@@ -126,6 +140,7 @@ def refresh_geo_clusters(spark: SparkSession, records_path: str, late_path: str,
     return table.read()
 
 
+@frees_scratch
 def refit_area_centres(spark: SparkSession, input_path: str, areas_path: str, output_path: str) -> DataFrame:
     """Move the area centres to the mean of their traffic until they settle, and store the final 'centres'.
 
@@ -158,7 +173,8 @@ def _settle_centres(positions: DataFrame, start: DataFrame, progress: CommitLog)
         moved = areas.move_to_means(positions, centres)
         done += 1
         # Centres that are sent to every task anyway need no table between two iterations.
-        centres = spark.createDataFrame(moved.toArrow()) if are_few else materialise(moved)
+        before, centres = centres, spark.createDataFrame(moved.toArrow()) if are_few else materialise(moved)
+        release(before)
         if done % settings.store_every == 0:
             progress.append(str(done), centres.coalesce(1) if are_few else centres)
     return centres, done

@@ -7,11 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrail.functions.times import date_of
+from celltrail.functions.parsing import parse_event_time
+from celltrail.functions.times import date_of, week_start
+from celltrail.operators.skew import not_among
 from celltrail.plans.records import with_record_id, with_time
+from celltrail.sources.commits import MergedTable, parts_in
 from celltrail.sources.schemas import RECORD_COLUMNS, SUBSCRIBER
 from celltrail.sources.scratch import materialise
 
+MAX_DELIVERIES = 10_000
+
 
 class Delivery(NamedTuple):
     """The arrival time is kept as text, because a Python datetime would be read in the session's zone."""
@@ -33,7 +38,10 @@ class Delivery(NamedTuple):
 def deliveries_in(late: DataFrame) -> list[Delivery]:
     """The deliveries in time order. Their number follows the delivery schedule, not the size of the data."""
     arrivals = late.select("delivered_at").distinct().select(F.col("delivered_at").cast("string"))
-    return sorted(Delivery(arrival) for (arrival,) in arrivals.collect())
+    deliveries = sorted(Delivery(arrival) for (arrival,) in arrivals.take(MAX_DELIVERIES + 1))
+    if len(deliveries) > MAX_DELIVERIES:
+        raise ValueError(f"over {MAX_DELIVERIES} deliveries at once; all rows of one must share their delivered_at")
+    return deliveries
 
 
 def rows_of_any(deliveries: Sequence[Delivery], late: DataFrame) -> DataFrame:
@@ -45,19 +53,26 @@ def stored_by_delivery(rows: DataFrame) -> DataFrame:
     return materialise(rows.sortWithinPartitions("delivered_at"))
 
 
-def first_arrivals(late: DataFrame, stored: DataFrame | None) -> DataFrame:
+def event_week() -> Column:
+    """The week of a raw record's event, by which stored records are divided. All copies of a record share it."""
+    return week_start(parse_event_time())
+
+
+def first_arrivals(late: DataFrame, stored: MergedTable) -> DataFrame:
     """Each record that is not stored yet, once, with its ``record_id`` and its earliest delivery.
 
-    The late records are shuffled once. Of the stored ones only ``record_id`` is read, and of its copies one is kept.
+    Of the stored records only ``record_id`` is read, and only in the weeks that the late ones fall into.
     """
     distinct = (
         with_record_id(late)
         .groupBy("record_id")
         .agg(F.min("delivered_at").alias("delivered_at"), F.first(F.struct(*RECORD_COLUMNS)).alias("record"))
+        .select("record.*", "delivered_at", "record_id")
     )
-    if stored is not None:
-        distinct = distinct.join(stored.select("record_id").distinct(), "record_id", "left_anti")
-    return distinct.select("record.*", "delivered_at", "record_id")
+    if stored.last() is None:
+        return distinct
+    distinct = materialise(distinct)
+    return not_among(distinct, stored.read(parts_in(distinct, event_week())), "record_id")
 
 
 def lateness(late: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """From delivered lines to checked and typed records."""
 
-from pyspark.sql import DataFrame
+import string
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.functions.columns import with_evaluated
@@ -24,17 +27,37 @@ PARSERS = {
 }
 
 
-def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records in the readable lines, and the unreadable lines. Each file's header and empty lines are skipped.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The record in each readable line, and the ``line`` itself where it is not. Headers and empty lines are skipped.
 
     Fields are taken by position: missing ones are null and surplus ones dropped, while ``n_fields`` counts them all.
     """
     split = with_evaluated(_without_headers(lines).where(F.col("line") != ""), fields=split_line("line"))
     values = (F.expr(f"nullif(get(fields, {place}), '') AS {name}") for place, name in enumerate(RECORD_COLUMNS))
-    return (
-        split.where(F.col("fields").isNotNull()).select(*LINE_KEY, F.size("fields").alias("n_fields"), *values),
-        split.where(F.col("fields").isNull()).select(*LINE_KEY, "line"),
-    )
+    return split.select(*LINE_KEY, F.array_size("fields").alias("n_fields"), *values, _unreadable_line())
+
+
+def _unreadable_line() -> Column:
+    return F.when(F.isnull("fields"), F.col("line")).alias("line")
+
+
+def header_layouts(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add to each file's ``header`` the ``places`` of some columns, or the ``refusal`` if it does not name them all."""
+    names = split_line(F.translate("header", string.ascii_uppercase, string.ascii_lowercase))
+    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns))
+    missing = F.array_join(F.array_except(F.lit(list(columns)), "names"), ", ")
+    refusal = F.when(F.isnull("names"), "unreadable header").when(missing != "", F.concat(F.lit("lacks "), missing))
+    return with_evaluated(headers, names=names).withColumns({"places": places, "refusal": refusal}).drop("names")
+
+
+def parse_by_name(lines: DataFrame, layouts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named columns of each line of the files that are not refused, and the ``line`` itself where it is unreadable.
+
+    ``layouts`` is a stored table of :func:`header_layouts`. A header comes out as a record without a valid time.
+    """
+    placed = lines.join(layouts.where(F.isnull("refusal")).select("file_name", "places"), "file_name")
+    values = (F.expr(f"nullif(get(fields, places[{number}]), '') AS {name}") for number, name in enumerate(columns))
+    return with_evaluated(placed, fields=split_line("line")).select("file_name", *values, _unreadable_line())
 
 
 def _without_headers(lines: DataFrame) -> DataFrame:

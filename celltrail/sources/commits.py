@@ -7,20 +7,20 @@ which keeps earlier results readable during an update. A table has one writer at
 
 import logging
 import re
-from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from celltrail.settings import Settings
-from celltrail.sources.storage import child, is_finished, names_in, save_table
+from celltrail.sources.storage import child, is_finished, locate, names_in, save_table
 
 log = logging.getLogger(__name__)
 
-SNAPSHOT = "snapshot"
+FOLD = "fold-since-"
+NO_PART = "none"
 _FOLDER_NAME = re.compile(r"commit=(\d+)-(.+)")
 
 
@@ -36,29 +36,39 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._known: list[Commit] = []
+        self._finished: set[Commit] = set()
 
-    def _attempts(self) -> list[Commit]:
-        matches = map(_FOLDER_NAME.fullmatch, names_in(self.spark, self.path))
+    def _listed(self, pattern: str) -> list[Commit]:
+        matches = map(_FOLDER_NAME.fullmatch, names_in(self.spark, self.path, pattern))
         return sorted(Commit(int(match[1]), match[2], child(self.path, match[0])) for match in matches if match)
 
-    def _newest_first(self) -> Iterator[Commit]:
-        return (commit for commit in reversed(self._attempts()) if is_finished(self.spark, commit.path))
+    def _attempts(self) -> list[Commit]:
+        """Numbers are consecutive, so after the first listing only the next one has to be asked for."""
+        self._known = self._known or self._listed("*")
+        while self._known and (newer := self._listed(f"commit={self._known[-1].number + 1:06d}-*")):
+            self._known += newer
+        return self._known
 
     def commits(self) -> list[Commit]:
-        """The finished commits, oldest first."""
-        return sorted(self._newest_first())
+        """The finished commits, oldest first. One that was found finished is not looked into again."""
+        commits = [own for own in self._attempts() if own in self._finished or is_finished(self.spark, own.path)]
+        self._finished = set(commits)
+        return commits
 
     def last(self) -> Commit | None:
         """The newest finished commit, if there is one."""
-        return next(self._newest_first(), None)
+        return max(self.commits(), default=None)
 
     def __contains__(self, name: str) -> bool:
-        return any(commit.name == name and is_finished(self.spark, commit.path) for commit in self._attempts())
+        return any(commit.name == name for commit in self.commits())
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Commit:
         number = max((commit.number for commit in self._attempts()), default=0) + 1
-        save_table(rows, child(self.path, f"commit={number:06d}-{name}"), partition_by)
+        commit = Commit(number, name, child(self.path, f"commit={number:06d}-{name}"))
+        save_table(rows, commit.path, partition_by)
         log.info("Committed %s to %s", name, self.path)
+        return commit
 
     def append_once(self, name: str, rows: DataFrame) -> None:
         """Commit the rows unless a commit of that name is finished already."""
@@ -66,77 +76,106 @@ class CommitLog:
             self.append(name, rows)
 
     def read(self) -> DataFrame:
-        return self._read(self.commits())
+        return self._read([commit.path for commit in self.commits()])
 
     def read_last(self) -> DataFrame:
         """The newest commit alone, for tables in which every commit is a full version."""
-        return self._read(list(islice(self._newest_first(), 1)))
+        return self._read([commit.path for commit in self.commits()[-1:]])
 
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             raise FileNotFoundError(f"{self.path} holds no finished commit")
-        return self.spark.read.parquet(*(commit.path for commit in commits))
+        return self.spark.read.parquet(*folders)
 
 
-class MergedTable(CommitLog):
-    """A keyed table whose commits hold changes, so that an update costs as much as the change and not the table.
+def _part_name(part: Column) -> Column:
+    return F.coalesce(part.cast("string"), F.lit(NO_PART)).alias("part")
 
-    ``merge`` folds any rows of the table's own schema into their current form, for instance by adding up counts or by
-    keeping the newest row of each key. Reading merges the last snapshot with the commits after it, and a new snapshot
-    is written whenever there are ``compact_after`` of those.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]) -> None:
-        super().__init__(spark, path)
-        self.merge = merge
-
-    def _current(self) -> list[Commit]:
-        """The last snapshot and the commits after it."""
-        current = []
-        for commit in self._newest_first():
-            current.append(commit)
-            if commit.name == SNAPSHOT:
-                break
-        return current
-
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Commit changes that are merged among themselves."""
-        super().append(name, rows, partition_by)
-        if len(self._current()) > Settings.of(self.spark).compact_after:
-            self.compact()
+def parts_in(rows: DataFrame, part: Column) -> list[str]:
+    """The parts that some rows fall into. They are weeks or buckets, so their number does not follow the data."""
+    return [name for (name,) in rows.select(_part_name(part)).distinct().collect()]
 
-    def compact(self) -> None:
-        """Write the current rows as one plain Parquet folder."""
-        if len(self._current()) > 1:
-            super().append(SNAPSHOT, self.read())
 
-    def read(self) -> DataFrame:
-        current = self._current()
-        return self.merge(self._read(current)) if len(current) > 1 else self._read(current)
+class MergedTable(CommitLog):
+    """A table whose commits hold changes, so that an update costs as much as the change and not the table.
 
+    ``merge`` folds any rows of the table's own schema into their current form, for instance by adding up counts or by
+    keeping the newest row of each key; without it rows just accumulate. ``part`` divides the rows, for instance by
+    week, such that rows which merge share a part. A commit has a piece for each part that it touches.
 
-class PartitionedTable(CommitLog):
-    """A table divided by one column, in which a commit replaces the partitions that it holds and keeps the others."""
+    Once a part has more than ``compact_after`` pieces, its newest are folded into one. An older piece joins them only
+    if it is no larger than they are together, so a row is rewritten logarithmically often, and other parts never are.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_column: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        part: Column | None = None,
+    ) -> None:
         super().__init__(spark, path)
-        self.schema = StructType.fromDDL(schema)
-        self.partition_column = partition_column
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        self.append("load", rows, [self.partition_column])
-
-    def read(self) -> DataFrame:
-        newest = {
-            name: child(commit.path, name)
-            for commit in self.commits()
-            for name in names_in(self.spark, commit.path)
-            if name.startswith(f"{self.partition_column}=")
-        }
-        if not newest:
-            return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*newest.values()).select(*self.schema.names)
+        self.merge = merge or (lambda rows: rows)
+        self.part = _part_name(F.lit(None) if part is None else part)
+        self._parts: dict[Commit, list[str]] = {}
+
+    def _parts_of(self, commit: Commit) -> list[str]:
+        if not self._parts.get(commit):
+            names = names_in(self.spark, commit.path)
+            self._parts[commit] = [name.removeprefix("part=") for name in names if name.startswith("part=")]
+        return self._parts[commit]
+
+    def _pieces(self) -> dict[str, list[Commit]]:
+        """For each part, the commits that hold its current pieces, oldest first."""
+        pieces = defaultdict(list)
+        for commit in self.commits():
+            since = int(commit.name.removeprefix(FOLD)) if commit.name.startswith(FOLD) else commit.number
+            for part in self._parts_of(commit):
+                pieces[part] = [*(older for older in pieces[part] if older.number < since), commit]
+        return pieces
+
+    def _write(self, name: str, rows: DataFrame) -> Commit:
+        commit = super().append(name, rows.withColumn("part", self.part), ["part"])
+        if not self._parts_of(commit):
+            rows.limit(0).write.parquet(_piece(commit, NO_PART))  # keeps the schema readable
+        return commit
+
+    def append(self, name: str, rows: DataFrame) -> Commit:
+        """Commit changes that are merged among themselves."""
+        commit, pieces = self._write(name, rows), self._pieces()
+        most, folds = Settings.of(self.spark).compact_after, defaultdict(list)
+        for part in self._parts_of(commit):
+            if len(pieces[part]) > most:
+                newest = self._worth_folding(part, pieces[part])
+                folds[newest[0].number] += [_piece(older, part) for older in newest]
+        for since, folders in folds.items():
+            self._write(f"{FOLD}{since}", self.merge(self._read(folders)))
+        return commit
+
+    def _worth_folding(self, part: str, commits: list[Commit]) -> list[Commit]:
+        located = (locate(self.spark, _piece(commit, part)) for commit in commits)
+        sizes = [files.getContentSummary(folder).getLength() for files, folder in located]
+        outweighed = (first for first in range(len(sizes) - 2) if sizes[first] <= sum(sizes[first + 1 :]))
+        return commits[next(outweighed, -2) :]
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows of the given parts, by default of all. No other part's files are opened."""
+        pieces = [(commit, part) for part, commits in self._pieces().items() for commit in commits]
+        wanted = [(commit, part) for commit, part in pieces if parts is None or part in parts]
+        if not wanted:
+            return self._read([_piece(*piece) for piece in pieces[:1]]).limit(0)
+        rows = self._read([_piece(*piece) for piece in wanted])
+        return self.merge(rows) if len(wanted) > len({part for _, part in wanted}) else rows
+
+    def superseded(self) -> list[str]:
+        """The folders that folds have replaced. They may be removed once no reader that began earlier is running."""
+        pieces = self._pieces()
+        return [_piece(own, part) for own in self.commits() for part in self._parts_of(own) if own not in pieces[part]]
+
+
+def _piece(commit: Commit, part: str) -> str:
+    return child(commit.path, f"part={part}")
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -1,18 +1,21 @@
 """Live tables whose content does not depend on the order of the stream or on how it is cut into batches."""
 
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celltrail.functions.times import week_start
 from celltrail.functions.vectors import total_of
-from celltrail.operators.sessions import merge_sessions, sessionise
+from celltrail.operators.sessions import START, merge_sessions, sessionise
+from celltrail.operators.skew import not_among
 from celltrail.plans import areas
 from celltrail.plans.records import identified, trail
-from celltrail.plans.weekly import COUNT_COLUMNS, ISO_WEEK_KEY, weekly_counts
+from celltrail.plans.weekly import COUNT_COLUMNS, ISO_WEEK_KEY, iso_week_name, weekly_counts
 from celltrail.settings import Settings
-from celltrail.sources.commits import MergedTable, newest_per_key
+from celltrail.sources.commits import MergedTable, newest_per_key, parts_in
 from celltrail.sources.schemas import SUBSCRIBER
+from celltrail.sources.scratch import materialise
 from celltrail.sources.tables import read_as
 from celltrail.streaming.base import StreamJob, batch_name
 
@@ -23,9 +26,13 @@ class _Upserts(StreamJob):
     keys: tuple[str, ...]
     output_mode = "update"
 
-    @property
+    def part(self) -> Column | None:
+        """What divides the table, if its keys have a time."""
+        return None
+
+    @cached_property
     def table(self) -> MergedTable:
-        return self._merged(partial(newest_per_key, keys=self.keys, version="batch_id"))
+        return self._merged(partial(newest_per_key, keys=self.keys, version="batch_id"), self.part())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # A repeated batch is written again, since Spark rebuilds its state only from rows that are consumed. The two
@@ -42,6 +49,9 @@ class WeeklyActivity(_Upserts):
     source = "call_records"
     keys = ISO_WEEK_KEY
 
+    def part(self) -> Column:
+        return iso_week_name()
+
     def transform(self, rows: DataFrame) -> DataFrame:
         counts = weekly_counts(identified(rows), by_year=True).withColumn("total", total_of(COUNT_COLUMNS))
         return counts.select(*self.keys, *(F.col(name).cast("int") for name in (*COUNT_COLUMNS, "total")))
@@ -68,9 +78,9 @@ class AreaLoad(StreamJob):
         super().__init__(spark, output_path)
         self.areas = read_as(spark, areas_path, "service_areas")
 
-    @property
+    @cached_property
     def table(self) -> MergedTable:
-        return self._merged(areas.add_loads)
+        return self._merged(areas.add_loads, week_start("hour_start"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append_once(batch_name(batch_id), areas.hourly_load(batch, self.areas))
@@ -81,33 +91,36 @@ class AppSessions(StreamJob):
 
     Batches commit the sessions of their own new logs, and the table merges those that touch. ``session_window`` cannot
     serve: without a watermark it rewrites all sessions in every batch, and it gives a hot device's logs to one task.
+    Sessions and the ids of the logs seen are both stored by week, so a batch touches only the weeks of its own logs.
+    Sessions that run across the end of a week are joined on reading.
     """
 
     source = "app_logs"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_path: str) -> None:
         super().__init__(spark, output_path)
         self.threshold = Settings.of(spark).session_threshold
+        self.seen = self._merged(None, week_start("logged_at"), "seen_logs")
 
-    @property
+    @cached_property
     def table(self) -> MergedTable:
-        return self._merged(partial(merge_sessions, key=SUBSCRIBER, threshold=self.threshold))
+        return self._merged(partial(merge_sessions, key="device_week", threshold=self.threshold), week_start(START))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """The logs that have come in no batch but the present one.
-
-        Unlike ``dropDuplicates``, an aggregate thins a mass of copies before they are shuffled to the same task.
-        """
-        logs = rows.select("log_id", SUBSCRIBER, "logged_at").dropna()
-        arrivals = logs.withColumn("batch_time", F.current_timestamp())
-        is_new = F.min("batch_time") == F.max("batch_time")
-        return arrivals.groupBy(*logs.columns).agg(is_new.alias("is_new")).where("is_new")
+        return rows.select("log_id", SUBSCRIBER, "logged_at").dropna()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_name(batch_id) in self.table:
-            # Spark remembers a repeated batch's log ids only if its rows are consumed.
-            batch.count()
+        # The ids are committed last. Until then a repeated batch finds the same logs new.
+        if batch_name(batch_id) in self.seen:
             return
-        sessions = sessionise(batch, SUBSCRIBER, "logged_at", self.threshold, {"n_logs": F.count("*")})
-        self.table.append(batch_name(batch_id), sessions)
+        logs = materialise(batch.distinct())
+        if self.seen.last():
+            logs = materialise(not_among(logs, self.seen.read(parts_in(logs, self.seen.part)), "log_id"))
+        weeks = logs.withColumn("device_week", F.struct(SUBSCRIBER, week_start("logged_at").alias("week")))
+        sessions = sessionise(weeks, "device_week", "logged_at", self.threshold, {"n_logs": F.count("*")})
+        self.table.append_once(batch_name(batch_id), sessions)
+        self.seen.append(batch_name(batch_id), logs.drop(SUBSCRIBER))
+
+    def result(self) -> DataFrame:
+        spans = super().result().select(f"device_week.{SUBSCRIBER}", "*").drop("device_week")
+        return merge_sessions(spans, SUBSCRIBER, self.threshold)

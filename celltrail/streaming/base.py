@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from celltrail.settings import spark_conf
@@ -77,8 +77,10 @@ class StreamJob(ABC):
     def _log(self, name: str = "table") -> CommitLog:
         return CommitLog(self.spark, child(self.output_path, name))
 
-    def _merged(self, merge: Callable[[DataFrame], DataFrame], name: str = "table") -> MergedTable:
-        return MergedTable(self.spark, child(self.output_path, name), merge)
+    def _merged(
+        self, merge: Callable[[DataFrame], DataFrame] | None, part: Column | None = None, name: str = "table"
+    ) -> MergedTable:
+        return MergedTable(self.spark, child(self.output_path, name), merge, part)
 
 
 def batch_name(batch_id: int, *parts: str) -> str:

@@ -1,17 +1,20 @@
 """Streams of late records, whose result depends on the order of the deliveries.
 
 A batch may hold several deliveries, as it does after a stop, and they are then applied in time order. A delivery must
-arrive whole, for instance as a folder that is moved into the input folder, and not after a later one.
+arrive whole, for instance as a folder that is moved into the input folder, and not after a later one. Where that
+would change what was stored already, the stream fails instead.
 """
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from celltrail.functions.times import week_start
 from celltrail.operators.skew import join_by_key
 from celltrail.plans.areas import follow_positions, weighted_positions
-from celltrail.plans.deliveries import deliveries_in, first_arrivals, stored_by_delivery
+from celltrail.plans.deliveries import Delivery, deliveries_in, first_arrivals, stored_by_delivery
 from celltrail.plans.movement import TRAIL_ORDER, with_moves
 from celltrail.plans.records import trail, workday_extract, workday_records
 from celltrail.sources.commits import CommitLog, MergedTable, newest_per_key
@@ -24,23 +27,41 @@ from celltrail.streaming.base import StreamJob, batch_name
 class _Deliveries(StreamJob):
     source = "late_records"
 
-    @property
+    @cached_property
     def table(self) -> CommitLog:
         return self._log()
 
+    def start(self, input_path: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        if files_per_batch is not None:
+            raise ValueError("this stream takes no files_per_batch, which could cut a delivery in two")
+        return super().start(input_path, interval)
+
+    def _next_deliveries(self, rows: DataFrame, batch_id: int) -> list[Delivery]:
+        """A batch's deliveries in time order. They must all be later than those that earlier batches committed."""
+        deliveries = deliveries_in(rows)
+        commits = (commit.name.split("-", 2) for commit in self.table.commits())
+        applied = max((name for _, batch, *names in commits if int(batch) < batch_id for name in names), default="")
+        if deliveries and deliveries[0].name <= applied:
+            raise ValueError(f"rows delivered at {deliveries[0].arrival} arrived after {applied} was applied")
+        return deliveries
+
 
 class WorkdayExtract(_Deliveries):
     """Extend the workday extract with each record once, however far apart its copies arrive.
 
-    The extract is its own memory: new records are checked against its ``record_id`` column.
+    The extract is its own memory: new records are checked against the ``record_id`` column of their own weeks.
     """
 
+    @cached_property
+    def table(self) -> MergedTable:
+        return self._merged(None, week_start("datetime"))
+
     def transform(self, rows: DataFrame) -> DataFrame:
         return workday_records(rows).select(*rows.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.read() if self.table.last() else None
-        self.table.append_once(batch_name(batch_id), workday_extract(first_arrivals(batch, stored)))
+        if batch_name(batch_id) not in self.table:
+            self.table.append(batch_name(batch_id), workday_extract(first_arrivals(batch, self.table)))
 
 
 class MovementAlerts(_Deliveries):
@@ -51,9 +72,9 @@ class MovementAlerts(_Deliveries):
     number's records through one task.
     """
 
-    @property
+    @cached_property
     def last_records(self) -> MergedTable:
-        return self._merged(partial(newest_per_key, keys=[SUBSCRIBER], version="datetime"), "last_records")
+        return self._merged(partial(newest_per_key, keys=[SUBSCRIBER], version="datetime"), name="last_records")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return trail(rows, ["delivered_at"])
@@ -66,7 +87,7 @@ class MovementAlerts(_Deliveries):
         used = materialise(_in_time(self._with_remembered(sightings)))
         alerts = with_moves(used, prepare=None).where("is_impossible")
         alerts = stored_by_delivery(alerts.select(SUBSCRIBER, *TRAIL_ORDER, "delivered_at", "time_delta", "metres"))
-        for delivery in deliveries_in(sightings):
+        for delivery in self._next_deliveries(sightings, batch_id):
             self.table.append_once(batch_name(batch_id, delivery.name), delivery.rows_of(alerts))
         if not self.table.last():
             self.table.append(batch_name(batch_id), alerts)
@@ -98,7 +119,7 @@ class AreaCentres(_Deliveries):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         positions = stored_by_delivery(weighted_positions(batch, "delivered_at"))
-        for delivery in deliveries_in(positions):
+        for delivery in self._next_deliveries(positions, batch_id):
             moved = follow_positions(delivery.rows_of(positions), self.result())
             self.table.append_once(batch_name(batch_id, delivery.name), moved)
 

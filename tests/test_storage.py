@@ -7,9 +7,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from celltrail.jobs import features, loading
 from celltrail.settings import overridden
-from celltrail.sources.commits import SNAPSHOT, CommitLog, MergedTable
-from celltrail.sources.scratch import SHARED_FOLDER, materialise, shared_folder, temporary_scratch
+from celltrail.sources.commits import CommitLog, MergedTable
+from celltrail.sources.scratch import SHARED_FOLDER, materialise, release, shared_folder, temporary_scratch
 from tests.support import assert_same_rows, stopped_at_commit
 
 
@@ -49,11 +50,46 @@ def test_a_half_written_commit_is_never_read(spark, output):
     assert (table.read().count(), table.read_last().count()) == (3, 1)
 
 
-def test_snapshots_shorten_reads_and_remember_their_commits(spark, output):
-    table = MergedTable(spark, output, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+def added_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def test_folds_shorten_reads_and_remember_their_commits(spark, output):
+    table = MergedTable(spark, output, added_up)
     with overridden(spark, compact_after=2):
         for name in "abcda":
             table.append_once(name, spark.range(2, numPartitions=1).selectExpr("id", "1L AS n"))
-    assert [commit.name for commit in table.commits()] == ["a", "b", "c", SNAPSHOT, "d"]
+    assert [commit.name for commit in table.commits()] == ["a", "b", "c", "fold-since-1", "d"]
     assert len(table.read().inputFiles()) == 2
     assert_same_rows(table.read(), [(0, 4), (1, 4)])
+
+
+def test_a_fold_rewrites_neither_other_parts_nor_a_larger_history(spark, output):
+    table = MergedTable(spark, output, added_up, part=F.col("id") % 2)
+    with overridden(spark, compact_after=2):
+        history = table.append("history", spark.range(20_000).selectExpr("id", "1L AS n"))
+        for name in "abc":
+            table.append(name, spark.range(1).selectExpr("id", "1L AS n"))
+    assert all(spark.read.parquet(commit.path).count() == 1 for commit in table.commits() if commit != history)
+    assert_same_rows(table.read().where("n > 1"), [(0, 4)])
+    assert all("part=1" in file for file in table.read(["1"]).inputFiles()) and table.read(["7"]).isEmpty()
+    current = {Path(urlparse(file).path).parent for file in table.read().inputFiles()}
+    assert set(map(Path, table.superseded())) == set(Path(output).glob("*/part=*")) - current
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "handed_out"),
+    [
+        (features.build_cluster_features, "call_records", 0),
+        (features.learn_places, "call_records", 1),
+        (features.build_dense_vectors, "app_logs", 0),
+        (loading.ingest_call_files, "call_files", 0),
+    ],
+)
+def test_a_job_leaves_no_scratch_but_what_it_returns(spark, awkward, output, job, table, handed_out):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    result = job(spark, awkward.path(table), output)
+    assert result.count() and len(set(shared.iterdir()) - before) == handed_out
+    release(result)
+    assert set(shared.iterdir()) <= before

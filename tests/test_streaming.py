@@ -1,6 +1,7 @@
 """Streams that get their input in parts, and fail on the way, end with the result of one pass over all of it."""
 
 from contextlib import nullcontext
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from celltrail.streaming.aggregates import AppSessions, AreaLoad, LastPosition,
 from celltrail.streaming.deliveries import AreaCentres, MovementAlerts, WorkdayExtract
 from tests import awkward_data
 from tests.plain_centres import followed_centres
-from tests.support import assert_same_rows, stopped_at_commit, write_rows
+from tests.support import assert_same_rows, record, stopped_at_commit, write_rows
 
 STREAMS = {
     "stream_weekly_activity": WeeklyActivity,
@@ -33,6 +34,14 @@ def three_parts(table):
     return [[row for row in rows if row["delivered_at"] in arrivals] for arrivals in ([first], [second], rest)]
 
 
+def assert_as_in_one_pass(result, name, awkward):
+    if name == "stream_area_centres":
+        assert_same_rows(result, followed_centres(awkward))
+    else:
+        expected = awkward.run(equivalent_sql(name))
+        assert_same_rows(result.select(*expected.columns), expected.fetchall())
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_survives_stops_before_and_after_a_commit(spark, awkward, tmp_path, output, name):
     stream, inbox = STREAMS[name], tmp_path / "inbox"
@@ -44,11 +53,50 @@ def test_stream_survives_stops_before_and_after_a_commit(spark, awkward, tmp_pat
             with interruption:
                 stream(spark, output, *areas).catch_up(str(inbox))
         result = stream(spark, output, *areas).catch_up(str(inbox))
-    if stream is AreaCentres:
-        assert_same_rows(result, followed_centres(awkward))
-    else:
-        expected = awkward.run(equivalent_sql(name))
-        assert_same_rows(result.select(*expected.columns), expected.fetchall())
+    assert_as_in_one_pass(result, name, awkward)
+
+
+@pytest.mark.parametrize("name", ["stream_workday_extract", "stream_movement_alerts", "stream_area_centres"])
+def test_a_delivery_of_several_files_is_never_cut(spark, awkward, tmp_path, output, name):
+    stream, inbox = STREAMS[name], tmp_path / "inbox"
+    job = stream(spark, output, *[awkward.path("service_areas")] * (stream is AreaCentres))
+    for number, part in enumerate(three_parts("late_records")):
+        for file in range(3):
+            write_rows(inbox / f"part-{number}-{file}.parquet", "late_records", part[file::3])
+    with pytest.raises(ValueError, match="takes no files_per_batch"):
+        job.catch_up(str(inbox), files_per_batch=1)
+    assert_as_in_one_pass(job.catch_up(str(inbox)), name, awkward)
+    if stream is not WorkdayExtract:
+        write_rows(inbox / "straggler.parquet", "late_records", three_parts("late_records")[-1])
+        with pytest.raises(Exception, match="was applied"):
+            job.catch_up(str(inbox))
+        assert_as_in_one_pass(job.result(), name, awkward)
+
+
+@pytest.mark.parametrize("stream", [WorkdayExtract, AppSessions, WeeklyActivity])
+def test_a_batch_of_one_day_reads_and_writes_only_its_own_week(spark, tmp_path, output, stream):
+    def deliver(number, *days):
+        times = [datetime(2019, 1, day, number) for day in days]
+        logs = [{"log_id": 100 * time.day + number, "hash_number_a": "ann", "logged_at": time} for time in times]
+        records = [record("ann", time, delivered_at=datetime(2019, 2, 1, number)) for time in times]
+        rows = logs if stream is AppSessions else records
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", stream.source, rows)
+        stream(spark, output).start(str(tmp_path / "inbox")).awaitTermination()
+
+    def other_weeks():
+        files, own_week = Path(output).glob("*/commit=*/part=*/*.parquet"), ("part=2019-01-14", "part=2019-W03")
+        return {file: file.read_bytes() for file in files if file.parent.name not in own_week}
+
+    deliver(0, 7, 14, 21)
+    intact = other_weeks()
+    for file in intact:
+        file.write_bytes(b"made unreadable for the test")
+    with overridden(spark, compact_after=1):
+        deliver(1, 15)
+    assert intact and other_weeks().keys() == intact.keys()
+    for file, content in intact.items():
+        file.write_bytes(content)
+    assert stream(spark, output).result().count() == (3 if stream is WeeklyActivity else 4)
 
 
 def test_a_running_stream_takes_files_as_they_arrive(spark, awkward, tmp_path, output):

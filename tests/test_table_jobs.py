@@ -42,7 +42,8 @@ def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path, output)
 def test_unreadable_lines_are_quarantined(spark, awkward, output):
     loading.ingest_call_files(spark, awkward.path("call_files"), output)
     unreadable = "SELECT file_name, line_no, line FROM file_lines WHERE fields IS NULL AND NOT is_header"
-    assert_same_rows(spark.read.parquet(f"{output}/quarantine"), awkward.select(unreadable))
+    quarantined = spark.read.parquet(f"{output}/status=quarantined")
+    assert_same_rows(quarantined.select("file_name", "line_no", "line"), awkward.select(unreadable))
 
 
 def test_clean_and_quarantined_records_together_are_the_input(spark, awkward, output):
@@ -63,7 +64,14 @@ def test_a_typed_load_replaces_only_its_own_days(spark, tmp_path, output):
         load("broken", 1)
     expected = [("first", None), ("first", date(2019, 1, 1)), ("next", date(2019, 1, 2)), ("next", date(2019, 1, 3))]
     assert_same_rows(load("next", 2, 3), expected)
-    assert_same_rows(load("next", 2, 3), expected)
+    expected += [("next", None)] * 2
+    for _ in range(2):
+        assert_same_rows(load("next", 2, 3, None, None), expected)
+        assert_same_rows(spark.read.parquet(output).select("number_a", "event_date"), expected)
+
+    with stopped_at_commit(1, finished=True):
+        load("unmoved", 4)
+    assert_same_rows(load("last", 5), [*expected, ("unmoved", date(2019, 1, 4)), ("last", date(2019, 1, 5))])
 
 
 def test_every_label_line_is_used_or_quarantined(spark, awkward, output):

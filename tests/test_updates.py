@@ -37,7 +37,8 @@ def test_each_delivery_counts_once_across_stops(spark, awkward, paths, job, quer
 def test_the_merged_table_holds_the_stored_and_the_new_records(spark, awkward, paths):
     updates.merge_late_records(spark, *paths)
     merged = "FROM call_records UNION ALL (SELECT * EXCLUDE delivered_at FROM late_records EXCEPT FROM call_records)"
-    assert_same_rows(CommitLog(spark, paths[-1]).read().select(*RECORD_COLUMNS), awkward.select(merged))
+    table = updates.merged_records_table(spark, paths[-1])
+    assert_same_rows(table.read().select(*RECORD_COLUMNS), awkward.select(merged))
 
 
 def test_a_stopped_refresh_leaves_the_old_clusters_readable(spark, awkward, paths):
