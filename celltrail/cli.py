@@ -11,7 +11,8 @@ from celltrail.jobs import exports, features, loading, modelling, updates
 from celltrail.learning.families import FAMILIES
 from celltrail.operators.outliers import METHODS
 from celltrail.queries import catalogue
-from celltrail.settings import Settings, check_settings, overridden
+from celltrail.settings import Settings, check_settings, logging_as_set, overridden
+from celltrail.sources.commits import MergedTable
 from celltrail.sources.storage import require_absent, save_table
 from celltrail.streaming import aggregates, deliveries
 
@@ -21,6 +22,7 @@ JOBS = {
     "movement": exports.validate_movement,
     "geo-clusters": exports.cluster_places,
     "behaviour-clusters": exports.cluster_behaviour,
+    "weekly-features": features.build_weekly_features,
     "number-lines": loading.number_lines,
     "audit-files": loading.audit_call_files,
     "ingest-files": loading.ingest_call_files,
@@ -41,6 +43,7 @@ JOBS = {
     "train": modelling.train_on_apps,
     "train-routines": modelling.train_on_routines,
     "predict": modelling.predict,
+    "train-predict": modelling.train_and_predict,
     "merge-late": updates.merge_late_records,
     "upsert-weeks": updates.upsert_weekly_activity,
     "refresh-clusters": updates.refresh_geo_clusters,
@@ -70,7 +73,7 @@ OPTIONS = {
     "from_extract": ("--from-extract", "read a workday extract instead of raw records"),
     "single_file": ("--single-file", "write one CSV file instead of one per task"),
     "interval": ("--interval", "keep running and look for files this often, such as '1 minute'"),
-    "files_per_batch": ("--files-per-batch", "most files in one batch"),
+    "files_per_batch": ("--files-per-batch", "most files in one batch; not for streams of deliveries"),
 }
 OPTION_FORMS = {
     "method": {"choices": METHODS},
@@ -119,6 +122,8 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(catalogue()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("-d", "--data", required=True, help="folder of <table>.parquet files or folders")
     query.add_argument("-o", "--output", help="folder for the result as Parquet")
+    superseded = add_command("superseded", "List the folders of a maintained or live table that are no longer read.")
+    superseded.add_argument("table", help="the folder that holds the table's commits")
     return parser
 
 
@@ -126,12 +131,15 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     def values_for(function: Callable) -> dict[str, object]:
         return {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(function)}
 
-    with overridden(spark, **dict(arguments.set)):
+    with overridden(spark, **dict(arguments.set)), logging_as_set(spark):
         check_settings(spark)
         if job := JOBS.get(arguments.command):
             job(spark, **values_for(job))
         elif stream := STREAMS.get(arguments.command):
             stream(spark, **values_for(stream)).start(**values_for(stream.start)).awaitTermination()
+        elif arguments.command == "superseded":
+            for folder in MergedTable(spark, arguments.table).superseded():
+                print(folder)
         elif arguments.output:
             require_absent(spark, arguments.output)
             save_table(catalogue()[arguments.name](spark, arguments.data), arguments.output)

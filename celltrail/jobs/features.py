@@ -1,15 +1,45 @@
 """Jobs that write feature tables and fitted clusterings."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from celltrail.operators.clustering import choose_clusters
 from celltrail.operators.outliers import MULTIVARIATE, require_method
-from celltrail.plans import apps, behaviour, devices, places, traffic, weekly
+from celltrail.plans import apps, behaviour, devices, ingest, places, traffic, weekly
 from celltrail.plans.records import empty_as_null, identified
+from celltrail.settings import logging_as_set
 from celltrail.sources.schemas import SUBSCRIBER
-from celltrail.sources.scratch import materialise, temporary_scratch
+from celltrail.sources.scratch import frees_scratch, handed_out, materialise
 from celltrail.sources.storage import child, require_absent, save_table, saved
 from celltrail.sources.tables import read_as
+from celltrail.sources.text_files import first_lines, scan_lines
+
+log = logging.getLogger(__name__)
+
+
+@frees_scratch
+def build_weekly_features(
+    spark: SparkSession, input_path: str, output_path: str, temp_path: str | None = None
+) -> DataFrame:
+    """Write the weekly 'features' of each subscriber straight from delivered CSV files, finding columns by name.
+
+    Files whose header is unreadable or lacks a column are listed in 'refused_files', and the damaged lines of the
+    others in 'unreadable_lines'. No record spans lines. Weeks are keyed by their number, so years merge.
+    """
+    require_absent(spark, output_path)
+    with logging_as_set(spark):
+        lines = scan_lines(spark, input_path)
+        layouts = materialise(ingest.header_layouts(first_lines(lines), weekly.EVENT_COLUMNS))
+        records = materialise(ingest.parse_by_name(lines, layouts, weekly.EVENT_COLUMNS))
+        reports = {
+            "refused_files": layouts.dropna(subset="refusal").drop("places"),
+            "unreadable_lines": records.dropna(subset="line").select("file_name", "line"),
+        }
+        for name, rows in reports.items():
+            if count := saved(rows, child(output_path, name)).count():
+                log.warning("%d rows in %s", count, child(output_path, name))
+        return saved(weekly.located_activity(records), child(output_path, "features"))
 
 
 def build_week_features(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -19,23 +49,26 @@ def build_week_features(spark: SparkSession, input_path: str, output_path: str)
     return saved(features, output_path, partition_by=["iso_year", "year_week"])
 
 
+@frees_scratch
 def build_cluster_features(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the geo and the behaviour cluster features of every subscriber side by side."""
     require_absent(spark, output_path)
     return saved(behaviour.cluster_features(empty_as_null(read_as(spark, input_path, "call_records"))), output_path)
 
 
+@frees_scratch
 def learn_places(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Store each subscriber's chosen centres. Returns the place that every visited position belongs to."""
     require_absent(spark, output_path)
     positions = places.visited_positions(read_as(spark, input_path, "call_records"))
-    return places.assign_places(positions, saved(choose_clusters(positions, SUBSCRIBER), output_path))
+    return handed_out(places.assign_places(positions, saved(choose_clusters(positions, SUBSCRIBER), output_path)))
 
 
+@frees_scratch
 def segment_population(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Store one clustering of all subscribers' week shapes with its costs. Returns each subscriber's segment."""
     require_absent(spark, output_path)
-    shapes = materialise(weekly.week_shapes(read_as(spark, input_path, "call_records")))
+    shapes = handed_out(weekly.week_shapes(read_as(spark, input_path, "call_records")))
     return behaviour.assign_segments(shapes, saved(behaviour.segment_model(shapes), output_path))
 
 
@@ -45,30 +78,33 @@ def sketch_tariff_reach(spark: SparkSession, input_path: str, output_path: str)
     return saved(traffic.daily_tariff_sketches(read_as(spark, input_path, "call_records")), output_path)
 
 
+@frees_scratch
 def build_device_profiles(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write one profile per device from its app logs, with its sessions and the minimal-activity check."""
     require_absent(spark, output_path)
     return saved(devices.device_profiles(read_as(spark, input_path, "app_logs")), output_path)
 
 
+@frees_scratch
 def build_device_features(
     spark: SparkSession, input_path: str, output_path: str, temp_path: str | None = None, method: str = MULTIVARIATE
 ) -> DataFrame:
     """Write each active device's hashed app counts and the centre of its validated, outlier-free GPS readings."""
     require_method(method)
     require_absent(spark, output_path)
-    with temporary_scratch(spark, temp_path):
-        return saved(devices.device_features(read_as(spark, input_path, "app_logs"), method), output_path)
+    return saved(devices.device_features(read_as(spark, input_path, "app_logs"), method), output_path)
 
 
+@frees_scratch
 def build_term_vectors(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write one sparse vector of hashed app counts per subscriber. Returns the apps behind each bucket."""
     require_absent(spark, output_path)
     usage = apps.app_usage(read_as(spark, input_path, "app_logs").dropna(subset="app_name"))
     save_table(apps.term_vectors(usage).select(SUBSCRIBER, "app_counts"), output_path)
-    return apps.term_frequencies(usage)
+    return handed_out(apps.term_frequencies(usage))
 
 
+@frees_scratch
 def build_dense_vectors(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the 'vocabulary' of the most used apps, and dense 'vectors' of each active device's use of them."""
     require_absent(spark, output_path)

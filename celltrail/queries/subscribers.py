@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from celltrail.jobs import features
-from celltrail.plans import subscribers, traffic
+from celltrail.plans import contacts, subscribers, traffic
 from celltrail.sources.scratch import scratch_path
 from celltrail.sources.tables import read_table, table_path
 
@@ -18,6 +18,11 @@ def subscriber_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscribers.usage_profile(read_table(spark, data_dir, "call_records"))
 
 
+def contact_network_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two-way, how concentrated and how closely knit each subscriber's circle of contacts is."""
+    return contacts.contact_features(read_table(spark, data_dir, "call_records"))
+
+
 def call_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's events grouped into sessions that end after 300 idle seconds."""
     return subscribers.call_sessions(read_table(spark, data_dir, "call_records"))

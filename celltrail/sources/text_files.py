@@ -6,6 +6,23 @@ from pyspark.sql import functions as F
 from celltrail.sources.scratch import materialise
 
 
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` of the files at or below ``path`` with its ``file_name``, and whether it ``is_early``: in the
+    piece that the file starts with. Lines end with a line feed, with or without a carriage return before it.
+    """
+    line = F.col("value")
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+        (F.col("_metadata.file_block_start") == 0).alias("is_early"),
+    )
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The ``header`` of each file of :func:`scan_lines`. One task reads a file's early lines, and does so in order."""
+    return lines.where("is_early").groupBy("file_name").agg(F.first("line").alias("header"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of the files at ``path`` with its ``file_name``, its ``line_no`` from 1 and a unique ``line_id``.
 

@@ -7,6 +7,8 @@ import pytest
 
 import celltrail
 from celltrail import cli
+from celltrail.settings import overridden
+from celltrail.sources.commits import MergedTable
 from celltrail.streaming.aggregates import LastPosition
 from tests.support import record, write_export
 
@@ -41,6 +43,14 @@ def test_a_stream_catches_up_and_ends(spark, awkward, output):
     assert LastPosition(spark, output).result().where("hash_number_a = 'places3'").first().n_records == 3
 
 
+def test_superseded_folders_are_listed(spark, output, capsys):
+    with overridden(spark, compact_after=1):
+        for name in "ab":
+            MergedTable(spark, output).append(name, spark.range(1))
+    run(spark, "superseded", output)
+    assert capsys.readouterr().out.split() == [f"{output}/commit=00000{name}/part=none" for name in ("1-a", "2-b")]
+
+
 def test_a_query_is_shown_or_stored(spark, awkward, output, capsys):
     run(spark, "query", "subscriber_directory", "-d", awkward.folder)
     assert "active_days" in capsys.readouterr().out
@@ -54,7 +64,8 @@ def test_a_job_runs_where_the_tasks_cannot_import_the_library(tmp_path):
     program = f"import sys; sys.path.insert(0, {library!r}); from celltrail.cli import main; main()"
     submit = "--master local[1] --conf spark.sql.shuffle.partitions=1 pyspark-shell"
     environment = os.environ | {"PYTHONPATH": "", "PYSPARK_SUBMIT_ARGS": submit}
-    words = [sys.executable, "-c", program, "geo-clusters", "-i", "calls.csv", "-o", "result"]
+    words = [sys.executable, "-c", program, "geo-clusters", "-i", "calls.csv", "-o", "result", "-t", "temp"]
     subprocess.run(words, cwd=tmp_path, env=environment, check=True, timeout=300)
     [result] = tmp_path.glob("result/*.csv")
     assert result.read_text() == "hash_number_a,number_geo_clusters,geo_cluster_error\nann,3,0.0\n"
+    assert list((tmp_path / "temp").iterdir()) == []

@@ -6,9 +6,12 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from celltrail.jobs import exports
-from celltrail.settings import overridden
+from celltrail.jobs import exports, features
+from celltrail.plans.weekly import EVENT_COLUMNS
+from celltrail.settings import overridden, spark_conf
+from celltrail.sources.csv_files import read_call_records
 from celltrail.sources.schemas import EXTRACT_COLUMNS, RECORD_COLUMNS
 from tests import awkward_data, clustering_inputs
 from tests.kmeans_laws import assert_choice, share_near_least
@@ -33,9 +36,8 @@ def export(tmp_path):
 
 
 @pytest.fixture
-def awkward_export(spark, tmp_path):
-    with overridden(spark, csv_multiline=True):
-        yield write_export(tmp_path / "awkward.csv", awkward_data.tables()["call_records"])
+def awkward_export(tmp_path):
+    return write_export(tmp_path / "awkward.csv", awkward_data.tables()["call_records"])
 
 
 def written_rows(folder, files=1):
@@ -51,21 +53,37 @@ def test_extract_goes_beside_the_input_with_plain_times(spark, export):
     assert sorted(row["datetime"] for row in rows) == ["2019-01-07 10:00:00"] * 4 + ["2019-01-07 10:01:00"]
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_extract_keeps_awkward_text(spark, tmp_path, multiline):
-    texts = awkward_data.ODD_VALUES["interest_1"] + awkward_data.ODD_VALUES["interest_5"]
-    texts = [text for text in texts if multiline or "\n" not in (text or "")]
+def test_extract_keeps_awkward_text_and_quoted_line_breaks(spark, tmp_path):
+    texts = awkward_data.ODD_VALUES["interest_1"] + awkward_data.ODD_VALUES["interest_5"] + ["a\nb", '"\n",\n\\']
     rows = [record(text, "2019-01-07 10:00:00", interest_5=text) for text in texts]
-    with overridden(spark, csv_multiline=multiline):
-        extract = exports.extract_workdays(spark, write_export(tmp_path / "calls.csv", rows))
+    extract = exports.extract_workdays(spark, write_export(tmp_path / "calls.csv", rows))
     assert_same_rows(extract.select("hash_number_a", "interest_5"), [(text or None,) * 2 for text in texts])
 
 
-def test_a_header_in_another_order_is_refused(spark, tmp_path):
-    swapped = tmp_path / "swapped.csv"
-    swapped.write_text(",".join(RECORD_COLUMNS).replace("lat,lon", "lon,lat") + "\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        exports.extract_workdays(spark, str(swapped))
+def test_only_files_with_quoted_line_breaks_are_left_unsplit(spark, tmp_path):
+    plain = write_export(tmp_path / "plain.csv", RECORDS * 20)
+    broken = write_export(tmp_path / "broken.csv", RECORDS * 20 + [record("line\nbreak", "2019-01-07")])
+    with spark_conf(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        tasks = [read_call_records(spark, path).groupBy(F.spark_partition_id()).count() for path in (plain, broken)]
+        assert tasks[0].count() > 5 and [row["count"] for row in tasks[1].collect()] == [161]
+        assert read_call_records(spark, str(tmp_path)).count() == 321
+
+
+def test_columns_are_found_by_each_file_s_own_header(spark, export, tmp_path):
+    (folder := tmp_path / "mixed").mkdir()
+    write_export(folder / "reversed [1] 100%.csv", RECORDS[:3], ["remark", *RECORD_COLUMNS[::-1], "lat"])
+    write_export(folder / "narrow.csv", RECORDS[3:], ["lon", "phone_price_category", "lat", "hash_number_a"])
+    mixed = exports.cluster_places(spark, str(folder), str(tmp_path / "of_mixed"))
+    assert_same_rows(mixed, exports.cluster_places(spark, export, str(tmp_path / "of_plain")))
+    with pytest.raises(ValueError, match="narrow.csv lacks hash_tariff"):
+        exports.extract_workdays(spark, str(folder))
+
+
+@pytest.mark.parametrize(("damage", "message"), [(1, "never closed"), (2, "Unescaped quote")])
+def test_lines_cut_inside_quotes_fail_instead_of_swallowing_records(spark, tmp_path, damage, message):
+    (tmp_path / "cut.csv").write_text("hash_number_a,lat\n" + 'ann,"1.\nbo,2.0\n' * damage)
+    with pytest.raises(Exception, match=message):
+        read_call_records(spark, str(tmp_path), ["hash_number_a", "lat"]).collect()
 
 
 def test_movement_is_measured_from_the_previous_record(spark, export, tmp_path):
@@ -121,7 +139,42 @@ def test_a_stopped_run_reuses_finished_stages_and_redoes_the_rest(spark, export,
     assert not Path(output).exists()
     next(stages.glob("*/movement/*/_SUCCESS")).unlink()
 
-    features = exports.build_workday_features(spark, export, output, str(stages))
-    assert_same_rows(features.drop("centres"), [("ann", 3, 1, 3, 3, 0.0), ("bo", 1, 0, 0, None, None)])
+    table = exports.build_workday_features(spark, export, output, str(stages))
+    assert_same_rows(table.drop("centres"), [("ann", 3, 1, 3, 3, 0.0), ("bo", 1, 0, 0, None, None)])
     assert [len(list(stages.glob(f"*/{stage}/*"))) for stage in ("extract", "movement", "clusters")] == [1, 2, 1]
     assert sorted(row["n_records"] for row in written_rows(output, files=None)) == ["1", "3"]
+
+
+def test_a_stopped_run_starts_anew_when_its_input_was_replaced(spark, export, output):
+    with patch("celltrail.plans.places.geo_clusters", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        exports.build_workday_features(spark, export, output)
+    write_export(Path(export), [record("cy", "2019-01-07 10:00:00")] * 5)
+    assert [row[:2] for row in exports.build_workday_features(spark, export, output).collect()] == [("cy", 5)]
+
+
+def test_weekly_features_come_straight_from_delivered_files(spark, tmp_path, output):
+    files = {
+        "a.csv": [
+            'LON,"Lat",x,Hash_Number_A,event_start_date,network_service_direction,lat',
+            '2.0,"1,0",,ann,07JAN19:10:00:00,INCOMING,9.0',
+            '2.0,"1.0,,ann,07JAN19:10:00:00,Incoming',
+            "",
+            "4.0,3.0,,ann,09JAN18:10:00:00",
+            "4.0,3.0,,,07JAN19:10:00:00,Incoming",
+        ],
+        "b.csv": [
+            ",".join(EVENT_COLUMNS),
+            "ann,outgoing,11JAN19:23:59:59,5.0,6.0",
+            "ann,outgoing,12JAN19:00:00:00,5.0,6.0",
+        ],
+        "padded.csv": [" " + ",".join(EVENT_COLUMNS), "bo,Incoming,07JAN19:10:00:00,1.0,1.0"],
+        "cut.csv": ['"' + ",".join(EVENT_COLUMNS), "bo,Incoming,07JAN19:10:00:00,1.0,1.0"],
+    }
+    (folder := tmp_path / "delivery").mkdir()
+    for name, lines in files.items():
+        (folder / name).write_text(("\r\n" if name == "b.csv" else "\n").join([*lines, ""]))
+    table = features.build_weekly_features(spark, str(folder), output)
+    assert_same_rows(table, [("ann", 2, *(1, 0, 0, 0, 0), *(0, 0, 0, 0, 1), *(1, 0, 0, 0, 1), 1, 1, 2, 3.0, 4.0)])
+    refusals = spark.read.parquet(f"{output}/refused_files").select(F.substring_index("file_name", "/", -1), "refusal")
+    assert_same_rows(refusals, [("padded.csv", "lacks hash_number_a"), ("cut.csv", "unreadable header")])
+    assert_same_rows(spark.read.parquet(f"{output}/unreadable_lines").select("line"), [(files["a.csv"][2],)])

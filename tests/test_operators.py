@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -18,8 +19,9 @@ from celltrail.operators.neighbours import nearest_neighbours
 from celltrail.operators.ordered import LANE, SLICE, ordered_by, with_previous
 from celltrail.operators.patches import with_patch
 from celltrail.operators.sessions import sessionise
-from celltrail.operators.skew import hot_keys, join_by_key, split_distinct
+from celltrail.operators.skew import hot_keys, join_by_key, not_among, split_distinct
 from celltrail.operators.tracks import clean_tracks
+from celltrail.operators.triangles import linked_pairs
 from celltrail.settings import overridden
 from celltrail.sources.scratch import materialise
 from celltrail.sources.tables import small_table
@@ -77,6 +79,22 @@ def test_salted_join_equals_the_plain_join(skewed, stored, how):
     assert_same_rows(join_by_key(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("most_ids", [0, 100])
+def test_unknown_ids_equal_the_plain_anti_join(skewed, stored, monkeypatch, most_ids):
+    monkeypatch.setattr("celltrail.operators.skew.MAX_BROADCAST_IDS", most_ids)
+    batch = stored([(1, "hot"), (2, "key7"), (3, "absent")], "extra int, key string")
+    assert_same_rows(not_among(batch, skewed, "key"), [(3, "absent")])
+
+
+def test_linked_pairs_equal_a_check_of_all_pairs(stored, rng):
+    pairs = {tuple(rng.sample(range(60), 2)) for _ in range(400)} | {(99, n) for n in range(90)} | {(0, 99), (1, 99)}
+    circles = {owner: [other for one, other in pairs if one == owner] for owner, _ in pairs}
+    linked = Counter(
+        owner for owner, circle in circles.items() for a, b in combinations(circle, 2) if {(a, b), (b, a)} & pairs
+    )
+    assert_same_rows(linked_pairs(stored(pairs, "owner int, contact int"), "owner", "contact"), linked.items())
+
+
 def test_split_loses_no_distinct_row(skewed):
     ordinary, hot = split_distinct(skewed, "key")
     assert_same_rows(ordinary.unionByName(hot), skewed.distinct())
@@ -120,6 +138,15 @@ def test_neighbours_equal_a_full_comparison(stored, rng, population):
         assert len({row.neighbour for row in own} - {str(n)}) == len(own)
 
 
+def test_a_fixed_number_of_leaves_among_many_finds_nearly_all_neighbours(spark, stored):
+    vectors = np.random.default_rng(1).dirichlet(np.ones(10), 60_000)
+    rows = stored([(str(n), vector) for n, vector in enumerate(vectors)], "key string, vector array<double>")
+    with overridden(spark, leaf_points=500):
+        found = nearest_neighbours(rows, "key", "vector", 5).where("int(key) < 200").collect()
+    fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors[:200]]
+    assert len(found) == 1_000 and np.mean([row.distance <= fifth[int(row.key)] + 1e-12 for row in found]) >= 0.85
+
+
 def test_patches_across_many_tiles_equal_flood_fill(stored, rng):
     grids = {
         "ring": {(round(40 * math.sin(n / 80)), round(40 * math.cos(n / 80))) for n in range(490)},

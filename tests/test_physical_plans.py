@@ -9,7 +9,7 @@ from celltrail.plans.movement import validate_in_degrees
 from celltrail.queries import catalogue
 from celltrail.settings import spark_conf
 from celltrail.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import executed_plans, plan_of
 
 QUERIES = catalogue()
 TRAIL = {"hash_number_a", "event_start_date", "lat", "lon"}
@@ -36,6 +36,21 @@ def test_one_narrow_scan_few_shuffles_and_no_python(spark, sample, name, columns
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("cluster_feature_table", "call_records", 2),
+        ("cluster_feature_classifier", "call_records", 2),
+        ("contact_network_features", "call_records", 1),
+        ("prediction_job", "app_logs", 1),
+    ],
+)
+def test_a_job_of_many_steps_scans_its_input_few_times(spark, sample, name, table, scans):
+    with spark_conf(spark, {"spark.sql.maxMetadataStringLength": "999"}), executed_plans(spark) as plans:
+        QUERIES[name](spark, sample.folder).collect()
+    assert sum(plan.partition("Initial Plan")[0].count(f"{table}.parquet") for plan in plans) == scans
+
+
 def test_a_time_is_parsed_once_per_record(spark, sample):
     assert plan_of(QUERIES["weekly_feature_vectors"](spark, sample.folder)).count("find_in_set") == 1
 
