@@ -1,5 +1,6 @@
 """Encoding the leaves of a text, joining two encodings into one, and decoding."""
 
+import os
 import unicodedata
 from array import array
 from collections.abc import Iterable, Sequence
@@ -18,6 +19,12 @@ FIRST_WINDOW = 64  # characters on either side of a join
 MARGIN = 8  # tokens in which a window must agree with each side
 
 
+def _load(definition: str) -> Tokenizer:
+    # Spark runs a task on every core already. Threads of the library's own would only add a cache each.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(definition)
+
+
 class _Splice(NamedTuple):
     kept: int  # tokens of the side that stay
     skipped: int  # tokens at the window's edge, which only the cut there has made
@@ -54,7 +61,7 @@ class Encoder:
     """A tokenizer without truncation, padding or added special tokens."""
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = _load(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         marks_word_ends = bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
@@ -114,7 +121,7 @@ class Decoder:
     """Token ids back to text, special tokens included. Ids that the vocabulary lacks are skipped."""
 
     def __init__(self, definition: str) -> None:
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = _load(definition)
         self.tokens = pa.array(map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1)), pa.string())
         self.tokenizer = tokenizer if tokenizer.decoder else None
 
