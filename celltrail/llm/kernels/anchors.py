@@ -1,7 +1,7 @@
 """Cutting texts into short pieces such that equal windows always lie in pieces with the same anchor.
 
 A window's anchors are those of its substrings of a fixed length that have the least hash. They depend on nothing but
-the window's own bytes. The piece around an anchor holds every window that contains it.
+the window's own bytes. The piece around an anchor holds every window that it is an anchor of.
 """
 
 from dataclasses import dataclass
@@ -9,7 +9,8 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from celltrail.llm.kernels.arrays import ranges, scrambled
+from celltrail.kernels.blocks import scrambled
+from celltrail.llm.kernels.arrays import ranges
 from celltrail.llm.kernels.bwt import END
 from celltrail.llm.kernels.texts import Texts
 
@@ -55,12 +56,12 @@ class Cutter:
     def width(self) -> int:
         return self.window + self.reach - 1
 
-    def anchors(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The position in the batch and the hash of every anchor of a window that lies within one text."""
+    def pieces(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start and end in the batch, in order, and the anchor's hash, of the pieces of all texts."""
         crossing = np.minimum(np.diff(texts.bounds), self.window - 1)
         inside = np.ones(len(texts.data), bool)
         inside[ranges(texts.bounds[1:] - crossing, crossing)] = False
-        chosen = np.zeros(len(texts.data), bool)
+        found = [np.empty((3, 0), np.int64)]
         for low in range(0, len(texts.data) - self.window + 1, STEP_BYTES):
             eights = _eights(texts.data[low : low + STEP_BYTES + self.window - 1]).copy()
             mixed = np.zeros(len(eights) - self.anchor + 8, np.uint64)
@@ -70,22 +71,16 @@ class Cutter:
             order = (mixed >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
             least = _sliding(np.minimum, order, self.reach)
             least = np.pad(least * inside[low : low + len(least)], self.reach - 1)
-            chosen[low : low + len(order)] |= _sliding(np.maximum, least, self.reach) == order
-        positions = np.flatnonzero(chosen)
-        return positions, hashes_at(texts.data, positions, self.anchor)
-
-    def pieces(self, texts: Texts, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and end of the piece around each anchor."""
-        row = texts.rows_at(anchors)
-        starts = np.maximum(anchors - self.reach + 1, texts.bounds[row])
-        return starts, np.minimum(anchors + self.window, texts.bounds[row + 1])
+            anchors = np.flatnonzero(_sliding(np.maximum, least, self.reach) == order)
+            serves = sliding_window_view(least, self.reach)[anchors] == order[anchors, None]
+            first, last = anchors - self.reach + 1 + serves.argmax(axis=1), anchors - serves[:, ::-1].argmax(axis=1)
+            found.append(low + np.stack([first, last + self.window, anchors]))
+        starts, ends, anchors = np.concatenate(found, axis=1)
+        return starts, ends, hashes_at(texts.data, anchors, self.anchor)
 
     def letters(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Some pieces as rows of equal width, filled up on the left with ``END``."""
+        """Some pieces as rows of equal width, filled up with ``END``."""
         low = starts.min()
-        padded = np.pad(texts.data[low : ends.max()], (self.width, 0))
-        rows = sliding_window_view(padded, self.width)[ends - low]
-        short = np.flatnonzero(ends - starts < self.width)
-        filling = (self.width - (ends - starts)[short, None]).astype(np.uint8)
-        rows[short] |= (np.arange(self.width, dtype=np.uint8) < filling) * np.uint8(END)
-        return rows
+        rows = sliding_window_view(np.pad(texts.data[low : ends.max()], (0, self.width)), self.width)[starts - low]
+        beyond = np.arange(self.width, dtype=np.uint8) >= (ends - starts).astype(np.uint8)[:, None]
+        return rows | beyond * np.uint8(END)

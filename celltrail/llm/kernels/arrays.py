@@ -1,4 +1,4 @@
-"""Runs, ranges and hashes over NumPy arrays."""
+"""Runs, ranges and segments of NumPy arrays."""
 
 from collections.abc import Iterator
 
@@ -47,11 +47,11 @@ def united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[opens], reach[np.roll(opens, -1)]
 
 
-def scrambled(values: np.ndarray) -> np.ndarray:
-    """A one-to-one hash of unsigned 64-bit numbers: the finaliser of SplitMix64."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+def among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Whether each value is in a sorted array."""
+    if not len(listed):
+        return np.zeros(len(values), bool)
+    return listed.take(np.searchsorted(listed, values), mode="clip") == values
 
 
 def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:

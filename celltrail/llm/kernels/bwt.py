@@ -1,18 +1,19 @@
 """The Burrows-Wheeler transform and common prefixes of a collection of strings, built column by column in files.
 
-This is the construction of Bauer, Cox, Rosone and Sciortino. Pass ``n`` inserts every string's suffix of length ``n``.
-It reads the previous pass's file once from start to end and writes the next, and works out on the way where the next
-suffixes go. Memory holds one block of the file and a few numbers per string.
+This is the construction of Bauer, Cox, Rosone and Sciortino. The strings are the rows of a matrix, and each pass takes
+one column, from the last to the first, and inserts one more suffix of every string that reaches it. A pass reads the
+file of the one before from start to end and writes the next, and works out on the way where the next suffixes go.
+Memory holds one block of the file and a few numbers per string.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-END = 0xFF  # stands before the first symbol of a string; UTF-8 never uses it
+END = 0xFF  # stands before and after a string; UTF-8 never uses it
 MAX_WIDTH = 254
 BLOCK_ENTRIES = 1 << 16
 
@@ -21,8 +22,7 @@ ENTRY = np.dtype([("suffix", "<u4"), ("symbol", "u1"), ("common", "u1")])
 RAW_ENTRY = np.dtype((np.void, ENTRY.itemsize))
 
 
-@dataclass(frozen=True)
-class Edits:
+class Edits(NamedTuple):
     """What one pass changes, by ascending position in the file that it writes."""
 
     inserted_at: np.ndarray
@@ -55,34 +55,41 @@ class NextEdits:
         common[:-2] = block["common"]
         order = np.argsort(symbols, kind="stable")
         bounds = np.searchsorted(symbols, np.arange(END + 1, dtype=np.uint8), sorter=order)
-        present = np.flatnonzero(np.diff(bounds))
+        counts = bounds[1:] - bounds[:-1]
+        present = np.flatnonzero(counts)
         firsts, lasts = bounds[present], bounds[present + 1] - 1
 
         is_fresh = fresh.take(order[: bounds[END]])
-        follows_fresh = np.roll(is_fresh, 1)
+        follows_fresh = np.concatenate([is_fresh[-1:], is_fresh[:-1]])
         follows_fresh[firsts] = self.last_was_fresh[present]
         picked = np.flatnonzero(is_fresh | follows_fresh)
         at = order[picked]
         symbol = symbols[at]
-        rank = picked - bounds[symbol]
+        rank = picked - bounds.take(symbol)
         opening = np.flatnonzero(rank == 0)
         since = order[picked - 1] + 1
         since[opening] = 0
         least = _range_minima(common, since, at + 1).astype(np.int16)
         least[opening] = np.minimum(least[opening], self.least_since[symbol[opening]])
-        self.found.append((symbol, self.seen[symbol] + rank, least + 1, is_fresh[picked], block["suffix"][at]))
+        self.found.append((symbol, self.seen.take(symbol) + rank, least + 1, is_fresh[picked], block["suffix"][at]))
 
-        self.seen += np.diff(bounds)
+        self.seen += counts
         self.least_since = np.minimum(self.least_since, common.min())
         self.least_since[present] = _range_minima(common, order[lasts] + 1, np.full(len(lasts), len(block) + 1))
         self.last_was_fresh[present] = is_fresh[lasts]
 
-    def edits(self, n_strings: int, width: int) -> Edits:
+    def edits(self, joining: np.ndarray, n_strings: int, width: int) -> Edits:
+        """The empty suffixes of the ``joining`` strings come last among those of all ``n_strings`` so far."""
         symbol, rank, common, is_new, suffix = (np.concatenate(part) for part in zip(*self.found))
         order = np.argsort(symbol, kind="stable")
-        at = (n_strings + np.cumsum(self.seen) - self.seen)[symbol] + rank
-        new = order[is_new[order]]
-        return Edits(at[new], suffix[new] // (width + 1), at[order], common[order])
+        at = (n_strings + np.cumsum(self.seen) - self.seen).take(symbol) + rank
+        new = order.compress(is_new.take(order))
+        extended = at.take(new), suffix.take(new) // (width + 1), at.take(order), common.take(order)
+        return Edits(*map(np.append, _empty_suffixes(joining), extended))
+
+
+def _empty_suffixes(strings: np.ndarray) -> Edits:
+    return Edits(strings, strings, strings, np.zeros(len(strings), np.uint8))
 
 
 def _merged(
@@ -109,14 +116,12 @@ def sorted_suffixes(
 ) -> Iterator[np.ndarray]:
     """Blocks of ``ENTRY`` for all suffixes of some strings, sorted; equal suffixes are in the order of their strings.
 
-    ``letters`` has a row for each string, filled up on the left with ``END``. A suffix is numbered
+    ``letters`` has a row for each string, longest first, filled up with ``END``. A suffix is numbered
     ``row * (width + 1) + column``. The files are named ``prefix`` and a number, and are removed once they are read.
     """
-    n_strings, width = letters.shape
-    everyone = np.arange(n_strings)
-    edits, size = Edits(everyone, everyone, everyone, np.zeros(n_strings, np.uint8)), 0
-    previous = None
-    for column in range(width, -1, -1):
+    width, lengths = letters.shape[1], np.count_nonzero(letters != END, axis=1)
+    edits, size, previous = _empty_suffixes(np.flatnonzero(lengths == lengths[0])), 0, None
+    for column in range(lengths[0], -1, -1):
         entries = np.zeros(len(edits.strings), ENTRY)
         entries["suffix"] = edits.strings * (width + 1) + column
         entries["symbol"] = letters[:, column - 1].take(edits.strings) if column else END
@@ -129,9 +134,8 @@ def sorted_suffixes(
                 upcoming.scan(block, fresh)
         if previous:
             files.delete_file(previous)
-        previous, edits = path, upcoming.edits(n_strings, width)
-        if not len(edits.strings):
-            break
+        joining = np.flatnonzero(lengths == column - 1)
+        previous, edits = path, upcoming.edits(joining, np.count_nonzero(lengths >= column - 1), width)
     with files.open_input_stream(previous) as source:
         while chunk := source.read(block_entries * ENTRY.itemsize):
             yield np.frombuffer(chunk, ENTRY)

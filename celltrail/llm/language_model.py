@@ -17,8 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from celltrail.kernels.blocks import scrambled
 from celltrail.llm.columns import named, sliced_batches, sliced_udf, text_of
-from celltrail.llm.kernels.arrays import lists, per_segment, scrambled, structs
+from celltrail.llm.kernels.arrays import lists, per_segment, structs
 from celltrail.llm.kernels.context_mixing import Contexts, Mixer, packed_counters
 from celltrail.llm.kernels.texts import Texts, Words
 from celltrail.llm.tables import stored

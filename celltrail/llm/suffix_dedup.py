@@ -5,7 +5,7 @@ is therefore cut into short overlapping pieces, dealt to buckets such that equal
 builds the Burrows-Wheeler transform and common prefixes of its own collection. Hashes only decide where a piece goes;
 whether two windows are equal is always decided on their bytes.
 
-1. Anchors are shuffled without their text. One that occurs once in the corpus has no repeated window around it.
+1. Anchors are shuffled without their text. One that a single document has lies in no repeated window.
 2. The pieces around all other anchors are shuffled, and their suffixes sorted.
 3. In each run of suffixes that share a window, all but those of the smallest document are marked.
 4. The marks are united per document and cut out of its text.
@@ -24,10 +24,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celltrail.kernels.blocks import scrambled
 from celltrail.llm.columns import free_name, named, order_of, others, sliced_batches, sliced_udf, text_of
 from celltrail.llm.kernels.anchors import Cutter, hashes_at
-from celltrail.llm.kernels.arrays import lists, opens_run, ranges, records, scrambled, structs, united
-from celltrail.llm.kernels.bwt import sorted_suffixes
+from celltrail.llm.kernels.arrays import among, lists, opens_run, owners_of, ranges, records, structs, united
+from celltrail.llm.kernels.bwt import END, sorted_suffixes
 from celltrail.llm.kernels.texts import Texts, binary_array, codes_of
 from celltrail.llm.parcels import PARCELS, packed, per_bucket, unpacked
 from celltrail.llm.tables import shuffle_partitions, stored
@@ -40,8 +41,7 @@ SAMPLES_PER_CROWD = 16
 MAX_CROWDED = 1 << 20
 
 SPANS = "array<struct<start: int, end: int>>"
-PLACE = np.dtype([("text_hash", "<i8"), ("position", "<i4")])
-ANCHOR = np.dtype([("hash", "<u4"), ("place", PLACE)])
+ANCHOR = np.dtype([("text_hash", "<i8"), ("hash", "<u4")])
 SPAN = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
 
@@ -62,17 +62,26 @@ def _united_per_row(spans: np.ndarray) -> np.ndarray:
     return records(SPAN, rows["id"], rows["text_hash"], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF)
 
 
-def _distinct_strings(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _distinct_strings(letters: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which distinct string each piece is, those strings, and the smallest id that has each."""
-    letters = np.ascontiguousarray(pieces["letters"])
     string = codes_of(binary_array(letters.ravel(), np.arange(len(letters) + 1) * letters.shape[1]))
     example = np.empty(string.max() + 1, np.int64)
     example[string] = np.arange(len(string))
-    first_id = pieces["span"]["id"][example]
-    np.minimum.at(first_id, string, pieces["span"]["id"].copy())
+    first_id = ids[example]
+    np.minimum.at(first_id, string, ids.copy())
     return string, letters[example], first_id
 
 
+def _distinct_anchors(anchors: np.ndarray) -> np.ndarray:
+    anchors = anchors.take(np.lexsort((anchors["hash"], anchors["text_hash"])))
+    return anchors.compress(opens_run(anchors["hash"], anchors["text_hash"]))
+
+
+def _anchor_keys(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A row of a batch with the lower half of an anchor's hash. A chance match only sends a piece in vain."""
+    return rows << 32 | hashes.astype(np.uint32)
+
+
 @dataclass(frozen=True)
 class _Tasks:
     """The steps that run inside tasks, in their order."""
@@ -93,65 +102,62 @@ class _Tasks:
         spans = _united_per_row(spans)
         return self._dealt(spans, scrambled((spans["id"] ^ spans["text_hash"]).view(np.uint64)))
 
-    def _is_crowded(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.crowded):
-            return np.zeros(len(hashes), bool)
-        return self.crowded.take(np.searchsorted(self.crowded, hashes), mode="clip") == hashes
-
     def deal_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches, "text", BATCH_BYTES):
             texts = Texts.of(batch["text"])
-            positions, hashes = self.cutter.anchors(texts)
-            ordinary = ~self._is_crowded(hashes)
-            positions, hashes = positions[ordinary], hashes[ordinary]
-            row = texts.rows_at(positions)
-            places = records(PLACE, batch["text_hash"].to_numpy()[row], positions - texts.bounds[row])
-            yield self._dealt(records(ANCHOR, hashes, places), hashes)
+            starts, _, hashes = self.cutter.pieces(texts)
+            row = texts.rows_at(starts)
+            order = np.argsort(_anchor_keys(row, hashes))
+            once = order[opens_run(row[order], hashes[order])]
+            yield self._dealt(records(ANCHOR, batch["text_hash"].to_numpy()[row[once]], hashes[once]), hashes[once])
 
     def find_shared(self, parcels: pa.Table) -> pa.Table:
         anchors = unpacked(parcels, ANCHOR)
         order = np.argsort(anchors["hash"])
         opens = opens_run(anchors["hash"][order])
-        places = anchors["place"].take(order[~(opens & np.roll(opens, -1))])
-        return pa.table(self._dealt(places, places["text_hash"].copy()))
+        shared = _distinct_anchors(anchors.take(order[~(opens & np.roll(opens, -1))]))
+        return pa.table(self._dealt(shared, shared["text_hash"].copy()))
 
     def list_shared(self, parcels: pa.Table) -> pa.Table:
-        places = unpacked(parcels, PLACE)
-        places = places.take(np.lexsort((places["position"], places["text_hash"])))
-        places = places[opens_run(places["text_hash"], places["position"])]
-        firsts = np.flatnonzero(opens_run(places["text_hash"]))
-        shared = lists(places["position"].copy(), np.append(firsts, len(places)))
-        return pa.table({"text_hash": places["text_hash"][firsts], "shared": shared})
-
-    def _cuts(self, texts: Texts, shared: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        anchors = _distinct_anchors(unpacked(parcels, ANCHOR))
+        firsts = np.flatnonzero(opens_run(anchors["text_hash"]))
+        shared = binary_array(anchors["hash"].copy().view(np.uint8), 4 * np.append(firsts, len(anchors)))
+        return pa.table({"text_hash": anchors["text_hash"][firsts], "shared": shared})
+
+    def _wanted(self, texts: Texts, shared: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Starts, ends and routing hashes: of the pieces around shared anchors, then of the windows of crowded ones."""
-        row = np.repeat(np.arange(len(texts)), shared.value_lengths().fill_null(0))
-        anchors = texts.bounds[row] + shared.flatten().to_numpy()
-        anchors = anchors[anchors + self.cutter.anchor <= texts.bounds[row + 1]]  # texts may collide in their hash
-        for low in range(0, len(anchors), PIECES_AT_ONCE):
-            some = anchors[low : low + PIECES_AT_ONCE]
-            yield *self.cutter.pieces(texts, some), hashes_at(texts.data, some, self.cutter.anchor)
-        if len(self.crowded):
-            anchors, hashes = self.cutter.anchors(texts)
-            starts, ends = self.cutter.pieces(texts, anchors[self._is_crowded(hashes)])
-            starts, ends = united(starts, ends - self.cutter.window + 1)
-            windows = ranges(starts, ends - starts)
-            for low in range(0, len(windows), PIECES_AT_ONCE):
-                some = windows[low : low + PIECES_AT_ONCE]
-                yield some, some + self.cutter.window, hashes_at(texts.data, some, self.cutter.window)
+        starts, ends, hashes = self.cutter.pieces(texts)
+        listed = _anchor_keys(owners_of(shared.bounds // 4), shared.data.view(np.uint32))
+        is_crowded = among(hashes, self.crowded)
+        whole = np.flatnonzero(among(_anchor_keys(texts.rows_at(starts), hashes), listed) & ~is_crowded)
+        for low in range(0, len(whole), PIECES_AT_ONCE):
+            some = whole[low : low + PIECES_AT_ONCE]
+            yield starts[some], ends[some], hashes[some]
+        starts, ends = united(starts[is_crowded], ends[is_crowded] - self.cutter.window + 1)
+        windows = ranges(starts, ends - starts)
+        for low in range(0, len(windows), PIECES_AT_ONCE):
+            some = windows[low : low + PIECES_AT_ONCE]
+            yield some, some + self.cutter.window, hashes_at(texts.data, some, self.cutter.window)
 
     def deal_pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of equal pieces in a batch only those of the smallest id need to travel; the others are ``settled``."""
+        """Of equal pieces in a batch only those of the smallest id need to travel; the others are ``settled``.
+
+        Equal pieces at most a window apart, as in periodic text, travel as one span, since their marks would touch.
+        """
         for batch in sliced_batches(batches, "text", BATCH_BYTES):
             texts = Texts.of(batch["text"])
-            for starts, ends, hashes in self._cuts(texts, batch["shared"]):
-                row = texts.rows_at(starts)
+            for starts, ends, hashes in self._wanted(texts, Texts.of(batch["shared"].fill_null(b""))):
+                row, letters = texts.rows_at(starts), self.cutter.letters(texts, starts, ends)
                 owners = (batch[name].to_numpy()[row] for name in ("id", "text_hash"))
                 spans = records(SPAN, *owners, starts - texts.bounds[row], ends - texts.bounds[row])
-                pieces = records(self.piece, spans, self.cutter.letters(texts, starts, ends))
-                string, _, first_id = _distinct_strings(pieces)
+                string, _, first_id = _distinct_strings(letters, spans["id"])
                 later = first_id[string] < spans["id"]
-                outputs = {True: self._dealt_by_row(spans[later]), False: self._dealt(pieces[~later], hashes[~later])}
+
+                sent = np.flatnonzero(~later)[np.argsort(string[~later], kind="stable")]
+                opens = opens_run(string[sent], row[sent]) | (np.diff(starts[sent], prepend=0) > self.cutter.window)
+                pieces = records(self.piece, spans.take(sent[opens]), letters[sent[opens]])
+                pieces["span"]["end"] = spans["end"][sent[np.roll(opens, -1)]]
+                outputs = {True: self._dealt_by_row(spans[later]), False: self._dealt(pieces, hashes[sent[opens]])}
                 for settled, parcels in outputs.items():
                     yield parcels.append_column("settled", pa.repeat(settled, len(parcels)))
 
@@ -159,9 +165,10 @@ class _Tasks:
         """For each string and column, the smallest id that has the window which starts there."""
         files, folder = FileSystem.from_uri(self.folder)
         stride = self.cutter.width + 1
-        blocks = sorted_suffixes(letters, files, f"{folder}/{uuid.uuid4().hex}-")
+        longest_first = np.argsort(np.count_nonzero(letters == END, axis=1))
+        blocks = sorted_suffixes(letters[longest_first], files, f"{folder}/{uuid.uuid4().hex}-")
         windows = np.concatenate([block[block["suffix"] % stride < self.cutter.reach] for block in blocks])
-        string, column = np.divmod(windows["suffix"], stride)
+        string, column = longest_first[windows["suffix"] // stride], windows["suffix"] % stride
         runs = np.flatnonzero(windows["common"] < self.cutter.window)
         holders = np.full((len(letters), self.cutter.reach), np.iinfo(np.int64).max)
         holders[string, column] = np.minimum.reduceat(first_id[string], runs).repeat(np.diff(runs, append=len(string)))
@@ -169,13 +176,14 @@ class _Tasks:
 
     def mark_repeats(self, parcels: pa.Table) -> pa.Table:
         pieces = unpacked(parcels, self.piece)
-        string, letters, first_id = _distinct_strings(pieces)
         spans = pieces["span"]
+        string, letters, first_id = _distinct_strings(pieces["letters"], spans["id"])
         repeated = self._first_holders(letters, first_id)[string] < spans["id"][:, None]
         piece, column = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
         spans = spans.take(piece[::2])
-        origin = spans["end"] - self.cutter.width
-        spans["start"], spans["end"] = origin + column[::2], origin + column[1::2] + self.cutter.window - 1
+        windows = np.count_nonzero(letters != END, axis=1) - self.cutter.window + 1
+        spans["end"] -= np.maximum(windows[string[piece[::2]]] - column[1::2], 0)
+        spans["start"] += column[::2]
         return pa.table(self._dealt_by_row(spans))
 
     def list_spans(self, parcels: pa.Table) -> pa.Table:
@@ -193,8 +201,8 @@ def _crowded_anchors(corpus: DataFrame, cutter: Cutter, crowd: int) -> np.ndarra
 
     def once_per_text(array: pa.Array) -> pa.Array:
         texts = Texts.of(array)
-        positions, hashes = cutter.anchors(texts)
-        return lists(hashes.view(np.int64), np.searchsorted(positions, texts.bounds))
+        starts, _, hashes = cutter.pieces(texts)
+        return lists(hashes.view(np.int64), np.searchsorted(starts, texts.bounds))
 
     fraction = min(1.0, SAMPLES_PER_CROWD / crowd)
     anchors = F.array_distinct(sliced_udf(once_per_text, "array<long>")("text"))
@@ -214,12 +222,12 @@ def _repeated_spans(corpus: DataFrame, cutter: Cutter, layout: Layout) -> DataFr
         tasks = _Tasks(cutter, buckets, _crowded_anchors(corpus, cutter, layout.crowd), address.replace("s3a:", "s3:"))
 
         anchors = corpus.drop("id").mapInArrow(tasks.deal_anchors, PARCELS)
-        places = per_bucket(anchors, tasks.find_shared, PARCELS)
-        shared = stored(per_bucket(places, tasks.list_shared, "text_hash long, shared array<int>"))
+        repeated = per_bucket(anchors, tasks.find_shared, PARCELS)
+        shared = stored(per_bucket(repeated, tasks.list_shared, "text_hash long, shared binary"))
         cut = corpus.join(shared, "text_hash", "left").mapInArrow(tasks.deal_pieces, f"{PARCELS}, settled boolean")
         pieces = stored(cut)
-        marks = per_bucket(pieces.where("not settled").drop("settled"), tasks.mark_repeats, PARCELS)
-        marks = marks.unionByName(pieces.where("settled").drop("settled"))
+        unsettled, settled = (pieces.where(F.col("settled") == flag).drop("settled") for flag in (False, True))
+        marks = per_bucket(unsettled.repartition(buckets, "bucket"), tasks.mark_repeats, PARCELS).union(settled)
         spans = stored(per_bucket(marks, tasks.list_spans, f"id long, text_hash long, spans {SPANS}"))
     release(shared, pieces)
     return spans

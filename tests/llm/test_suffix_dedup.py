@@ -40,6 +40,9 @@ def overlapping_documents() -> list[tuple]:
     source, notice = prose(chance, 400), prose(chance, 30)
     texts = [*ODD_TEXTS, "a" * 49, "a" * 50, "a" * 51, "a" * 3_000, "ab" * 40, "ba" * 40, "\0" * 60, "\0" * 70]
     texts += [source[:30], source[30:60], source[:60]]
+    for period in (3, 26, 49, 50, 51, 90):
+        unit = prose(chance, 40).encode("ascii", "ignore").decode()[:period]
+        texts += [(unit * 60)[start : start + size] for start, size in ((1, 50), (2, 53), (0, 170), (5, 900))]
     for _ in range(150):
         starts = [chance.randrange(len(source)) for _ in range(2)]
         parts = [source[start : start + chance.randint(40, 90)] for start in starts]
@@ -54,11 +57,12 @@ def overlapping_documents() -> list[tuple]:
 @given(st.lists(SHORT_STRINGS, min_size=1, max_size=8), st.integers(1, 40))
 def test_column_wise_construction_equals_a_plain_sort(tmp_path_factory, strings, block_entries):
     folder = tmp_path_factory.mktemp("passes")
-    letters = np.array([list(string.rjust(9, bytes([END]))) for string in strings], np.uint8)
+    strings = sorted(strings, key=len, reverse=True)
+    letters = np.array([list(string.ljust(9, bytes([END]))) for string in strings], np.uint8)
     entries = np.concatenate(list(sorted_suffixes(letters, LocalFileSystem(), f"{folder}/pass-", block_entries)))
     suffixes = sorted((string[at:], row, at) for row, string in enumerate(strings) for at in range(len(string) + 1))
     assert entries.tolist() == [
-        (row * 10 + 9 - len(suffix), strings[row][at - 1] if at else END, len(commonprefix([suffix, above[0]])))
+        (row * 10 + at, strings[row][at - 1] if at else END, len(commonprefix([suffix, above[0]])))
         for (suffix, row, at), above in zip(suffixes, [(b"",), *suffixes])
     ]
     assert os.listdir(folder) == []
