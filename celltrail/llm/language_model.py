@@ -9,6 +9,7 @@ The model does not change while it scores, so no text's score depends on the oth
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.kernels.blocks import scrambled
-from celltrail.llm.columns import named, sliced_batches, sliced_udf, text_of
+from celltrail.llm.columns import named, prepared_udf, sliced_batches, text_of
 from celltrail.llm.kernels.arrays import lists, per_segment, structs
 from celltrail.llm.kernels.context_mixing import Contexts, Mixer, packed_counters
 from celltrail.llm.kernels.texts import Texts, Words
-from celltrail.llm.tables import stored
+from celltrail.llm.tables import freeing_shuffles, stored
 from celltrail.sources.scratch import release
 
 SMOOTHING = 0.5
@@ -53,8 +54,22 @@ def _count(docs: DataFrame, contexts: Contexts, text: str) -> DataFrame:
     return tallies.groupBy("event", "token").agg(F.sum("count").alias("count"))
 
 
-def _bit_counters(events: DataFrame, contexts: Contexts) -> np.ndarray:
-    """The predictors' tables. They are summed by Spark and reach the calling process as pages of fixed size."""
+@dataclass(frozen=True)
+class Counters:
+    """The predictors' tables, of four bytes for each slot whatever the corpus, broadcast as compressed pages."""
+
+    pages: Broadcast
+    slots: int
+
+    def load(self) -> np.ndarray:
+        table = np.zeros(((self.slots >> PAGE_BITS) + 1, 1 << PAGE_BITS), np.uint32)
+        for page, values in self.pages.value.items():
+            table[page] = np.frombuffer(pa.decompress(values, table[page].nbytes, "zstd"), np.uint32)
+        return table.ravel()
+
+
+def _bit_counters(events: DataFrame, contexts: Contexts) -> Counters:
+    """Sum the zeros and ones that follow each hashed context and node."""
     views = [
         F.struct(
             F.lit(first).alias("first"),
@@ -78,22 +93,21 @@ def _bit_counters(events: DataFrame, contexts: Contexts) -> np.ndarray:
         values = np.zeros(1 << PAGE_BITS, np.uint32)
         used, zeros, ones = (page[name].to_numpy() for name in ("slot", "zeros", "ones"))
         values[used % len(values)] = packed_counters(zeros, ones)
-        return pa.table({"page": page["page"][:1], "values": [values.tobytes()]})
+        return pa.table({"page": page["page"][:1], "values": [pa.compress(values, "zstd", asbytes=True)]})
 
     paged = slots.withColumn("page", F.shiftright("slot", PAGE_BITS)).groupBy("page")
-    counters = np.zeros(((sum(contexts.sizes) >> PAGE_BITS) + 1, 1 << PAGE_BITS), np.uint32)
-    for page, values in paged.applyInArrow(fill, "page long, values binary").collect():
-        counters[page] = np.frombuffer(values, np.uint32)
-    return counters.ravel()
+    with freeing_shuffles(events.sparkSession):
+        pages = dict(paged.applyInArrow(fill, "page long, values binary").collect())
+    return Counters(events.sparkSession.sparkContext.broadcast(pages), sum(contexts.sizes))
 
 
-def _trained_mixer(events: DataFrame, n_events: int, contexts: Contexts, counters: Broadcast) -> Mixer:
+def _trained_mixer(events: DataFrame, n_events: int, contexts: Contexts, counters: Counters) -> Mixer:
     def train(shard: pa.Table) -> pa.Table:
         events, counts = shard["event"].to_numpy(), shard["count"].to_numpy()
-        order, mixer = np.argsort(scrambled(events.view(np.uint64))), Mixer(contexts)
+        order, mixer, table = np.argsort(scrambled(events.view(np.uint64))), Mixer(contexts), counters.load()
         for start in range(0, len(order), EVENTS_PER_LESSON):
             lesson = order[start : start + EVENTS_PER_LESSON]
-            mixer.learn(counters.value, events[lesson], counts[lesson])
+            mixer.learn(table, events[lesson], counts[lesson])
         return pa.table({"evidence": [np.append(mixer.gated.evidence(), mixer.refiner.evidence())]})
 
     merged = Mixer(contexts)
@@ -107,7 +121,7 @@ def _trained_mixer(events: DataFrame, n_events: int, contexts: Contexts, counter
     return merged
 
 
-def _first_pass(texts: pa.Array, mixer: Mixer, counters: np.ndarray, frequent: pa.Table) -> pa.Array:
+def _first_pass(mixer: Mixer, counters: np.ndarray, frequent: pa.Table, texts: pa.Array) -> pa.Array:
     """The code length of each text, what its frequent words add to the baseline, and its other words."""
     words = _words(texts)
     events, bounds = mixer.contexts.events(words)
@@ -132,7 +146,7 @@ class LanguageModel:
     """A text is read as its words, runs of anything but ASCII white space with A to Z lower-cased, and one end."""
 
     mixer: Mixer
-    counters: Broadcast  # four bytes for each of the contexts' slots
+    counters: Counters
     vocabulary: DataFrame  # token, count
     n_texts: int
     n_tokens: int
@@ -149,7 +163,7 @@ class LanguageModel:
             F.count("token"),
         ).first()
         events, vocabulary = (counts.where(F.isnotnull(kind)).select(kind, "count") for kind in ("event", "token"))
-        counters = docs.sparkSession.sparkContext.broadcast(_bit_counters(events, contexts))
+        counters = _bit_counters(events, contexts)
         mixer = _trained_mixer(events, n_events, contexts, counters)
         return cls(mixer, counters, vocabulary, n_texts or 0, n_tokens or 0, n_types)
 
@@ -169,8 +183,8 @@ class LanguageModel:
         largest = self.vocabulary.orderBy(F.desc("count"), "token").limit(frequent_words).toArrow()
         mixer, counters = self.mixer, self.counters
         frequent = docs.sparkSession.sparkContext.broadcast(largest.combine_chunks())
-        first_pass = sliced_udf(
-            lambda texts: _first_pass(texts, mixer, counters.value, frequent.value), FIRST_PASS, BATCH_BYTES
+        first_pass = prepared_udf(
+            lambda: partial(_first_pass, mixer, counters.load(), frequent.value), FIRST_PASS, BATCH_BYTES
         )
         measured = docs.select(named(doc_id).alias("doc_id"), F.inline(F.array(first_pass(text_of(text)))))
         rows = stored(measured.withColumn("row", F.monotonically_increasing_id()))

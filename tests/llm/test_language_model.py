@@ -40,25 +40,25 @@ def model(spark) -> LanguageModel:
 
 
 def test_counters_equal_a_count_bit_by_bit(model):
-    counts = np.zeros((2, len(model.counters.value)), np.int64)
+    counts = np.zeros((2, len(model.counters.load())), np.int64)
     for event, times in Counter(event for text in TRAINING for event in events(text)).items():
         for order, first, size in CONTEXTS.tables:
             context, node = int.from_bytes(event[-1 - order : -1], "little"), 1
             for bit in map(int, f"{event[-1]:08b}"):
                 counts[bit, first + (256 * context + node) % size] += times
                 node = 2 * node + bit
-    assert np.array_equal(model.counters.value, packed_counters(*counts))
+    assert np.array_equal(model.counters.load(), packed_counters(*counts))
 
 
 @pytest.mark.parametrize("context", [b"\n\n\n\n", b" tio", b"XQZ?"])
 def test_the_next_byte_s_probabilities_add_up_to_one(model, context):
-    costs = model.mixer.cost(model.counters.value, as_numbers([context + bytes([byte]) for byte in range(256)]))
+    costs = model.mixer.cost(model.counters.load(), as_numbers([context + bytes([byte]) for byte in range(256)]))
     assert np.exp2(-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_learning_shortens_the_code_of_unseen_text(model):
     unseen = as_numbers(events(prose(random.Random(-1_000), 3_000)))
-    learnt, untaught = (mixer.cost(model.counters.value, unseen).mean() for mixer in (model.mixer, Mixer(CONTEXTS)))
+    learnt, untaught = (mixer.cost(model.counters.load(), unseen).mean() for mixer in (model.mixer, Mixer(CONTEXTS)))
     assert learnt < 0.98 * untaught and learnt < 2.5
 
 
@@ -72,7 +72,7 @@ def test_scores_equal_plain_sums_however_many_words_are_broadcast(spark, model,
     assert len(rows) == 2 * len(texts)
     for row in rows:
         assert (row.n_tokens, row.n_known, row.base_score) == baseline(texts[row.doc_id], counts)
-        costs = model.mixer.cost(model.counters.value, as_numbers(events(texts[row.doc_id])))
+        costs = model.mixer.cost(model.counters.load(), as_numbers(events(texts[row.doc_id])))
         assert (row.score, row.bits_per_byte) == pytest.approx((-costs.sum() * math.log10(2), costs.mean()))
 
 
