@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from celltrail.llm.columns import named, text_of
-from celltrail.llm.tables import stored, stored_in_order
-from celltrail.operators.skew import join_by_key
-from celltrail.sources.scratch import release
+from celltrail.llm.tables import stored, stored_in_order, stored_result
+from celltrail.sources.scratch import release, temporary_scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
 COPIES_PER_ARRAY = 4096
+BROADCAST_SOURCES = 10_000
 
 
 @dataclass(frozen=True)
@@ -82,6 +82,12 @@ def _targets(units: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
         level = raised
 
 
+def _with_targets(units: DataFrame, targets: DataFrame) -> DataFrame:
+    """The largest sources' targets are broadcast. The others are joined by a shuffle, in which none can be hot."""
+    largest = F.broadcast(targets.orderBy(F.desc("source_units"), "source").limit(BROADCAST_SOURCES))
+    return units.join(largest, "source").unionByName(units.join(largest, "source", "left_anti").join(targets, "source"))
+
+
 def _duel(state: Column, rival: Column, seed: Column) -> Column:
     """Move words between the undecided document and a rival until one has all or none of its own."""
     holder = state["holder"]
@@ -139,21 +145,17 @@ def _plan(docs: DataFrame, weights: DataFrame, recipe: Recipe, doc_id: str, sour
         F.struct(named(source).cast("string").alias("name")).alias("source"),  # so that a null source joins too
         F.regexp_count(text_of(text), F.lit(WORD)).cast("long").alias("size"),
     )
-    units = stored(rows.groupBy(*rows.columns).agg(F.count("*").alias("rows")))
     due = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("rows")
-    shares = stored(
-        join_by_key(units, _targets(units, weights, recipe), ["source"]).withColumns(
-            {"copies": F.floor(due), "words": (due - F.floor(due)) * F.col("size")}
+    split = {"copies": F.floor(due), "words": (due - F.floor(due)) * F.col("size")}
+    with temporary_scratch(docs.sparkSession):
+        units = stored(rows.groupBy(*rows.columns).agg(F.count("*").alias("rows")))
+        shares = stored(_with_targets(units, _targets(units, weights, recipe)).withColumns(split))
+        chosen = pivotal_choice(shares, recipe.seed, recipe.fan_in).withColumn("extra", F.lit(1))
+        return stored_result(
+            shares.join(chosen, "unit", "left")
+            .withColumns({"source": F.col("source.name"), "copies": F.col("copies") + F.coalesce("extra", F.lit(0))})
+            .drop("extra", "words", "source_units")
         )
-    )
-    chosen = pivotal_choice(shares, recipe.seed, recipe.fan_in)
-    plan = stored(
-        shares.join(chosen.withColumn("extra", F.lit(1)), "unit", "left")
-        .withColumns({"source": F.col("source.name"), "copies": F.col("copies") + F.coalesce("extra", F.lit(0))})
-        .drop("extra", "words", "source_units")
-    )
-    release(units, shares, chosen)
-    return plan
 
 
 def plan_mix(

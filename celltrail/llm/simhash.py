@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from celltrail.llm.columns import named, order_of, sliced_udf, text_of
 from celltrail.llm.components import connected_components
 from celltrail.llm.kernels.trie import BITS, close_leaves, spanning_roots
-from celltrail.llm.tables import stored
+from celltrail.llm.tables import stored, stored_result
 from celltrail.operators.skew import join_by_key
-from celltrail.sources.scratch import release
+from celltrail.sources.scratch import release, temporary_scratch
 
 SEED = 42
 HALF = BITS // 2
@@ -156,9 +156,10 @@ def near_duplicate_groups(
     but gives no group its id, so a group of only such rows has none. Other columns are ignored; an empty table gives an
     empty result.
     """
-    rows = stored(_grouped(docs, shingle_words, max_distance, task_size, doc_id, text).drop("text_hash"))
-    firsts = stored(rows.groupBy("label").agg(F.min("doc_id").alias("component_id")))
-    return join_by_key(rows, firsts, ["label"]).select("doc_id", "fingerprint", "component_id")
+    with temporary_scratch(docs.sparkSession):
+        rows = stored(_grouped(docs, shingle_words, max_distance, task_size, doc_id, text).drop("text_hash"))
+        firsts = stored(rows.groupBy("label").agg(F.min("doc_id").alias("component_id")))
+        return stored_result(join_by_key(rows, firsts, ["label"]).select("doc_id", "fingerprint", "component_id"))
 
 
 def drop_near_duplicates(
@@ -174,9 +175,10 @@ def drop_near_duplicates(
     It is the one with the smallest id, null last. A hash of the text decides between rows of one id; of rows that are
     equal in both, any one stays.
     """
-    rows = _grouped(docs, shingle_words, max_distance, task_size, doc_id, text)
     first = F.min(F.struct(order_of("doc_id").alias("id"), "text_hash"))
-    keepers = stored(rows.groupBy("label").agg(first.alias("first")).select("first.*"))
+    with temporary_scratch(docs.sparkSession):
+        rows = _grouped(docs, shingle_words, max_distance, task_size, doc_id, text)
+        keepers = stored_result(rows.groupBy("label").agg(first.alias("first")).select("first.*"))
     keyed = docs.select(
         order_of(doc_id).alias("id"), F.xxhash64(named(text)).alias("text_hash"), F.struct("*").alias("row")
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from celltrail.functions.columns import literal
 from celltrail.settings import spark_conf
-from celltrail.sources.scratch import materialise
+from celltrail.sources.scratch import handed_out, materialise
 
+COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 ROW_NUMBER_BITS = 33  # monotonically_increasing_id() keeps the partition above so many bits
 
 
@@ -24,11 +25,16 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which cuts their lineage and outlives any executor."""
-    spark = rows.sparkSession
-    with freeing_shuffles(spark), spark_conf(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+    with freeing_shuffles(rows.sparkSession), spark_conf(rows.sparkSession, COMPACT_FILES):
         return materialise(rows)
 
 
+def stored_result(rows: DataFrame) -> DataFrame:
+    """Like :func:`stored`, for the one table that is to outlive a block of temporary scratch."""
+    with freeing_shuffles(rows.sparkSession), spark_conf(rows.sparkSession, COMPACT_FILES):
+        return handed_out(rows)
+
+
 def stored_in_order(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, Column]:
     """Range-partition, sort and store rows. Returns the table and an expression for each row's position, from 0.
 

@@ -62,11 +62,12 @@ def test_rounding_keeps_each_unit_s_probability(spark):
     )
 
 
-def test_the_mix_follows_the_plan_in_any_order_and_partitioning(spark, tiny_tasks):
+def test_the_mix_follows_the_plan_in_any_order_and_partitioning(spark, monkeypatch):
     docs, recipe = table(spark, uneven_documents(), DOCUMENTS), Recipe(fan_in=8)
     weights = cyclic_weights(docs, [3, 1, 2])
     planned = plan_mix(docs, weights, recipe).groupBy("doc_id").agg(F.sum("copies").alias("n")).where("n > 0")
     reordered = with_clashing_columns(table(spark, uneven_documents()[::-1], DOCUMENTS).repartition(7))
+    monkeypatch.setattr("celltrail.llm.mixing.BROADCAST_SOURCES", 2)
     mixed = mix(reordered, weights, recipe).collect()
     assert Counter(row.doc_id for row in mixed) == dict(planned.collect()) and kept_their_own(mixed)
 
