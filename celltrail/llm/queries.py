@@ -79,19 +79,20 @@ def context_mixing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, *scores)
 
 
-def token_digests(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Encode and decode every row's text; report the number of tokens and digests of the ids and the decoded text."""
+def round_trips(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """Encode and decode each text: the number of tokens, digests of the ids and the decoded text, and the ids."""
     return codec.encode(docs.select("doc_id", "text")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        "ids",
     )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again."""
-    return token_digests(read_table(spark, data_dir, "documents"), default_codec(spark))
+    return round_trips(read_table(spark, data_dir, "documents"), default_codec(spark)).drop("ids")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
