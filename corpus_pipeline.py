@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.llm.mixing import cyclic_weights, mix
-from celltrail.llm.queries import SOURCE_WEIGHTS, default_codec, read_table, token_digests
+from celltrail.llm.queries import SOURCE_WEIGHTS, default_codec, read_table, round_trips
 from celltrail.llm.repetition import drop_repetitive
 from celltrail.llm.simhash import drop_near_duplicates
 from celltrail.llm.suffix_dedup import remove_repeated_passages
-from celltrail.llm.tables import stored
-from celltrail.sources.scratch import release
+from celltrail.llm.tables import stored_result
+from celltrail.sources.scratch import release, temporary_scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and decode each row: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
-    return token_digests(docs, default_codec(spark))
+    """Encode and decode each row: ``doc_id, n_tokens, ids_sha256, decoded_sha256, ids``."""
+    return round_trips(docs, default_codec(spark))
 
 
 STAGES = [
@@ -55,6 +55,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder. Each is written as Parquet, which the next one reads."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs, previous = stored(stage(spark, docs, sf_dir)), docs
+        with temporary_scratch(spark):
+            docs, previous = stored_result(stage(spark, docs, sf_dir)), docs
         release(previous)
     return docs
