@@ -39,6 +39,13 @@ def opens_run(*keys: np.ndarray) -> np.ndarray:
     return opens
 
 
+def not_unique(values: np.ndarray) -> np.ndarray:
+    """The indexes of the values that occur more than once."""
+    order = np.argsort(values)
+    opens = opens_run(values[order])
+    return order[~(opens & np.roll(opens, -1))]
+
+
 def united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans that are sorted by start. Spans that touch become one."""
     reach = np.maximum.accumulate(ends)

@@ -6,7 +6,8 @@ builds the Burrows-Wheeler transform and common prefixes of its own collection.
 whether two windows are equal is always decided on their bytes.
 
 1. Anchors are shuffled without their text. One that a single document has lies in no repeated window.
-2. The pieces around all other anchors are shuffled, and their suffixes sorted.
+2. The pieces around all other anchors are shuffled. Copies of a piece count once, under their smallest document,
+   and the suffixes of all different pieces that share an anchor are sorted.
 3. In each run of suffixes that share a window, all but those of the smallest document are marked.
 4. The marks are united per document and cut out of its text.
 
@@ -27,7 +28,17 @@ from pyspark.sql import functions as F
 from celltrail.kernels.blocks import scrambled
 from celltrail.llm.columns import free_name, named, order_of, others, sliced_batches, sliced_udf, text_of
 from celltrail.llm.kernels.anchors import Cutter, hashes_at
-from celltrail.llm.kernels.arrays import among, lists, opens_run, owners_of, ranges, records, structs, united
+from celltrail.llm.kernels.arrays import (
+    among,
+    lists,
+    not_unique,
+    opens_run,
+    owners_of,
+    ranges,
+    records,
+    structs,
+    united,
+)
 from celltrail.llm.kernels.bwt import END, sorted_suffixes
 from celltrail.llm.kernels.texts import Texts, binary_array, codes_of
 from celltrail.llm.parcels import PARCELS, packed, per_bucket, unpacked
@@ -63,13 +74,13 @@ def _united_per_row(spans: np.ndarray) -> np.ndarray:
 
 
 def _distinct_strings(letters: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which distinct string each piece is, those strings, and the smallest id that has each."""
+    """Which distinct string each piece is, a piece for each string, and the smallest id that has each."""
     string = codes_of(binary_array(letters.ravel(), np.arange(len(letters) + 1) * letters.shape[1]))
     example = np.empty(string.max() + 1, np.int64)
     example[string] = np.arange(len(string))
     first_id = ids[example]
     np.minimum.at(first_id, string, ids.copy())
-    return string, letters[example], first_id
+    return string, example, first_id
 
 
 def _distinct_anchors(anchors: np.ndarray) -> np.ndarray:
@@ -93,7 +104,7 @@ class _Tasks:
 
     @property
     def piece(self) -> np.dtype:
-        return np.dtype([("span", SPAN), ("letters", "u1", self.cutter.width)])
+        return np.dtype([("span", SPAN), ("hash", "<u4"), ("letters", "u1", self.cutter.width)])
 
     def _dealt(self, items: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
         return packed(items, (hashes.view(np.uint64) >> np.uint64(32)) % np.uint64(self.buckets))
@@ -113,9 +124,7 @@ class _Tasks:
 
     def find_shared(self, parcels: pa.Table) -> pa.Table:
         anchors = unpacked(parcels, ANCHOR)
-        order = np.argsort(anchors["hash"])
-        opens = opens_run(anchors["hash"][order])
-        shared = _distinct_anchors(anchors.take(order[~(opens & np.roll(opens, -1))]))
+        shared = _distinct_anchors(anchors.take(not_unique(anchors["hash"])))
         return pa.table(self._dealt(shared, shared["text_hash"].copy()))
 
     def list_shared(self, parcels: pa.Table) -> pa.Table:
@@ -155,9 +164,10 @@ class _Tasks:
 
                 sent = np.flatnonzero(~later)[np.argsort(string[~later], kind="stable")]
                 opens = opens_run(string[sent], row[sent]) | (np.diff(starts[sent], prepend=0) > self.cutter.window)
-                pieces = records(self.piece, spans.take(sent[opens]), letters[sent[opens]])
-                pieces["span"]["end"] = spans["end"][sent[np.roll(opens, -1)]]
-                outputs = {True: self._dealt_by_row(spans[later]), False: self._dealt(pieces, hashes[sent[opens]])}
+                firsts, lasts = sent[opens], sent[np.roll(opens, -1)]
+                pieces = records(self.piece, spans.take(firsts), hashes[firsts], letters[firsts])
+                pieces["span"]["end"] = spans["end"][lasts]
+                outputs = {True: self._dealt_by_row(spans[later]), False: self._dealt(pieces, hashes[firsts])}
                 for settled, parcels in outputs.items():
                     yield parcels.append_column("settled", pa.repeat(settled, len(parcels)))
 
@@ -177,8 +187,12 @@ class _Tasks:
     def mark_repeats(self, parcels: pa.Table) -> pa.Table:
         pieces = unpacked(parcels, self.piece)
         spans = pieces["span"]
-        string, letters, first_id = _distinct_strings(pieces["letters"], spans["id"])
-        repeated = self._first_holders(letters, first_id)[string] < spans["id"][:, None]
+        string, example, first_id = _distinct_strings(pieces["letters"], spans["id"])
+        letters, holders = pieces["letters"][example], np.tile(first_id[:, None], self.cutter.reach)
+        rivals = not_unique(pieces["hash"][example])  # a string that is alone with its anchor shares no window
+        if len(rivals):
+            holders[rivals] = self._first_holders(letters[rivals], first_id[rivals])
+        repeated = holders[string] < spans["id"][:, None]
         piece, column = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
         spans = spans.take(piece[::2])
         windows = np.count_nonzero(letters != END, axis=1) - self.cutter.window + 1
@@ -227,7 +241,9 @@ def _repeated_spans(corpus: DataFrame, cutter: Cutter, layout: Layout) -> DataFr
         cut = corpus.join(shared, "text_hash", "left").mapInArrow(tasks.deal_pieces, f"{PARCELS}, settled boolean")
         pieces = stored(cut)
         unsettled, settled = (pieces.where(F.col("settled") == flag).drop("settled") for flag in (False, True))
-        marks = per_bucket(unsettled.repartition(buckets, "bucket"), tasks.mark_repeats, PARCELS).union(settled)
+        # Sorting takes long for its few bytes, so these tasks are kept from being merged by size.
+        spread = unsettled.repartition(min(buckets, 2 * shuffle_partitions(corpus)), "bucket")
+        marks = per_bucket(spread, tasks.mark_repeats, PARCELS).union(settled)
         spans = stored(per_bucket(marks, tasks.list_spans, f"id long, text_hash long, spans {SPANS}"))
     release(shared, pieces)
     return spans
