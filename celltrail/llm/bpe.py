@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from celltrail.llm.columns import free_name, named, others, prepared_udf, text_of
 from celltrail.llm.kernels.tokens import Decoder, Encoder
-from celltrail.llm.tables import shuffle_partitions, stored
+from celltrail.llm.tables import stored
 from celltrail.sources.scratch import release
 
 IDS = "array<int>"
@@ -80,7 +80,7 @@ class BytePairCodec:
         leaves = texts.withColumn("node", F.lit(1).cast("long"))
         for _ in range(height):
             leaves = self._halved(leaves)
-        spread = leaves.repartition(shuffle_partitions(texts), "tree", "node")
+        spread = leaves.repartition("tree", "node")
         levels = [stored(spread.withColumn("ids", self._encode("text")))]
         release(texts)
         for depth in range(height, 0, -1):

@@ -4,6 +4,7 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,8 @@ from tokenizers import Tokenizer
 from celltrail.llm.kernels.arrays import bounds_of, lists
 
 CACHED_WORDS = 600_000
-WORDS_AT_ONCE = 4_096
+WORDS_AT_ONCE = 256
+DIVIDER = " \x01 "
 FIRST_WINDOW = 64  # characters on either side of a join
 MARGIN = 8  # tokens in which a window must agree with each side
 
@@ -67,6 +69,7 @@ class Encoder:
         marks_word_ends = bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
         probe = " a\t1\n.\r\x0b'\x0cs  "
         self.by_word = marks_word_ends and self.ids(probe) == [id_ for word in probe.split() for id_ in self.ids(word)]
+        self.divider = self.ids(DIVIDER)
         self.known: dict[bytes, bytes] = {}
 
     def ids(self, text: str) -> list[int]:
@@ -76,6 +79,15 @@ class Encoder:
         encodings = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         return [array("i", encoding.ids).tobytes() for encoding in encodings]
 
+    def _packed_words(self, words: Sequence[bytes]) -> list[bytes]:
+        """Encoding many words as one text is far quicker. A rare token divides them, unless a word has it too."""
+        ids = np.array(self.ids(DIVIDER.encode().join(words).decode()), np.int32)
+        ends = np.flatnonzero(ids == self.divider[0]).tolist() if len(self.divider) == 1 else []
+        if len(ends) != len(words) - 1:
+            return self._packed(words)
+        packed = ids.tobytes()
+        return [packed[4 * (before + 1) : 4 * end] for before, end in pairwise([-1, *ends, len(ids)])]
+
     def _packed_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
         """Where white space is dropped, a word has the same tokens everywhere and is encoded only once."""
         if len(self.known) > CACHED_WORDS:
@@ -84,7 +96,7 @@ class Encoder:
         new = list(set().union(*words).difference(self.known))
         for start in range(0, len(new), WORDS_AT_ONCE):
             some = new[start : start + WORDS_AT_ONCE]
-            self.known.update(zip(some, self._packed(some)))
+            self.known.update(zip(some, self._packed_words(some)))
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -14,7 +14,8 @@ from celltrail.llm.kernels.tokens import Encoder
 from celltrail.llm.queries import TOKENIZER, bpe_round_trip, default_codec, read_table
 from tests.llm.corpus import ODD_TEXTS, in_any_order, kept_their_own, prose, table, with_clashing_columns
 
-FRAGMENTS = [*"a \n'!1Σ\u0301\u0316\u1100\u1161😀", "ab", "the ", "'ll", "ing", "<|endoftext|>", "<|end", "oftext|>"]
+FRAGMENTS = [*"a \n\x01'!1Σ\u0301\u0316\u1100\u1161😀", "ab", "the ", "'ll", "ing"]
+FRAGMENTS += ["<|endoftext|>", "<|end", "oftext|>"]
 RUNS = st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 2, 3, 30, 65, 301])), max_size=12)
 
 
