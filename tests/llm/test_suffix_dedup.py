@@ -9,8 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow.fs import LocalFileSystem
+from pyspark.sql import functions as F
 
 from celltrail.llm.kernels.bwt import END, sorted_suffixes
+from celltrail.llm.parcels import per_bucket
 from celltrail.llm.queries import read_table, suffix_dedup
 from celltrail.llm.suffix_dedup import Layout, remove_repeated_passages, with_repeated_spans
 from tests.llm.corpus import ODD_TEXTS, in_any_order, kept_their_own, prose, table, with_clashing_columns
@@ -98,3 +100,19 @@ def test_cut_texts_stay_valid_and_other_columns_untouched(spark):
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "short")], [(1, prose(random.Random(3), 100))]])
 def test_tables_without_any_repeat(spark, docs):
     assert in_any_order(with_repeated_spans(table(spark, docs)).collect()) == [(*doc, []) for doc in docs]
+
+
+def test_no_bucket_grows_with_a_passage_that_most_documents_share(spark, monkeypatch):
+    chance, largest = random.Random(4), []
+    notice = prose(chance, 40)
+    docs = [(doc_id, f"{prose(chance, 8)} {notice}") for doc_id in range(3_000)] + [(-1, "la " * 300_000)] * 2
+
+    def measured(parcels, function, schema):
+        sizes = [size for (size,) in parcels.groupBy("bucket").agg(F.sum(F.length("records"))).drop("bucket").collect()]
+        largest.append(max(sizes) / sum(sizes))
+        return per_bucket(parcels, function, schema)
+
+    monkeypatch.setattr("celltrail.llm.suffix_dedup.per_bucket", measured)
+    found = with_repeated_spans(table(spark, docs), layout=Layout(bucket_bytes=50_000, crowd=50)).drop("text").collect()
+    assert [list(map(tuple, spans)) for _, spans in sorted(found)] == spans_by_all_windows(sorted(docs), 50)
+    assert max(largest) < 0.04
