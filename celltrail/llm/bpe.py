@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.llm.columns import free_name, named, others, prepared_udf, text_of
-from celltrail.llm.kernels.tokens import Decoder, Encoder
+from celltrail.llm.kernels.tokens import Decoder, Encoder, RoundTrip
 from celltrail.llm.tables import stored
 from celltrail.sources.scratch import release
 
@@ -31,22 +31,27 @@ class BytePairCodec:
         definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
         self.leaf_chars = leaf_chars
         self._encode = prepared_udf(lambda: Encoder(definition.value).encode, IDS)
+        self._round_trip = prepared_udf(lambda: RoundTrip(definition.value).apply, f"ids {IDS}, decoded string")
         self._join = prepared_udf(lambda: Encoder(definition.value).join, IDS)
         self._decode = prepared_udf(lambda: Decoder(definition.value).decode, "string")
 
-    def encode(self, docs: DataFrame, text: str = "text", output: str = "ids") -> DataFrame:
-        """Add the token ids of each whole text; no special tokens are put around it. Only long texts are shuffled.
+    def encode(self, docs: DataFrame, text: str = "text", and_decode: bool = False) -> DataFrame:
+        """Add the token ``ids`` of each whole text; no special tokens are put around it. Only long texts are shuffled.
 
-        A null text is empty and has no tokens. Repeated rows are all returned. A column named like ``output`` is
-        replaced, the others stay as they are, and an empty table gives an empty result.
+        ``and_decode`` also adds them ``decoded``, in the same Python worker where :meth:`decode` would take another.
+        A null text is empty and has no tokens. Repeated rows are all returned. Columns of the same names are replaced,
+        the others stay as they are, and an empty table gives an empty result.
         """
-        content, kept = text_of(text), others(docs, [output.lower()])
+        content = text_of(text)
+        of_leaf = F.inline(F.array(self._round_trip(content))) if and_decode else self._encode(content).alias("ids")
+        kept = others(docs, ["ids", "decoded"] if and_decode else ["ids"])
         is_long = F.coalesce(F.octet_length(named(text)), F.lit(0)) > self.leaf_chars
-        short = docs.where(~is_long).select(*kept, self._encode(content).alias(output))
+        short = docs.where(~is_long).select(*kept, of_leaf)
         tree, root = F.sha2(content, 256), free_name(docs, "root")
         roots = self._encode_trees(docs.where(is_long).select(tree.alias("tree"), content.alias("text")).distinct())
         long = docs.where(is_long).join(roots.select(F.struct("*").alias(root)), tree == F.col(root)["tree"], "left")
-        return short.union(long.select(*kept, F.col(root)["ids"]))
+        ids = F.col(root)["ids"]
+        return short.union(long.select(*kept, ids, self._decode(ids)) if and_decode else long.select(*kept, ids))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of some token ids, special tokens included. Null is empty, and unknown ids are skipped."""

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from celltrail.llm.kernels.arrays import bounds_of, lists
+from celltrail.llm.kernels.arrays import bounds_of, lists, structs
 
 CACHED_WORDS = 600_000
 WORDS_AT_ONCE = 256
@@ -146,3 +146,12 @@ class Decoder:
         if self.tokenizer:
             return pa.array(self.tokenizer.decode_batch(lists(ids, bounds).to_pylist(), skip_special_tokens=False))
         return pc.binary_join(lists(self.tokens.take(ids), bounds), " ")
+
+
+class RoundTrip:
+    def __init__(self, definition: str) -> None:
+        self.encoder, self.decoder = Encoder(definition), Decoder(definition)
+
+    def apply(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encoder.encode(texts)
+        return structs(ids=ids, decoded=self.decoder.decode(ids))

@@ -81,11 +81,11 @@ def context_mixing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trips(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Encode and decode each text: the number of tokens, digests of the ids and the decoded text, and the ids."""
-    return codec.encode(docs.select("doc_id", "text")).select(
+    return codec.encode(docs.select("doc_id", "text"), and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
