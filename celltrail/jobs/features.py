@@ -13,7 +13,7 @@ from celltrail.sources.schemas import SUBSCRIBER
 from celltrail.sources.scratch import frees_scratch, handed_out, materialise
 from celltrail.sources.storage import child, require_absent, save_table, saved
 from celltrail.sources.tables import read_as
-from celltrail.sources.text_files import first_lines, scan_lines
+from celltrail.sources.text_files import file_headers, scan_lines
 
 log = logging.getLogger(__name__)
 
@@ -30,10 +30,10 @@ def build_weekly_features(
     require_absent(spark, output_path)
     with logging_as_set(spark):
         lines = scan_lines(spark, input_path)
-        layouts = materialise(ingest.header_layouts(first_lines(lines), weekly.EVENT_COLUMNS))
+        layouts = materialise(ingest.header_layouts(file_headers(lines, SUBSCRIBER), weekly.EVENT_COLUMNS))
         records = materialise(ingest.parse_by_name(lines, layouts, weekly.EVENT_COLUMNS))
         reports = {
-            "refused_files": layouts.dropna(subset="refusal").drop("places"),
+            "refused_files": layouts.dropna(subset="refusal").select("file_name", "refusal"),
             "unreadable_lines": records.dropna(subset="line").select("file_name", "line"),
         }
         for name, rows in reports.items():

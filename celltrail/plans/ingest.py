@@ -45,8 +45,8 @@ def header_layouts(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add to each file's ``header`` the ``places`` of some columns, or the ``refusal`` if it does not name them all."""
     names = split_line(F.translate("header", string.ascii_uppercase, string.ascii_lowercase))
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns))
-    missing = F.array_join(F.array_except(F.lit(list(columns)), "names"), ", ")
-    refusal = F.when(F.isnull("names"), "unreadable header").when(missing != "", F.concat(F.lit("lacks "), missing))
+    first_missing = F.get(F.array_except(F.lit(list(columns)), "names"), 0)
+    refusal = F.when(F.isnull("names"), "unreadable header").otherwise(F.concat(F.lit("lacks "), first_missing))
     return with_evaluated(headers, names=names).withColumns({"places": places, "refusal": refusal}).drop("names")
 
 

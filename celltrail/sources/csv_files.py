@@ -12,6 +12,7 @@ from celltrail.functions.csv_lines import ENDS_INSIDE_QUOTES
 from celltrail.functions.parsing import fully_matches
 from celltrail.sources.schemas import EXTRACT_SCHEMA, RECORD_COLUMNS
 from celltrail.sources.storage import path_of_uri
+from celltrail.sources.text_files import file_headers, located_lines
 
 MAX_LAYOUTS = 256
 
@@ -42,10 +43,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     The files are first skimmed as plain text. Those with a line break inside quotes are then read by one task each, and
     all others in pieces. A missing column and a quote that is never closed are errors, since either would lose data.
     """
-    layouts = _skim(spark, path).groupBy("header", "spans_lines", "is_cut").agg(F.collect_list("file").alias("files"))
-    layouts = layouts.limit(MAX_LAYOUTS + 1).collect()
+    alike = _skim(spark, path, schema.names[0]).groupBy("header", "spans_lines", "is_cut")
+    layouts = alike.agg(F.collect_list("file_name")).take(MAX_LAYOUTS + 1)
     if len(layouts) > MAX_LAYOUTS:
-        raise ValueError(f"the files at {path} have over {MAX_LAYOUTS} different first lines; do they lack headers?")
+        raise ValueError(f"the files at {path} have over {MAX_LAYOUTS} different headers")
     parts = []
     for header, spans_lines, is_cut, files in layouts:
         if is_cut:
@@ -57,31 +58,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
 
 
-def _skim(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``file`` with its ``header``, whether a record ``spans_lines``, and whether it ``is_cut`` inside quotes."""
-    line = F.col("value")
-    has_quotes = line.contains('"')
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.when((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != ""), line).alias("early_line"),
-        (has_quotes & fully_matches(line, ENDS_INSIDE_QUOTES)).alias("ends_open"),
-        F.when(has_quotes, F.regexp_count(F.regexp_replace(line, r"\\.", ""), F.lit('"'))).alias("quotes"),
-    )
-    spans_lines = F.bool_or("ends_open")
-    return lines.groupBy("file").agg(
-        F.first("early_line", ignorenulls=True).alias("header"),
-        spans_lines.alias("spans_lines"),
-        (spans_lines & (F.sum("quotes") % 2 == 1)).alias("is_cut"),
+def _skim(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Each file's ``header``, whether a record ``spans_lines``, and whether one ``is_cut`` inside quotes."""
+    lines = located_lines(spark.read.text(path).where(F.trim("value") != ""))
+    has_quotes = F.col("line").contains('"')
+    open_ends = (has_quotes & fully_matches("line", ENDS_INSIDE_QUOTES)).cast("int")
+    quotes = F.when(has_quotes, F.regexp_count(F.regexp_replace("line", r"\\.", ""), F.lit('"')))
+    return file_headers(lines, name, open_ends=open_ends, quotes=quotes).selectExpr(
+        "file_name", "header", "open_ends > 0 AS spans_lines", "open_ends > 0 AND quotes % 2 = 1 AS is_cut"
     )
 
 
-def _fields_under(header: str | None, schema: StructType, file: str) -> StructType:
+def _fields_under(header: str, schema: StructType, file: str) -> StructType:
     """A field for each name in a header line; those that are not wanted get names that nothing selects."""
     wanted = {field.name: field for field in schema}
-    names = next(csv.reader([header.lower()], escapechar="\\")) if header else schema.names
+    names = next(csv.reader([header.lower()], escapechar="\\"))
     fields = [wanted.pop(name, StructField(f"_unused_{place}", StringType())) for place, name in enumerate(names)]
     if wanted:
-        raise ValueError(f"the header of {file} lacks {', '.join(wanted)}")
+        raise ValueError(f"the header of {file} lacks {next(iter(wanted))}")
     return StructType(fields)
 
 

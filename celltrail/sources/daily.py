@@ -29,7 +29,7 @@ class DailyTable:
         if exists(self.spark, child(self.path, self._undated)):
             is_undated = F.isnull(self.day)
             rows = rows.where(~is_undated).union(rows.where(is_undated).exceptAll(self.read().where(is_undated)))
-        self._loads.append("load", rows, [self.day])
+        self._loads.append("load", rows.hint("rebalance", self.day), [self.day])
         self._move_last_load()
 
     def _move_last_load(self) -> None:

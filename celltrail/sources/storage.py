@@ -68,16 +68,15 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet table to a free path.
-
-    A partitioned table is rebalanced first: a small partition becomes one file and a large one is split over tasks.
-    """
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    arranged.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    """Write a Parquet table to a free path."""
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 
 def saved(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table to a free path and return it as read back."""
-    save_table(rows, path, partition_by)
+    """Write a Parquet table to a free path and return it as read back.
+
+    A partitioned table is rebalanced first: a small partition becomes one file and a large one is split over tasks.
+    """
+    save_table(rows.hint("rebalance", *partition_by) if partition_by else rows, path, partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored

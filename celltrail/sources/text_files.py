@@ -1,26 +1,40 @@
 """Delivered text files as a table of numbered lines, the form in which call files and label lists are checked."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from celltrail.sources.scratch import materialise
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` of the files at or below ``path`` with its ``file_name``, and whether it ``is_early``: in the
-    piece that the file starts with. Lines end with a line feed, with or without a carriage return before it.
+def located_lines(text: DataFrame) -> DataFrame:
+    """Each ``line`` of Spark's text source with its ``file_name``. In the piece that a file starts with, which one task
+    reads, lines also have a rising ``place``.
     """
     line = F.col("value")
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
-        (F.col("_metadata.file_block_start") == 0).alias("is_early"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
     )
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """The ``header`` of each file of :func:`scan_lines`. One task reads a file's early lines, and does so in order."""
-    return lines.where("is_early").groupBy("file_name").agg(F.first("line").alias("header"))
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The :func:`located_lines` of the files at or below ``path``. A carriage return alone ends no line."""
+    return located_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
+
+
+def file_headers(lines: DataFrame, name: str, **counts: Column) -> DataFrame:
+    """Each file's first line as ``header``, but empty unless it mentions a lower-case ``name``, and sums of ``counts``.
+
+    Blanking all other lines lets a hash aggregate thin them out, where keeping the first text would sort them all.
+    """
+    candidate = F.when(F.isnotnull("place") & F.lower("line").contains(name), F.col("line")).otherwise("")
+    return (
+        lines.groupBy("file_name", candidate.alias("header"))
+        .agg(F.min("place").alias("place"), *(F.sum(count).alias(label) for label, count in counts.items()))
+        .groupBy("file_name")
+        .agg(F.min_by("header", "place").alias("header"), *(F.sum(label).alias(label) for label in counts))
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
