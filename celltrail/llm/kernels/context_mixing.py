@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
 from celltrail.llm.kernels.arrays import lists, ranges

@@ -1,6 +1,7 @@
 """Each corpus operator on its whole table in a data folder, as a function of ``(spark, data_dir)``.
 
-Long outputs, such as texts and token ids, are reported by their digests; call the operator itself to keep them.
+Long outputs, such as texts and token ids, are reported by their digests; call the operator itself to keep them. The URL
+filter takes its two tables directly, since a data folder has no labelled URLs.
 """
 
 import os
@@ -18,7 +19,6 @@ from celltrail.llm.quality_classifier import QualityClassifier
 from celltrail.llm.repetition import judge_repetition
 from celltrail.llm.simhash import near_duplicate_groups
 from celltrail.llm.suffix_dedup import bytes_outside, with_repeated_spans
-from celltrail.llm.url_examples import starter_examples
 from celltrail.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter
 from celltrail.llm.warc import read_warc, resolve_revisits, write_warc
 from celltrail.sources.scratch import scratch_path
@@ -110,9 +110,9 @@ def pivotal_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, by ``URL_RULES`` or else by a model of the starter examples."""
-    judged = UrlFilter.fit(starter_examples(spark)).judge(read_table(spark, data_dir, "pages"), URL_RULES)
+def url_verdicts(pages: DataFrame, examples: DataFrame) -> DataFrame:
+    """Whether each page's URL is allowed, by ``URL_RULES`` or else by a model of ``url, blocked`` examples."""
+    judged = UrlFilter.fit(examples).judge(pages, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 

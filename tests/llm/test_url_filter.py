@@ -3,10 +3,11 @@ import random
 import pytest
 
 from celltrail.llm.queries import URL_RULES, read_table, url_verdicts
-from celltrail.llm.url_examples import UNWANTED, starter_examples
 from celltrail.llm.url_filter import UrlFilter
 from tests.llm.corpus import SYLLABLES, in_any_order, kept_their_own, physical_plan, table, with_clashing_columns
 
+UNWANTED = "casino poker jackpot pills tracker spam warez".split()
+
 # Made-up URLs, with their host, path and rule
 CASES = [
     (None, "", "", None),
@@ -26,27 +27,33 @@ CASES = [
 ]
 
 
+def labelled_urls(spark, seed: int, count: int):
+    """Made-up URLs, of which those with an unwanted word in the host or in the path are blocked."""
+    chance, rows = random.Random(seed), []
+    for number in range(count):
+        words = ["".join(chance.choices(SYLLABLES, k=3)) for _ in range(3)]
+        if blocked := number % 3 == 0:
+            words[chance.randrange(3)] = chance.choice(UNWANTED)
+        rows.append(("https://{}-{}.example.net/{}/{}".format(*words, number), blocked))
+    return table(spark, rows, "url string, blocked boolean")
+
+
 @pytest.fixture(scope="module")
-def starter(spark) -> UrlFilter:
-    return UrlFilter.fit(starter_examples(spark))
+def trained(spark) -> UrlFilter:
+    return UrlFilter.fit(labelled_urls(spark, seed=0, count=300))
 
 
-def test_the_longest_rule_decides(spark, starter):
+def test_the_longest_rule_decides(spark, trained):
     pages = with_clashing_columns(table(spark, [case[:1] for case in CASES] * 2, "url string"), "HOST", "verdict")
-    rows = starter.judge(pages, URL_RULES).collect()
+    rows = trained.judge(pages, URL_RULES).collect()
     assert in_any_order((row.url, row.host, row.path, row.rule) for row in rows) == in_any_order(CASES * 2)
     verdicts = {rule.name: rule.verdict for rule in URL_RULES} | {None: "allow"}
     assert all(row.verdict == verdicts[row.rule] for row in rows) and kept_their_own(rows)
 
 
-def test_the_model_judges_unseen_urls(spark, starter):
-    chance, rows = random.Random(1), []
-    for number in range(600):
-        words = ["".join(chance.choices(SYLLABLES, k=3)), chance.choice(UNWANTED if number % 2 else SYLLABLES)]
-        chance.shuffle(words)
-        rows.append((f"https://{'-'.join(words)}.example.net/en/{number}", "block" if number % 2 else "allow"))
-    judged = starter.judge(table(spark, rows, "url string, expected string"))
-    assert judged.where("verdict = expected").count() >= 0.97 * len(rows)
+def test_the_model_judges_unseen_urls(spark, trained):
+    judged = trained.judge(labelled_urls(spark, seed=1, count=600))
+    assert judged.where("blocked = (verdict = 'block')").count() >= 0.97 * 600
 
 
 @pytest.mark.parametrize(
@@ -58,8 +65,9 @@ def test_too_few_classes_give_one_answer(spark, examples, verdict):
     assert blank.judge(table(spark, [("http://c.example/",)], "url string")).first().verdict == verdict
 
 
-def test_query_judges_every_page_in_one_scan(spark, sample, starter):
-    result, pages = url_verdicts(spark, sample.folder), read_table(spark, sample.folder, "pages")
+def test_query_judges_every_page_in_one_scan(spark, sample, trained):
+    pages = read_table(spark, sample.folder, "pages")
+    result = url_verdicts(pages, labelled_urls(spark, seed=0, count=30))
     assert result.where("verdict in ('allow', 'block')").count() == pages.count()
     assert not any(word in physical_plan(result) for word in ("Exchange", "Python", "html"))
-    assert starter.judge(pages.limit(0)).collect() == []
+    assert trained.judge(pages.limit(0)).collect() == []
