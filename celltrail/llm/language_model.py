@@ -28,7 +28,7 @@ from celltrail.sources.scratch import release
 
 SMOOTHING = 0.5
 BATCH_BYTES = 3 << 20
-PAGE_BITS = 17
+PAGE_BITS = 13
 EVENTS_PER_SHARD = 200_000
 EVENTS_PER_LESSON = 256
 EVENTS_AT_ONCE = 4_096
