@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from celltrail.plans import behaviour, movement, places, weekly
 from celltrail.plans.records import identified, with_coordinates, workday_extract
 from celltrail.settings import Settings
-from celltrail.sources.csv_files import read_call_records, read_csv, read_extract, write_csv
-from celltrail.sources.schemas import SUBSCRIBER
+from celltrail.sources.csv_files import read_call_records, read_extract, read_written, write_csv
+from celltrail.sources.schemas import EXTRACT_SCHEMA, SUBSCRIBER
 from celltrail.sources.scratch import frees_scratch, handed_out
 from celltrail.sources.storage import child, files_digest, is_finished, names_in, publish, require_absent, save_table
 
@@ -29,7 +29,7 @@ def extract_workdays(
     output_path = output_path or input_path.rstrip("/") + EXTRACT_SUFFIX
     require_absent(spark, output_path)
     write_csv(workday_extract(read_call_records(spark, input_path)), output_path, single_file)
-    return read_extract(spark, output_path)
+    return read_written(spark, output_path, EXTRACT_SCHEMA)
 
 
 @frees_scratch
@@ -39,7 +39,7 @@ def validate_movement(spark: SparkSession, input_path: str, output_path: str, fr
     read = read_extract if from_extract else read_call_records
     validated = movement.validate_in_degrees(read(spark, input_path))
     write_csv(validated, output_path)
-    return read_csv(spark, output_path, validated.schema)
+    return read_written(spark, output_path, validated.schema)
 
 
 @frees_scratch

@@ -79,6 +79,11 @@ def _fields_under(header: str, schema: StructType, file: str) -> StructType:
     return StructType(fields)
 
 
+def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """What :func:`write_csv` has just written. Its columns are known and each file fits a task, so it needs no skim."""
+    return spark.read.schema(schema).options(**DIALECT, multiLine=True).csv(path)
+
+
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Write rows to a free path. For a single file only the writing is left to one task, not the work before it."""
     (rows.repartition(1) if single_file else rows).write.mode("errorifexists").options(**DIALECT).csv(path)

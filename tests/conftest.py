@@ -46,6 +46,13 @@ def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def own_scratch(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """A shared folder that only this test uses."""
+    monkeypatch.setattr("celltrail.sources.scratch.shared_folder", lambda _: str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Task sizes so small that a few hundred rows take the paths meant for hot keys."""

@@ -86,10 +86,8 @@ def test_a_fold_rewrites_neither_other_parts_nor_a_larger_history(spark, output)
         (loading.ingest_call_files, "call_files", 0),
     ],
 )
-def test_a_job_leaves_no_scratch_but_what_it_returns(spark, awkward, output, job, table, handed_out):
-    shared = Path(urlparse(shared_folder(spark)).path)
-    before = set(shared.iterdir())
+def test_a_job_leaves_no_scratch_but_what_it_returns(spark, awkward, output, own_scratch, job, table, handed_out):
     result = job(spark, awkward.path(table), output)
-    assert result.count() and len(set(shared.iterdir()) - before) == handed_out
+    assert result.count() and len(list(own_scratch.iterdir())) == handed_out
     release(result)
-    assert set(shared.iterdir()) <= before
+    assert not list(own_scratch.iterdir())
