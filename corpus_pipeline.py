@@ -2,8 +2,12 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)`` over all that the stage before it kept. All but the last return
 the columns of their input. Null texts and ids, repeated rows and empty tables are treated as the operators describe.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from celltrail.llm.simhash import drop_near_duplicates
 from celltrail.llm.suffix_dedup import remove_repeated_passages
 from celltrail.llm.tables import stored_result
 from celltrail.sources.scratch import release, temporary_scratch
+from celltrail.sources.storage import require_absent, save_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs, previous = stored_result(stage(spark, docs, sf_dir)), docs
         release(previous)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder to write")
+    arguments = parser.parse_args()
+    with SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False).getOrCreate() as spark:
+        require_absent(spark, arguments.output)
+        save_table(run(spark, arguments.data), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
