@@ -3,11 +3,14 @@
 import random
 from collections.abc import Iterable, Sequence
 
+from hypothesis import settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrail.sources.tables import small_table
 
+repeatable = settings(deadline=None, derandomize=True, database=None)
+
 SYLLABLES = "th er an in on re ed ble tion ing ou ha st é ñ ü".split()
 ODD_TEXTS = [
     None,

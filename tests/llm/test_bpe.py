@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from celltrail.llm.bpe import BytePairCodec
 from celltrail.llm.kernels.tokens import Encoder
 from celltrail.llm.queries import TOKENIZER, bpe_round_trip, default_codec, read_table
-from tests.llm.corpus import ODD_TEXTS, in_any_order, kept_their_own, prose, table, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, in_any_order, kept_their_own, prose, repeatable, table, with_clashing_columns
 
 FRAGMENTS = [*"a \n\x01'!1Σ\u0301\u0316\u1100\u1161😀", "ab", "the ", "'ll", "ing"]
 FRAGMENTS += ["<|endoftext|>", "<|end", "oftext|>"]
@@ -33,7 +33,7 @@ def encoder(name) -> Encoder:
     return Encoder(tokenizer_file(name).read_text(encoding="utf-8"))
 
 
-@settings(deadline=None, max_examples=400)
+@settings(repeatable, max_examples=400)
 @given(RUNS, RUNS)
 def test_concatenation_equals_encoding_the_whole(encoder, left_runs, right_runs):
     left, right = ("".join(part * times for part, times in runs) for runs in (left_runs, right_runs))

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import cycle
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from celltrail.llm.mixing import Recipe, cyclic_weights, mix, pivotal_choice, plan_mix
 from celltrail.llm.queries import pivotal_mix
 from tests.llm.corpus import in_any_order, kept_their_own, table, with_clashing_columns, words_of
+from tests.support import executed_plans
 
 DOCUMENTS = "doc_id long, source string, text string"
 
@@ -72,6 +74,12 @@ def test_the_mix_follows_the_plan_in_any_order_and_partitioning(spark, monkeypat
     assert Counter(row.doc_id for row in mixed) == dict(planned.collect()) and kept_their_own(mixed)
 
 
+def test_no_step_leaves_the_jvm(spark, sample):
+    with executed_plans(spark) as plans:
+        pivotal_mix(spark, sample.folder).collect()
+    assert len(plans) > 5 and not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
+
+
 def test_sources_without_weight_get_nothing(spark):
     docs = table(spark, [(1, "a", "x y"), (2, "b", "x y"), (3, "c", "x y"), (4, "d", "x y")], DOCUMENTS)
     weights = table(spark, [("a", 1.0), ("b", None), ("c", -1.0), ("absent", 9.0)], "source string, weight double")

@@ -1,9 +1,11 @@
 import random
+import re
 from collections import Counter
 
 import corpus_pipeline
 from celltrail.llm.tables import stored
 from tests.llm.corpus import ODD_TEXTS, in_any_order, kept_their_own, prose, table, with_clashing_columns
+from tests.support import executed_plans
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -32,5 +34,13 @@ def test_every_stage_s_decisions_take_effect(spark, folder_with):
     assert in_any_order(corpus_pipeline.run(spark, folder).collect()) == in_any_order(after["bpe_encoding"])
 
 
+def test_a_run_pairs_no_tables_and_leaves_only_its_result(spark, sample, own_scratch):
+    with executed_plans(spark) as plans:
+        result = corpus_pipeline.run(spark, sample.folder)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", "".join(plans))
+    assert result.where("n_tokens = size(ids)").count() == result.count() > 0
+    assert len(list(own_scratch.iterdir())) == 1
+
+
 def test_empty_table(spark, folder_with):
     assert corpus_pipeline.run(spark, folder_with(documents=table(spark, [], DOCUMENTS))).collect() == []

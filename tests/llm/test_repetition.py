@@ -15,6 +15,7 @@ from tests.llm.corpus import (
     kept_their_own,
     physical_plan,
     prose,
+    repeatable,
     table,
     with_clashing_columns,
     words_of,
@@ -49,6 +50,7 @@ def repeats_by_all_pairs(text: str | None) -> tuple[set[int], int, int]:
     return covered, sum(len(words[number]) for number in covered), longest
 
 
+@repeatable
 @given(st.lists(st.integers(0, 2), max_size=70))
 def test_suffix_array_and_common_prefixes_equal_a_plain_sort(symbols):
     symbols = [*symbols, -1]

@@ -15,7 +15,7 @@ from celltrail.llm.kernels.bwt import END, sorted_suffixes
 from celltrail.llm.parcels import per_bucket
 from celltrail.llm.queries import read_table, suffix_dedup
 from celltrail.llm.suffix_dedup import Layout, remove_repeated_passages, with_repeated_spans
-from tests.llm.corpus import ODD_TEXTS, in_any_order, kept_their_own, prose, table, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, in_any_order, kept_their_own, prose, repeatable, table, with_clashing_columns
 
 SHORT_STRINGS = st.lists(st.sampled_from(b"\0ab\xfe"), max_size=9).map(bytes)
 LAYOUTS = [Layout(), Layout(bucket_bytes=30_000, crowd=10), Layout(crowd=40)]
@@ -55,7 +55,7 @@ def overlapping_documents() -> list[tuple]:
     return [*zip(ids, texts), *tied, (2**62, prose(chance, 30_000) + notice)]
 
 
-@settings(deadline=None, max_examples=60)
+@settings(repeatable, max_examples=60)
 @given(st.lists(SHORT_STRINGS, min_size=1, max_size=8), st.integers(1, 40))
 def test_column_wise_construction_equals_a_plain_sort(tmp_path_factory, strings, block_entries):
     folder = tmp_path_factory.mktemp("passes")

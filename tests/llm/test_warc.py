@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from celltrail.llm.kernels.warc_records import chunked_response, response_payload
 from celltrail.llm.queries import warc_round_trip
 from celltrail.llm.warc import Framing, read_warc, resolve_revisits, write_warc
-from tests.llm.corpus import ODD_TEXTS, in_any_order, prose, table, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, in_any_order, prose, repeatable, table, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
 # A made-up response with a chunk extension and a trailer
@@ -38,6 +38,7 @@ def segments(name: str, block: bytes = RESPONSE, total: int | None = None, *fiel
     ]
 
 
+@repeatable
 @given(st.binary(max_size=200), st.integers(1, 40))
 def test_chunked_framing_round_trips(payload, chunk_bytes):
     assert response_payload(chunked_response(payload, chunk_bytes)) == payload
