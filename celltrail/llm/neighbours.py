@@ -70,13 +70,16 @@ def _points(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _sample(points: DataFrame, size: int) -> pa.RecordBatch:
-    return points.orderBy(F.xxhash64("vector")).limit(size).toArrow().combine_chunks().to_batches()[0]
+def _sample(points: DataFrame, count: int, size: int) -> pa.RecordBatch:
+    """Up to ``size`` of ``count`` points, by their hash. They are thinned before the last few meet in one task."""
+    draw = F.pmod(F.xxhash64("vector"), F.lit(count))
+    chosen = points.where(draw < 2 * size + 64).orderBy(draw, "vector").limit(size)
+    return chosen.toArrow().combine_chunks().to_batches()[0]
 
 
 def _placed(points: DataFrame, n_points: int, width: int, search: CurveSearch) -> DataFrame:
     """The index: a stored table of the points with their ``places``, one on each curve."""
-    sample = unit_rows(matrix_of(_sample(points, search.fit_sample)["vector"], width))
+    sample = unit_rows(matrix_of(_sample(points, n_points, search.fit_sample)["vector"], width))
     curves = Curves.fit(sample, search.curves, search.axes, search.seed)
 
     def keys(vectors: pa.Array) -> pa.Array:
@@ -106,8 +109,8 @@ def _matches(queries: pa.RecordBatch, rows: pa.RecordBatch, width: int, k: int,
     return pa.record_batch(found | {"score": scores})
 
 
-def _measured_window(index: DataFrame, width: int, k: int, search: CurveSearch) -> int:
-    sample = _sample(index.where("asked"), search.recall_sample)
+def _measured_window(index: DataFrame, n_asked: int, width: int, k: int, search: CurveSearch) -> int:
+    sample = _sample(index.where("asked"), n_asked, search.recall_sample)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sliced_batches(batches, "vector", 8 * COMPONENTS_AT_ONCE):
@@ -180,12 +183,12 @@ def nearest_neighbours(
     """
     queries, rows = _usable(queries, vec_id, embedding), _usable(vectors, vec_id, embedding)
     points = stored(_points(queries, rows, k))
-    n_points, width, asked = points.agg(F.count("*"), F.max(F.size("vector")), F.bool_or("asked")).first()
-    if not asked:
+    n_points, n_asked, width = points.agg(F.count("*"), F.count_if("asked"), F.max(F.size("vector"))).first()
+    if not n_asked:
         release(points)
         return vectors.sparkSession.createDataFrame([], RESULT)
     index = _placed(points, n_points, width, search)
-    window = _measured_window(index, width, k, search)
+    window = _measured_window(index, n_asked, width, k, search)
     scan = partial(_search_blocks, width=width, k=k, window=window)
     passes = []
     for first in range(0, search.curves, search.curves_per_pass):
