@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -121,6 +122,15 @@ def _trained_mixer(events: DataFrame, n_events: int, contexts: Contexts, counter
     return merged
 
 
+def _most_frequent(vocabulary: DataFrame, most: int) -> pa.Table:
+    """Up to ``most`` words. A histogram finds the count to cut at, where a top-k would pass many through one task."""
+    level = F.floor(4 * F.log2("count"))
+    histogram = sorted(vocabulary.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    too_low = next((own for (own, _), total in zip(histogram, totals) if total > most), -1)
+    return vocabulary.where(level > too_low).toArrow().combine_chunks()
+
+
 def _first_pass(mixer: Mixer, counters: np.ndarray, frequent: pa.Table, texts: pa.Array) -> pa.Array:
     """The code length of each text, what its frequent words add to the baseline, and its other words."""
     words = _words(texts)
@@ -176,13 +186,12 @@ class LanguageModel:
         - ``n_tokens``, ``n_known`` (those seen in training) and ``base_score``, the log10 probability under unigram
           counts to which a half is added, with one more type for all unknown words.
 
-        Only the ``frequent_words`` most frequent words are broadcast. All others are looked up by a join, in which none
-        can be a hot key. A null text is empty, null and repeated ids are returned as they are, other columns are
-        ignored, and an empty table gives an empty result.
+        At most ``frequent_words`` of the most frequent words are broadcast. All others are looked up by a join, in
+        which none can be a hot key. A null text is empty, null and repeated ids are returned as they are, other columns
+        are ignored, and an empty table gives an empty result.
         """
-        largest = self.vocabulary.orderBy(F.desc("count"), "token").limit(frequent_words).toArrow()
         mixer, counters = self.mixer, self.counters
-        frequent = docs.sparkSession.sparkContext.broadcast(largest.combine_chunks())
+        frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(self.vocabulary, frequent_words))
         first_pass = prepared_udf(
             lambda: partial(_first_pass, mixer, counters.load(), frequent.value), FIRST_PASS, BATCH_BYTES
         )
