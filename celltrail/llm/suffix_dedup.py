@@ -25,6 +25,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from celltrail.kernels.blocks import scrambled
 from celltrail.llm.columns import free_name, named, order_of, others, sliced_batches, sliced_udf, text_of
 from celltrail.llm.kernels.anchors import Cutter, hashes_at
 from celltrail.llm.kernels.arrays import (
@@ -42,6 +43,7 @@ from celltrail.llm.kernels.bwt import END, sorted_suffixes
 from celltrail.llm.kernels.texts import Texts, binary_array, codes_of
 from celltrail.llm.parcels import PARCELS, packed, per_bucket, unpacked
 from celltrail.llm.tables import shuffle_partitions, stored
+from celltrail.operators.skew import join_by_key
 from celltrail.sources.scratch import release, temporary_folder
 from celltrail.sources.storage import locate
 
@@ -51,8 +53,8 @@ SAMPLES_PER_CROWD = 16
 MAX_CROWDED = 1 << 20
 
 SPANS = "array<struct<start: int, end: int>>"
-ANCHOR = np.dtype([("row_hash", "<i8"), ("hash", "<u4")])
-SPAN = np.dtype([("id", "<i8"), ("row_hash", "<i8"), ("start", "<i4"), ("end", "<i4")])
+ANCHOR = np.dtype([("text_hash", "<i8"), ("hash", "<u4")])
+SPAN = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -64,12 +66,12 @@ class Layout:
 
 
 def _united_per_row(spans: np.ndarray) -> np.ndarray:
-    spans = spans.take(np.lexsort((spans["start"], spans["row_hash"], spans["id"])))
-    opens = opens_run(spans["id"], spans["row_hash"])
+    spans = spans.take(np.lexsort((spans["start"], spans["text_hash"], spans["id"])))
+    opens = opens_run(spans["id"], spans["text_hash"])
     apart = (np.cumsum(opens) - 1) << 32
     starts, ends = united(apart + spans["start"], apart + spans["end"])
     rows = spans[opens].take(starts >> 32)
-    return records(SPAN, rows["id"], rows["row_hash"], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF)
+    return records(SPAN, rows["id"], rows["text_hash"], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF)
 
 
 def _distinct_strings(letters: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,6 +84,11 @@ def _distinct_strings(letters: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray,
     return string, example, first_id
 
 
+def _distinct_anchors(anchors: np.ndarray) -> np.ndarray:
+    anchors = anchors.take(np.lexsort((anchors["hash"], anchors["text_hash"])))
+    return anchors.compress(opens_run(anchors["hash"], anchors["text_hash"]))
+
+
 def _anchor_keys(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """A row of a batch with the lower half of an anchor's hash. A chance match only sends a piece in vain."""
     return rows << 32 | hashes.astype(np.uint32)
@@ -103,8 +110,9 @@ class _Tasks:
     def _dealt(self, items: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
         return packed(items, (hashes.view(np.uint64) >> np.uint64(32)) % np.uint64(self.buckets))
 
-    def _dealt_by_row(self, items: np.ndarray) -> pa.RecordBatch:
-        return self._dealt(items, items["row_hash"].copy())
+    def _dealt_by_row(self, spans: np.ndarray) -> pa.RecordBatch:
+        spans = _united_per_row(spans)
+        return self._dealt(spans, scrambled((spans["id"] ^ spans["text_hash"]).view(np.uint64)))
 
     def deal_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches, "text", BATCH_BYTES):
@@ -113,19 +121,18 @@ class _Tasks:
             row = texts.rows_at(starts)
             order = np.argsort(_anchor_keys(row, hashes))
             once = order[opens_run(row[order], hashes[order]) & ~among(hashes[order], self.crowded)]
-            yield self._dealt(records(ANCHOR, batch["row_hash"].to_numpy()[row[once]], hashes[once]), hashes[once])
+            yield self._dealt(records(ANCHOR, batch["text_hash"].to_numpy()[row[once]], hashes[once]), hashes[once])
 
     def find_shared(self, parcels: pa.Table) -> pa.Table:
         anchors = unpacked(parcels, ANCHOR)
-        return pa.table(self._dealt_by_row(anchors.take(not_unique(anchors["hash"]))))
+        shared = _distinct_anchors(anchors.take(not_unique(anchors["hash"])))
+        return pa.table(self._dealt(shared, shared["text_hash"].copy()))
 
     def list_shared(self, parcels: pa.Table) -> pa.Table:
-        anchors = unpacked(parcels, ANCHOR)
-        anchors = anchors.take(np.lexsort((anchors["hash"], anchors["row_hash"])))
-        anchors = anchors.compress(opens_run(anchors["hash"], anchors["row_hash"]))
-        firsts = np.flatnonzero(opens_run(anchors["row_hash"]))
+        anchors = _distinct_anchors(unpacked(parcels, ANCHOR))
+        firsts = np.flatnonzero(opens_run(anchors["text_hash"]))
         shared = binary_array(anchors["hash"].copy().view(np.uint8), 4 * np.append(firsts, len(anchors)))
-        return pa.table({"row_hash": anchors["row_hash"][firsts], "shared": shared})
+        return pa.table({"text_hash": anchors["text_hash"][firsts], "shared": shared})
 
     def _wanted(self, texts: Texts, shared: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Starts, ends and routing hashes: of the pieces around shared anchors, then of the windows of crowded ones."""
@@ -151,7 +158,7 @@ class _Tasks:
             texts = Texts.of(batch["text"])
             for starts, ends, hashes in self._wanted(texts, Texts.of(batch["shared"].fill_null(b""))):
                 row, letters = texts.rows_at(starts), self.cutter.letters(texts, starts, ends)
-                owners = (batch[name].to_numpy()[row] for name in ("id", "row_hash"))
+                owners = (batch[name].to_numpy()[row] for name in ("id", "text_hash"))
                 spans = records(SPAN, *owners, starts - texts.bounds[row], ends - texts.bounds[row])
                 string, _, first_id = _distinct_strings(letters, spans["id"])
                 later = first_id[string] < spans["id"]
@@ -161,8 +168,8 @@ class _Tasks:
                 firsts, lasts = sent[opens], sent[np.roll(opens, -1)]
                 pieces = records(self.piece, spans.take(firsts), hashes[firsts], letters[firsts])
                 pieces["span"]["end"] = spans["end"][lasts]
-                marks = self._dealt_by_row(_united_per_row(spans[later]))
-                for settled, parcels in (True, marks), (False, self._dealt(pieces, hashes[firsts])):
+                outputs = {True: self._dealt_by_row(spans[later]), False: self._dealt(pieces, hashes[firsts])}
+                for settled, parcels in outputs.items():
                     yield parcels.append_column("settled", pa.repeat(settled, len(parcels)))
 
     def _first_holders(self, letters: np.ndarray, first_id: np.ndarray) -> np.ndarray:
@@ -192,13 +199,13 @@ class _Tasks:
         windows = np.count_nonzero(letters != END, axis=1) - self.cutter.window + 1
         spans["end"] -= np.maximum(windows[string[piece[::2]]] - column[1::2], 0)
         spans["start"] += column[::2]
-        return pa.table(self._dealt_by_row(_united_per_row(spans)))
+        return pa.table(self._dealt_by_row(spans))
 
     def list_spans(self, parcels: pa.Table) -> pa.Table:
         spans = _united_per_row(unpacked(parcels, SPAN))
-        firsts = np.flatnonzero(opens_run(spans["id"], spans["row_hash"]))
+        firsts = np.flatnonzero(opens_run(spans["id"], spans["text_hash"]))
         listed = lists(structs(start=spans["start"].copy(), end=spans["end"].copy()), np.append(firsts, len(spans)))
-        return pa.table({"id": spans["id"][firsts], "row_hash": spans["row_hash"][firsts], "spans": listed})
+        return pa.table({"id": spans["id"][firsts], "text_hash": spans["text_hash"][firsts], "spans": listed})
 
 
 def _crowded_anchors(corpus: DataFrame, cutter: Cutter, crowd: int) -> np.ndarray:
@@ -220,7 +227,7 @@ def _crowded_anchors(corpus: DataFrame, cutter: Cutter, crowd: int) -> np.ndarra
 
 
 def _repeated_spans(corpus: DataFrame, cutter: Cutter, layout: Layout) -> DataFrame:
-    """A stored table of ``id, row_hash, spans`` for the rows of ``id, row_hash, text`` that lose anything."""
+    """A stored table of ``id, text_hash, spans`` for the rows of ``id, text_hash, text`` that lose anything."""
     spark = corpus.sparkSession
     total_bytes = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(total_bytes // layout.bucket_bytes + 1, min(shuffle_partitions(corpus), total_bytes >> 17))
@@ -231,14 +238,15 @@ def _repeated_spans(corpus: DataFrame, cutter: Cutter, layout: Layout) -> DataFr
 
         anchors = corpus.drop("id").mapInArrow(tasks.deal_anchors, PARCELS)
         repeated = per_bucket(anchors, tasks.find_shared, PARCELS)
-        shared = stored(per_bucket(repeated, tasks.list_shared, "row_hash long, shared binary"))
-        cut = corpus.join(shared, "row_hash", "left").mapInArrow(tasks.deal_pieces, f"{PARCELS}, settled boolean")
-        pieces = stored(cut)
+        shared = stored(per_bucket(repeated, tasks.list_shared, "text_hash long, shared binary"))
+        # Joining by text brings copies into one batch, where all but one are settled. Very many are salted apart.
+        listed = join_by_key(corpus, shared, ["text_hash"], "left")
+        pieces = stored(listed.mapInArrow(tasks.deal_pieces, f"{PARCELS}, settled boolean"))
         unsettled, settled = (pieces.where(F.col("settled") == flag).drop("settled") for flag in (False, True))
         # Sorting takes long for its few bytes, so these tasks are kept from being merged by size.
         spread = unsettled.repartition(min(buckets, 2 * shuffle_partitions(corpus)), "bucket")
         marks = per_bucket(spread, tasks.mark_repeats, PARCELS).union(settled)
-        spans = stored(per_bucket(marks, tasks.list_spans, f"id long, row_hash long, spans {SPANS}"))
+        spans = stored(per_bucket(marks, tasks.list_spans, f"id long, text_hash long, spans {SPANS}"))
     release(shared, pieces)
     return spans
 
@@ -260,7 +268,7 @@ def with_repeated_spans(
     """
     if not 8 <= min_bytes <= 160:
         raise ValueError("min_bytes must lie between 8 and 160")
-    identity = {"id": order_of(doc_id), "row_hash": F.xxhash64(named(doc_id), named(text))}
+    identity = {"id": order_of(doc_id), "text_hash": F.xxhash64(named(text))}
     corpus = docs.select(*(value.alias(name) for name, value in identity.items()), text_of(text).alias("text"))
     found = free_name(docs, f"{output.lower()}_found")
     spans = _repeated_spans(corpus, Cutter(min_bytes), layout).select(F.struct("*").alias(found))

@@ -52,7 +52,8 @@ def overlapping_documents() -> list[tuple]:
     ids = chance.sample(range(-50, 200), len(texts))
     own, nameless = prose(chance, 40), prose(chance, 40)
     tied = [(300, own), (300, own), (300, own + own), (None, own), (None, nameless), (None, nameless)]
-    return [*zip(ids, texts), *tied, (2**62, prose(chance, 30_000) + notice)]
+    copies = [(doc_id, texts[-1]) for doc_id in range(1_000, 1_150)]
+    return [*zip(ids, texts), *tied, *copies, (2**62, prose(chance, 30_000) + notice)]
 
 
 @settings(repeatable, max_examples=60)
@@ -71,7 +72,7 @@ def test_column_wise_construction_equals_a_plain_sort(tmp_path_factory, strings,
 
 
 @pytest.mark.parametrize(("size", "layout"), [*((50, layout) for layout in LAYOUTS), (8, Layout()), (67, Layout())])
-def test_spans_equal_brute_force_in_any_layout(spark, size, layout):
+def test_spans_equal_brute_force_in_any_layout(spark, tiny_tasks, size, layout):
     docs = overlapping_documents()
     found = with_repeated_spans(table(spark, docs), size, layout).collect()
     expected = [(*doc, spans) for doc, spans in zip(docs, spans_by_all_windows(docs, size))]
