@@ -10,7 +10,8 @@ from celltrail.functions.columns import literal
 from celltrail.settings import spark_conf
 from celltrail.sources.scratch import handed_out, materialise
 
-COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+# Small files, and Arrow batches of a few slices, since both the JVM and the Python worker hold each batch twice.
+FRUGAL = {"spark.sql.parquet.compression.codec": "zstd", "spark.sql.execution.arrow.maxBytesPerBatch": "11m"}
 ROW_NUMBER_BITS = 33  # monotonically_increasing_id() keeps the partition above so many bits
 
 
@@ -25,13 +26,13 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which cuts their lineage and outlives any executor."""
-    with freeing_shuffles(rows.sparkSession), spark_conf(rows.sparkSession, COMPACT_FILES):
+    with freeing_shuffles(rows.sparkSession), spark_conf(rows.sparkSession, FRUGAL):
         return materialise(rows)
 
 
 def stored_result(rows: DataFrame) -> DataFrame:
     """Like :func:`stored`, for the one table that is to outlive a block of temporary scratch."""
-    with freeing_shuffles(rows.sparkSession), spark_conf(rows.sparkSession, COMPACT_FILES):
+    with freeing_shuffles(rows.sparkSession), spark_conf(rows.sparkSession, FRUGAL):
         return handed_out(rows)
 
 
