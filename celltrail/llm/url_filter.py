@@ -90,7 +90,10 @@ class UrlFilter:
         if lowest == highest:
             return cls(grams, None, lowest or 0.0)
         learner = LogisticRegression(regParam=regularisation, standardization=False, tol=1e-4)
-        return cls(grams, learner.fit(grams.hashed(rows, "features").select("features", "label")))
+        model = learner.fit(grams.hashed(rows, "features").select("features", "label"))
+        # The training summary holds the session, which cannot be sent to tasks once it has used an Observation.
+        model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+        return cls(grams, model)
 
     def judge(
         self, pages: DataFrame, rules: Sequence[Rule] = (), threshold: float = 0.5, url: str = "url"

@@ -1,6 +1,8 @@
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from celltrail.llm.queries import URL_RULES, read_table, url_verdicts
 from celltrail.llm.url_filter import UrlFilter
@@ -40,6 +42,8 @@ def labelled_urls(spark, seed: int, count: int):
 
 @pytest.fixture(scope="module")
 def trained(spark) -> UrlFilter:
+    # Having observed metrics must not keep a session from using a model.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     return UrlFilter.fit(labelled_urls(spark, seed=0, count=300))
 
 
