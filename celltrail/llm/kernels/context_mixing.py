@@ -1,16 +1,15 @@
-"""Predicting the bits of a byte from hashed contexts, mixed in the logistic domain and refined.
+"""Predicting the bits of a byte from the contexts before it, mixed in the logistic domain and refined.
 
 An event is a byte with the bytes before it, packed into a number with the oldest byte lowest. A byte's bits are
 predicted from the highest down; the bits so far, behind a leading one, are the node.
 """
 
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow.compute as pc
 
-from celltrail.llm.kernels.arrays import lists, ranges
+from celltrail.llm.kernels.arrays import bounds_of, lists, opens_run, ranges
 from celltrail.llm.kernels.texts import Texts, Words
 
 END = b"\n"
@@ -19,14 +18,15 @@ CONFIDENCE_LEVELS = 10
 KNOTS = 25  # of the refining map, one logit apart
 PRIOR_PRECISION = 20.0
 LARGEST_STEP = 0.25
+EVENTS_PER_LESSON = 256
+LONGEST_SHORT_ORDER = 2  # such contexts and their next bytes are at most 256 ** 3, so every task can hold them all
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """The predictors: one for each number of preceding bytes, with a table of at most ``slots`` counters."""
+    """The predictors: one for each number of preceding bytes."""
 
     orders: tuple[int, ...] = (0, 1, 2, 3, 4, 5)
-    slots: int = 4_000_037  # a prime, as the hash of a context is its remainder
 
     def __post_init__(self) -> None:
         if list(self.orders) != sorted(set(self.orders)) or not 0 <= self.orders[0] <= self.orders[-1] <= 6:
@@ -37,13 +37,12 @@ class Contexts:
         return self.orders[-1]
 
     @property
-    def sizes(self) -> list[int]:
-        return [min(256 ** (order + 1), self.slots) for order in self.orders]
+    def short(self) -> tuple[int, ...]:
+        return tuple(order for order in self.orders if order <= LONGEST_SHORT_ORDER)
 
     @property
-    def tables(self) -> list[tuple[int, int, int]]:
-        """The order, first slot and size of each table."""
-        return list(zip(self.orders, accumulate(self.sizes, initial=0), self.sizes))
+    def long(self) -> tuple[int, ...]:
+        return self.orders[len(self.short) :]
 
     def events(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The events of some texts, read as words with one space between them and an end mark, and their bounds."""
@@ -57,10 +56,41 @@ class Contexts:
         return events, stream.bounds - self.history * np.arange(len(stream.bounds))
 
 
-def packed_counters(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Two counts of any size in 32 bits, as the upper halves of two floats: exact to 256, and to 0.4% beyond."""
-    low, high = ((counts.astype(np.float32).view(np.uint32) + 0x8000) >> 16 for counts in (zeros, ones))
-    return high << 16 | low
+@dataclass(frozen=True)
+class Counters:
+    """How often each byte followed each context of one order. Keys are whole, so no two contexts share a count."""
+
+    order: int
+    history: int
+    keys: np.ndarray  # sorted, each a context above the byte that followed it
+    before: np.ndarray  # the sum of the counts before each key, and of all
+
+    @staticmethod
+    def _keys(order: int, history: int, events: np.ndarray) -> np.ndarray:
+        context = (events >> 8 * (history - order)) & ((1 << 8 * order) - 1)
+        return context << 8 | events >> 8 * history
+
+    @classmethod
+    def of(cls, order: int, history: int, events: np.ndarray, counts: np.ndarray) -> "Counters":
+        keys = cls._keys(order, history, events)
+        by_key = np.argsort(keys)
+        opens = opens_run(keys[by_key])
+        return cls(order, history, keys[by_key[opens]], bounds_of(counts[by_key])[np.append(opens, True)])
+
+    def seen(self, events: np.ndarray) -> np.ndarray:
+        """The zeros and the ones that followed the context and node of each of the eight bits of some events.
+
+        The bytes below a node are a range of keys, which each bit halves.
+        """
+        keys, places = np.unique(self._keys(self.order, self.history, events), return_inverse=True)
+        low, high = (self.before[np.searchsorted(self.keys, (keys & ~255) + edge)] for edge in (0, 256))
+        counts = np.empty((2, len(keys), 8), np.float32)
+        for depth, shift in enumerate(range(7, -1, -1)):
+            middle = self.before[np.searchsorted(self.keys, (keys >> shift | 1) << shift)]
+            counts[0, :, depth], counts[1, :, depth] = middle - low, high - middle
+            is_one = keys >> shift & 1
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return counts.take(places, axis=1).reshape(2, -1)
 
 
 class OnlineNewton:
@@ -101,16 +131,14 @@ class Mixer:
         self.gated = OnlineNewton(np.repeat(trust, 2 * CONFIDENCE_LEVELS, axis=0))
         self.refiner = OnlineNewton(np.zeros((256 * KNOTS, 1)))
 
-    def _consult(self, counters: np.ndarray, events: np.ndarray, forget_one: bool) -> tuple[np.ndarray, ...]:
+    def _consult(self, counters: list[Counters], events: np.ndarray, forget_one: bool) -> tuple[np.ndarray, ...]:
         """The node, the value, the predictors' logits and the gate of each of the eight bits of some events."""
         history = self.contexts.history
         paths = (events[:, None] >> 8 * history | 256) >> np.arange(7, -1, -1)
         nodes, bits = paths >> 1, (paths & 1).astype(np.float32).ravel()
         logits, gates = np.empty((len(self.contexts.orders), len(bits)), np.float32), np.zeros(len(bits), np.int32)
-        for number, (order, first, size) in enumerate(self.contexts.tables):
-            context = (events >> 8 * (history - order)) & ((1 << 8 * order) - 1)
-            packed = counters[first : first + size].take(((context << 8) % size)[:, None] + nodes, mode="wrap").ravel()
-            zeros, ones = (packed << 16).view(np.float32), (packed & 0xFFFF0000).view(np.float32)
+        for number, table in enumerate(counters):
+            zeros, ones = table.seen(events)
             if forget_one:
                 zeros, ones = zeros - (1 - bits), ones - bits
             logits[number] = np.log((ones + PSEUDO_COUNT) / (zeros + PSEUDO_COUNT))
@@ -130,9 +158,16 @@ class Mixer:
         corrections = self.refiner.weights[:, 0].astype(np.float32)
         return mixed + corrections.take(knots) * (1 - share) + corrections[1:].take(knots) * share, knots, share
 
-    def learn(self, counters: np.ndarray, events: np.ndarray, counts: np.ndarray) -> None:
-        """Predict some training events, each as if it had not been counted yet, and then correct mixer and map."""
-        nodes, bits, logits, gates = self._consult(counters, events, forget_one=True)
+    def learn(self, counters: list[Counters], events: np.ndarray, counts: np.ndarray) -> None:
+        """Lesson by lesson, predict training events, each as if it had not been counted yet, and then correct."""
+        consulted = self._consult(counters, events, forget_one=True)
+        for start in range(0, len(events), EVENTS_PER_LESSON):
+            stop = start + EVENTS_PER_LESSON
+            self._correct(*(values[..., 8 * start : 8 * stop] for values in consulted), counts[start:stop])
+
+    def _correct(
+        self, nodes: np.ndarray, bits: np.ndarray, logits: np.ndarray, gates: np.ndarray, counts: np.ndarray
+    ) -> None:
         mixed = self._mixed(logits, gates)
         refined, knots, share = self._refined(mixed, nodes)
 
@@ -144,7 +179,7 @@ class Mixer:
         shared = np.tile(lesson(refined), 2) * np.append(1 - share, share)
         self.refiner.learn(np.append(knots, knots + 1), np.ones((1, 2 * len(bits))), *shared)
 
-    def cost(self, counters: np.ndarray, events: np.ndarray) -> np.ndarray:
+    def cost(self, counters: list[Counters], events: np.ndarray) -> np.ndarray:
         """The code length of each event's byte, in bits."""
         nodes, bits, logits, gates = self._consult(counters, events, forget_one=False)
         against = self._refined(self._mixed(logits, gates), nodes)[0] * (1 - 2 * bits)

@@ -1,9 +1,13 @@
 """Scoring texts by how well a context-mixing model of a corpus compresses them, beside a unigram baseline.
 
-Several hashed contexts each count the zeros and ones that followed them. Counts are sums, so Spark aggregates them
+Several contexts each count the zeros and ones that followed them. Counts are sums, so Spark aggregates them
 over the whole corpus. The mixer and the refining map are learnt online, predicting first and correcting after, in one
 pass over all distinct events with their frequencies. Shards of the events learn side by side and are then merged.
 The model does not change while it scores, so no text's score depends on the other texts that are scored.
+
+Every context keeps its own exact counts, so the model grows with the corpus and stays a table. The short contexts are
+broadcast. Events are hashed into shards by the shortest long context, which all longer ones end in, so a shard holds
+every count that its events need.
 """
 
 import math
@@ -13,27 +17,30 @@ from functools import partial
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from celltrail.kernels.blocks import scrambled
-from celltrail.llm.columns import named, prepared_udf, sliced_batches, text_of
+from celltrail.llm.columns import ArrayFunction, named, prepared_udf, sliced_batches, text_of
 from celltrail.llm.kernels.arrays import lists, per_segment, structs
-from celltrail.llm.kernels.context_mixing import Contexts, Mixer, packed_counters
+from celltrail.llm.kernels.context_mixing import Contexts, Counters, Mixer
 from celltrail.llm.kernels.texts import Texts, Words
-from celltrail.llm.tables import freeing_shuffles, stored
+from celltrail.llm.tables import freeing_shuffles, shuffle_partitions, stored
 from celltrail.sources.scratch import release
 
 SMOOTHING = 0.5
 BATCH_BYTES = 3 << 20
-PAGE_BITS = 13
 EVENTS_PER_SHARD = 200_000
-EVENTS_PER_LESSON = 256
+SHARDS_PER_PARTITION = 4
 EVENTS_AT_ONCE = 4_096
-FIRST_PASS = "n_words long, n_known long, evidence double, rare array<binary>, n_bytes long, bits double"
+FIRST_PASS = (
+    "n_words long, n_known long, evidence double, rare array<binary>, "
+    "n_bytes long, bits double, rare_events array<long>"
+)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -55,66 +62,47 @@ def _count(docs: DataFrame, contexts: Contexts, text: str) -> DataFrame:
     return tallies.groupBy("event", "token").agg(F.sum("count").alias("count"))
 
 
-@dataclass(frozen=True)
-class Counters:
-    """The predictors' tables, of four bytes for each slot whatever the corpus, broadcast as compressed pages."""
-
-    pages: Broadcast
-    slots: int
-
-    def load(self) -> np.ndarray:
-        table = np.zeros(((self.slots >> PAGE_BITS) + 1, 1 << PAGE_BITS), np.uint32)
-        for page, values in self.pages.value.items():
-            table[page] = np.frombuffer(pa.decompress(values, table[page].nbytes, "zstd"), np.uint32)
-        return table.ravel()
-
-
-def _bit_counters(events: DataFrame, contexts: Contexts) -> Counters:
-    """Sum the zeros and ones that follow each hashed context and node."""
-    views = [
-        F.struct(
-            F.lit(first).alias("first"),
-            F.lit(size).alias("size"),
-            (F.shiftright("event", 8 * (contexts.history - order)) % (1 << 8 * order) * 256 % size).alias("hash"),
-            (F.shiftright("event", 8 * contexts.history) + 256).alias("byte"),
-        )
-        for order, first, size in contexts.tables
-    ]
-    followers = events.select(F.inline(F.array(*views)), "count").groupBy("first", "size", "hash", "byte")
-    paths = F.explode(F.array(*(F.shiftright("byte", bits) for bits in range(8))))
-    slot, bit = F.col("first") + (F.col("hash") + F.shiftright("path", 1)) % F.col("size"), F.col("path") % 2
-    slots = (
-        followers.agg(F.sum("count").alias("count"))
-        .withColumn("path", paths)
-        .groupBy(slot.alias("slot"))
-        .agg(F.sum(F.col("count") * (1 - bit)).alias("zeros"), F.sum(F.col("count") * bit).alias("ones"))
-    )
+def _short_counters(events: DataFrame, contexts: Contexts) -> Broadcast:
+    """The counters of the short orders, from the events without their older bytes."""
+    older = 8 * (contexts.history - max(contexts.short, default=0))
+    shortened = events.groupBy(F.shiftleft(F.shiftright("event", older), older)).agg(F.sum("count"))
+    with freeing_shuffles(events.sparkSession):
+        ends, counts = (column.to_numpy() for column in shortened.toArrow().columns)
+    counters = [Counters.of(order, contexts.history, ends, counts) for order in contexts.short]
+    return events.sparkSession.sparkContext.broadcast(counters)
 
-    def fill(page: pa.Table) -> pa.Table:
-        values = np.zeros(1 << PAGE_BITS, np.uint32)
-        used, zeros, ones = (page[name].to_numpy() for name in ("slot", "zeros", "ones"))
-        values[used % len(values)] = packed_counters(zeros, ones)
-        return pa.table({"page": page["page"][:1], "values": [pa.compress(values, "zstd", asbytes=True)]})
 
-    paged = slots.withColumn("page", F.shiftright("slot", PAGE_BITS)).groupBy("page")
-    with freeing_shuffles(events.sparkSession):
-        pages = dict(paged.applyInArrow(fill, "page long, values binary").collect())
-    return Counters(events.sparkSession.sparkContext.broadcast(pages), sum(contexts.sizes))
+def _sharded(events: DataFrame, contexts: Contexts, n_shards: int) -> GroupedData:
+    """Events grouped such that those which share any long context meet."""
+    key = F.col("event")
+    if contexts.long:
+        key = F.shiftright(key, 8 * (contexts.history - contexts.long[0])) % (1 << 8 * contexts.long[0])
+    return events.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(n_shards))).groupBy("shard")
+
 
+def _opened(shard: pa.Table, contexts: Contexts, short: Broadcast) -> tuple[np.ndarray, np.ndarray, list[Counters]]:
+    """A shard's events, their counts, and the counters of all orders for them."""
+    events, counts = shard["event"].to_numpy(), shard["count"].to_numpy()
+    long = [Counters.of(order, contexts.history, events, counts) for order in contexts.long]
+    return events, counts, short.value + long
 
-def _trained_mixer(events: DataFrame, n_events: int, contexts: Contexts, counters: Counters) -> Mixer:
+
+def _in_parts(values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, range(EVENTS_AT_ONCE, len(values), EVENTS_AT_ONCE))
+
+
+def _trained_mixer(events: DataFrame, n_events: int, contexts: Contexts, short: Broadcast) -> Mixer:
     def train(shard: pa.Table) -> pa.Table:
-        events, counts = shard["event"].to_numpy(), shard["count"].to_numpy()
-        order, mixer, table = np.argsort(scrambled(events.view(np.uint64))), Mixer(contexts), counters.load()
-        for start in range(0, len(order), EVENTS_PER_LESSON):
-            lesson = order[start : start + EVENTS_PER_LESSON]
-            mixer.learn(table, events[lesson], counts[lesson])
+        events, counts, counters = _opened(shard, contexts, short)
+        mixer = Mixer(contexts)
+        for part in _in_parts(np.argsort(scrambled(events.view(np.uint64)))):
+            mixer.learn(counters, events[part], counts[part])
         return pa.table({"evidence": [np.append(mixer.gated.evidence(), mixer.refiner.evidence())]})
 
     merged = Mixer(contexts)
     if n_events:
-        shard = F.pmod(F.xxhash64("event"), F.lit(math.ceil(n_events / EVENTS_PER_SHARD)))
-        learnt = events.withColumn("shard", shard).groupBy("shard").applyInArrow(train, "evidence array<double>")
+        shards = _sharded(events, contexts, math.ceil(n_events / EVENTS_PER_SHARD))
+        learnt = shards.applyInArrow(train, "evidence array<double>")
         sums = learnt.select(F.posexplode("evidence")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
         gated, refiner = np.split(sums.sort_by("pos")["total"].to_numpy(), [len(merged.gated.evidence())])
         merged.gated.adopt(gated)
@@ -122,23 +110,22 @@ def _trained_mixer(events: DataFrame, n_events: int, contexts: Contexts, counter
     return merged
 
 
-def _most_frequent(vocabulary: DataFrame, most: int) -> pa.Table:
-    """Up to ``most`` words. A histogram finds the count to cut at, where a top-k would pass many through one task."""
+def _is_frequent(counted: DataFrame, most: int) -> Column:
+    """True for up to ``most`` rows. A histogram finds the least count, where a top-k would pass many through a task."""
     level = F.floor(4 * F.log2("count"))
-    histogram = sorted(vocabulary.groupBy(level).count().collect(), reverse=True)
-    totals = accumulate(words for _, words in histogram)
-    too_low = next((own for (own, _), total in zip(histogram, totals) if total > most), -1)
-    return vocabulary.where(level > too_low).toArrow().combine_chunks()
+    histogram = sorted(counted.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(rows for _, rows in histogram)
+    return level > next((own for (own, _), total in zip(histogram, totals) if total > most), -1)
 
 
-def _first_pass(mixer: Mixer, counters: np.ndarray, frequent: pa.Table, texts: pa.Array) -> pa.Array:
-    """The code length of each text, what its frequent words add to the baseline, and its other words."""
+def _first_pass(
+    contexts: Contexts, priced: pd.Index, costs: np.ndarray, frequent: pa.Table, texts: pa.Array
+) -> pa.Array:
+    """What each text's frequent events add to its code and its frequent words to the baseline, and all the others."""
     words = _words(texts)
-    events, bounds = mixer.contexts.events(words)
-    coded = pa.array(events).dictionary_encode()
-    distinct = coded.dictionary.to_numpy()
-    parts = np.split(distinct, range(EVENTS_AT_ONCE, len(distinct), EVENTS_AT_ONCE))
-    costs = np.concatenate([mixer.cost(counters, part) for part in parts])
+    events, bounds = contexts.events(words)
+    places = priced.get_indexer(events)
+    unpriced = np.flatnonzero(places < 0)
     counts = frequent["count"].take(pc.index_in(words.values, frequent["token"])).fill_null(0).to_numpy()
     rare = np.flatnonzero(counts == 0)
     return structs(
@@ -147,7 +134,8 @@ def _first_pass(mixer: Mixer, counters: np.ndarray, frequent: pa.Table, texts: p
         evidence=per_segment(np.log10(1 + counts / SMOOTHING), words.bounds),
         rare=lists(words.values.take(rare), np.searchsorted(rare, words.bounds)),
         n_bytes=np.diff(bounds),
-        bits=per_segment(costs[coded.indices.to_numpy()], bounds),
+        bits=per_segment(costs[places], bounds),
+        rare_events=lists(events[unpriced], np.searchsorted(unpriced, bounds)),
     )
 
 
@@ -156,8 +144,10 @@ class LanguageModel:
     """A text is read as its words, runs of anything but ASCII white space with A to Z lower-cased, and one end."""
 
     mixer: Mixer
-    counters: Counters
+    short: Broadcast  # the counters of the short orders
+    events: DataFrame  # event, count
     vocabulary: DataFrame  # token, count
+    n_events: int
     n_texts: int
     n_tokens: int
     n_types: int
@@ -173,12 +163,48 @@ class LanguageModel:
             F.count("token"),
         ).first()
         events, vocabulary = (counts.where(F.isnotnull(kind)).select(kind, "count") for kind in ("event", "token"))
-        counters = _bit_counters(events, contexts)
-        mixer = _trained_mixer(events, n_events, contexts, counters)
-        return cls(mixer, counters, vocabulary, n_texts or 0, n_tokens or 0, n_types)
+        short = _short_counters(events, contexts)
+        mixer = _trained_mixer(events, n_events, contexts, short)
+        return cls(mixer, short, events, vocabulary, n_events, n_texts or 0, n_tokens or 0, n_types)
+
+    def _costs(self, events: DataFrame, n_rows: int) -> DataFrame:
+        """``event, cost`` for the wanted ones of rows ``event, count, wanted``, which hold all training events."""
+        mixer, short = self.mixer, self.short
+
+        def price(shard: pa.Table) -> pa.Table:
+            events, _, counters = _opened(shard, mixer.contexts, short)
+            wanted = np.sort(events[shard["wanted"].to_numpy()])
+            costs = np.concatenate([mixer.cost(counters, part) for part in _in_parts(wanted)])
+            return pa.table({"event": wanted, "cost": costs})
+
+        n_shards = max(math.ceil(n_rows / EVENTS_PER_SHARD), SHARDS_PER_PARTITION * shuffle_partitions(events))
+        return _sharded(events, mixer.contexts, n_shards).applyInArrow(price, "event long, cost double")
+
+    def _frequent_costs(self, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Up to ``most`` training events and their costs, followed by a zero for any event that is not among them."""
+        table = stored(self._costs(self.events.withColumn("wanted", _is_frequent(self.events, most)), self.n_events))
+        events, costs = (column.to_numpy() for column in table.toArrow().columns)
+        release(table)
+        return events, np.append(costs, 0)
+
+    def _rare_bits(self, rows: DataFrame) -> DataFrame:
+        """``row, rare_bits``: the code length of the events that the first pass left, each distinct one priced once."""
+        occurrences = rows.select("row", F.explode("rare_events").alias("event"))
+        distinct = stored(occurrences.select("event").distinct())
+        wanted = distinct.withColumns({"count": F.lit(0), "wanted": F.lit(True)})
+        events = self.events.withColumn("wanted", F.lit(False)).unionByName(wanted)
+        costs = stored(self._costs(events, self.n_events + distinct.count()))
+        bits = stored(occurrences.join(costs, "event").groupBy("row").agg(F.sum("cost").alias("rare_bits")))
+        release(distinct, costs)
+        return bits
 
     def score(
-        self, docs: DataFrame, frequent_words: int = 400_000, doc_id: str = "doc_id", text: str = "text"
+        self,
+        docs: DataFrame,
+        frequent_words: int = 400_000,
+        doc_id: str = "doc_id",
+        text: str = "text",
+        frequent_events: int = 2_000_000,
     ) -> DataFrame:
         """One row for each row of ``docs``, with its ``doc_id`` and:
 
@@ -186,18 +212,23 @@ class LanguageModel:
         - ``n_tokens``, ``n_known`` (those seen in training) and ``base_score``, the log10 probability under unigram
           counts to which a half is added, with one more type for all unknown words.
 
-        At most ``frequent_words`` of the most frequent words are broadcast. All others are looked up by a join, in
-        which none can be a hot key. A null text is empty, null and repeated ids are returned as they are, other columns
-        are ignored, and an empty table gives an empty result.
+        At most ``frequent_words`` words and the costs of ``frequent_events`` events are broadcast. All others are
+        looked up by joins, so neither number changes a result. A null text is empty, null and repeated ids are returned
+        as they are, other columns are ignored, and an empty table gives an empty result.
         """
-        mixer, counters = self.mixer, self.counters
-        frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(self.vocabulary, frequent_words))
-        first_pass = prepared_udf(
-            lambda: partial(_first_pass, mixer, counters.load(), frequent.value), FIRST_PASS, BATCH_BYTES
-        )
+        contexts = self.mixer.contexts
+        words = self.vocabulary.where(_is_frequent(self.vocabulary, frequent_words)).toArrow().combine_chunks()
+        frequent = docs.sparkSession.sparkContext.broadcast((*self._frequent_costs(frequent_events), words))
+
+        def prepare() -> ArrayFunction:
+            events, costs, words = frequent.value
+            return partial(_first_pass, contexts, pd.Index(events, copy=False), costs, words)
+
+        first_pass = prepared_udf(prepare, FIRST_PASS, BATCH_BYTES)
         measured = docs.select(named(doc_id).alias("doc_id"), F.inline(F.array(first_pass(text_of(text)))))
         rows = stored(measured.withColumn("row", F.monotonically_increasing_id()))
         frequent.destroy()
+        rare_bits = self._rare_bits(rows)
 
         above_unknown = F.log10(1 + F.col("count") / SMOOTHING)
         looked_up = (
@@ -212,7 +243,9 @@ class LanguageModel:
         unknown = math.log10(SMOOTHING / (self.n_tokens + SMOOTHING * (self.n_types + 1)))
         scores = stored(
             rows.join(looked_up, "row", "left")
-            .fillna(0, ["rare_known", "rare_evidence"])
+            .join(rare_bits, "row", "left")
+            .fillna(0, ["rare_known", "rare_evidence", "rare_bits"])
+            .withColumn("bits", F.col("bits") + F.col("rare_bits"))
             .select(
                 "doc_id",
                 n_tokens.alias("n_tokens"),
@@ -222,5 +255,5 @@ class LanguageModel:
                 (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
             )
         )
-        release(rows)
+        release(rows, rare_bits)
         return scores

@@ -2,16 +2,17 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from celltrail.llm.kernels.context_mixing import Contexts, Mixer, packed_counters
+from celltrail.llm.kernels.context_mixing import Contexts, Counters, Mixer
 from celltrail.llm.language_model import LanguageModel
 from celltrail.llm.queries import context_mixing_scores, read_table
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
 
-CONTEXTS = Contexts(orders=(0, 1, 2, 4), slots=300_007)
+CONTEXTS = Contexts(orders=(0, 1, 2, 4))
 TRAINING = [prose(random.Random(number), 200) for number in range(150)] + ODD_TEXTS * 2
 
 
@@ -39,40 +40,62 @@ def model(spark) -> LanguageModel:
     return LanguageModel.fit(with_clashing_columns(table(spark, enumerate(TRAINING))), CONTEXTS)
 
 
-def test_counters_equal_a_count_bit_by_bit(model):
-    counts = np.zeros((2, len(model.counters.load())), np.int64)
-    for event, times in Counter(event for text in TRAINING for event in events(text)).items():
-        for order, first, size in CONTEXTS.tables:
-            context, node = int.from_bytes(event[-1 - order : -1], "little"), 1
-            for bit in map(int, f"{event[-1]:08b}"):
-                counts[bit, first + (256 * context + node) % size] += times
-                node = 2 * node + bit
-    assert np.array_equal(model.counters.load(), packed_counters(*counts))
+@pytest.fixture(scope="module")
+def counters(model) -> list[Counters]:
+    """All counts of the model in one place, without shards."""
+    numbers, counts = (column.to_numpy() for column in model.events.toArrow().columns)
+    return [Counters.of(order, CONTEXTS.history, numbers, counts) for order in CONTEXTS.orders]
+
+
+def test_counters_equal_a_count_bit_by_bit(model, counters):
+    def steps(event: bytes, order: int) -> list[tuple]:
+        bits = f"{event[-1]:08b}"
+        return [((event[-1 - order : -1], bits[:depth]), bit) for depth, bit in enumerate(bits)]
+
+    trained = Counter(event for text in TRAINING for event in events(text))
+    asked = [*trained, *events(prose(random.Random(-3_000), 300)), *events("XQZ? 0189")]
+    for own in counters + model.short.value:
+        counts = Counter()
+        for event, times in trained.items():
+            counts.update(dict.fromkeys(steps(event, own.order), times))
+        expected = [[counts[node, bit] for event in asked for node, _ in steps(event, own.order)] for bit in "01"]
+        assert np.array_equal(own.seen(as_numbers(asked)), expected)
+
+
+def test_unseen_contexts_borrow_no_counts_from_a_large_model(spark):
+    # Made-up noise: the training texts have many distinct contexts, and none with a letter of the scored text.
+    chance = random.Random(4)
+    training = ["".join(chance.choices("abcdefghijklm", k=10_000)) for _ in range(30)]
+    model = LanguageModel.fit(table(spark, enumerate(training)), Contexts(orders=(5,)))
+    untaught = replace(model, mixer=Mixer(model.mixer.contexts))
+    unseen = "z" + "".join(chance.choices("nopqrstuvwxyz", k=5_000))
+    scores = dict(untaught.score(table(spark, enumerate(["z", unseen]))).select("doc_id", "score").collect())
+    assert (scores[0] - scores[1]) / math.log10(2) == pytest.approx(8 * 5_000)
 
 
 @pytest.mark.parametrize("context", [b"\n\n\n\n", b" tio", b"XQZ?"])
-def test_the_next_byte_s_probabilities_add_up_to_one(model, context):
-    costs = model.mixer.cost(model.counters.load(), as_numbers([context + bytes([byte]) for byte in range(256)]))
+def test_the_next_byte_s_probabilities_add_up_to_one(model, counters, context):
+    costs = model.mixer.cost(counters, as_numbers([context + bytes([byte]) for byte in range(256)]))
     assert np.exp2(-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_learning_shortens_the_code_of_unseen_text(model):
+def test_learning_shortens_the_code_of_unseen_text(model, counters):
     unseen = as_numbers(events(prose(random.Random(-1_000), 3_000)))
-    learnt, untaught = (mixer.cost(model.counters.load(), unseen).mean() for mixer in (model.mixer, Mixer(CONTEXTS)))
+    learnt, untaught = (mixer.cost(counters, unseen).mean() for mixer in (model.mixer, Mixer(CONTEXTS)))
     assert learnt < 0.98 * untaught and learnt < 2.5
 
 
-@pytest.mark.parametrize("frequent_words", [0, 20, 100_000])
-def test_scores_equal_plain_sums_however_many_words_are_broadcast(spark, model, frequent_words):
+@pytest.mark.parametrize("frequent_words, frequent_events", [(0, 0), (20, 500), (100_000, 1_000_000)])
+def test_scores_equal_plain_sums_however_much_is_broadcast(spark, model, counters, frequent_words, frequent_events):
     texts = dict(enumerate([*ODD_TEXTS, TRAINING[0], prose(random.Random(-2_000), 30_000), "x" * 50_000]))
     texts[None] = "th"
     docs = with_clashing_columns(table(spark, [*texts.items()] * 2), "score")
-    rows = model.score(docs, frequent_words).collect()
+    rows = model.score(docs, frequent_words, frequent_events=frequent_events).collect()
     counts = Counter(token for text in TRAINING for token in tokens(text))
     assert len(rows) == 2 * len(texts)
     for row in rows:
         assert (row.n_tokens, row.n_known, row.base_score) == baseline(texts[row.doc_id], counts)
-        costs = model.mixer.cost(model.counters.load(), as_numbers(events(texts[row.doc_id])))
+        costs = model.mixer.cost(counters, as_numbers(events(texts[row.doc_id])))
         assert (row.score, row.bits_per_byte) == pytest.approx((-costs.sum() * math.log10(2), costs.mean()))
 
 
