@@ -1,9 +1,13 @@
-"""Repeats inside each text of a batch, from a suffix array over its words."""
+"""Repeats inside each text of a batch, from a suffix array over its words or its code points."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from celltrail.llm.kernels.arrays import opens_run, owners_of, united
-from celltrail.llm.kernels.texts import Words, codes_of
+from celltrail.llm.kernels.arrays import bounds_of, lists, opens_run, owners_of, per_segment, ranges, united
+from celltrail.llm.kernels.texts import Texts, Words
+
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,25 +40,61 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, common
 
 
-def maximal_repeats(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the length of each occurrence of a maximal repeat that no longer one contains.
+def spaced_code_points(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of some texts, read as words with one space between them, and the bounds of each text."""
+    spaced = pc.binary_join(lists(words.values, words.bounds), b" ")
+    points = np.frombuffer(Texts.of(spaced).data.tobytes().decode().encode("utf-32-le"), "<u4")
+    return points, bounds_of(pc.utf8_length(spaced.cast(pa.string())).to_numpy())
+
+
+def _recurring_windows(symbols: np.ndarray, width: int) -> np.ndarray:
+    """The sorted starts of the windows that share their hash with another: all that recur, and rarely one more."""
+    hashes, hashed = symbols.view(np.uint64) * MULTIPLIER, 1
+    while hashed < width:
+        step = min(hashed, width - hashed)
+        longer = hashes[:-step] >> 29
+        longer ^= hashes[:-step]
+        longer *= MULTIPLIER
+        longer += hashes[step:]
+        hashes, hashed = longer, hashed + step
+    start_bits = len(hashes).bit_length()
+    keys = np.sort(hashes.view(np.int64) & (-1 << start_bits) | np.arange(len(hashes)))
+    opens = opens_run(keys >> start_bits)
+    return np.sort(keys[~(opens & np.roll(opens, -1))] & ((1 << start_bits) - 1))
+
+
+def maximal_repeats(codes: np.ndarray, bounds: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each occurrence of a maximal repeat that no longer one contains.
+
+    Texts are segments of 32-bit codes. A repeat of ``shortest`` codes or more consists of windows of that width which
+    recur, so sorting the stretches that such windows cover finds every one.
 
     A suffix's deepest common-prefix interval is the longest repeat that starts there, and cannot be extended to the
-    right. It cannot be extended to the left either unless the suffix one word earlier lies in a deeper interval.
+    right. It cannot be extended to the left either unless the suffix one code earlier lies in a deeper interval.
     """
-    n_texts = len(words.bounds) - 1
-    own_words = owners_of(words.bounds) << 32 | codes_of(words.values)
-    symbols = np.insert(own_words, words.bounds[1:], -1 - np.arange(n_texts))
+    own_codes, shortest = owners_of(bounds) << 32 | codes, max(shortest, 1)
+    windows = _recurring_windows(own_codes, shortest)
+    if not len(windows):
+        return windows, windows
+    firsts, ends = united(windows, windows + shortest)
+    places = ranges(firsts, ends - firsts)
+    symbols = np.insert(own_codes[places], np.cumsum(ends - firsts), -1 - np.arange(len(firsts)))
     order, common = suffix_array(symbols)
     depth = np.empty(len(symbols), np.int64)
     depth[order] = np.maximum(np.append(common, 0), np.append(0, common))
     depth = depth[symbols >= 0]
-    starts = np.flatnonzero((depth > 0) & (np.roll(depth, 1) <= depth))
-    return starts, depth[starts]
+    starts = np.flatnonzero((depth >= shortest) & (np.roll(depth, 1) <= depth))
+    return places[starts], depth[starts]
+
+
+def covered_spans(bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The union of some repeats within each text: starts, ends, and the bounds of each text among the spans."""
+    apart = np.searchsorted(bounds, starts, "right") << 32
+    firsts, ends = (edge & 0xFFFFFFFF for edge in united(apart + starts, apart + ends))
+    return firsts, ends, np.searchsorted(firsts, bounds)
 
 
-def covered_spans(words: Words, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The union of some repeats within each text: first words, ends, and the bounds of each text among the spans."""
-    apart = starts + (np.searchsorted(words.bounds, starts, "right") << 32)
-    firsts, ends = (edge & 0xFFFFFFFF for edge in united(apart, apart + lengths))
-    return firsts, ends, np.searchsorted(firsts, words.bounds)
+def covered_sizes(bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The size of the union of some repeats within each text."""
+    firsts, ends, among_spans = covered_spans(bounds, starts, ends)
+    return per_segment(ends - firsts, among_spans)

@@ -1,4 +1,4 @@
-"""Quality rules that reject texts which repeat themselves, measured on a suffix array of each text's words."""
+"""Quality rules that reject texts which repeat themselves, measured on suffix arrays of their words and code points."""
 
 from dataclasses import dataclass
 from functools import partial
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from celltrail.llm.columns import named, sliced_udf, text_of, with_fields
 from celltrail.llm.kernels.arrays import bounds_of, lists, owners_of, per_segment, structs
-from celltrail.llm.kernels.repeats import covered_spans, maximal_repeats
-from celltrail.llm.kernels.texts import Texts
+from celltrail.llm.kernels.repeats import covered_sizes, covered_spans, maximal_repeats, spaced_code_points
+from celltrail.llm.kernels.texts import SPACE, Texts, codes_of
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = (
@@ -27,8 +27,8 @@ class RepetitionRules:
     window_words: int = 5
     max_repeat_percent: int = 20  # of the words may lie in windows that occur twice
 
-    # Rules on maximal repeats, in code points of their words
-    min_repeat_chars: int = 20  # a shorter repeat, or one of a single word, is ordinary language
+    # Rules on maximal repeated substrings, in code points other than white space
+    min_repeat_chars: int = 20  # a shorter repeat is ordinary language
     max_covered_fraction: float = 0.3
     max_longest_repeat: int = 2_000
 
@@ -37,24 +37,29 @@ def _measure(array: pa.Array, rules: RepetitionRules) -> pa.Array:
     texts = Texts.of(array)
     words = texts.words()
     chars_before = bounds_of(texts.code_points(words))
-    starts, lengths = maximal_repeats(words)
-    chars = chars_before[starts + lengths] - chars_before[starts]
+    char_bounds = chars_before[words.bounds]
 
-    windows = lengths >= rules.window_words
-    firsts, ends, bounds = covered_spans(words, starts[windows], lengths[windows])
-    n_repeat_words = per_segment(ends - firsts, bounds)
+    starts, lengths = maximal_repeats(codes_of(words.values), words.bounds, rules.window_words)
+    n_repeat_words = covered_sizes(words.bounds, starts, starts + lengths)
 
-    counted = (lengths > 1) & (chars >= rules.min_repeat_chars)
-    firsts, ends, bounds = covered_spans(words, starts[counted], lengths[counted])
+    points, point_bounds = spaced_code_points(words)
+    starts, lengths = maximal_repeats(points, point_bounds, rules.min_repeat_chars)
+    spaces = np.flatnonzero(points == SPACE)
+    starts, stops = (edge - np.searchsorted(spaces, edge) for edge in (starts, starts + lengths))
+    counted = stops - starts >= max(rules.min_repeat_chars, 1)
+    starts, stops = starts[counted], stops[counted]
+
+    reached = np.searchsorted(chars_before, starts, "right") - 1, np.searchsorted(chars_before, stops)
+    firsts, ends, bounds = covered_spans(words.bounds, *reached)
     text_start = words.bounds[owners_of(bounds)]
     return structs(
         n_words=np.diff(words.bounds),
-        word_chars=np.diff(chars_before[words.bounds]),
+        word_chars=np.diff(char_bounds),
         n_symbols=texts.count(texts.among(SYMBOLS)),
         n_dup_lines=texts.line_counts(words)[1],
         n_repeat_words=n_repeat_words,
-        covered_chars=per_segment(chars_before[ends] - chars_before[firsts], bounds),
-        longest_repeat=per_segment(chars * counted, np.searchsorted(starts, words.bounds), np.maximum),
+        covered_chars=covered_sizes(char_bounds, starts, stops),
+        longest_repeat=per_segment(stops - starts, np.searchsorted(starts, char_bounds), np.maximum),
         repeat_spans=lists(structs(start=firsts - text_start, end=ends - text_start), bounds),
     )
 
@@ -67,8 +72,10 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
 
     - ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (characters of ``SYMBOLS``), ``n_dup_lines``
       (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in windows that occur twice or more);
-    - ``repeat_spans``, the union of the maximal repeats as half-open ranges of word numbers, the ``covered_chars`` in
-      them, and the code points of the ``longest_repeat``. Occurrences may overlap, and the first one counts too;
+    - ``covered_chars``, the code points in the union of the maximal repeated substrings, those of the
+      ``longest_repeat``, and ``repeat_spans``, the words that repeats reach into, as half-open ranges of word numbers.
+      A repeat may begin and end inside a word. Any run of white space matches any other, and adds nothing to a length.
+      Occurrences may overlap, and the first one counts too;
     - ``base_failed``, by the rules in words, and ``kept``, by all rules.
 
     A null text is empty: its counts are zero and it is too short. Every row is judged alone, repeated or not, and an

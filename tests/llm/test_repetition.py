@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
@@ -39,15 +40,15 @@ def base_counts(text: str | None) -> tuple:
 
 
 def repeats_by_all_pairs(text: str | None) -> tuple[set[int], int, int]:
-    words = [word.decode() for word in words_of(text)]
+    spaced = b" ".join(words_of(text)).decode()
     covered, longest = set(), 0
-    for a in range(len(words)):
-        for b in range(a):
-            shared = commonprefix([words[a:], words[b:]])
-            if len(shared) > 1 and len("".join(shared)) >= 20:
-                covered |= {start + step for start in (a, b) for step in range(len(shared))}
-                longest = max(longest, len("".join(shared)))
-    return covered, sum(len(words[number]) for number in covered), longest
+    for distance in range(1, len(spaced)):
+        for equal, run in groupby(range(distance, len(spaced)), lambda at: spaced[at] == spaced[at - distance]):
+            shared = [at for at in run if equal and spaced[at] != " "]
+            if len(shared) >= 20:
+                covered.update(shared, (at - distance for at in shared))
+                longest = max(longest, len(shared))
+    return {spaced.count(" ", 0, at) for at in covered}, len(covered), longest
 
 
 @repeatable
@@ -63,6 +64,8 @@ def test_counts_and_spans_equal_brute_force(spark):
     chance = random.Random(1)
     vocabulary = ["alpha", "Alpha", "überraschung", "#", "of", "of\n", "mississippi\n"]
     texts = ODD_TEXTS + [" ".join(chance.choices(vocabulary[: 1 + n % 7], k=n)) for n in range(60)] * 2
+    pieces = ["abcabcab", "日本語のテキスト", "😀", "c", " ", "\t\n"]
+    texts += ["".join(chance.choices(pieces[: 1 + n % 6], k=n)) for n in range(60)]
     rows = judge_repetition(table(spark, enumerate(texts))).collect()
     assert len(rows) == len(texts)
     for row in rows:
@@ -90,6 +93,24 @@ def test_each_limit_rejects_what_the_base_rules_let_through(spark):
     }
 
 
+def test_repeats_inside_words_and_of_single_words_count(spark):
+    # Made-up spam: a run without spaces, and a random token that stands for an encoded blob.
+    chance = random.Random(4)
+    token = "".join(chance.choices("ABCDEFGHIJKLMNOP", k=3_000))
+    filler = " ".join(f"w{number}" for number in range(8_000))
+    texts = {
+        "unspaced": "one two three four five six seven eight nine ten " + "abc" * 30_000,
+        "recurring word": f"left {token} {filler} {token} right",
+        "inside other words": f"x{token}y {filler} é{token}z",
+    }
+    judged = judge_repetition(table(spark, texts.items(), "name string, text string")).drop("text").collect()
+    assert {row.name: (row.base_failed, row.kept, row.covered_chars, row.longest_repeat) for row in judged} == {
+        "unspaced": (False, False, 90_000, 89_997),
+        "recurring word": (False, False, 6_000, 3_000),
+        "inside other words": (False, False, 6_000, 3_000),
+    }
+
+
 def test_query_counts_the_sample_and_keeps_its_good_documents(spark, sample):
     result = repetition_rules(spark, sample.folder)
     assert "Exchange" not in physical_plan(result)
