@@ -1,7 +1,7 @@
 """Fits an iterative model to every key's points, for all keys at once.
 
 A key with at most ``block_points`` distinct points is one block. A single shuffle brings the block together, and its
-fit runs where it lands, beside those of thousands of other keys.
+fit runs where it lands. Blocks reach Python in bundles of a fixed size, so a larger table only makes more bundles.
 
 A larger key is hashed into many cached blocks that never meet. The very same fit then steps from outside: each of its
 questions is one Spark job in which every block measures its own points, and only the combined measures come back. Seeds
@@ -33,6 +33,7 @@ Method = KMeans | GaussianMixture
 MODELS = "array<struct<size: int, score: double, parameters: array<array<double>>>>"
 MEASURES = "question long, number long, shape array<long>, numbers array<double>"
 BLOCKS_PER_TASK = 8
+VECTORS_PER_BUNDLE = 2**15  # the points of its keys and the rows of their models, on average
 MEASURES_AT_ONCE = 4_096  # of blocks, in one task or in the calling process
 
 
@@ -51,10 +52,12 @@ def fit_per_key(points: DataFrame, key: str, method: Method, min_points: int = 0
     if n_keys == 1:
         block_points = min(block_points, max(math.ceil(n_distinct / cores), 4 * max(method.sizes)))
     tasks = max(cores, math.ceil((n_distinct or 0) / (BLOCKS_PER_TASK * block_points)))
+    n_vectors = (n_distinct or 0) + n_keys * sum(method.sizes)
+    bundles = tasks * (n_vectors // (tasks * VECTORS_PER_BUNDLE) + 1)
 
     def fit_in_one_block(rows: DataFrame) -> DataFrame:
-        blocks = _pack(rows, [key], tasks).where(is_wanted)
-        return blocks.select(key, "n_points", "n_distinct", _fit_blocks(method).alias("models"))
+        bundled = rows.withColumn("_bundle", F.pmod(F.hash(key), F.lit(bundles))).repartitionById(tasks, "_bundle")
+        return _fit_bundles(_pack(bundled, ["_bundle", key]).where(is_wanted), key, method)
 
     if not n_keys or largest <= block_points:
         return fit_in_one_block(points)
@@ -80,19 +83,21 @@ def _totals() -> list[Column]:
     return [F.sum("weight").alias("n_points"), F.count("*").alias("n_distinct")]
 
 
-def _pack(points: DataFrame, block_key: list[str], tasks: int) -> DataFrame:
+def _pack(points: DataFrame, block_key: list[str]) -> DataFrame:
     """One row per block. Its ``points`` are sorted, so that no fit depends on the order of the input."""
     members = F.sort_array(F.collect_list(F.struct("features", F.col("weight").cast("double").alias("weight"))))
-    return points.repartition(tasks, *block_key).groupBy(*block_key).agg(*_totals(), members.alias("points"))
+    return points.groupBy(*block_key).agg(*_totals(), members.alias("points"))
 
 
-def _fit_blocks(method: Method) -> Column:
-    @F.arrow_udf(MODELS)
-    def fit(points: pa.Array) -> pa.Array:
-        return as_models(method.fit(Blocks.from_arrow(points)))
+def _fit_bundles(blocks: DataFrame, key: str, method: Method) -> DataFrame:
+    kept = [key, "n_points", "n_distinct"]
 
-    # The mark keeps the optimiser from repeating the fit inside a later filter.
-    return fit.asNondeterministic()("points")
+    def fit(bundle: pa.Table) -> pa.Table:
+        models = as_models(method.fit(Blocks.from_arrow(bundle["points"].combine_chunks())))
+        return bundle.select(kept).append_column("models", models)
+
+    schema = blocks.select(*kept, F.lit(None).cast(MODELS).alias("models")).schema
+    return blocks.groupBy("_bundle").applyInArrow(fit, schema)
 
 
 def _fit_across_blocks(points: DataFrame, keys: pa.Table, key: str, method: Method) -> DataFrame:
@@ -100,7 +105,8 @@ def _fit_across_blocks(points: DataFrame, keys: pa.Table, key: str, method: Meth
     numbers, n_blocks = np.arange(len(keys)), int(keys["n_blocks"].to_numpy().sum())
     numbered = points.join(F.broadcast(spark.createDataFrame(pa.table({key: keys[key], "number": numbers}))), key)
     tasks = max(min(n_blocks, spark.sparkContext.defaultParallelism), math.ceil(n_blocks / BLOCKS_PER_TASK))
-    blocks = _pack(numbered, ["number", "block"], tasks).select("number", "points").persist()
+    block_key = ["number", "block"]
+    blocks = _pack(numbered.repartition(tasks, *block_key), block_key).select("number", "points").persist()
     try:
         models = as_models(method.fit(_Scattered(blocks, n_blocks, numbers, keys["n_distinct"].to_numpy())))
     finally:
