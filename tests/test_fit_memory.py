@@ -3,7 +3,7 @@
 import pytest
 
 from celltrail.kernels.kmeans import KMeans
-from celltrail.queries import weeks
+from celltrail.queries import models, weeks
 from tests.support import assert_same_rows, record, write_tables
 
 SUBSCRIBERS = [f"{number:016x}" for number in range(12_000)]
@@ -12,7 +12,8 @@ SUBSCRIBERS = [f"{number:016x}" for number in range(12_000)]
 @pytest.fixture(scope="module")
 def crowd(tmp_path_factory):
     records = [record(who, "2019-01-07 10:00:00") for who in SUBSCRIBERS]
-    return write_tables(tmp_path_factory.mktemp("crowd"), call_records=records).folder
+    labels = [{"line_id": number, "line": f"{who}|{number % 2}"} for number, who in enumerate(SUBSCRIBERS)]
+    return write_tables(tmp_path_factory.mktemp("crowd"), call_records=records, label_lines=labels).folder
 
 
 @pytest.fixture(autouse=True)
@@ -29,3 +30,8 @@ def small_fits_only(monkeypatch):
 def test_week_types_are_fitted_in_bundles(spark, crowd):
     types = weeks.behaviour_week_types(spark, crowd).selectExpr("hash_number_a", "k", "centre = features")
     assert_same_rows(types, [(who, 6, True) for who in SUBSCRIBERS])
+
+
+def test_label_shares_are_fitted_in_bundles(spark, crowd):
+    expected = [(feature, 6, len(SUBSCRIBERS), 0.5) for feature in ("number_geo_clusters", "number_beh_clusters")]
+    assert_same_rows(models.cluster_label_shares(spark, crowd), expected)
