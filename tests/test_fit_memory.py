@@ -3,7 +3,7 @@
 import pytest
 
 from celltrail.kernels.kmeans import KMeans
-from celltrail.queries import models, weeks
+from celltrail.queries import clusters, models, weeks
 from tests.support import assert_same_rows, record, write_tables
 
 SUBSCRIBERS = [f"{number:016x}" for number in range(12_000)]
@@ -35,3 +35,7 @@ def test_week_types_are_fitted_in_bundles(spark, crowd):
 def test_label_shares_are_fitted_in_bundles(spark, crowd):
     expected = [(feature, 6, len(SUBSCRIBERS), 0.5) for feature in ("number_geo_clusters", "number_beh_clusters")]
     assert_same_rows(models.cluster_label_shares(spark, crowd), expected)
+
+
+def test_cluster_features_are_fitted_in_bundles(spark, crowd):
+    assert_same_rows(clusters.cluster_feature_table(spark, crowd), [(who, 1, 1, 6, 0.0, 6, 0.0) for who in SUBSCRIBERS])
