@@ -11,6 +11,7 @@ from celltrail.jobs import features, loading
 from celltrail.settings import overridden
 from celltrail.sources.commits import CommitLog, MergedTable
 from celltrail.sources.scratch import SHARED_FOLDER, materialise, release, shared_folder, temporary_scratch
+from celltrail.sources.storage import save_table
 from tests.support import assert_same_rows, stopped_at_commit
 
 
@@ -91,3 +92,10 @@ def test_a_job_leaves_no_scratch_but_what_it_returns(spark, awkward, output, own
     assert result.count() and len(list(own_scratch.iterdir())) == handed_out
     release(result)
     assert not list(own_scratch.iterdir())
+
+
+def test_more_partitions_than_open_files_lose_no_row(spark, output, monkeypatch):
+    monkeypatch.setattr("celltrail.sources.storage.MAX_OPEN_FILES", 3)
+    rows = spark.range(100, numPartitions=1).withColumn("part", F.col("id") % 7)
+    save_table(rows, output, ["part"])
+    assert_same_rows(spark.read.parquet(output), rows)

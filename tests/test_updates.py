@@ -1,5 +1,7 @@
 """The jobs that maintain stored tables give the same result when they are stopped and run again."""
 
+import re
+
 import pytest
 
 from celltrail.jobs import updates
@@ -9,7 +11,7 @@ from celltrail.sources.commits import CommitLog
 from celltrail.sources.schemas import RECORD_COLUMNS
 from tests.clustering_inputs import geo_points
 from tests.plain_centres import refitted_centres
-from tests.support import assert_same_rows, by_key, stopped_at_commit
+from tests.support import assert_same_rows, by_key, executed_plans, stopped_at_commit
 
 
 @pytest.fixture
@@ -41,6 +43,13 @@ def test_the_merged_table_holds_the_stored_and_the_new_records(spark, awkward, p
     assert_same_rows(table.read().select(*RECORD_COLUMNS), awkward.select(merged))
 
 
+def test_the_stored_records_are_divided_by_week_without_a_sort(spark, paths):
+    with executed_plans(spark) as plans:
+        updates.merge_late_records(spark, *paths)
+    [base] = [plan for plan in plans if re.search(r"RelationCommand \S+commit=000001-base,", plan)]
+    assert not re.search(r"\b(Sort|Exchange)\b", base)
+
+
 def test_a_stopped_refresh_leaves_the_old_clusters_readable(spark, awkward, paths):
     table = updates.geo_clusters_table(spark, paths[-1])
     with stopped_at_commit(2):
