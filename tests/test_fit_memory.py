@@ -39,3 +39,8 @@ def test_label_shares_are_fitted_in_bundles(spark, crowd):
 
 def test_cluster_features_are_fitted_in_bundles(spark, crowd):
     assert_same_rows(clusters.cluster_feature_table(spark, crowd), [(who, 1, 1, 6, 0.0, 6, 0.0) for who in SUBSCRIBERS])
+
+
+def test_usual_weeks_are_fitted_in_bundles(spark, crowd):
+    fits = weeks.usual_week_clusters(spark, crowd).drop("costs", "centres")
+    assert_same_rows(fits, [(who, 1, 6, 0.0) for who in SUBSCRIBERS])
