@@ -31,7 +31,7 @@ def ingest_call_files(spark: SparkSession, input_path: str, output_path: str) ->
     require_absent(spark, output_path)
     status = F.when(F.isnull("n_fields"), "quarantined").otherwise("parsed")
     parsed = ingest.parse_lines(read_as(spark, input_path, "call_files")).withColumn("status", status)
-    parsed.write.partitionBy("status").parquet(output_path)
+    save_table(parsed, output_path, ["status"])
     return spark.read.schema(parsed.schema).parquet(output_path).where("status = 'parsed'").drop("line", "status")
 
 
@@ -45,7 +45,7 @@ def validate_records(spark: SparkSession, input_path: str, output_path: str) ->
     records_path = child(output_path, "records")
     status = F.when(F.greatest(*ingest.CHECKS), "quarantined").otherwise("clean")
     checked = ingest.with_checks(records).withColumn("status", status)
-    checked.write.partitionBy("status").parquet(records_path)
+    save_table(checked, records_path, ["status"])
     written = spark.read.schema(checked.schema).parquet(records_path)
     n_read, n_written = records.count(), written.count()
     if n_read != n_written:

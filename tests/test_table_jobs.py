@@ -1,6 +1,7 @@
 """What the loading and feature jobs leave in storage, beyond the rows they return."""
 
 import inspect
+import re
 from collections import Counter
 from datetime import date
 
@@ -12,7 +13,7 @@ from celltrail.jobs import features, loading, updates
 from celltrail.operators.outliers import VECTORIZED
 from celltrail.settings import overridden, spark_conf
 from celltrail.sources.schemas import RECORD_COLUMNS
-from tests.support import assert_same_rows, by_key, record, stopped_at_commit, write_rows
+from tests.support import assert_same_rows, by_key, executed_plans, record, stopped_at_commit, write_rows
 
 ONE_OFF_JOBS = [
     job for job in cli.JOBS.values() if inspect.getmodule(job) is not updates and job is not loading.load_typed_records
@@ -53,6 +54,16 @@ def test_clean_and_quarantined_records_together_are_the_input(spark, awkward, ou
     assert clean.count() == report[False, False, False, False].n_records
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [(loading.validate_records, "call_records"), (loading.ingest_call_files, "call_files")]
+)
+def test_rows_are_quarantined_without_sorting_them_by_status(spark, awkward, output, job, table):
+    with executed_plans(spark) as plans:
+        job(spark, awkward.path(table), output)
+    [split] = [plan for plan in plans if '__partition_columns=["status"]' in plan]
+    assert not re.search(r"status#\d+ ASC", split)
+
+
 def test_a_typed_load_replaces_only_its_own_days(spark, tmp_path, output):
     def load(name, *days):
         rows = [record(name, f"2019-01-0{day}") if day else {"hash_number_a": name} for day in days]
