@@ -72,6 +72,7 @@ OPTIONS = {
     "families": ("--families", "model families to try"),
     "from_extract": ("--from-extract", "read a workday extract instead of raw records"),
     "single_file": ("--single-file", "write one CSV file instead of one per task"),
+    "gzip": ("--gzip", "compress the CSV files that are written"),
     "interval": ("--interval", "keep running and look for files this often, such as '1 minute'"),
     "files_per_batch": ("--files-per-batch", "most files in one batch; not for streams of deliveries"),
 }
@@ -80,6 +81,7 @@ OPTION_FORMS = {
     "families": {"choices": FAMILIES, "nargs": "+"},
     "from_extract": {"action": "store_true"},
     "single_file": {"action": argparse.BooleanOptionalAction},
+    "gzip": {"action": "store_true"},
     "files_per_batch": {"type": int},
 }
 

@@ -33,12 +33,17 @@ def extract_workdays(
 
 
 @frees_scratch
-def validate_movement(spark: SparkSession, input_path: str, output_path: str, from_extract: bool = False) -> DataFrame:
-    """Write each located record with the time and distance since the previous one, flagging moves that are too fast."""
+def validate_movement(
+    spark: SparkSession, input_path: str, output_path: str, from_extract: bool = False, gzip: bool = False
+) -> DataFrame:
+    """Write each located record with the time and distance since the previous one, flagging moves that are too fast.
+
+    The output repeats whole records, so as plain text it outgrows the export. With ``gzip`` its files are compressed.
+    """
     require_absent(spark, output_path)
     read = read_extract if from_extract else read_call_records
     validated = movement.validate_in_degrees(read(spark, input_path))
-    write_csv(validated, output_path)
+    write_csv(validated, output_path, gzip=gzip)
     return read_written(spark, output_path, validated.schema)
 
 

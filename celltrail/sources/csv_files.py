@@ -25,6 +25,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def read_call_records(spark: SparkSession, path: str, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
@@ -84,6 +85,7 @@ def read_written(spark: SparkSession, path: str, schema: str | StructType) -> Da
     return spark.read.schema(schema).options(**DIALECT, multiLine=True).csv(path)
 
 
-def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(rows: DataFrame, path: str, single_file: bool = False, gzip: bool = False) -> None:
     """Write rows to a free path. For a single file only the writing is left to one task, not the work before it."""
-    (rows.repartition(1) if single_file else rows).write.mode("errorifexists").options(**DIALECT).csv(path)
+    options = DIALECT | GZIP if gzip else DIALECT
+    (rows.repartition(1) if single_file else rows).write.mode("errorifexists").options(**options).csv(path)

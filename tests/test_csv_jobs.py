@@ -1,6 +1,7 @@
 """The jobs from raw CSV exports to CSV results. The exports are made up, and written without Spark."""
 
 import csv
+import gzip
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -102,6 +103,15 @@ def test_movement_is_measured_from_the_previous_record(spark, export, tmp_path):
     assert_same_rows(validated.select("hash_number_a", "datetime", *deltas), expected)
 
 
+def test_movement_reads_and_writes_the_same_records_gzipped(spark, awkward_export, tmp_path):
+    packed = tmp_path / "packed.csv.gz"
+    packed.write_bytes(gzip.compress(Path(awkward_export).read_bytes()))
+    plain = exports.validate_movement(spark, awkward_export, str(tmp_path / "plain"))
+    assert_same_rows(exports.validate_movement(spark, str(packed), str(tmp_path / "moves"), gzip=True), plain)
+    headers = {gzip.decompress(part.read_bytes()).splitlines()[0] for part in (tmp_path / "moves").glob("part-*")}
+    assert headers == {",".join(plain.columns).encode()}
+
+
 def test_movement_takes_an_extract_and_another_speed(spark, export, tmp_path):
     exports.extract_workdays(spark, export)
     with overridden(spark, max_speed=0.01):
