@@ -1,5 +1,6 @@
 """The NumPy arithmetic on generated inputs, without Spark."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -75,3 +76,14 @@ def test_a_vector_visits_its_own_leaf_and_a_fixed_number_in_all():
     rows, leaves = nearest_leaves(tree, vectors, np.full(len(vectors), 3.0), most=4)
     assert np.bincount(rows).tolist() == [4] * len(vectors)
     assert np.count_nonzero(leaves == home_leaves(tree, vectors)[rows]) == len(vectors)
+
+
+def test_the_memory_for_choosing_leaves_does_not_follow_their_number():
+    vectors, peaks = np.random.default_rng(1).random((4_096, 4)), []
+    for leaf_size in (128, 8):
+        tree = build_tree(vectors, leaf_size)
+        tracemalloc.start()
+        nearest_leaves(tree, vectors[:500], np.full(500, np.inf), most=4)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2 * peaks[0]

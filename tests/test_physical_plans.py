@@ -70,3 +70,8 @@ def test_the_deepest_search_for_slices_is_short_enough_to_be_compiled(spark, sam
 
 def test_top_positions_are_trimmed_before_the_shuffle(spark, sample):
     assert "row_number(), 6, Partial" in plan_of(QUERIES["top_places_elbow"](spark, sample.folder))
+
+
+def test_look_alikes_are_bounded_and_routed_by_one_python_worker(spark, awkward):
+    plan = plan_of(QUERIES["similar_subscribers"](spark, awkward.folder))
+    assert re.findall(r"\) (\w+InArrow)", plan) == ["FlatMapGroupsInArrow", "FlatMapCoGroupsInArrow"]
