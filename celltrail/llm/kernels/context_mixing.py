@@ -100,13 +100,19 @@ class OnlineNewton:
         self.weights = weights
         self.precision = np.tile(PRIOR_PRECISION * np.eye(weights.shape[1]), (len(weights), 1, 1))
 
+    def weigh(self, sets: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        sets = sets.astype(np.intp)
+        return sum(weights.take(sets) * row for weights, row in zip(self.weights.T.astype(np.float32), inputs))
+
     def learn(self, sets: np.ndarray, inputs: np.ndarray, errors: np.ndarray, curvatures: np.ndarray) -> None:
+        used, places = np.unique(sets, return_inverse=True)
+
         def per_set(values: np.ndarray) -> np.ndarray:
-            return np.stack([np.bincount(sets, row, len(self.weights)) for row in values], axis=-1)
+            return np.stack([np.bincount(places, row) for row in values], axis=-1)
 
-        self.precision += np.stack([per_set(inputs * (curvatures * row)) for row in inputs], axis=1)
-        step = np.linalg.solve(self.precision, per_set(inputs * errors)[..., None])[..., 0]
-        self.weights = self.weights + step / np.maximum(1, np.abs(step).max(axis=1, keepdims=True) / LARGEST_STEP)
+        self.precision[used] += np.stack([per_set(inputs * (curvatures * row)) for row in inputs], axis=1)
+        step = np.linalg.solve(self.precision[used], per_set(inputs * errors)[..., None])[..., 0]
+        self.weights[used] += step / np.maximum(1, np.abs(step).max(axis=1, keepdims=True) / LARGEST_STEP)
 
     def evidence(self) -> np.ndarray:
         """Numbers that add up over learners; :meth:`adopt` turns the sum into their precision-weighted mean."""
@@ -122,6 +128,8 @@ class Mixer:
     """Weighs the predictors' logits with a set of weights that a gate picks, and refines the sum by a map per node.
 
     The gate is the longest context that has been seen, how often, and whether it was always followed by the same bit.
+    How far a context can be trusted also depends on the byte before and on the bit's place in its own byte. These pick
+    a second set of weights, which starts at zero and learns what the first leaves over.
     """
 
     def __init__(self, contexts: Contexts) -> None:
@@ -129,10 +137,15 @@ class Mixer:
         n = len(contexts.orders)
         trust = np.tril(0.5 ** (np.arange(n + 1)[:, None] - np.arange(n)), -1)
         self.gated = OnlineNewton(np.repeat(trust, 2 * CONFIDENCE_LEVELS, axis=0))
+        self.local = OnlineNewton(np.zeros((256 * 8, n)))
         self.refiner = OnlineNewton(np.zeros((256 * KNOTS, 1)))
 
+    @property
+    def learners(self) -> tuple[OnlineNewton, ...]:
+        return self.gated, self.local, self.refiner
+
     def _consult(self, counters: list[Counters], events: np.ndarray, forget_one: bool) -> tuple[np.ndarray, ...]:
-        """The node, the value, the predictors' logits and the gate of each of the eight bits of some events."""
+        """The node, the value, the predictors' logits and both gates of each of the eight bits of some events."""
         history = self.contexts.history
         paths = (events[:, None] >> 8 * history | 256) >> np.arange(7, -1, -1)
         nodes, bits = paths >> 1, (paths & 1).astype(np.float32).ravel()
@@ -145,11 +158,8 @@ class Mixer:
             doublings = ((zeros + ones).view(np.int32) >> 23) - 127
             level = (number + 1) * CONFIDENCE_LEVELS + np.minimum(doublings, CONFIDENCE_LEVELS - 1)
             np.maximum(gates, (2 * level + (np.minimum(zeros, ones) == 0)) * (doublings >= 0), out=gates)
-        return nodes.ravel(), bits, logits, gates
-
-    def _mixed(self, logits: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        gates = gates.astype(np.intp)
-        return sum(weights.take(gates) * row for weights, row in zip(self.gated.weights.T.astype(np.float32), logits))
+        byte_before = events[:, None] << 8 >> 8 * history & 255
+        return nodes.ravel(), bits, logits, gates, (8 * byte_before + np.arange(8)).ravel()
 
     def _refined(self, mixed: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The final logits, and for each the knot below it and its share of the way to the next."""
@@ -163,25 +173,27 @@ class Mixer:
         consulted = self._consult(counters, events, forget_one=True)
         for start in range(0, len(events), EVENTS_PER_LESSON):
             stop = start + EVENTS_PER_LESSON
-            self._correct(*(values[..., 8 * start : 8 * stop] for values in consulted), counts[start:stop])
+            self._correct([values[..., 8 * start : 8 * stop] for values in consulted], counts[start:stop])
 
-    def _correct(
-        self, nodes: np.ndarray, bits: np.ndarray, logits: np.ndarray, gates: np.ndarray, counts: np.ndarray
-    ) -> None:
-        mixed = self._mixed(logits, gates)
+    def _correct(self, consulted: list[np.ndarray], counts: np.ndarray) -> None:
+        nodes, bits, logits, gates, local_gates = consulted
+        gated = self.gated.weigh(gates, logits)
+        mixed = gated + self.local.weigh(local_gates, logits)
         refined, knots, share = self._refined(mixed, nodes)
 
         def lesson(logit: np.ndarray) -> np.ndarray:
             chance = 0.5 + 0.5 * np.tanh(logit.astype(np.float64) / 2)
             return np.repeat(counts, 8) * np.stack([bits - chance, chance * (1 - chance)])
 
-        self.gated.learn(gates, logits, *lesson(mixed))
+        self.gated.learn(gates, logits, *lesson(gated))
+        self.local.learn(local_gates, logits, *lesson(mixed))
         shared = np.tile(lesson(refined), 2) * np.append(1 - share, share)
         self.refiner.learn(np.append(knots, knots + 1), np.ones((1, 2 * len(bits))), *shared)
 
     def cost(self, counters: list[Counters], events: np.ndarray) -> np.ndarray:
         """The code length of each event's byte, in bits."""
-        nodes, bits, logits, gates = self._consult(counters, events, forget_one=False)
-        against = self._refined(self._mixed(logits, gates), nodes)[0] * (1 - 2 * bits)
+        nodes, bits, logits, gates, local_gates = self._consult(counters, events, forget_one=False)
+        mixed = self.gated.weigh(gates, logits) + self.local.weigh(local_gates, logits)
+        against = self._refined(mixed, nodes)[0] * (1 - 2 * bits)
         nats = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
         return nats.reshape(-1, 8).sum(axis=1, dtype=np.float64) / np.log(2)

@@ -95,18 +95,20 @@ def _trained_mixer(events: DataFrame, n_events: int, contexts: Contexts, short:
     def train(shard: pa.Table) -> pa.Table:
         events, counts, counters = _opened(shard, contexts, short)
         mixer = Mixer(contexts)
-        for part in _in_parts(np.argsort(scrambled(events.view(np.uint64)))):
+        # An event brings its whole count, so apart from the other outcomes of its context it would look certain.
+        shuffled_contexts = scrambled((events % (1 << 8 * contexts.history)).view(np.uint64))
+        for part in _in_parts(np.lexsort((events, shuffled_contexts))):
             mixer.learn(counters, events[part], counts[part])
-        return pa.table({"evidence": [np.append(mixer.gated.evidence(), mixer.refiner.evidence())]})
+        return pa.table({"evidence": [np.concatenate([learner.evidence() for learner in mixer.learners])]})
 
     merged = Mixer(contexts)
     if n_events:
         shards = _sharded(events, contexts, math.ceil(n_events / EVENTS_PER_SHARD))
         learnt = shards.applyInArrow(train, "evidence array<double>")
         sums = learnt.select(F.posexplode("evidence")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
-        gated, refiner = np.split(sums.sort_by("pos")["total"].to_numpy(), [len(merged.gated.evidence())])
-        merged.gated.adopt(gated)
-        merged.refiner.adopt(refiner)
+        ends = np.cumsum([len(learner.evidence()) for learner in merged.learners])
+        for learner, evidence in zip(merged.learners, np.split(sums.sort_by("pos")["total"].to_numpy(), ends[:-1])):
+            learner.adopt(evidence)
     return merged
 
 
