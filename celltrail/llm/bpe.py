op4_bpe_round_trip: join neighbouring leaves within their task

Symptom: Tokenising shuffled as many bytes as the corpus holds, although few texts are longer than one leaf.
Evidence: On 0.51 GB, those texts crossed five shuffles: 77 MB to find copies, 73 MB to spread leaves, 176 MB to pair siblings, and 78 and 105 MB to join the tokens back to their rows.
Fix: A task now halves, encodes and concatenates a whole branch of the tree, up to the 1 MiB that a Python worker takes at once. Leaf size, window joins and tokens stay the same; longer texts are still spread over tasks, by branch.
Effect: at 0.6 GB of input CPU 790 -> 700 s, shuffle 0.44 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 1.81 GB, longest task 38 -> 54 s, peak JVM execution memory of a task 67 -> 0 MB; at 6 GB of input CPU 6577 -> 4872 s, shuffle 4.48 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.83 -> 18.11 GB, longest task 153 -> 138 s, peak JVM execution memory of a task 134 -> 0 MB; with hot keys, at 0.6 GB of input CPU 338 -> 280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,17 +1,20 @@
 """Byte-pair encoding of texts of any length by tree concatenation, and decoding.
 
 A long text is halved again and again, wherever the middle happens to fall, until its leaves are short. The leaves are
-encoded in parallel. Sibling nodes are then concatenated level by level: only a window around their join is encoded
+encoded independently. Sibling nodes are then concatenated level by level: only a window around their join is encoded
 again, and it grows until its tokens agree exactly with those on both sides. A short text is a tree of one leaf.
+
+Tasks work in parallel on *branches*: subtrees of about as much text as a Python worker takes at once. Siblings within a
+branch meet without a shuffle, so a tree of one branch never leaves the task that read its text.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltrail.llm.columns import free_name, named, others, prepared_udf, text_of
+from celltrail.llm.columns import SLICE_BYTES, free_name, named, others, prepared_udf, text_of
 from celltrail.llm.kernels.tokens import Decoder, Encoder, RoundTrip
 from celltrail.llm.tables import stored
 from celltrail.sources.scratch import release
@@ -22,31 +25,38 @@ IDS = "array<int>"
 class BytePairCodec:
     """Encodes and decodes as the ``tokenizers`` library does with a tokenizer file, without truncation or padding.
 
-    The file is read by the calling process alone. ``leaf_chars`` divides the work and never changes the tokens.
+    The file is read by the calling process alone. ``leaf_chars`` and ``branch_chars`` divide the work and never change
+    the tokens. A branch holds at least one leaf.
     """
 
-    def __init__(self, spark: SparkSession, tokenizer_file: str | Path, leaf_chars: int = 30_000) -> None:
+    def __init__(
+        self, spark: SparkSession, tokenizer_file: str | Path, leaf_chars: int = 30_000, branch_chars: int = SLICE_BYTES
+    ) -> None:
         if leaf_chars < 1:
             raise ValueError("leaf_chars must be positive")
         definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
         self.leaf_chars = leaf_chars
-        self._encode = prepared_udf(lambda: Encoder(definition.value).encode, IDS)
-        self._round_trip = prepared_udf(lambda: RoundTrip(definition.value).apply, f"ids {IDS}, decoded string")
+        self.branch_chars = max(branch_chars, leaf_chars)
+        self._encode = prepared_udf(lambda: partial(Encoder(definition.value).encode_trees, leaf_chars=leaf_chars), IDS)
+        self._round_trip = prepared_udf(
+            lambda: RoundTrip(definition.value, leaf_chars).apply, f"ids {IDS}, decoded string"
+        )
         self._join = prepared_udf(lambda: Encoder(definition.value).join, IDS)
         self._decode = prepared_udf(lambda: Decoder(definition.value).decode, "string")
 
     def encode(self, docs: DataFrame, text: str = "text", and_decode: bool = False) -> DataFrame:
-        """Add the token ``ids`` of each whole text; no special tokens are put around it. Only long texts are shuffled.
+        """Add the token ``ids`` of each whole text; no special tokens are put around it.
 
+        Only texts longer than a branch are shuffled, and the copies of such a text are encoded once.
         ``and_decode`` also adds them ``decoded``, in the same Python worker where :meth:`decode` would take another.
         A null text is empty and has no tokens. Repeated rows are all returned. Columns of the same names are replaced,
         the others stay as they are, and an empty table gives an empty result.
         """
         content = text_of(text)
-        of_leaf = F.inline(F.array(self._round_trip(content))) if and_decode else self._encode(content).alias("ids")
+        of_branch = F.inline(F.array(self._round_trip(content))) if and_decode else self._encode(content).alias("ids")
         kept = others(docs, ["ids", "decoded"] if and_decode else ["ids"])
-        is_long = F.coalesce(F.octet_length(named(text)), F.lit(0)) > self.leaf_chars
-        short = docs.where(~is_long).select(*kept, of_leaf)
+        is_long = F.coalesce(F.octet_length(named(text)), F.lit(0)) > self.branch_chars
+        short = docs.where(~is_long).select(*kept, of_branch)
         tree, root = F.sha2(content, 256), free_name(docs, "root")
         roots = self._encode_trees(docs.where(is_long).select(tree.alias("tree"), content.alias("text")).distinct())
         long = docs.where(is_long).join(roots.select(F.struct("*").alias(root)), tree == F.col(root)["tree"], "left")
@@ -58,14 +68,14 @@ class BytePairCodec:
         return self._decode(ids)
 
     def _halved(self, nodes: DataFrame) -> DataFrame:
-        """Replace each node that is too long for a leaf by its halves. Node ``n`` has the children 2n and 2n + 1."""
+        """Replace each node that is longer than a branch by its halves. Node ``n`` has the children 2n and 2n + 1."""
         middle, node = (F.length("text") / 2).cast("int"), F.col("node")
         halves = F.array(
             F.struct((2 * node).alias("node"), F.left("text", middle).alias("text")),
             F.struct((2 * node + 1).alias("node"), F.substr("text", middle + 1).alias("text")),
         )
         whole = F.array(F.struct("node", "text"))
-        return nodes.select("tree", F.inline(F.when(F.length("text") > self.leaf_chars, halves).otherwise(whole)))
+        return nodes.select("tree", F.inline(F.when(F.length("text") > self.branch_chars, halves).otherwise(whole)))
 
     def _parents(self, siblings: DataFrame) -> DataFrame:
         pairs = siblings.groupBy("tree", F.shiftright("node", 1).alias("parent")).agg(
@@ -81,11 +91,11 @@ class BytePairCodec:
         """``tree, ids`` for the distinct rows of ``tree, text``."""
         texts = stored(texts)
         longest = texts.agg(F.max(F.length("text"))).first()[0] or 1
-        height = ((longest - 1) // self.leaf_chars).bit_length()
-        leaves = texts.withColumn("node", F.lit(1).cast("long"))
+        height = ((longest - 1) // self.branch_chars).bit_length()
+        branches = texts.withColumn("node", F.lit(1).cast("long"))
         for _ in range(height):
-            leaves = self._halved(leaves)
-        spread = leaves.repartition("tree", "node")
+            branches = self._halved(branches)
+        spread = branches.repartition("tree", "node")
         levels = [stored(spread.withColumn("ids", self._encode("text")))]
         release(texts)
         for depth in range(height, 0, -1):

@@ -128,6 +128,19 @@ class Encoder:
         ]
         return lists(np.concatenate(joined), bounds_of([len(ids) for ids in joined]))
 
+    def encode_trees(self, texts: pa.Array, leaf_chars: int) -> pa.ListArray:
+        """:meth:`encode` the texts that fit a leaf. Halve the others, and :meth:`join` the trees of their halves."""
+        is_long = pc.utf8_length(texts).to_numpy() > leaf_chars
+        leaves = self.encode(texts.filter(~is_long))
+        if not is_long.any():
+            return leaves
+        halves = ((text[: len(text) // 2], text[len(text) // 2 :]) for text in texts.filter(is_long).to_pylist())
+        left, right = map(pa.array, zip(*halves))
+        left_ids, right_ids = self.encode_trees(left, leaf_chars), self.encode_trees(right, leaf_chars)
+        parents = self.join(structs(left=left, left_ids=left_ids, right=right, right_ids=right_ids))
+        rows = np.concatenate([np.flatnonzero(~is_long), np.flatnonzero(is_long)])
+        return pa.concat_arrays([leaves, parents]).take(np.argsort(rows))
+
 
 class Decoder:
     """Token ids back to text, special tokens included. Ids that the vocabulary lacks are skipped."""
@@ -149,9 +162,10 @@ class Decoder:
 
 
 class RoundTrip:
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, leaf_chars: int) -> None:
         self.encoder, self.decoder = Encoder(definition), Decoder(definition)
+        self.leaf_chars = leaf_chars
 
     def apply(self, texts: pa.Array) -> pa.StructArray:
-        ids = self.encoder.encode(texts)
+        ids = self.encoder.encode_trees(texts, self.leaf_chars)
         return structs(ids=ids, decoded=self.decoder.decode(ids))

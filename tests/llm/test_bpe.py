@@ -4,9 +4,11 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from celltrail.llm.bpe import BytePairCodec
@@ -49,12 +51,37 @@ def test_a_join_in_unsplit_text_encodes_only_a_small_window(encoder, monkeypatch
     assert encoder.concatenate(*sides).tolist() == encode(text) and max(lengths) <= 256
 
 
-def test_trees_give_the_library_s_ids_and_texts(spark, name):
+def test_a_branch_is_encoded_by_its_leaves(encoder, monkeypatch):
+    text = prose(random.Random(3), 500)
+    texts = [text[:800], "", text[:201], text[:100]]
+    encode, leaves = encoder.encode, []
+    monkeypatch.setattr(encoder, "encode", lambda some: leaves.extend(some.to_pylist()) or encode(some))
+    assert encoder.encode_trees(pa.array(texts), 100).to_pylist() == [encoder.ids(text) for text in texts]
+    assert sorted(map(len, leaves)) == [0, 50, 51] + [100] * 10
+
+
+def test_only_texts_longer_than_a_branch_leave_their_task(spark):
+    text = prose(random.Random(4), 20_000)
+    docs = [*enumerate(ODD_TEXTS), (None, text), (9, text), (9, text), (9, text[::-1]), (10, text * 9)]
+    placed = table(spark, docs).withColumn("read_by", F.spark_partition_id())
+    encoded = default_codec(spark).encode(placed, and_decode=True)
+    rows = encoded.withColumn("has_moved", F.col("read_by") != F.spark_partition_id()).collect()
+    assert [row.doc_id for row in rows if row.has_moved] == [10]
+    assert in_any_order(row[:2] for row in rows) == in_any_order(docs)
+    library = Tokenizer.from_file(str(tokenizer_file(TOKENIZER)))
+    for row in rows:
+        assert row.ids == library.encode(row.text or "", add_special_tokens=False).ids
+        assert row.decoded == library.decode(row.ids, skip_special_tokens=False)
+
+
+@pytest.mark.parametrize("branch_chars", [100, 400, 10_000])
+def test_trees_give_the_library_s_ids_and_texts(spark, name, branch_chars):
     chance = random.Random(2)
     texts = [*ODD_TEXTS, prose(chance, 200), prose(chance, 100).replace(" ", ""), "a" * 1_001, " " * 300, "é" * 60]
     texts += ["".join(chance.choices(FRAGMENTS, k=size)) for size in range(0, 300, 10)]
     docs = [*enumerate(texts), (None, texts[9]), (9, texts[9])]
-    codec, library = BytePairCodec(spark, tokenizer_file(name), 100), Tokenizer.from_file(str(tokenizer_file(name)))
+    codec = BytePairCodec(spark, tokenizer_file(name), 100, branch_chars)
+    library = Tokenizer.from_file(str(tokenizer_file(name)))
     encoded = codec.encode(with_clashing_columns(table(spark, docs), "IDS"))
     rows = encoded.withColumn("decoded", codec.decode("ids")).collect()
     assert in_any_order(row[:2] for row in rows) == in_any_order(docs) and kept_their_own(rows)
