@@ -44,7 +44,9 @@ class Ordered:
 
     def with_previous(self, name: str = "previous") -> "Ordered":
         """Add a struct with the order columns of the preceding row, null for a key's first."""
-        previous = F.lag(F.struct(*self.order)).over(self._window)
+        # Spark builds the argument of lag before the shuffle, so a struct there would carry these columns twice.
+        fields = (F.lag(column).over(self._window).alias(column) for column in self.order)
+        previous = F.when(F.lag(F.lit(True)).over(self._window), F.struct(*fields))
         previous = F.coalesce(previous, CUT_BEFORE) if self.is_sliced else previous
         return replace(self, rows=self.rows.withColumn(name, previous))
 

@@ -57,6 +57,14 @@ def test_previous_rows_equal_the_plain_window(skewed):
     assert_same_rows(with_previous(skewed, "key", ["value"]), skewed.withColumn("previous", plain))
 
 
+@pytest.mark.parametrize("copies", [0, 1, 100])
+def test_a_previous_row_of_nulls_differs_from_no_previous_row(stored, copies):
+    odd = [(key, *place) for key in ("ann", "", None) for place in [(None, None), (None, None), (None, ""), (1, None)]]
+    rows = stored(odd * copies, "key string, time int, device string")
+    plain = F.lag(F.struct("time", "device")).over(Window.partitionBy("key").orderBy("time", "device"))
+    assert_same_rows(with_previous(rows, "key", ["time", "device"]), rows.withColumn("previous", plain))
+
+
 def test_running_sums_equal_the_plain_window(stored, rng):
     rows = stored([(rng.choice(["hot", "hot", None, f"key{n % 90}"]), n) for n in range(1500)], "key string, n int")
     plain = rows.withColumn("sum", F.sum("n").over(Window.partitionBy("key").orderBy("n")))

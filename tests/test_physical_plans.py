@@ -8,6 +8,7 @@ from celltrail.operators import ordered
 from celltrail.plans.movement import validate_in_degrees
 from celltrail.queries import catalogue
 from celltrail.settings import spark_conf
+from celltrail.sources.schemas import RECORD_COLUMNS
 from celltrail.sources.tables import read_table
 from tests.support import executed_plans, plan_of
 
@@ -51,6 +52,13 @@ def test_a_job_of_many_steps_scans_its_input_few_times(spark, sample, name, tabl
     assert sum(plan.partition("Initial Plan")[0].count(f"{table}.parquet") for plan in plans) == scans
 
 
+def test_moves_take_one_window_and_shuffle_each_column_once(spark, sample):
+    plan = plan_of(validate_in_degrees(read_table(spark, sample.folder, "call_records")))
+    [shuffled] = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert re.findall(r"(\w+)#", shuffled) == [*RECORD_COLUMNS, "datetime"]
+    assert plan.count(") Window") == 1
+
+
 def test_a_time_is_parsed_once_per_record(spark, sample):
     assert plan_of(QUERIES["weekly_feature_vectors"](spark, sample.folder)).count("find_in_set") == 1
 
